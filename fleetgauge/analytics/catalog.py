@@ -6,15 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.attributes import (
-    as_variant,
-    attribute_map,
-    attributes_digest,
-    variant_type,
-)
+from fleetgauge.functions.attributes import as_variant, attribute_map, attributes_digest
 from fleetgauge.functions.clock import DAY, utc_instant
 from fleetgauge.functions.payloads import point_attributes
-from fleetgauge.operators.measures import Measures, fold, highest, lowest, row_count
+from fleetgauge.operators.measures import Measures, fold, highest, lowest, refold, row_count
 from fleetgauge.operators.selection import on_dates
 from fleetgauge.operators.series import with_labels
 
@@ -57,11 +52,11 @@ def label_cardinality(metrics: DataFrame) -> DataFrame:
 
     Labels are the point attributes that hold text, an integer or a boolean.
     """
-    label_sets = metrics.groupBy("name", point_attributes().cast("string").alias("labels")).count()
+    label_sets = _counted(metrics.select("name", point_attributes().alias("labels")))
     entries = label_sets.select("name", "count", F.explode(attribute_map("labels")))
     text = F.col("value").cast("string")
     # An integer beyond 64 bits is held as a decimal.
-    is_label = variant_type("value").isin("STRING", "BIGINT", "BOOLEAN") | text.rlike(r"^-?\d{19,}$")
+    is_label = F.schema_of_variant("value").isin("STRING", "BIGINT", "BOOLEAN") | text.rlike(r"^-?\d{19,}$")
     values = (
         entries.where(is_label)
         .groupBy("name", F.col("key").alias("label_key"), text.alias("text"))
@@ -78,10 +73,10 @@ def label_cardinality(metrics: DataFrame) -> DataFrame:
 
 def resource_attribute_profile(metrics: DataFrame, *keys: str) -> DataFrame:
     """Per `keys`, resource attribute and JSON type: its rows and, for text, its distinct values."""
-    resources = metrics.groupBy(*keys, F.col("resource.attributes").cast("string").alias("set")).count()
-    entries = resources.select(*keys, "count", F.explode(attribute_map("set")))
+    resources = _counted(metrics.select(*keys, "resource.attributes"))
+    entries = resources.select(*keys, "count", F.explode(attribute_map("attributes")))
     json_types = {"BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number", "VOID": "null"}
-    typed = entries.withColumn("value_type", _type_name("value", json_types))
+    typed = entries.withColumn("value_type", _type_name(F.schema_of_variant("value"), json_types))
     text = F.expr("if(value_type = 'string', cast(value AS string), NULL)")
     return typed.groupBy(*keys, F.col("key").alias("attribute_key"), "value_type").agg(
         F.sum("count").alias("row_count"),
@@ -93,10 +88,7 @@ def resource_attribute_profile(metrics: DataFrame, *keys: str) -> DataFrame:
 def location_profile(resolved: DataFrame, original_labels: str) -> DataFrame:
     """Rows and GPUs per cloud and region, and how many rows lacked each in `original_labels`."""
     gauges = resolved.where("gauge IS NOT NULL")
-    label_sets = gauges.groupBy(
-        F.col(original_labels).cast("string").alias("before"),
-        F.col("gauge.attributes").cast("string").alias("after"),
-    ).count()
+    label_sets = _counted(gauges.select(original_labels, "gauge.attributes").toDF("before", "after"))
     before = with_labels(label_sets, ["cloud", "region"], "before").selectExpr(
         "count", "after", "cloud IS NULL AS lacked_cloud", "region IS NULL AS lacked_region"
     )
@@ -123,38 +115,50 @@ def attribute_inventory(metrics: DataFrame) -> DataFrame:
     by_level = [part for level, source in levels.items() for part in (F.lit(level), as_variant(source))]
     sets = metrics.select(F.explode(F.create_map(*by_level)).alias("level", "attributes"))
     entries = sets.select("level", F.explode(attribute_map("attributes")).alias("key", "entry"))
-    leaves = entries.select("level", F.inline(_leaves("key", "entry")))
+    typed = entries.withColumn("entry_type", F.schema_of_variant("entry"))
     otlp_types = {"BIGINT": "int", "DECIMAL": "double", "BOOLEAN": "bool", "VOID": "null"}
-    typed = leaves.withColumn("value_type", _type_name("value", otlp_types))
-    return typed.groupBy("level", "path", "value_type").agg(
-        F.expr("count(*) AS leaves"),
-        F.expr("max(if(value_type = 'int', try_cast(value AS bigint), NULL)) AS max_int"),
-    )
+    measures = {
+        "leaves": row_count(),
+        "max_int": highest(F.expr("if(type = 'BIGINT', try_cast(value AS bigint), NULL)")),
+    }
+    leaves = fold(typed.select("level", F.inline(_leaves())), ["level", "path", "type"], measures)
+    return refold(leaves, ["level", "path", _type_name("type", otlp_types).alias("value_type")], measures)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Add a `count`. Equal rows of text are merged so as to be parsed once; VARIANT needs no parsing."""
+    if any(kind == "variant" for _, kind in rows.dtypes):
+        return rows.withColumn("count", F.lit(1))
+    return rows.groupBy(rows.columns).count()
 
 
-def _leaves(key: str, value: str) -> Column:
-    """The (path, value) of every leaf below a VARIANT, at any depth.
+def _leaves() -> Column:
+    """The (path, value, type) of every leaf below the VARIANT `entry`, at any depth.
 
-    Each pass replaces objects and arrays by their members. The type's name has a '<' for every
-    level, which gives enough passes.
+    Each pass replaces objects and arrays by their members. Every level has a bracket in the JSON
+    text, so counting brackets gives enough passes.
     """
-    members = "try_cast(node.value AS map<string,variant>)"
+    members = "map_entries(try_cast(node.value AS map<string,variant>))"
     elements = "try_cast(node.value AS array<variant>)"
     opened = f"""coalesce(
-        transform(map_entries({members}), m -> struct(node.path || '/' || m.key AS path, m.value AS value)),
+        transform({members}, m -> struct(node.path || '/' || m.key AS path, m.value AS value)),
         transform({elements}, element -> struct(node.path || '/[]' AS path, element AS value)),
         array(node)
     )"""
-    return F.expr(f"""aggregate(
-        array_repeat(0, coalesce(regexp_count(schema_of_variant({value}), '<'), 0)),
-        array(struct({key} AS path, {value} AS value)),
-        (nodes, pass) -> flatten(transform(nodes, node -> {opened}))
-    )""")
-
-
-def _type_name(value: str, renamed: Mapping[str, str]) -> Column:
-    """The outermost type of a VARIANT in lower case, or what `renamed` calls it."""
-    name = variant_type(value)
-    for spark_name, own_name in renamed.items():
-        name = F.replace(name, F.lit(spark_name), F.lit(own_name))
-    return F.lower(name)
+    nested = f"""aggregate(
+        array_repeat(0, regexp_count(to_json(entry), r'[{{\\[]')),
+        array(struct(key AS path, entry AS value)),
+        (nodes, pass) -> flatten(transform(nodes, node -> {opened})),
+        nodes -> transform(nodes, leaf -> struct(
+            leaf.path AS path, leaf.value AS value, schema_of_variant(leaf.value) AS type
+        ))
+    )"""
+    plain = "array(struct(key AS path, entry AS value, entry_type AS type))"
+    return F.expr(f"if(contains(entry_type, '<'), {nested}, {plain})")
+
+
+def _type_name(spark_type: Column | str, renamed: Mapping[str, str]) -> Column:
+    """The outermost part of a `schema_of_variant` in lower case, or what `renamed` calls it."""
+    name = F.regexp_extract(F.coalesce(spark_type, F.lit("VOID")), "^[A-Z]+", 0)
+    names = F.create_map(*(F.lit(part) for pair in renamed.items() for part in pair))
+    return F.coalesce(names[name], F.lower(name))

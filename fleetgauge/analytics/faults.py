@@ -52,9 +52,9 @@ def xid_errors(
 
 
 def affected_gpus(gpus: DataFrame, *keys: str) -> DataFrame:
-    """Turn the highest `xid` per `keys` and GPU into the highest code and the GPUs per `keys`."""
+    """From rows of `gpu_uuid` and `xid`, the highest code and the number of GPUs per `keys`."""
     return gpus.groupBy(*keys).agg(
-        F.max("xid").alias("max_xid_seen"), F.count("gpu_uuid").alias("gpus_affected")
+        F.max("xid").alias("max_xid_seen"), F.count_distinct("gpu_uuid").alias("gpus_affected")
     )
 
 

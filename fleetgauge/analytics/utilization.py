@@ -133,8 +133,10 @@ def fleet_utilization_rollup(metrics: DataFrame) -> DataFrame:
         'region', cloud, region, NULL,
         'host', cloud, region, host
     ) AS (level, cloud, region, host)"""
+    # The fleet has its row even when there are no samples.
+    nothing = metrics.sparkSession.sql("SELECT 'fleet' AS level, 0L AS n")
     return exact_percentiles(
-        counts.selectExpr(levels, "gpu_uuid", "value", "n"),
+        counts.selectExpr(levels, "gpu_uuid", "value", "n").unionByName(nothing, True),
         ["level", *REGION, "host"],
         {"util_p95": 0.95},
         F.sum("n").alias("samples"),

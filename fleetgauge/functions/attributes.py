@@ -51,14 +51,6 @@ def upsert_attributes(attributes: Column | str, updates: Mapping[str, Column]) -
     return F.to_variant_object(F.map_concat(kept, changes))
 
 
-def variant_type(value: Column | str) -> Column:
-    """The outermost type of a VARIANT value.
-
-    One of STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, ARRAY, OBJECT and VOID (JSON null).
-    """
-    return F.coalesce(F.regexp_substr(F.schema_of_variant(value), F.lit("^[A-Z]+")), F.lit("VOID"))
-
-
 def _is_text(attributes: Column) -> Column:
     """Known while planning, so only one of the branches that depend on it is ever run."""
     return F.typeof(attributes) == "string"

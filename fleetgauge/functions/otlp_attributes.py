@@ -1,8 +1,7 @@
 """OTLP/JSON attribute lists as typed VARIANT objects.
 
 On the wire an attribute set is a list such as `[{"key": "gpu", "value": {"intValue": "3"}}]`.
-It lands as `{"gpu": 3}`. The functions here return SQL text, which Spark parses in one call;
-assembling expressions of this size from Column objects takes longer than running them.
+It lands as `{"gpu": 3}`. Like those in `exposition`, the functions here take and return SQL text.
 """
 
 from pyspark.sql import types as T

@@ -30,8 +30,7 @@ def upsert_latest_readings(state: VersionedTable, feed: DataFrame) -> None:
 
 def build_hourly_rollup(rollup: VersionedTable, metrics: DataFrame) -> None:
     """Write the count, minimum, maximum, mean and last reading per hour, GPU and metric."""
-    rows = materialize(_hourly(_readings(metrics)))
-    rollup.replace_periods(rows, _hour_number(), occupied_slots(rows, HOUR, "hour"))
+    rollup.replace(_hourly(_readings(metrics)), _hour_number())
 
 
 def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: DataFrame) -> None:

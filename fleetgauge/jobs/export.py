@@ -3,42 +3,30 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, slot_start
 from fleetgauge.operators.joins import lookup_join
 from fleetgauge.operators.ranking import number_rows
 from fleetgauge.operators.selection import keep_metrics
-from fleetgauge.schema import INT, OTLP_REQUESTS, TIMESTAMP, record
+from fleetgauge.schema import INT, OTLP_REQUESTS, TIMESTAMP, extended
 from fleetgauge.session import materialize
+from fleetgauge.sources.folders import read_files
 from fleetgauge.sources.scrapes import (
     KIND_BY_TYPE,
-    parse_exposition,
+    explode_samples,
+    parse_label_sets,
     scrape_resource,
     with_target_labels,
 )
-from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN, LOCATION_KEYS
+from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN, LABELS, LOCATION_KEYS
 
-# What `export_scrapes` writes: requests that `ingest_otlp` can land, plus their place in the flow.
-EXPORTED_REQUESTS = record(
-    **{field.name: field.dataType for field in OTLP_REQUESTS}, slot_start=TIMESTAMP, batch_no=INT
-)
-
-_BATCH = ("collector_id", "slot_start", "batch_no")
+# Requests that `ingest_otlp` can land, together with their place in their collector's flow.
+EXPORTED_REQUESTS = extended(OTLP_REQUESTS, slot_start=TIMESTAMP, batch_no=INT)
 
-
-def export_scrapes(
-    scrapes: DataFrame,
-    targets: DataFrame,
-    collectors: DataFrame,
-    table_name: str,
-    location: str,
-    **options,
-) -> None:
-    """Write the requests of `otlp_batches` to a new folder as JSON, one request per line."""
-    requests = otlp_batches(scrapes, targets, collectors, table_name, **options)
-    requests.write.json(location)
+_SLOT = ("collector_id", "slot_start")
+_BATCH = (*_SLOT, "batch_no")
 
 
 def otlp_batches(
@@ -52,24 +40,18 @@ def otlp_batches(
     max_points: int = 500,
     max_wait: timedelta = 5 * SECOND,
 ) -> DataFrame:
-    """Turn scrapes into export requests for the table `table_name`.
+    """Turn scrapes into `EXPORTED_REQUESTS` for the table `table_name`.
 
     Each collector's points are cut at every clock slot of `max_wait`, and within a slot after every
     `max_points`. No group is ever larger than one request, however busy a collector is.
     """
-    samples = keep_metrics(parse_exposition(scrapes), keep).where(F.col("type").isin(*KIND_BY_TYPE))
-    points = samples.withColumn("slot_start", slot_start("scrape_time", max_wait))
-    # Stored, so that sampling for the numbering does not parse every body a second time.
-    points = materialize(points.drop("line", "scrape_time"))
-    numbered = number_rows(points, ["collector_id", "slot_start"], ["scrape_id", "line_no"])
-    batched = numbered.withColumn("batch_no", F.expr(f"int((position - 1) div {max_points}) + 1"))
-
-    places = collectors.select("collector_id", "cloud_provider", "cloud_region")
-    placed = lookup_join(with_target_labels(batched, targets), places, ["collector_id"])
-    resource = scrape_resource(tags)
-    for key, column in zip(LOCATION_KEYS.values(), ("cloud_provider", "cloud_region")):
-        resource[key] = F.coalesce(column, resource.get(key, F.lit(None)))
-    return _nested(placed, resource).select(
+    label_sets = with_target_labels(parse_label_sets(scrapes), targets)
+    samples = explode_samples(_with_attribute_json(label_sets, collectors, tags))
+    kept = keep_metrics(samples, keep).where(F.col("type").isin(*KIND_BY_TYPE))
+    slotted = kept.withColumn("slot_start", slot_start("scrape_time", max_wait))
+    # Stored, so that the bodies are parsed once and the numbering reads only four columns.
+    points = materialize(slotted.drop("job", "instance", "scrape_time", "line", "labels"))
+    return _payloads(_with_batch_no(points, max_points)).select(
         F.xxhash64(*_BATCH).alias("request_id"),
         "collector_id",
         (F.col("slot_start") + max_wait).alias("received_at"),
@@ -80,46 +62,77 @@ def otlp_batches(
     )
 
 
-def _nested(points: DataFrame, resource: Mapping[str, Column]) -> DataFrame:
-    """One payload per batch, nested by resource, scope and metric. All levels share one shuffle."""
-    tags = F.create_map(*(part for key, value in resource.items() for part in (F.lit(key), value)))
-    point = f"""struct(
-        string(decimal(unix_millis(time) div 1000) * 1000000000 + pmod(unix_micros(time), 1000000) * 1000)
-            AS timeUnixNano,
-        value AS asDouble,
-        {_attribute_list("map_entries(labels)")} AS attributes
-    )"""
-    metrics = (
-        points.repartition(*_BATCH)
-        .groupBy(*_BATCH, F.map_entries(tags).alias("tags"), "name", "help", "type")
-        .agg(*_in_order(point, "dataPoints"))
+def write_requests(requests: DataFrame, location: str) -> None:
+    """Write requests to a new folder as JSON, one per line."""
+    requests.write.json(location)
+
+
+def read_exported(spark: SparkSession, location: str) -> DataFrame:
+    """Read back what `write_requests` wrote."""
+    return read_files(spark, location, EXPORTED_REQUESTS, "json")
+
+
+def _with_attribute_json(
+    label_sets: DataFrame, collectors: DataFrame, tags: Mapping[str, str]
+) -> DataFrame:
+    """Add the wire form of each label set's point and resource attributes."""
+    resource = scrape_resource(tags)
+    for name, key in LOCATION_KEYS.items():
+        resource[key] = F.coalesce(LABELS[name], resource.get(key, F.lit(None)))
+    tag_map = F.create_map(*(part for key, tag in resource.items() for part in (F.lit(key), tag)))
+    return lookup_join(label_sets, collectors, ["collector_id"]).select(
+        *label_sets.columns,
+        _attribute_json(F.col("labels")).alias("attributes"),
+        _attribute_json(tag_map).alias("resource"),
     )
-    metric = """struct(
-        name,
-        help AS description,
-        if(type = 'counter', NULL, struct(dataPoints)) AS gauge,
-        if(type = 'counter', struct(2 AS aggregationTemporality, true AS isMonotonic, dataPoints), NULL)
-            AS sum
-    )"""
-    resources = metrics.groupBy(*_BATCH, "tags").agg(*_in_order(metric, "metrics"))
-    entry = f"""struct(
-        struct({_attribute_list("tags")} AS attributes) AS resource,
-        array(struct(metrics)) AS scopeMetrics
-    )"""
-    requests = resources.groupBy(*_BATCH).agg(*_in_order(entry, "resourceMetrics"))
-    return requests.selectExpr(*_BATCH, "to_json(struct(resourceMetrics)) AS payload")
 
 
-def _in_order(member: str, name: str) -> list[Column]:
-    """Aggregates that list a group's members by `position` and give the group its own position."""
-    return [
-        F.expr(f"sort_array(collect_list(struct(position, {member} AS member))).member AS {name}"),
-        F.expr("min(position) AS position"),
-    ]
+def _attribute_json(texts: Column) -> Column:
+    def pair(entry: Column) -> Column:
+        value = F.struct(entry["value"].alias("stringValue"))
+        return F.struct(entry["key"].alias("key"), value.alias("value"))
+
+    present = F.map_filter(texts, lambda _, text: text.isNotNull())
+    return F.to_json(F.transform(F.map_entries(present), pair))
 
 
-def _attribute_list(entries: str) -> str:
-    return f"""transform(
-        filter({entries}, entry -> entry.value IS NOT NULL),
-        entry -> struct(entry.key AS key, struct(entry.value AS stringValue) AS value)
+def _with_batch_no(points: DataFrame, max_points: int) -> DataFrame:
+    """Only the keys are numbered. The points then look up which lines went to which batch."""
+    order = ["scrape_id", "line_no"]
+    cuts = (
+        number_rows(points.select(*_SLOT, *order), _SLOT, order)
+        .groupBy("scrape_id", F.expr(f"int((position - 1) div {max_points}) + 1 AS batch_no"))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    )
+    in_cut = F.expr("scrape_id = cut_scrape AND line_no BETWEEN first_line AND last_line")
+    # Every point has its cut. The join is outer only so that Spark never broadcasts the points.
+    return points.join(cuts.withColumnRenamed("scrape_id", "cut_scrape"), in_cut, "left")
+
+
+def _payloads(points: DataFrame) -> DataFrame:
+    """One payload per batch, nested by resource, scope and metric. All levels share one shuffle."""
+    point = """format_string(
+        '{"timeUnixNano":"%d000","asDouble":%s,"attributes":%s}',
+        unix_micros(time), btrim(to_json(array(value)), '[]'), attributes
     )"""
+    metric = """concat(
+        btrim(to_json(struct(name, help AS description)), '}'),
+        if(type = 'counter', ',"sum":{"aggregationTemporality":2,"isMonotonic":true,', ',"gauge":{'),
+        '"dataPoints":[', members, ']}}'
+    )"""
+    resource = """concat(
+        '{"resource":{"attributes":', resource, '},"scopeMetrics":[{"metrics":[', members, ']}]}'
+    )"""
+    placed = points.withColumn("place", F.struct("scrape_id", "line_no")).repartition(*_BATCH)
+    metrics = _listed(placed, [*_BATCH, "resource", "name", "help", "type"], point)
+    resources = _listed(metrics, [*_BATCH, "resource"], metric)
+    requests = _listed(resources, [*_BATCH], resource)
+    return requests.selectExpr(*_BATCH, """'{"resourceMetrics":[' || members || ']}' AS payload""")
+
+
+def _listed(rows: DataFrame, keys: list[str], member: str) -> DataFrame:
+    """Per group, its `members` joined by commas in the order in which they were scraped."""
+    in_order = f"sort_array(collect_list(struct(place, {member} AS json))).json"
+    return rows.groupBy(*keys).agg(
+        F.expr(f"array_join({in_order}, ',') AS members"), F.min("place").alias("place")
+    )

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.selection import keep_metrics
-from fleetgauge.operators.tagging import promote_service_name, with_record_id
-from fleetgauge.operators.validation import validate_metrics
+from fleetgauge.operators.validation import split_judged, with_reject_reason
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.otlp import flatten_otlp
 from fleetgauge.sources.quarantine import Quarantine
-from fleetgauge.sources.scrapes import parse_exposition, samples_to_metrics, with_target_labels
+from fleetgauge.sources.scrapes import parse_label_sets, samples_to_metrics, with_target_labels
 from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN
 
 TABLE_NOT_FOUND = "table_not_found"
@@ -37,8 +36,8 @@ def ingest_scrapes(
         tags: Resource attributes to set on every row.
         once: A name for this delivery. Running it again under that name adds nothing.
     """
-    samples = with_target_labels(keep_metrics(parse_exposition(scrapes), keep), targets)
-    rows = with_record_id(promote_service_name(samples_to_metrics(samples, tags)))
+    label_sets = with_target_labels(parse_label_sets(scrapes), targets)
+    rows = keep_metrics(samples_to_metrics(label_sets, tags), keep)
     evidence = {
         "feed": F.lit("scrape"),
         "document_id": F.col("scrape_id"),
@@ -90,9 +89,14 @@ def _land(
     evidence: Mapping[str, Column],
     once: str | None,
 ) -> None:
-    valid, rejected = validate_metrics(rows)
-    table.append(valid, once)
-    quarantine.append(rejected, once, **evidence)
+    # Both writes come from one parse. A lost executor's share is simply parsed again.
+    judged = with_reject_reason(rows).persist()
+    try:
+        valid, rejected = split_judged(judged)
+        table.append(valid, once)
+        quarantine.append(rejected, once, **evidence)
+    finally:
+        judged.unpersist()
 
 
 def _request_evidence() -> dict[str, Column]:

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,23 +22,29 @@ FAULT_FEATURES = ("heat_c", "load_pct", "earlier_event_rate")
 _UNKNOWN_LOAD_PCT = 50.0
 # Heat is taken to strain a GPU only above this temperature.
 _STRAIN_FROM_C = 70.0
+# Keeps a fit solvable when a feature is constant or the outcomes separate perfectly.
+_PENALTY = 1e-3
 
 
-def fit_risk(cases: DataFrame, features: Sequence[str], outcome: str) -> Column:
+def fit_risk(
+    cases: DataFrame, features: Sequence[str], outcome: str, untrained: Column | None = None
+) -> Column:
     """Fit a logistic regression and return its probability as a plain expression over `features`.
 
-    If the cases show only one outcome there is nothing to learn, and the risk is their smoothed rate.
+    If the cases show only one outcome there is nothing to learn. The risk is then `untrained`, or
+    else the smoothed rate of the outcome.
     """
     total, positive = cases.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, total):
-        return F.lit((positive + 1) / (total + 2))
+        return F.lit((positive + 1) / (total + 2)) if untrained is None else untrained
     examples = cases.select(
         array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({outcome}) AS label")
     )
-    # A penalty worth about one case keeps the weights finite when the outcomes separate perfectly.
-    model = LogisticRegression(regParam=1 / total, tol=1e-5).fit(examples)
+    # Newton steps need a dozen passes over the cases, where gradient steps need about a hundred.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, maxIter=12, tol=1e-3)
+    model = learner.fit(examples)
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return _probability(sum(terms, F.lit(model.intercept)))
 
 
 def overheat_cases(
@@ -74,7 +80,10 @@ def overheat_risk(
     """
     score_from = utc_instant(score_from)
     cases = materialize(overheat_cases(metrics, horizon, hot_c))
-    risk = fit_risk(cases.where(F.col("time") < score_from - horizon), OVERHEAT_FEATURES, "overheats")
+    training = cases.where(F.col("time") < score_from - horizon)
+    # A fleet that has never overheated is judged by how close the next reading will come.
+    headroom = _probability(F.expr("temp_c + warming_c") - hot_c)
+    risk = fit_risk(training, OVERHEAT_FEATURES, "overheats", untrained=headroom)
     scored = cases.where(F.col("time") >= score_from)
     return scored.select("gpu_uuid", "time", "temp_c", "overheats", risk.alias("risk"))
 
@@ -117,3 +126,7 @@ def xid_failure_risk(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> Data
         "gpu_uuid", "last_seen", "heat_c", "load_pct", "earlier_events", risk.alias("risk")
     )
     return latest.orderBy(F.desc("risk"), "gpu_uuid")
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

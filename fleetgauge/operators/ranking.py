@@ -56,4 +56,4 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     rows_before = F.sum("size").over(Window.partitionBy("_group").orderBy("_range")) - F.col("size")
     shifts = parts.select("_group", "_range", (rows_before - F.col("first") + 1).alias("_shift"))
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return placed.join(shifts, ["_group", "_range"]).select(*rows.columns, position)
+    return placed.join(shifts, ["_group", "_range"], "left").select(*rows.columns, position)

@@ -61,24 +61,27 @@ def resolve_cloud_context(metrics: DataFrame) -> DataFrame:
 
 
 def with_record_keys(metrics: DataFrame) -> DataFrame:
-    """Derive `time`, `date` and `record_id`. Without a positive `time_unix_nano` there is no time."""
+    """Derive `time`, `date` and `record_id` from each row's content, replacing what is there."""
+    digested = with_memoized(
+        metrics, "_digest", attributes_digest, F.col("resource.attributes"), point_attributes()
+    )
+    return digested.withColumns(record_keys("_digest")).drop("_digest")
+
+
+def record_keys(digest: str) -> dict[str, Column]:
+    """A row's `time`, `date` and `record_id`. Without a positive `time_unix_nano` it has no time."""
     time = F.expr("if(time_unix_nano > 0, timestamp_micros(time_unix_nano div 1000), NULL)")
-    return with_record_id(metrics.withColumns({"time": time, "date": F.to_date(time)}))
+    return {"time": time, "date": F.to_date(time), "record_id": record_id(digest)}
 
 
-def with_record_id(metrics: DataFrame) -> DataFrame:
-    """Set `record_id` to a SHA-256 of the datapoint's series and time, so a resent one keeps it.
+def record_id(digest: str) -> Column:
+    """A SHA-256 of a datapoint's series and time, but not its value, so a resent point keeps it.
 
-    The value is not part of it, and neither are the spelling and encoding of the attributes.
+    `digest` names the `attributes_digest` of the row's resource and point attributes.
     """
-    digested = with_memoized(
-        metrics, "_digest", attributes_digest, F.col("resource.attributes"), point_attributes()
-    )
-    identity = """named_struct(
-        'name', name, 'kind', metric_type, 'time', time_unix_nano,
-        'scope', instrumentation_scope.name, 'attributes', _digest
-    )"""
-    return digested.withColumn("record_id", F.expr(f"sha2(to_json({identity}), 256)")).drop("_digest")
+    return F.expr(f"""sha2(to_json(array(
+        name, metric_type, string(time_unix_nano), instrumentation_scope.name, {digest}
+    )), 256)""")
 
 
 def with_typed_attributes(metrics: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.analytics import catalog, datapoints
 from fleetgauge.functions.payloads import finite, is_finite
-from fleetgauge.operators.selection import gpu_metrics
 from fleetgauge.sources import otlp, scrapes, snapshots
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.vocabulary import GPU_METRIC_PREFIX
 
 _POINT = ("request_id", "point_no")
 
@@ -34,10 +34,15 @@ def parse_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that each target's GPU samples carry once its configured labels are added."""
     data = Dataset(spark, data_dir)
-    samples = gpu_metrics(scrapes.parse_exposition(data.read("scrapes")))
-    labelled = scrapes.with_target_labels(samples, data.read("scrape_targets"))
-    labels = labelled.selectExpr("job", "instance", "explode_outer(labels) AS (label_key, label_value)")
-    return labels.dropna(subset="label_key").groupBy(labels.columns).agg(F.count("*").alias("samples"))
+    label_sets = scrapes.parse_label_sets(data.read("scrapes"))
+    gpu_samples = F.filter("samples", lambda sample: sample["name"].startswith(GPU_METRIC_PREFIX))
+    counted = label_sets.withColumn("samples", F.size(gpu_samples)).where("samples > 0")
+    return (
+        scrapes.with_target_labels(counted, data.read("scrape_targets"))
+        .selectExpr("*", "explode(map_entries(labels)) AS label")
+        .groupBy("job", "instance", F.expr("label.key AS label_key"), F.expr("label.value AS label_value"))
+        .agg(F.sum("samples").alias("samples"))
+    )
 
 
 def unpivot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

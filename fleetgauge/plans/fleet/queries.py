@@ -56,7 +56,9 @@ def recent_samples(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     return arrivals.recent_samples(Dataset(spark, data_dir).metrics(), now)
 
 
-def fleet_report(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def fleet_report(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """Publish the nine fleet queries for one instant, and list the size of each result."""
     metrics = Dataset(spark, data_dir).checked_metrics()
-    return publish_fleet_report(metrics, scratch_folder(spark, "report"), now)
+    return publish_fleet_report(metrics, output or scratch_folder(spark, "report"), now)

@@ -1,5 +1,6 @@
 """Landing, routing and forwarding the raw feeds, in batch and as streams."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -15,20 +16,27 @@ from fleetgauge.plans.instants import NOW
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources import otlp
 from fleetgauge.sources.dataset import Dataset
-from fleetgauge.sources.folders import read_files
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.quarantine import Quarantine
 from fleetgauge.streaming.ingest import start_otlp_ingest, start_scrape_ingest
-from fleetgauge.vocabulary import INSTANCE_KEY, LABELS, LOCATION_KEYS
+from fleetgauge.vocabulary import FLEET_TAGS, INSTANCE_KEY, KEEP_PATTERN, LABELS, LOCATION_KEYS
 
 # The names by which senders know the fleet's two metrics tables.
 PRODUCTION_TABLE, STAGING_TABLE = "ops.fleet.prod_otel_metrics", "ops.fleet.stage_otel_metrics"
 
 
-def ingest_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the scrapes in a new metrics table, and list its rows."""
-    data, (table, quarantine) = Dataset(spark, data_dir), _new_tables(spark)
-    ingest.ingest_scrapes(data.read("scrapes"), data.read("scrape_targets"), table, quarantine)
+def ingest_scrapes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    keep: str = KEEP_PATTERN,
+    tags: Mapping[str, str] = FLEET_TAGS,
+) -> DataFrame:
+    """Land the scrapes in a metrics table, and list its rows."""
+    data = Dataset(spark, data_dir)
+    table, quarantine = _tables(spark, output)
+    scrapes, targets = data.read("scrapes"), data.read("scrape_targets")
+    ingest.ingest_scrapes(scrapes, targets, table, quarantine, keep=keep, tags=tags)
     labels = ("host", "cloud", "region", "gpu_uuid")
     return table.read().select(
         attribute("resource.attributes", INSTANCE_KEY).alias("instance"),
@@ -43,9 +51,9 @@ def ingest_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_otlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the OTLP requests in a new metrics table, and list its rows."""
-    table, quarantine = _new_tables(spark)
+def ingest_otlp(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the OTLP requests in a metrics table, and list its rows."""
+    table, quarantine = _tables(spark, output)
     ingest.ingest_otlp(Dataset(spark, data_dir).read("otlp_requests"), table, quarantine)
     return table.read().select(
         "time_unix_nano",
@@ -65,7 +73,8 @@ def ingest_otlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_feeds_to_utilization(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Land both raw feeds in one new table, and ask it for the utilization percentiles."""
-    data, (table, quarantine) = Dataset(spark, data_dir), _new_tables(spark)
+    data = Dataset(spark, data_dir)
+    table, quarantine = _tables(spark)
     ingest.ingest_scrapes(data.read("scrapes"), data.read("scrape_targets"), table, quarantine)
     ingest.ingest_otlp(data.read("otlp_requests"), table, quarantine)
     return utilization_percentiles(trust_dates(table.read()), now)
@@ -73,7 +82,8 @@ def raw_feeds_to_utilization(spark: SparkSession, data_dir: str, now: datetime =
 
 def ingest_scrapes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the scrapes as a stream, and account for each target's landed and rejected lines."""
-    data, (table, quarantine) = Dataset(spark, data_dir), _new_tables(spark)
+    data = Dataset(spark, data_dir)
+    table, quarantine = _tables(spark)
     scrapes, targets = data.stream("scrapes"), data.read("scrape_targets")
     checkpoint = scratch_folder(spark, "checkpoint")
     start_scrape_ingest(scrapes, targets, table, quarantine, checkpoint, every=None).awaitTermination()
@@ -98,7 +108,7 @@ def ingest_scrapes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_otlp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the requests as a stream, and account for each service's landed and rejected records."""
-    table, quarantine = _new_tables(spark)
+    table, quarantine = _tables(spark)
     requests = Dataset(spark, data_dir).stream("otlp_requests")
     checkpoint = scratch_folder(spark, "checkpoint")
     start_otlp_ingest(requests, table, quarantine, checkpoint, every=None).awaitTermination()
@@ -116,14 +126,17 @@ def route_otlp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each request in the table that it names, and account for every name that was used."""
     requests = Dataset(spark, data_dir).read("otlp_requests")
     folder = scratch_folder(spark, "routed")
-    tables = {n: MetricsTable(spark, f"{folder}/{n}") for n in (PRODUCTION_TABLE, STAGING_TABLE)}
+    tables = {
+        name: MetricsTable.create(spark, f"{folder}/{name}")
+        for name in (PRODUCTION_TABLE, STAGING_TABLE)
+    }
     quarantine = Quarantine(spark, f"{folder}/quarantine")
     ingest.route_otlp(requests, tables, quarantine)
 
     was_refused = F.col("reject_reason") == ingest.TABLE_NOT_FOUND
     refused = quarantine.read().where(was_refused).selectExpr("table_name", "content AS payload")
     rejected = quarantine.read().where(~was_refused).selectExpr("table_name", "position AS point_no")
-    not_landed = rejected.unionByName(otlp.wire_points(refused).select(rejected.columns))
+    not_landed = rejected.unionByName(otlp.point_times(refused).select(rejected.columns))
     records = _stacked(
         requests.selectExpr("table_name", "'request' AS kind"),
         not_landed.selectExpr("table_name", "if(point_no IS NULL, 'malformed', 'rejected') AS kind"),
@@ -142,8 +155,8 @@ def export_otlp_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scrapes out as batched OTLP requests, and describe each as decoded from its text."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "export")
     inputs = map(data.read, ("scrapes", "scrape_targets", "collectors"))
-    export.export_scrapes(*inputs, PRODUCTION_TABLE, folder)
-    points = otlp.datapoints(read_files(spark, folder, export.EXPORTED_REQUESTS, "json"))
+    export.write_requests(export.otlp_batches(*inputs, PRODUCTION_TABLE), folder)
+    points = otlp.datapoints(export.read_exported(spark, folder))
     tags = {"instance": INSTANCE_KEY, **LOCATION_KEYS}
     tagged = points.withColumns({n: attribute("resource.attributes", key) for n, key in tags.items()})
     return tagged.groupBy("collector_id", "slot_start", "batch_no").agg(
@@ -155,9 +168,10 @@ def export_otlp_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _new_tables(spark: SparkSession) -> tuple[MetricsTable, Quarantine]:
-    folder = scratch_folder(spark, "landed")
-    return MetricsTable(spark, f"{folder}/metrics"), Quarantine(spark, f"{folder}/quarantine")
+def _tables(spark: SparkSession, folder: str | None = None) -> tuple[MetricsTable, Quarantine]:
+    folder = folder or scratch_folder(spark, "landed")
+    table = MetricsTable.create(spark, f"{folder}/metrics")
+    return table, Quarantine(spark, f"{folder}/quarantine")
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Creating, checking, rewriting, merging and summarising the metrics table."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.vocabulary import FLEET_TAGS
 
 
-def provision_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def provision_metrics_table(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, prefix: str = "prod"
+) -> DataFrame:
     """Create a catalog table, load the landed rows with typed attributes, and profile its columns."""
     landed = Dataset(spark, data_dir).checked_metrics()
-    namespace = f"fleet_{uuid.uuid4().hex}"
-    table = MetricsTable.provision(spark, namespace, "prod", scratch_folder(spark, "warehouse"))
-    table.append(tagging.with_typed_attributes(landed))
+    namespace = namespace or f"fleet_{uuid.uuid4().hex}"
+    table = MetricsTable.provision(spark, namespace, prefix, scratch_folder(spark, "warehouse"))
+    table.append(tagging.with_typed_attributes(landed), once="initial-load")
     return upkeep.column_profile(table.read())
 
 
@@ -62,10 +65,12 @@ def debug_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.debug_sample(Dataset(spark, data_dir).metrics())
 
 
-def upsert_resource_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_resource_attributes(
+    spark: SparkSession, data_dir: str, tags: Mapping[str, str] = FLEET_TAGS
+) -> DataFrame:
     """Put the fleet's tags on every row, and profile the resource attributes that result."""
     metrics = Dataset(spark, data_dir).metrics().selectExpr("*", "service_name AS old_service_name")
-    tagged = tagging.upsert_resource(metrics, FLEET_TAGS)
+    tagged = tagging.upsert_resource(metrics, tags)
     return catalog.resource_attribute_profile(tagged, "old_service_name", "service_name").select(
         "old_service_name",
         "attribute_key",
@@ -167,4 +172,4 @@ def _both_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def _new_table(like: DataFrame) -> MetricsTable:
     spark = like.sparkSession
-    return MetricsTable(spark, scratch_folder(spark, "metrics"), require_metrics_schema(like))
+    return MetricsTable.create(spark, scratch_folder(spark, "table"), require_metrics_schema(like))

@@ -21,6 +21,11 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A copy of `schema` with more fields at its end."""
+    return T.StructType([*schema, *record(**fields)])
+
+
 def _metrics_schema(attributes: T.DataType) -> T.StructType:
     exemplars = T.ArrayType(
         record(

@@ -20,6 +20,8 @@ TUNING_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and code generated for whole rows exceeds it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

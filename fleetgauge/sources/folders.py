@@ -19,6 +19,10 @@ class Folder:
         """Whether the file or folder is there."""
         return self._files.exists(self._path(name))
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._path())
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._files.isFile(self._path())
@@ -115,9 +119,11 @@ def stream_files(
     return reader.load(location).selectExpr(*schema.fieldNames())
 
 
-def spread(documents: DataFrame) -> DataFrame:
+def spread(documents: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal documents out to all cores if their files make too few tasks; else change nothing."""
     if documents.isStreaming:
         return documents
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+    if documents.rdd.getNumPartitions() >= cores:
+        return documents
+    return documents.repartition(cores, *by)

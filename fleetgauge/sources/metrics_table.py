@@ -13,7 +13,7 @@ from fleetgauge.schema import (
     require_metrics_schema,
     require_schema,
 )
-from fleetgauge.sources.folders import append_files, read_files, stream_files
+from fleetgauge.sources.folders import Folder, append_files, read_files, stream_files
 
 # How tables are named, and the property that tells writers which layout a table has.
 TABLE_SUFFIX = "_otel_metrics"
@@ -37,6 +37,12 @@ class MetricsTable:
     schema: StructType = field(default_factory=lambda: TYPED_METRICS, repr=False)
     name: str | None = None
 
+    @classmethod
+    def create(cls, spark: SparkSession, location: str, schema: StructType = TYPED_METRICS) -> Self:
+        """An empty table in a folder, or the one that is already there."""
+        Folder(spark, location).create()
+        return cls(spark, location, schema)
+
     @classmethod
     def provision(
         cls, spark: SparkSession, namespace: str, prefix: str, location: str | None = None

@@ -1,6 +1,8 @@
 """OTLP/JSON export requests, flattened to one metrics row per datapoint.
 
 Each payload is parsed once and exploded once, with no shuffle, in batch and on streams alike.
+Attribute lists are most of a request and repeat throughout it, so they are first read as text, and
+each distinct one is converted once per request.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from fleetgauge.functions.attributes import STRICT_JSON
 from fleetgauge.functions.otlp_attributes import WIRE_ATTRIBUTES, WIRE_INTEGER, attributes_sql
-from fleetgauge.operators.tagging import promote_service_name, with_record_keys
+from fleetgauge.operators.tagging import promote_service_name, record_keys
 from fleetgauge.schema import BOOLEAN, DOUBLE, INT, OTLP_REQUESTS, STRING, record
 from fleetgauge.sources.folders import read_files, spread, stream_files
 
@@ -29,11 +31,11 @@ _EXEMPLAR = record(
     asInt=WIRE_INTEGER,
     spanId=STRING,
     traceId=STRING,
-    filteredAttributes=WIRE_ATTRIBUTES,
+    filteredAttributes=STRING,
 )
 # One shape with the fields of all five kinds, so that their datapoints share one array.
 _POINT = record(
-    attributes=WIRE_ATTRIBUTES,
+    attributes=STRING,
     startTimeUnixNano=WIRE_INTEGER,
     timeUnixNano=WIRE_INTEGER,
     flags=INT,
@@ -58,18 +60,16 @@ _METRIC = record(
     name=STRING,
     description=STRING,
     unit=STRING,
-    metadata=WIRE_ATTRIBUTES,
+    metadata=STRING,
     **dict.fromkeys(_WIRE_KINDS.values(), _KIND),
 )
 _SCOPE_ENTRY = record(
-    scope=record(
-        name=STRING, version=STRING, attributes=WIRE_ATTRIBUTES, droppedAttributesCount=INT
-    ),
+    scope=record(name=STRING, version=STRING, attributes=STRING, droppedAttributesCount=INT),
     schemaUrl=STRING,
     metrics=ArrayType(_METRIC),
 )
 _RESOURCE_ENTRY = record(
-    resource=record(attributes=WIRE_ATTRIBUTES, droppedAttributesCount=INT),
+    resource=record(attributes=STRING, droppedAttributesCount=INT),
     schemaUrl=STRING,
     scopeMetrics=ArrayType(_SCOPE_ENTRY),
 )
@@ -90,17 +90,13 @@ def flatten_otlp(requests: DataFrame) -> DataFrame:
     request, from 1) and the columns of the metrics table. A malformed request's row has a null
     `point_no`, the `reject_reason` 'malformed' and its text in `malformed_payload`.
     """
-    points = wire_points(requests)
-    carried = [column for column in points.columns if column != "entry"]
-    converted = points.select(*carried, "entry.*").selectExpr(
-        "*",
-        f"{attributes_sql('point.attributes')} AS attributes",
-        f"{_exemplars()} AS exemplars",
-        "coalesce(point.flags, 0) AS flags",
-        "coalesce(try_cast(point.count AS bigint), 0) AS count",
-        """CASE temporality WHEN '1' THEN 'DELTA' WHEN '2' THEN 'CUMULATIVE' ELSE 'UNSPECIFIED'
-           END AS aggregation_temporality""",
+    converted = (
+        _parsed(requests)
+        .selectExpr("*", f"transform(lists, list -> {attributes_sql('list')}) AS sets")
+        .selectExpr("*", "transform(sets, set -> to_json(set)) AS spellings")
     )
+    exploded = _exploded(converted, requests, f"transform(entries, entry -> {_resolved_entry()})")
+    carried = [column for column in exploded.columns if column != "entry"]
     payloads = {
         "gauge": _gauge_point(),
         "sum": _sum_point(),
@@ -108,19 +104,23 @@ def flatten_otlp(requests: DataFrame) -> DataFrame:
         "exponential_histogram": _exp_histogram_point(),
         "summary": _summary_point(),
     }
-    rows = converted.selectExpr(
+    rows = exploded.selectExpr(*carried, "entry.*", "entry.sent.*").selectExpr(
         *carried,
         "try_cast(point.startTimeUnixNano AS bigint) AS start_time_unix_nano",
         "try_cast(point.timeUnixNano AS bigint) AS time_unix_nano",
-        "of_metric.*",
-        *(
-            f"CASE WHEN of_metric.metric_type = '{kind}' THEN {payload} END AS {kind}"
-            for kind, payload in payloads.items()
-        ),
-        "of_resource.*",
-        "of_scope.*",
+        "name",
+        "description",
+        "unit",
+        "metric_type",
+        *(f"if(metric_type = '{kind}', {sql}, NULL) AS {kind}" for kind, sql in payloads.items()),
+        "metadata",
+        "resource",
+        "resource_schema_url",
+        "instrumentation_scope",
+        "metric_schema_url",
+        "sha2(spelling, 256) AS digest",
     )
-    return with_record_keys(promote_service_name(rows))
+    return promote_service_name(rows).withColumns(record_keys("digest")).drop("digest")
 
 
 def datapoints(requests: DataFrame) -> DataFrame:
@@ -129,82 +129,116 @@ def datapoints(requests: DataFrame) -> DataFrame:
 
 
 def point_times(requests: DataFrame) -> DataFrame:
-    """Each datapoint's `time_unix_nano` beside the columns of its request, and nothing else."""
-    carried = [column for column in requests.columns if column != "payload"]
-    points = wire_points(requests).where("point_no IS NOT NULL")
-    return points.selectExpr(*carried, "try_cast(entry.point.timeUnixNano AS bigint) time_unix_nano")
+    """The rows of `flatten_otlp` with only `time_unix_nano` decoded, which is much cheaper."""
+    times = "try_cast(entries.point.timeUnixNano AS array<bigint>)"
+    return _exploded(_parsed(requests), requests, times).withColumnRenamed("entry", "time_unix_nano")
 
 
-def wire_points(requests: DataFrame) -> DataFrame:
-    """The rows of `flatten_otlp`, with each datapoint still as sent, in the struct `entry`."""
-    carried = [column for column in requests.columns if column != "payload"]
+def _parsed(requests: DataFrame) -> DataFrame:
+    """Add to each request its datapoints, its distinct attribute lists, and whether it is `sound`."""
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "_unparsed"}
-    parsed = spread(requests).withColumn("request", F.from_json("payload", _REQUEST, options))
+    texts = """array_distinct(array_compact(concat(
+        array('[]'),
+        entries.sent_resource.attributes,
+        entries.sent_scope.attributes,
+        entries.sent_metadata,
+        entries.point.attributes,
+        flatten(array_compact(entries.point.exemplars)).filteredAttributes
+    )))"""
+    lists = f"transform(texts, text -> from_json(text, '{WIRE_ATTRIBUTES.simpleString()}'))"
     # The JSON reader stops at the end of the first value, so look at the end of the text too.
     sound = r"""
         request IS NOT NULL AND request._unparsed IS NULL
         AND (endswith(payload, '}') OR payload RLIKE '[}][ \t\r\n]+$')
+        AND forall(lists, list -> list IS NOT NULL)
     """
-    judged = parsed.withColumn("sound", F.expr(sound)).selectExpr(
-        *carried,
-        "if(sound, NULL, 'malformed') AS reject_reason",
-        "if(sound, NULL, payload) AS malformed_payload",
-        "if(sound, request.resourceMetrics, NULL) AS resources",
+    return (
+        spread(requests, _carried(requests))
+        .withColumn("request", F.from_json("payload", _REQUEST, options))
+        .selectExpr("*", f"{_entries()} AS entries")
+        .selectExpr("*", f"{texts} AS texts")
+        .selectExpr("*", f"{lists} AS lists")
+        .selectExpr("*", f"{sound} AS sound")
     )
+
+
+def _exploded(parsed: DataFrame, requests: DataFrame, entries: str) -> DataFrame:
+    """One row per `entry` of a sound request, and one for every other request."""
+    carried, verdict = _carried(requests), ["reject_reason", "malformed_payload"]
     return (
-        judged.selectExpr("*", f"posexplode_outer({_entries('resources')}) AS (index, entry)")
+        parsed.selectExpr(
+            *carried,
+            "if(sound, NULL, 'malformed') AS reject_reason",
+            "if(sound, NULL, payload) AS malformed_payload",
+            f"if(sound, {entries}, NULL) AS entries",
+        )
+        .selectExpr(*carried, *verdict, "posexplode_outer(entries) AS (index, entry)")
         .where("index IS NOT NULL OR reject_reason IS NOT NULL")
-        .selectExpr(*carried, "index + 1 AS point_no", "reject_reason", "malformed_payload", "entry")
+        .selectExpr(*carried, "index + 1 AS point_no", *verdict, "entry")
     )
 
 
-def _entries(resources: str) -> str:
-    """All datapoints of a request in order, each with the finished fields of its three parents."""
-    of_resource = f"""struct(
-        struct(
-            {attributes_sql("r.resource.attributes")} AS attributes,
-            coalesce(r.resource.droppedAttributesCount, 0) AS dropped_attributes_count
-        ) AS resource,
-        r.schemaUrl AS resource_schema_url
-    )"""
-    of_scope = f"""struct(
-        struct(
-            s.scope.name AS name,
-            s.scope.version AS version,
-            {attributes_sql("s.scope.attributes")} AS attributes,
-            coalesce(s.scope.droppedAttributesCount, 0) AS dropped_attributes_count
-        ) AS instrumentation_scope,
-        s.schemaUrl AS metric_schema_url
-    )"""
+def _carried(requests: DataFrame) -> list[str]:
+    return [column for column in requests.columns if column != "payload"]
+
+
+def _entries() -> str:
+    """All datapoints of a request in order, each with the fields of its three parents."""
     kind_name = " ".join(f"WHEN m.{wire} IS NOT NULL THEN '{k}'" for k, wire in _WIRE_KINDS.items())
-    of_metric = f"""struct(
+    kind = f"coalesce({', '.join(f'm.{wire}' for wire in _WIRE_KINDS.values())})"
+    entries = f"""transform({kind}.dataPoints, p -> struct(
+        r.resource AS sent_resource,
+        r.schemaUrl AS resource_schema_url,
+        s.scope AS sent_scope,
+        s.schemaUrl AS metric_schema_url,
         m.name AS name,
         m.description AS description,
         m.unit AS unit,
+        m.metadata AS sent_metadata,
         CASE {kind_name} END AS metric_type,
-        {attributes_sql("m.metadata")} AS metadata
-    )"""
-    kind = f"coalesce({', '.join(f'm.{wire}' for wire in _WIRE_KINDS.values())})"
-    points = f"""transform({kind}.dataPoints, p -> struct(
-        of_resource AS of_resource,
-        of_scope AS of_scope,
-        of_metric AS of_metric,
-        {kind}.aggregationTemporality AS temporality,
-        {kind}.isMonotonic AS monotonic,
+        CASE {kind}.aggregationTemporality
+            WHEN '1' THEN 'DELTA' WHEN '2' THEN 'CUMULATIVE' ELSE 'UNSPECIFIED'
+        END AS aggregation_temporality,
+        coalesce({kind}.isMonotonic, false) AS is_monotonic,
+        coalesce(p.flags, 0) AS flags,
+        coalesce(try_cast(p.count AS bigint), 0) AS count,
         p AS point
     ))"""
-    in_scope = _for_each("s.metrics", "m", "of_metric", of_metric, points)
-    in_resource = _for_each("r.scopeMetrics", "s", "of_scope", of_scope, in_scope)
-    return _for_each(resources, "r", "of_resource", of_resource, in_resource)
+    for parent, parents in ("m", "s.metrics"), ("s", "r.scopeMetrics"), ("r", "request.resourceMetrics"):
+        entries = f"flatten(transform({parents}, {parent} -> coalesce({entries}, array())))"
+    return f"coalesce({entries}, array())"
 
 
-def _for_each(parents: str, parent: str, header: str, header_sql: str, children: str) -> str:
-    """The `children` of all `parents` in one array. Each parent's `header` is computed once."""
-    return f"""flatten(zip_with(
-        {parents},
-        transform({parents}, {parent} -> {header_sql}),
-        ({parent}, {header}) -> coalesce({children}, array())
-    ))"""
+def _resolved_entry() -> str:
+    """An entry with each of its attribute lists replaced by the converted set."""
+
+    def looked_up(text: str, among: str = "sets") -> str:
+        return f"element_at({among}, int(array_position(texts, coalesce({text}, '[]'))))"
+
+    return f"""struct(
+        entry AS sent,
+        struct(
+            {looked_up("entry.sent_resource.attributes")} AS attributes,
+            coalesce(entry.sent_resource.droppedAttributesCount, 0) AS dropped_attributes_count
+        ) AS resource,
+        if(entry.sent_scope IS NULL, NULL, struct(
+            entry.sent_scope.name AS name,
+            entry.sent_scope.version AS version,
+            {looked_up("entry.sent_scope.attributes")} AS attributes,
+            coalesce(entry.sent_scope.droppedAttributesCount, 0) AS dropped_attributes_count
+        )) AS instrumentation_scope,
+        {looked_up("entry.sent_metadata")} AS metadata,
+        {looked_up("entry.point.attributes")} AS attributes,
+        transform(coalesce(entry.point.exemplars, array()), e -> struct(
+            try_cast(e.timeUnixNano AS bigint) AS time_unix_nano,
+            {_number("e")} AS value,
+            e.spanId AS span_id,
+            e.traceId AS trace_id,
+            {looked_up("e.filteredAttributes")} AS filtered_attributes
+        )) AS exemplars,
+        {looked_up("entry.sent_resource.attributes", "spellings")}
+            || {looked_up("entry.point.attributes", "spellings")} AS spelling
+    )"""
 
 
 def _gauge_point() -> str:
@@ -214,7 +248,7 @@ def _gauge_point() -> str:
 def _sum_point() -> str:
     return f"""struct(
         {_number("point")} AS value, exemplars, attributes, flags, aggregation_temporality,
-        coalesce(monotonic, false) AS is_monotonic
+        is_monotonic
     )"""
 
 
@@ -252,16 +286,6 @@ def _summary_point() -> str:
     return f"struct(count, point.sum AS sum, {quantiles} AS quantile_values, attributes, flags)"
 
 
-def _exemplars() -> str:
-    return f"""transform(coalesce(point.exemplars, array()), e -> struct(
-        try_cast(e.timeUnixNano AS bigint) AS time_unix_nano,
-        {_number("e")} AS value,
-        e.spanId AS span_id,
-        e.traceId AS trace_id,
-        {attributes_sql("e.filteredAttributes")} AS filtered_attributes
-    ))"""
-
-
 def _number(owner: str) -> str:
     return f"coalesce({owner}.asDouble, double({owner}.asInt))"
 

@@ -1,6 +1,8 @@
 """Landed scrapes: from Prometheus text to samples, and from samples to metrics rows.
 
-Every step is a projection or a generator, so parsing needs no shuffle and works on streams too.
+A GPU repeats its labels on the line of every gauge, and the labels are most of the text. So lines
+are first gathered into one row per *label set* of a scrape, and everything that concerns labels is
+done once per set. No step shuffles, so all of them work on streams too.
 """
 
 from collections.abc import Mapping
@@ -8,7 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions import exposition
+from fleetgauge.functions.attributes import attributes_digest
 from fleetgauge.operators.joins import lookup_join
+from fleetgauge.operators.tagging import record_id
 from fleetgauge.schema import SCRAPES, TYPED_METRICS
 from fleetgauge.sources.folders import read_files, spread, stream_files
 from fleetgauge.vocabulary import INSTANCE_KEY, SERVICE_NAME_KEY
@@ -17,15 +22,7 @@ from fleetgauge.vocabulary import INSTANCE_KEY, SERVICE_NAME_KEY
 # several lines in this format and are accepted only as OTLP.
 KIND_BY_TYPE = {"gauge": "gauge", "untyped": "gauge", "counter": "sum"}
 
-# The grammar of the text format. Possessive quantifiers keep long label values off the stack.
-_NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*+"
-_LABEL = r'([a-zA-Z_][a-zA-Z0-9_]*+)="([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_LABEL_SET = rf"\{{[ \t]*+(?:{_LABEL}[ \t]*+(?:,[ \t]*+|(?=\}})))*+\}}"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]Inf"
-_SAMPLE_LINE = rf"(?s)\A({_NAME})(?:{_LABEL_SET})?[ \t]++(?:{_NUMBER})(?:[ \t]++\d{{1,13}})?\z"
-_NEXT_LABEL = rf"(?s)[{{,][ \t]*+{_LABEL}"
-_HELP_LINE = rf"(?md)^#[ \t]++HELP[ \t]++({_NAME})[ \t]++(.+)"
-_TYPE_LINE = rf"(?md)^#[ \t]++TYPE[ \t]++({_NAME})[ \t]++([^ \t\n]+)"
+_SAMPLE_FIELDS = ("name", "value", "time", "help", "type")
 
 
 def read_scrapes(
@@ -36,179 +33,148 @@ def read_scrapes(
 
 
 def parse_exposition(scrapes: DataFrame) -> DataFrame:
-    """One row per sample line, with all columns of its scrape but the body.
+    """One row per sample line; see `explode_samples` for the columns."""
+    return explode_samples(parse_label_sets(scrapes))
 
-    Adds `line_no`, `line`, `name`, `labels`, `value`, `time`, `help` and `type`. A malformed line
-    has only the first two, so a null `name` marks it.
+
+def parse_label_sets(scrapes: DataFrame) -> DataFrame:
+    """One row per scrape and label set: the scrape's columns but the body, `labels` and `samples`.
+
+    `labels` is null if the set is malformed.
     """
     carried = [column for column in scrapes.columns if column != "body"]
-    comments = F.array_join(F.filter("lines", lambda line: line.startswith("#")), "\n")
-    # Reading each body's comments before its lines are exploded saves joining them back.
-    declared = (
-        spread(scrapes)
-        .select(*carried, _lines("body").alias("lines"))
-        .withColumn("comments", comments)
-        .select(
-            *carried,
-            "lines",
-            _declarations("comments", _HELP_LINE).alias("helps"),
-            _declarations("comments", _TYPE_LINE).alias("types"),
+    by_label_set = f"""sort_array(transform(
+        filter(
+            transform(lines, (line, i) -> struct(i + 1 AS line_no, line AS line)),
+            l -> l.line != '' AND NOT startswith(l.line, '#')
+        ),
+        l -> struct(
+            {exposition.label_text_sql("l.line")} AS label_text,
+            l.line_no AS line_no,
+            l.line AS line,
+            {exposition.sample_fields_sql("l.line")} AS fields
         )
-    )
-    lines = (
-        declared.select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .where("line != '' AND NOT startswith(line, '#')")
-        .withColumns({"matched": _matched_name("line"), "keys": _label_keys("line")})
-        .withColumn("name", F.when(_is_sound(F.col("matched"), F.col("keys")), F.col("matched")))
-        .withColumns(
-            {
-                # The value and the timestamp are fields 1 and 2 with or without labels.
-                "fields": F.expr(r"split(substring_index(line, '}', -1), '[ \t]+')"),
-                "own_type": F.expr(_declared("types", "name")),
-            }
+    ))"""
+    starts = """filter(
+        transform(sorted, (l, i) -> i),
+        i -> sorted[i].label_text IS DISTINCT FROM get(sorted, i - 1).label_text
+    )"""
+    sample = f"""struct(
+        l.line_no AS line_no,
+        l.line AS line,
+        l.fields[0] AS name,
+        double(l.fields[1]) AS value,
+        if(l.fields IS NULL, NULL, coalesce(timestamp_millis(bigint(get(l.fields, 2))), scrape_time))
+            AS time,
+        {exposition.declared_sql("helps", "l.fields[0]")} AS help,
+        {exposition.sample_type_sql("types", "l.fields[0]")} AS type
+    )"""
+    members = "sequence(start, coalesce(get(starts, n + 1), size(sorted)) - 1)"
+    label_sets = f"""transform(starts, (start, n) -> struct(
+        {exposition.labels_sql("sorted[start].label_text")} AS labels,
+        transform(transform({members}, i -> sorted[i]), l -> {sample}) AS samples
+    ))"""
+    return (
+        spread(scrapes, carried)
+        .selectExpr(*carried, f"{exposition.lines_sql('body')} AS lines")
+        .selectExpr(
+            *carried, f"{by_label_set} AS sorted", f"{exposition.comments_sql('lines')} AS comments"
         )
+        .selectExpr(
+            "*",
+            f"{starts} AS starts",
+            f"{exposition.declarations_sql('comments', 'HELP')} AS helps",
+            f"{exposition.declarations_sql('comments', 'TYPE')} AS types",
+        )
+        .selectExpr(*carried, f"inline({label_sets})")
     )
-    stem_type = _declared("types", "regexp_replace(name, '_(bucket|sum|count)$', '')")
-    sample = f"""
-        if(name IS NULL, NULL, named_struct(
-            'name', name,
-            'keys', keys,
-            'value', try_cast(get(fields, 1) AS double),
-            'time', coalesce(timestamp_millis(try_cast(get(fields, 2) AS bigint)), scrape_time),
-            'help', {_declared("helps", "name")},
-            'type', coalesce(
-                own_type, regexp_substr({stem_type}, '^(histogram|summary)$'), 'untyped')
-        ))
+
+
+def explode_samples(label_sets: DataFrame) -> DataFrame:
+    """One row per sample line, with `line_no`, `line`, `name`, `value`, `time`, `help` and `type`.
+
+    A malformed line has only the first two, and no `labels`, so a null `name` marks it.
     """
-    # The generator keeps later filters from being pushed into, and repeating, the patterns above.
-    samples = lines.selectExpr(*carried, "index + 1 AS line_no", "line", f"inline(array({sample}))")
-    return samples.withColumn("labels", F.map_from_arrays("keys", _label_values("line"))).drop("keys")
+    carried = [column for column in label_sets.columns if column not in ("labels", "samples")]
+    return label_sets.selectExpr(*carried, "labels", "inline(samples)").selectExpr(
+        *carried,
+        "line_no",
+        "line",
+        "if(name IS NULL, NULL, labels) AS labels",
+        *(f"if(labels IS NULL, NULL, {field}) AS {field}" for field in _SAMPLE_FIELDS),
+    )
 
 
 def has_sample(body: str, name_prefix: str) -> Column:
     """Whether a body has a well-formed sample of such a name. Stops at the first one it finds."""
-
-    def qualifies(line: Column) -> Column:
-        return line.startswith(name_prefix) & _is_sound(_matched_name(line), _label_keys(line))
-
-    return F.coalesce(F.exists(_lines(body), qualifies), F.lit(False))
+    return F.expr(f"""exists({exposition.lines_sql(body)}, line ->
+        startswith(line, '{name_prefix}')
+        AND {exposition.sample_fields_sql("line")} IS NOT NULL
+        AND {exposition.labels_sql(exposition.label_text_sql("line"))} IS NOT NULL
+    ) IS TRUE""")
 
 
-def with_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the labels configured for each sample's job and instance.
+def with_target_labels(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to `labels`, of label sets or samples, those configured for their job and instance.
 
-    On a clash the target's label wins, and the scraped one is kept as `exported_<key>`, with the
-    prefix repeated until the key is free.
+    On a clash the target's label wins, and the scraped one is kept as `exported_<key>`.
     """
     configured = targets.dropDuplicates(["job", "instance"]).selectExpr(
         "job", "instance", "map_filter(labels, (key, text) -> text IS NOT NULL) AS added"
     )
-    free_key = """
-        filter(
-            transform(sequence(1, size(merged)), n -> repeat('exported_', n) || clash.key),
-            candidate -> NOT map_contains_key(merged, candidate)
-        )[0]
-    """
-    merged = f"""
-        CASE
-            WHEN added IS NULL THEN labels
-            WHEN NOT arrays_overlap(map_keys(labels), map_keys(added)) THEN map_concat(labels, added)
-            ELSE aggregate(
-                sort_array(transform(
-                    array_intersect(map_keys(labels), map_keys(added)),
-                    key -> named_struct('length', length(key), 'key', key)
-                )),
-                map_concat(map_filter(labels, (key, text) -> NOT map_contains_key(added, key)), added),
-                (merged, clash) -> map_concat(merged, map({free_key}, labels[clash.key]))
-            )
-        END
-    """
-    joined = lookup_join(samples, configured, ["job", "instance"])
-    return joined.withColumn("labels", F.expr(merged)).selectExpr(*samples.columns)
+    joined = lookup_join(rows, configured, ["job", "instance"])
+    merged = F.expr(exposition.merged_labels_sql("labels", "added"))
+    return joined.withColumn("labels", merged).selectExpr(*rows.columns)
 
 
 def scrape_resource(tags: Mapping[str, str]) -> dict[str, Column]:
-    """A sample's resource attributes: its job and instance, with `tags` added or overriding."""
+    """A scrape's resource attributes: its job and instance, with `tags` added or overriding."""
     identity = {SERVICE_NAME_KEY: F.col("job"), INSTANCE_KEY: F.col("instance")}
     return identity | {key: F.lit(value) for key, value in tags.items()}
 
 
-def samples_to_metrics(samples: DataFrame, tags: Mapping[str, str]) -> DataFrame:
-    """Add the columns of the metrics table to parsed samples; labels become point attributes.
+def samples_to_metrics(label_sets: DataFrame, tags: Mapping[str, str]) -> DataFrame:
+    """One unvalidated row of the metrics table per sample line; labels become point attributes.
 
-    `reject_reason` marks lines that are malformed or of an unsupported type. `record_id` and
-    `service_name` are left for `operators.tagging` to fill.
+    The scrape's columns, `line_no` and `line` stay beside the table's. `reject_reason` marks lines
+    that are malformed or of an unsupported type.
     """
-    kinds = " ".join(f"WHEN '{type_}' THEN '{kind}'" for type_, kind in KIND_BY_TYPE.items())
-    resource = [value.alias(key) for key, value in scrape_resource(tags).items()]
-    typed = samples.withColumns(
+    carried = [column for column in label_sets.columns if column not in ("labels", "samples")]
+    resource = scrape_resource(tags)
+    tagged = label_sets.withColumns(
         {
-            "metric_type": F.expr(f"CASE type {kinds} END"),
-            "resource": F.to_variant_object(F.struct(*resource)),
+            "attributes": F.to_variant_object("labels"),
+            "tags": F.to_variant_object(F.struct(*(v.alias(key) for key, v in resource.items()))),
+            "service_name": resource[SERVICE_NAME_KEY],
         }
-    )
-    point = "value, array(), to_variant_object(labels), 0"
+    ).withColumn("digest", attributes_digest("tags", "attributes"))
+
+    cases = " ".join(f"WHEN '{declared}' THEN '{kind}'" for declared, kind in KIND_BY_TYPE.items())
+    kind = f"CASE type {cases} END"
+    point = "value, array(), attributes, 0"
     filled = {
         "time": "time",
-        "date": "to_date(time)",
+        "date": "time",
+        "service_name": "service_name",
         "time_unix_nano": "try_multiply(unix_micros(time), 1000)",
         "name": "name",
         "description": "help",
-        "metric_type": "metric_type",
-        "gauge": f"CASE WHEN metric_type = 'gauge' THEN struct({point}) END",
-        "sum": f"CASE WHEN metric_type = 'sum' THEN struct({point}, 'CUMULATIVE', true) END",
-        "resource": "struct(resource, 0)",
+        "metric_type": kind,
+        "gauge": f"if({kind} = 'gauge', struct({point}), NULL)",
+        "sum": f"if({kind} = 'sum', struct({point}, 'CUMULATIVE', true), NULL)",
+        "metadata": "parse_json('{}')",
+        "resource": "struct(tags, 0)",
     }
-    consumed = {*filled, "labels", "value", "help", "type"}
-    return typed.selectExpr(
-        *(column for column in typed.columns if column not in consumed),
+    rows = explode_samples(tagged).selectExpr(
+        *carried,
+        "line_no",
+        "line",
+        "digest",
         *(
             f"cast({filled.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
             for f in TYPED_METRICS
         ),
-        """CASE WHEN name IS NULL THEN 'malformed' WHEN metric_type IS NULL THEN 'unsupported_type'
-           END AS reject_reason""",
+        f"""CASE WHEN name IS NULL THEN 'malformed' WHEN {kind} IS NULL THEN 'unsupported_type'
+            END AS reject_reason""",
     )
-
-
-def _lines(body: str) -> Column:
-    return F.expr(rf"transform(split({body}, '\n'), line -> btrim(line, ' \t'))")
-
-
-def _matched_name(line: Column | str) -> Column:
-    """The metric name if the whole line follows the grammar, else empty text."""
-    return F.regexp_extract(line, _SAMPLE_LINE, 1)
-
-
-def _is_sound(matched_name: Column, keys: Column) -> Column:
-    return (matched_name != "") & (F.size(F.array_distinct(keys)) == F.size(keys))
-
-
-def _label_keys(line: Column | str) -> Column:
-    return F.regexp_extract_all(line, F.lit(_NEXT_LABEL), 1)
-
-
-def _label_values(line: str) -> Column:
-    """The values with their escapes decoded. Cutting at escaped backslashes keeps those apart."""
-
-    def decode_piece(piece: Column) -> Column:
-        return F.replace(F.replace(piece, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
-
-    def decode(text: Column) -> Column:
-        decoded = F.array_join(F.transform(F.split(text, r"\\\\"), decode_piece), "\\")
-        return F.when(text.contains("\\"), decoded).otherwise(text)
-
-    return F.transform(F.regexp_extract_all(line, F.lit(_NEXT_LABEL), 2), decode)
-
-
-def _declarations(comments: str, pattern: str) -> Column:
-    """The metric names and texts of a body's HELP or TYPE lines, in order."""
-    return F.struct(
-        F.regexp_extract_all(comments, F.lit(pattern), 1).alias("names"),
-        F.regexp_extract_all(comments, F.lit(pattern), 2).alias("texts"),
-    )
-
-
-def _declared(declarations: str, name: str) -> str:
-    """SQL for the text of the first declaration of `name`, or null."""
-    return f"get({declarations}.texts, int(array_position({declarations}.names, {name})) - 1)"
+    return rows.withColumn("record_id", record_id("digest")).drop("digest")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.schema import LONG, STRING, extended
 from fleetgauge.sources.folders import Folder
 
 
@@ -60,8 +61,8 @@ class VersionedTable:
         }
         if not live:
             return self.spark.createDataFrame([], schema).limit(0)
-        stored = StructType(list(schema)).add("_period", "long").add("_folder", "string")
-        paths = [f"{self._folder.location}/data/{folder}" for folder in sorted(set(live.values()))]
+        stored = extended(schema, _period=LONG, _folder=STRING)
+        paths = map(self._path, sorted(set(live.values())))
         # A folder may also hold periods that a later change has replaced.
         pairs = ", ".join(f"'{period}/{folder}'" for period, folder in live.items())
         return (
@@ -72,9 +73,17 @@ class VersionedTable:
             .drop("_period", "_folder")
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may be derived from its current rows."""
-        self._commit(self._current(), rows, {"0": self._write(rows, F.lit(0))}, None)
+    def replace(self, rows: DataFrame, period: Column | None = None) -> None:
+        """Make `rows` the whole table. They may be derived from its current rows.
+
+        `period` computes a row's period, for a table that will later be replaced in parts.
+        """
+        current = self._current()
+        folder, periods = self._write(rows, F.lit(0) if period is None else period), [0]
+        if period is not None:
+            written = self.spark.read.schema("_period long").parquet(self._path(folder))
+            periods = [number for (number,) in written.distinct().collect()]
+        self._commit(current, rows, dict.fromkeys(map(str, periods), folder), None)
 
     def replace_periods(
         self,
@@ -97,14 +106,15 @@ class VersionedTable:
         A write that is under way is listed too, so expire only folders of some age.
         """
         unused = set(self._folder.children("data")) - set(self._current().folder_by_period.values())
-        return [f"{self._folder.location}/data/{folder}" for folder in sorted(unused)]
+        return [self._path(folder) for folder in sorted(unused)]
+
+    def _path(self, folder: str) -> str:
+        return f"{self._folder.location}/data/{folder}"
 
     def _write(self, rows: DataFrame, period: Column) -> str:
         folder = uuid.uuid4().hex
         marked = rows.withColumns({"_period": period.cast("long"), "_folder": F.lit(folder)})
-        marked.sortWithinPartitions("_period").write.parquet(
-            f"{self._folder.location}/data/{folder}"
-        )
+        marked.sortWithinPartitions("_period").write.parquet(self._path(folder))
         return folder
 
     def _commit(

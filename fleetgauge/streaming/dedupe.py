@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, micros, slot_number
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.operators.selection import in_slots, occupied_slots, timed
+from fleetgauge.schema import LONG, extended
 from fleetgauge.sources.folders import Folder, append_files
 from fleetgauge.streaming.running import batch_token, start_batches
 
@@ -61,5 +62,5 @@ class DedupedTable:
         append_files(dated, self._rows, ["day"], batch_token(batch, batch_id))
 
     def _stored(self) -> DataFrame:
-        layout = StructType(list(self._schema)).add("day", "long")
+        layout = extended(self._schema, day=LONG)
         return self._spark.read.schema(layout).parquet(self._rows)

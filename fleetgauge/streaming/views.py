@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics import arrivals, faults, memory, thermal, utilization
 from fleetgauge.analytics.utilization import PLACED_GPU, REGION, UTIL_PERCENTILES
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE
-from fleetgauge.operators.measures import Measures, highest, lowest, row_count, total
+from fleetgauge.operators.measures import Measures, highest, lowest, refold, row_count, total
 from fleetgauge.operators.percentiles import exact_percentiles
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.operators.series import gauge_samples, pivot_metrics, select_gauges
@@ -128,9 +128,7 @@ def hottest_gpus(
     """The `k` GPUs with the highest latest temperature in a moving window."""
 
     def finish(gpus: DataFrame) -> DataFrame:
-        latest = gpus.selectExpr(
-            "window_start", "gpu_uuid", "latest.host", "latest.value AS temp_c", "latest.time"
-        )
+        latest = _latest_in_window(gpus, "gpu_uuid").withColumnRenamed("value", "temp_c")
         ranked = top_per_group(latest, ["window_start"], thermal.hottest_first(), k)
         return ranked.select("window_start", "position", "gpu_uuid", "host", "temp_c", "time")
 
@@ -157,7 +155,7 @@ def memory_pressure(
         keys=["gpu_uuid", "name"],
         measures=_latest_sample,
         finish=lambda gauges: memory.under_pressure(
-            gauges.select("window_start", "gpu_uuid", "name", "latest.*"),
+            _latest_in_window(gauges, "gpu_uuid", "name"),
             ["window_start", "host", "gpu_uuid"],
             threshold,
         ),
@@ -166,9 +164,30 @@ def memory_pressure(
     )
 
 
+VIEWS = {
+    view.__name__: view
+    for view in (
+        ingest_rate,
+        power_draw,
+        thermal_throttling,
+        utilization_percentiles,
+        underutilized_gpus,
+        xid_errors,
+        xid_alerts,
+        hottest_gpus,
+        memory_pressure,
+    )
+}
+
+
 def _latest_sample() -> Measures:
     return {"latest": highest(F.struct("time", "record_id", "value", "host"))}
 
 
+def _latest_in_window(panes: DataFrame, *keys: str) -> DataFrame:
+    keys = ("window_start", *keys)
+    return refold(panes, keys, _latest_sample()).select(*keys, "latest.*")
+
+
 def _by_minute(windows: DataFrame) -> DataFrame:
     return windows.withColumnRenamed("window_start", "minute")

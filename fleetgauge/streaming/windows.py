@@ -35,7 +35,8 @@ class WindowedView:
         samples: Picks the relevant metrics rows, with `time` and all columns used below.
         keys: The columns to fold by, besides the window.
         measures: Builds what to keep for each window and `keys`.
-        finish: Turns rows of `window_start`, `keys` and measures into the result.
+        finish: Turns rows of `window_start`, `keys` and measures into the result. If a window has
+            several slides, it can have a row for each of them with the same `keys`.
         length: How long a window lasts; a whole number of slides.
         slide: How often one starts.
         time_column: The result column that holds the start of the window.
@@ -103,8 +104,7 @@ class LiveTable:
             panes = self._panes.read(periods | {period + 1 for period in periods})
             starts = F.sequence(F.col("pane") - (view.length - view.slide), "pane", F.lit(view.slide))
             members = panes.withColumn("window_start", F.explode(starts))
-            members = members.where(slot_number("window_start", self._period).isin(*periods))
-            windows = refold(members, ["window_start", *view.keys], view.measures())
+            windows = members.where(slot_number("window_start", self._period).isin(*periods))
         period = slot_number(f"timestamp({view.time_column})", self._period)
         self._result.replace_periods(view.finish(windows), period, periods, batch_id)
 

@@ -1,6 +1,7 @@
 """Comparing Spark results with expected rows and with the DuckDB statements."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
@@ -19,6 +20,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in zip(*columns)]
 
 
+def whole_rows(rows: DataFrame) -> Counter:
+    """How often each row occurs, nested fields and all."""
+    return Counter(text for (text,) in rows_of(rows.selectExpr("to_json(struct(*))")))
+
+
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, allowing for floating-point error."""
     found = sorted(rows_of(result) if isinstance(result, DataFrame) else result, key=_sort_key)
