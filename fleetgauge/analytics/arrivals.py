@@ -5,18 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.attributes import attribute
 from fleetgauge.functions.clock import MINUTE, SECOND, seconds_between, slot_start, utc_instant
 from fleetgauge.operators.joins import lookup_join
 from fleetgauge.operators.measures import fold, row_count
 from fleetgauge.operators.percentiles import exact_percentiles
 from fleetgauge.operators.ranking import top_k
-from fleetgauge.operators.selection import on_dates, recent
+from fleetgauge.operators.selection import on_dates, recent, timed
 from fleetgauge.operators.sequences import SPAN
 from fleetgauge.operators.series import gauge_samples, time_buckets
 from fleetgauge.session import materialize
-from fleetgauge.sources.otlp import point_times
+from fleetgauge.sources.otlp import datapoints, point_times
 from fleetgauge.sources.scrapes import has_sample
-from fleetgauge.vocabulary import GPU_METRIC_PREFIX
+from fleetgauge.vocabulary import GPU_METRIC_PREFIX, INSTANCE_KEY
 
 
 def ingest_rate(
@@ -134,6 +135,25 @@ def delivery_lag(
     )
 
 
+def fast_clocks(requests: DataFrame) -> DataFrame:
+    """Senders with datapoints dated after their own arrival, and by how much at most.
+
+    Lookbacks have no upper bound, so such points pose as the latest until real time catches up.
+    """
+    ahead = seconds_between("received_at", "time")
+    sender = attribute("resource.attributes", INSTANCE_KEY).alias("instance")
+    senders = (
+        timed(datapoints(requests))
+        .groupBy("service_name", sender)
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if(ahead > 0).alias("future_points"),
+            F.max(ahead).alias("max_ahead_s"),
+        )
+    )
+    return senders.where("future_points > 0")
+
+
 def _requests_and_retries(requests: DataFrame) -> DataFrame:
     """A retry repeats the payload of an earlier request from any collector. Only digests shuffle."""
     deliveries = requests.groupBy(F.sha2("payload", 256).alias("digest"), "collector_id").agg(

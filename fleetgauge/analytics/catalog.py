@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.attributes import as_variant, attribute_map, attributes_digest
+from fleetgauge.functions.attributes import as_variant, attribute, attribute_map, attributes_digest
 from fleetgauge.functions.clock import DAY, utc_instant
 from fleetgauge.functions.payloads import point_attributes
-from fleetgauge.operators.measures import Measures, fold, highest, lowest, refold, row_count
-from fleetgauge.operators.selection import on_dates
+from fleetgauge.operators.measures import Measures, fold, highest, lowest, refold, row_count, total
+from fleetgauge.operators.selection import gpu_metrics, on_dates
 from fleetgauge.operators.series import with_labels
+from fleetgauge.vocabulary import INSTANCE_KEY
 
 
 def fold_by_series(metrics: DataFrame, keys: list[Column | str], measures: Measures) -> DataFrame:
@@ -101,6 +102,23 @@ def location_profile(resolved: DataFrame, original_labels: str) -> DataFrame:
     )
 
 
+def unlabelled_senders(metrics: DataFrame) -> DataFrame:
+    """Senders whose GPU gauges lack a label that fleet queries group by, and in how many rows.
+
+    These are the exporters and targets to fix when a result shows a null GPU, host or region.
+    """
+    labels = ["gpu_uuid", "host", "cloud", "region"]
+    gauges = gpu_metrics(metrics).where("gauge IS NOT NULL")
+    label_sets = _counted(gauges.selectExpr("gauge.attributes", "resource.attributes AS sender"))
+    lacking = {f"without_{name}": total(F.expr(f"if({name} IS NULL, count, 0)")) for name in labels}
+    senders = fold(
+        with_labels(label_sets, labels, "attributes"),
+        [attribute("sender", INSTANCE_KEY).alias("instance")],
+        {"row_count": total("count"), **lacking},
+    )
+    return senders.where(F.greatest(*lacking) > 0)
+
+
 def attribute_inventory(metrics: DataFrame) -> DataFrame:
     """Every path to a leaf in the four attribute sets of the rows, with its type and frequency.
 

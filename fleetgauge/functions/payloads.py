@@ -1,10 +1,12 @@
 """Expressions over the five payload structs of a metrics row."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.attributes import attribute
 from fleetgauge.schema import EXEMPLAR_KINDS, PAYLOAD_KINDS
 
 
@@ -41,6 +43,14 @@ def point_attributes() -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def point_attribute(key: str, kinds: Sequence[str] = PAYLOAD_KINDS) -> Column:
+    """One of the `point_attributes` as text. From a typed table, only that attribute is read."""
+    found = F.lit(None)
+    for kind in reversed(kinds):
+        found = F.nvl2(kind, attribute(f"{kind}.attributes", key), found)
+    return found
+
+
 def all_exemplars() -> Column:
     """The exemplars of every payload struct that is set, as one array."""
     lists = ", ".join(f"coalesce({kind}.exemplars, array())" for kind in EXEMPLAR_KINDS)

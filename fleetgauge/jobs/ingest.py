@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.selection import keep_metrics
-from fleetgauge.operators.validation import split_judged, with_reject_reason
+from fleetgauge.operators.validation import with_reject_reason
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.otlp import flatten_otlp
-from fleetgauge.sources.quarantine import Quarantine
+from fleetgauge.sources.quarantine import Quarantine, rejection
 from fleetgauge.sources.scrapes import parse_label_sets, samples_to_metrics, with_target_labels
+from fleetgauge.sources.snapshots import snapshot_label_sets
 from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN
 
 TABLE_NOT_FOUND = "table_not_found"
 
+# Where the columns of the quarantine come from.
+_VERDICT = {name: name for name in ("reject_reason", "service_name", "name", "metric_type")}
+_REQUEST = {
+    "feed": "'otlp'",
+    "document_id": "request_id",
+    "collector_id": "collector_id",
+    "arrived_at": "received_at",
+    "table_name": "table_name",
+}
+
 
 def ingest_scrapes(
     scrapes: DataFrame,
@@ -38,14 +49,17 @@ def ingest_scrapes(
     """
     label_sets = with_target_labels(parse_label_sets(scrapes), targets)
     rows = keep_metrics(samples_to_metrics(label_sets, tags), keep)
-    evidence = {
-        "feed": F.lit("scrape"),
-        "document_id": F.col("scrape_id"),
-        "position": F.col("line_no"),
-        "arrived_at": F.col("scrape_time"),
-        "content": F.col("line"),
-    }
-    _land(rows, table, quarantine, evidence, once)
+    evidence = rejection(
+        **_VERDICT,
+        feed="'scrape'",
+        document_id="scrape_id",
+        position="line_no",
+        collector_id="collector_id",
+        arrived_at="scrape_time",
+        instance="instance",
+        content="line",
+    )
+    _land(rows, evidence, table, quarantine, once)
 
 
 def ingest_otlp(
@@ -56,11 +70,9 @@ def ingest_otlp(
     A malformed request is quarantined whole. A bad datapoint never holds back its neighbours.
     """
     datapoint = f"to_json(struct({', '.join(METRIC_COLUMNS)}))"
-    evidence = _request_evidence() | {
-        "position": F.col("point_no"),
-        "content": F.expr(f"if(point_no IS NULL, malformed_payload, {datapoint})"),
-    }
-    _land(flatten_otlp(requests), table, quarantine, evidence, once)
+    content = f"if(point_no IS NULL, malformed_payload, {datapoint})"
+    evidence = rejection(**_VERDICT, **_REQUEST, position="point_no", content=content)
+    _land(flatten_otlp(requests), evidence, table, quarantine, once)
 
 
 def route_otlp(
@@ -76,32 +88,33 @@ def route_otlp(
     """
     asked_for = F.col("table_name")
     for name, table in tables.items():
-        ingest_otlp(requests.where(asked_for == name), table, quarantine, once=once and f"{once}-{name}")
+        token = once and f"{once}-{name}"
+        ingest_otlp(requests.where(asked_for == name), table, quarantine, once=token)
     refused = requests.where(asked_for.isNull() | ~asked_for.isin(*tables))
-    evidence = {"reject_reason": F.lit(TABLE_NOT_FOUND), "content": F.col("payload")}
-    quarantine.append(refused, once, **_request_evidence(), **evidence)
+    evidence = rejection(**_REQUEST, reject_reason=f"'{TABLE_NOT_FOUND}'", content="payload")
+    quarantine.append(refused.select(evidence), once)
 
 
-def _land(
-    rows: DataFrame,
+def ingest_snapshots(
+    snapshots: DataFrame,
     table: MetricsTable,
-    quarantine: Quarantine,
-    evidence: Mapping[str, Column],
-    once: str | None,
+    *,
+    tags: Mapping[str, str] = FLEET_TAGS,
+    once: str | None = None,
 ) -> None:
+    """Append wide device snapshots to `table` as if their finite readings had been scraped."""
+    rows = samples_to_metrics(snapshot_label_sets(snapshots), tags)
+    table.append(rows.selectExpr(*METRIC_COLUMNS), once)
+
+
+def _land(
+    rows: DataFrame, evidence: Column, table: MetricsTable, quarantine: Quarantine, once: str | None
+) -> None:
+    rejected = F.when(F.isnotnull("reject_reason"), evidence).alias("rejection")
     # Both writes come from one parse. A lost executor's share is simply parsed again.
-    judged = with_reject_reason(rows).persist()
+    judged = with_reject_reason(rows).select(*METRIC_COLUMNS, rejected).persist()
     try:
-        valid, rejected = split_judged(judged)
-        table.append(valid, once)
-        quarantine.append(rejected, once, **evidence)
+        table.append(judged.where("rejection IS NULL").drop("rejection"), once)
+        quarantine.append(judged, once)
     finally:
         judged.unpersist()
-
-
-def _request_evidence() -> dict[str, Column]:
-    return {
-        "feed": F.lit("otlp"),
-        "document_id": F.col("request_id"),
-        "arrived_at": F.col("received_at"),
-    }

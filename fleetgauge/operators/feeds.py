@@ -27,9 +27,9 @@ def dedupe_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def one_per_record(metrics: DataFrame) -> DataFrame:
-    """For each non-null `record_id` the row with the greatest time, then name, then value."""
+    """For each non-null `record_id` the row with the greatest time, then name, value and date."""
     identified = metrics.where("record_id IS NOT NULL")
-    return latest_per(identified, ["record_id"], ties=["name", point_value()])
+    return latest_per(identified, ["record_id"], ties=["name", point_value(), "date"])
 
 
 def with_copies(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def with_copies(rows: DataFrame) -> DataFrame:
     stored = materialize(rows.withColumn("_origin", F.spark_partition_id()))
     copies = F.sum("count").over(Window.partitionBy("record_id")).alias("copies")
     counted = stored.groupBy("record_id", "_origin").count().select("record_id", "_origin", copies)
-    joined = stored.join(counted.where("copies > 1"), ["record_id", "_origin"], "left")
+    repeated = materialize(counted.where("copies > 1"))
+    joined = stored.join(repeated, ["record_id", "_origin"], "left")
     return joined.selectExpr(*rows.columns, "coalesce(copies, 1) AS copies")
 
 

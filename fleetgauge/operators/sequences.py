@@ -11,15 +11,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, micros, micros_between, slot_number
+from fleetgauge.functions.clock import MINUTE, micros, micros_between, slot_number
 from fleetgauge.operators.measures import Measures, highest, lowest
 
-SLICE = HOUR
+# Long enough that few rows are first or last in their slice, short enough to split a hot key.
+SLICE = 5 * MINUTE
 
 SPAN = {"start_time": lowest("time"), "end_time": highest("time")}
 
 
-def overlapping_slices(rows: DataFrame, reach: timedelta, length: timedelta = SLICE) -> DataFrame:
+def overlapping_slices(rows: DataFrame, reach: timedelta, length: timedelta) -> DataFrame:
     """Put each row in its `slice`, and a copy (`is_copy`) in the next if that is within `reach`."""
     if reach > length:
         raise ValueError("A row can only reach into the next slice.")
@@ -35,7 +36,8 @@ def intervals(
     """Rows at most `max_gap` after their predecessor, whose time and `columns` are `previous`."""
     previous = F.lag(F.struct("time", *columns)).over(_within_slice(keys))
     close = micros_between("previous.time", "time") <= micros(max_gap)
-    paired = overlapping_slices(rows, max_gap, max(SLICE, max_gap)).withColumn("previous", previous)
+    sliced = overlapping_slices(rows, max_gap, max(SLICE, 5 * max_gap))
+    paired = sliced.withColumn("previous", previous)
     return paired.where(close & ~F.col("is_copy")).drop("slice", "is_copy")
 
 

@@ -27,12 +27,8 @@ def with_reject_reason(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("reject_reason", F.coalesce(*earlier, reject_reason()))
 
 
-def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split by `reject_reason` into valid rows, in the table's columns, and whole rejected rows."""
-    valid = judged.where("reject_reason IS NULL").selectExpr(*METRIC_COLUMNS)
-    return valid, judged.where("reject_reason IS NOT NULL")
-
-
 def validate_metrics(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid rows and the rejected ones with their reason. Together they are the input."""
-    return split_judged(with_reject_reason(metrics))
+    judged = with_reject_reason(metrics)
+    valid = judged.where("reject_reason IS NULL").selectExpr(*METRIC_COLUMNS)
+    return valid, judged.where("reject_reason IS NOT NULL")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.analytics.utilization import utilization_percentiles
 from fleetgauge.functions.attributes import attribute
-from fleetgauge.functions.payloads import number_field, point_attributes, point_value
+from fleetgauge.functions.payloads import number_field, point_attribute, point_value
 from fleetgauge.jobs import export, ingest
 from fleetgauge.operators.selection import trust_dates
+from fleetgauge.operators.series import gauge_samples
 from fleetgauge.plans.instants import NOW
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources import otlp
@@ -47,7 +48,7 @@ def ingest_scrapes(
         "description",
         "metric_type",
         number_field("value").alias("value"),
-        *(attribute(number_field("attributes"), LABELS[name]).alias(name) for name in labels),
+        *(point_attribute(LABELS[name], ["gauge", "sum"]).alias(name) for name in labels),
     )
 
 
@@ -67,7 +68,22 @@ def ingest_otlp(spark: SparkSession, data_dir: str, output: str | None = None) -
         number_field("value").alias("value"),
         F.expr("coalesce(histogram.count, exponential_histogram.count, summary.count) AS point_count"),
         F.expr("coalesce(histogram.sum, exponential_histogram.sum, summary.sum) AS point_sum"),
-        attribute(point_attributes(), LABELS["gpu_uuid"]).alias("gpu_uuid"),
+        point_attribute(LABELS["gpu_uuid"]).alias("gpu_uuid"),
+    )
+
+
+def ingest_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the wide snapshots in a metrics table, and describe it per date and gauge."""
+    table, _ = _tables(spark, output)
+    ingest.ingest_snapshots(Dataset(spark, data_dir).read("gpu_snapshots"), table)
+    return (
+        gauge_samples(table.read(), ["gpu_uuid"], "date")
+        .groupBy("date", "name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("gpu_uuid").alias("gpus"),
+            F.avg("value").alias("value_avg"),
+        )
     )
 
 

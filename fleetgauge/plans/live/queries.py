@@ -80,5 +80,5 @@ def _live_view(spark: SparkSession, data_dir: str, view: WindowedView) -> DataFr
 def _caught_up(
     table: LiveTable | HostSessions | DedupedTable, spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    table.start(Dataset(spark, data_dir).stream("otel_metrics"), every=None).awaitTermination()
+    table.start(Dataset(spark, data_dir).metrics_stream(), every=None).awaitTermination()
     return table.read()

@@ -115,3 +115,8 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector, how late its datapoints arrive and how often it resends."""
     data = Dataset(spark, data_dir)
     return arrivals.delivery_lag(data.read("otlp_requests"), data.read("collectors"))
+
+
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders whose clocks run ahead, so that their datapoints are dated in the future."""
+    return arrivals.fast_clocks(Dataset(spark, data_dir).read("otlp_requests"))

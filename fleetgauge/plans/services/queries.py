@@ -19,6 +19,11 @@ def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.label_cardinality(Dataset(spark, data_dir).metrics())
 
 
+def unlabelled_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders whose GPU gauges lack the GPU, host, cloud or region label."""
+    return catalog.unlabelled_senders(Dataset(spark, data_dir).metrics())
+
+
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of series and GPUs per service and hour."""
     return sketches.approx_active_series(Dataset(spark, data_dir).metrics())

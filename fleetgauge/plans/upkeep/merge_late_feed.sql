@@ -5,7 +5,7 @@ WITH inserted AS (
     ANTI JOIN landed USING (record_id)
     WHERE record_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY record_id ORDER BY time DESC, name DESC, point_value DESC
+        PARTITION BY record_id ORDER BY time DESC, name DESC, point_value DESC, date DESC
     ) = 1
 )
 SELECT

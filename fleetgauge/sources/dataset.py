@@ -41,6 +41,10 @@ class Dataset:
         """The landed metrics table."""
         return self.read("otel_metrics")
 
+    def metrics_stream(self) -> DataFrame:
+        """The landed metrics table as a stream."""
+        return MetricsTable(self.spark, self.path("otel_metrics"), TABLES["otel_metrics"]).stream()
+
     def checked_metrics(self, table: str = "otel_metrics") -> DataFrame:
         """A metrics table, after checking that its files really have the declared schema."""
         return MetricsTable.at(self.spark, self.path(table)).read()

@@ -84,7 +84,11 @@ class MetricsTable:
 
     def stream(self, max_files_per_batch: int = 1000) -> DataFrame:
         """All rows, and those appended later, as a stream."""
-        return stream_files(self.spark, self.location, self.schema, "parquet", max_files_per_batch)
+        # Spark puts a partition column last, but only once it has seen a partition. Declaring it
+        # last keeps the columns in place for a stream that starts on an empty table.
+        stored = StructType(sorted(self.schema, key=lambda column: column.name == "date"))
+        files = stream_files(self.spark, self.location, stored, "parquet", max_files_per_batch)
+        return files.selectExpr(*METRIC_COLUMNS)
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add `rows`, matching columns by name. With a token `once`, a repeat adds nothing."""

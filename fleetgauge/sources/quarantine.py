@@ -26,6 +26,13 @@ REJECTS = record(
 )
 
 
+def rejection(**columns: str) -> Column:
+    """A row of `REJECTS` as a struct, from SQL expressions. Columns that are not given are null."""
+    given = columns | {"arrival_date": columns["arrived_at"]}
+    values = ", ".join(given.get(name, "NULL") for name in REJECTS.fieldNames())
+    return F.expr(f"cast(struct({values}) AS {REJECTS.simpleString()}) AS rejection")
+
+
 @dataclass(frozen=True)
 class Quarantine:
     """An append-only table of `REJECTS`, shared by both feeds.
@@ -37,10 +44,10 @@ class Quarantine:
     spark: SparkSession
     location: str
 
-    def append(self, rejected: DataFrame, once: str | None = None, **columns: Column) -> None:
-        """Add rows. A column comes from `columns`, else from `rejected`, else it is null."""
-        rows = rejected.withColumns(columns).withColumn("arrival_date", F.to_date("arrived_at"))
-        append_files(rows.to(REJECTS), self.location, ["arrival_date"], once)
+    def append(self, rows: DataFrame, once: str | None = None) -> None:
+        """Add the `rejection` of every row that has one. With a token `once`, a repeat adds nothing."""
+        rejects = rows.where("rejection IS NOT NULL").select("rejection.*")
+        append_files(rejects, self.location, ["arrival_date"], once)
 
     def read(self) -> DataFrame:
         """Everything rejected so far."""

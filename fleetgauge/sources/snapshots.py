@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge import vocabulary as names
 from fleetgauge.functions.payloads import is_finite
+from fleetgauge.sources.folders import spread
 
 # The snapshot column that gives each label.
 SNAPSHOT_LABELS = {
@@ -51,3 +52,22 @@ def unpivot_snapshots(
         f"stack({len(gauges)}, {samples}) AS (name, value)",
         *(f"string({source}) AS {label}" for label, source in labels.items()),
     ).where(is_finite("value"))
+
+
+def snapshot_label_sets(snapshots: DataFrame) -> DataFrame:
+    """Snapshots in the shape of `scrapes.parse_label_sets`, with each host as a target."""
+    labels = ", ".join(f"'{names.LABELS[n]}', string({source})" for n, source in SNAPSHOT_LABELS.items())
+    readings = ", ".join(f"'{name}', double({source})" for name, source in SNAPSHOT_GAUGES.items())
+    samples = f"""transform(
+        filter(map_entries(map({readings})), reading -> abs(reading.value) < double('inf')),
+        reading -> struct(
+            int(NULL) AS line_no, string(NULL) AS line, reading.key AS name, reading.value AS value,
+            snapshot_time AS time, string(NULL) AS help, 'gauge' AS type
+        )
+    )"""
+    return spread(snapshots, ["snapshot_time", "gpu_uuid"]).selectExpr(
+        "'snapshots' AS job",
+        "hostname AS instance",
+        f"map_filter(map({labels}), (key, text) -> text IS NOT NULL) AS labels",
+        f"{samples} AS samples",
+    )

@@ -22,7 +22,7 @@ from fleetgauge.streaming.dedupe import DedupedTable, dedupe_within
 from fleetgauge.streaming.ingest import start_otlp_ingest, start_scrape_ingest
 from fleetgauge.streaming.sessions import HostSessions
 from fleetgauge.streaming.windows import LiveTable, start_closed_windows
-from tests.builders import at, gauge, write_file
+from tests.builders import at, frame, gauge, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
 
 LIVE_VIEWS = {
@@ -117,6 +117,18 @@ def test_a_late_sample_takes_a_minute_off_the_list(spark, tmp_path):
         query.stop()
 
 
+def test_a_view_can_follow_a_table_that_is_still_empty(spark, tmp_path):
+    metrics = MetricsTable.create(spark, f"{tmp_path}/metrics", TEXT_METRICS)
+    table = LiveTable(spark, f"{tmp_path}/view", views.power_draw())
+    query = table.start(metrics.stream(), every=SECOND / 10)
+    try:
+        metrics.append(frame(spark, [gauge("power_w", 0, 500)]), once="first")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(table.read(), [(None, at(-30), 0.5, 1)])
+
+
 def test_a_late_row_joins_sessions_across_midnight(spark, tmp_path, monkeypatch):
     inbox, sessions = Inbox(spark, tmp_path), HostSessions(spark, str(tmp_path))
     inbox.deliver(*(gauge("xid", second, 0, host="h") for second in (-90000, -690, -570)))

@@ -50,6 +50,8 @@ def test_provisioning_again_leaves_the_rows_alone(spark, tmp_path):
     assert table.name == "ops_test.prod_otel_metrics"
     assert tuple(table.read().columns) == METRIC_COLUMNS and spark.table(table.name).count() == 2
     assert ("otel.schemaVersion", "v2") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+    labels = spark.sql(f"SELECT DISTINCT gauge.attributes:uuid::string FROM {table.name}")
+    assert_rows(labels, [("a",)])
     with pytest.raises(ValueError):
         MetricsTable.provision(spark, "ops; DROP", "prod")
 
