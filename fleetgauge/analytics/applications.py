@@ -39,7 +39,9 @@ def counter_increase(metrics: DataFrame) -> DataFrame:
     )
 
 
-def histogram_quantiles(metrics: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+def histogram_quantiles(
+    metrics: DataFrame, quantiles: Mapping[str, float] = QUANTILES
+) -> DataFrame:
     """Quantile estimates per service, metric and bucket layout, over all hosts and times.
 
     Only histograms with equal bounds can be added up, so each layout is reported by itself. An
@@ -119,7 +121,7 @@ def _with_series(metrics: DataFrame, kind: str) -> DataFrame:
 
 
 def _additive_points(metrics: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
-    """Points that count no observation twice: each delta once, and the last of a cumulative period."""
+    """Points that count nothing twice: each delta once, and the last of a cumulative period."""
     period = F.expr("if(is_delta, unix_micros(time), start_time_unix_nano) AS period")
     latest = {"point": highest(F.struct("time", *(f"{kind}.{field}" for field in fields)))}
     points = fold(_with_series(metrics, kind), [*METRIC, "series_id", "is_delta", period], latest)
@@ -127,7 +129,7 @@ def _additive_points(metrics: DataFrame, kind: str, fields: Sequence[str]) -> Da
 
 
 def _quantile_estimate(fraction: float) -> Column:
-    """The first bucket starts at zero or its own bound, and the open last one gives its lower bound."""
+    """The first bucket starts at zero or its own bound; the open last one gives its lower bound."""
     rank = f"({fraction!r}D * observations)"
     lower = "coalesce(get(explicit_bounds, position - 1), least(0, explicit_bounds[0]))"
     upper = f"coalesce(get(explicit_bounds, position), {lower})"

@@ -23,7 +23,10 @@ from fleetgauge.vocabulary import GPU_METRIC_PREFIX, INSTANCE_KEY
 def ingest_rate(
     metrics: DataFrame, now: datetime | None = None, lookback: timedelta = 15 * MINUTE
 ) -> DataFrame:
-    """Rows and distinct metric names per minute, newest first. Rows dated before yesterday don't count."""
+    """Rows and distinct metric names per minute, newest first.
+
+    Rows whose stored date is older than both yesterday and the lookback do not count.
+    """
     now = utc_instant(now)
     first_date = min(now - timedelta(days=1), now - lookback).date()
     rows = recent(on_dates(metrics, first_date), lookback, now)
@@ -58,7 +61,7 @@ def recent_samples(metrics: DataFrame, now: datetime | None = None, k: int = 20)
 def reporting_gaps(
     metrics: DataFrame, now: datetime | None = None, max_silence: timedelta = 30 * SECOND
 ) -> DataFrame:
-    """Each stretch of over `max_silence` in which a GPU sent nothing. An open one has no `gap_end`."""
+    """Each stretch of over `max_silence` in which a GPU sent nothing. An open one has no end."""
     # No gap fits inside a slot of this length, so each slot's first and last time are enough.
     spans = time_buckets(metrics, ["gpu_uuid"], SPAN, max_silence, "slot")
     gap_end = F.lead("start_time").over(Window.partitionBy("gpu_uuid").orderBy("slot"))
@@ -66,7 +69,7 @@ def reporting_gaps(
         "gpu_uuid", F.col("end_time").alias("gap_start"), gap_end.alias("gap_end")
     )
     seconds = seconds_between("gap_start", F.coalesce("gap_end", F.lit(utc_instant(now))))
-    return pauses.withColumn("seconds", seconds).where(F.col("seconds") > max_silence.total_seconds())
+    return pauses.withColumn("seconds", seconds).where(seconds > max_silence.total_seconds())
 
 
 def target_health(
@@ -155,7 +158,7 @@ def fast_clocks(requests: DataFrame) -> DataFrame:
 
 
 def _requests_and_retries(requests: DataFrame) -> DataFrame:
-    """A retry repeats the payload of an earlier request from any collector. Only digests shuffle."""
+    """A retry repeats an earlier request's payload, from any collector. Only digests shuffle."""
     deliveries = requests.groupBy(F.sha2("payload", 256).alias("digest"), "collector_id").agg(
         F.count("*").alias("requests"), F.min("request_id").alias("first_id")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.attributes import as_variant, attribute, attribute_map, attributes_digest
 from fleetgauge.functions.clock import DAY, utc_instant
+from fleetgauge.functions.columns import map_of
 from fleetgauge.functions.payloads import point_attributes
 from fleetgauge.operators.measures import Measures, fold, highest, lowest, refold, row_count, total
 from fleetgauge.operators.selection import gpu_metrics, on_dates
@@ -57,7 +58,8 @@ def label_cardinality(metrics: DataFrame) -> DataFrame:
     entries = label_sets.select("name", "count", F.explode(attribute_map("labels")))
     text = F.col("value").cast("string")
     # An integer beyond 64 bits is held as a decimal.
-    is_label = F.schema_of_variant("value").isin("STRING", "BIGINT", "BOOLEAN") | text.rlike(r"^-?\d{19,}$")
+    is_huge_integer = text.rlike(r"^-?\d{19,}$")
+    is_label = F.schema_of_variant("value").isin("STRING", "BIGINT", "BOOLEAN") | is_huge_integer
     values = (
         entries.where(is_label)
         .groupBy("name", F.col("key").alias("label_key"), text.alias("text"))
@@ -89,7 +91,8 @@ def resource_attribute_profile(metrics: DataFrame, *keys: str) -> DataFrame:
 def location_profile(resolved: DataFrame, original_labels: str) -> DataFrame:
     """Rows and GPUs per cloud and region, and how many rows lacked each in `original_labels`."""
     gauges = resolved.where("gauge IS NOT NULL")
-    label_sets = _counted(gauges.select(original_labels, "gauge.attributes").toDF("before", "after"))
+    both = gauges.select(original_labels, "gauge.attributes").toDF("before", "after")
+    label_sets = _counted(both)
     before = with_labels(label_sets, ["cloud", "region"], "before").selectExpr(
         "count", "after", "cloud IS NULL AS lacked_cloud", "region IS NULL AS lacked_region"
     )
@@ -130,8 +133,8 @@ def attribute_inventory(metrics: DataFrame) -> DataFrame:
         "metadata": F.col("metadata"),
         "point": point_attributes(),
     }
-    by_level = [part for level, source in levels.items() for part in (F.lit(level), as_variant(source))]
-    sets = metrics.select(F.explode(F.create_map(*by_level)).alias("level", "attributes"))
+    by_level = map_of({level: as_variant(source) for level, source in levels.items()})
+    sets = metrics.select(F.explode(by_level).alias("level", "attributes"))
     entries = sets.select("level", F.explode(attribute_map("attributes")).alias("key", "entry"))
     typed = entries.withColumn("entry_type", F.schema_of_variant("entry"))
     otlp_types = {"BIGINT": "int", "DECIMAL": "double", "BOOLEAN": "bool", "VOID": "null"}
@@ -140,11 +143,12 @@ def attribute_inventory(metrics: DataFrame) -> DataFrame:
         "max_int": highest(F.expr("if(type = 'BIGINT', try_cast(value AS bigint), NULL)")),
     }
     leaves = fold(typed.select("level", F.inline(_leaves())), ["level", "path", "type"], measures)
-    return refold(leaves, ["level", "path", _type_name("type", otlp_types).alias("value_type")], measures)
+    value_type = _type_name("type", otlp_types).alias("value_type")
+    return refold(leaves, ["level", "path", value_type], measures)
 
 
 def _counted(rows: DataFrame) -> DataFrame:
-    """Add a `count`. Equal rows of text are merged so as to be parsed once; VARIANT needs no parsing."""
+    """Add a `count`, merging equal rows of text so that they are parsed once."""
     if any(kind == "variant" for _, kind in rows.dtypes):
         return rows.withColumn("count", F.lit(1))
     return rows.groupBy(rows.columns).count()
@@ -178,5 +182,4 @@ def _leaves() -> Column:
 def _type_name(spark_type: Column | str, renamed: Mapping[str, str]) -> Column:
     """The outermost part of a `schema_of_variant` in lower case, or what `renamed` calls it."""
     name = F.regexp_extract(F.coalesce(spark_type, F.lit("VOID")), "^[A-Z]+", 0)
-    names = F.create_map(*(F.lit(part) for pair in renamed.items() for part in pair))
-    return F.coalesce(names[name], F.lower(name))
+    return F.coalesce(map_of(renamed)[name], F.lower(name))

@@ -25,7 +25,7 @@ from fleetgauge.vocabulary import FLEET_SERVICE, GAUGES, IDLE_PCT, MEMORY_PRESSU
 
 
 def pivot_gpu_minutes(metrics: DataFrame, service: str = FLEET_SERVICE) -> DataFrame:
-    """One row per GPU and minute, with each gauge's greatest finite value in a column of its own."""
+    """One row per GPU and minute, with a column for each gauge's greatest finite value."""
     rows = select_gauges(for_service(metrics, service), *GAUGES)
     return time_buckets(rows, ["gpu_uuid"], pivot_metrics(*GAUGES)).where("gpu_uuid IS NOT NULL")
 
@@ -66,13 +66,14 @@ def gpu_scorecard(
 def nvlink_throughput(metrics: DataFrame, max_gap: timedelta = MINUTE) -> DataFrame:
     """Link traffic per GPU and hour, from a counter that arrives as a gauge or as a sum.
 
-    A counter that fell has restarted from zero. Gaps over `max_gap` count as no traffic and no time.
+    A counter that fell has restarted from zero. Gaps over `max_gap` add neither traffic nor time.
     """
     rows = timed(select_gauges(metrics, "nvlink_mb")).select(
         "time", point_value().alias("value"), number_field("attributes").alias("attributes")
     )
     samples = with_labels(rows.where("value IS NOT NULL"), ["gpu_uuid"], "attributes")
-    readings = fold(samples.where("gpu_uuid IS NOT NULL"), ["gpu_uuid", "time"], {"mb": highest("value")})
+    identified = samples.where("gpu_uuid IS NOT NULL")
+    readings = fold(identified, ["gpu_uuid", "time"], {"mb": highest("value")})
     spans = intervals(readings, ["gpu_uuid"], ["mb"], max_gap).withColumns(
         {
             "traffic": F.expr("if(mb < previous.mb, mb, mb - previous.mb)"),

@@ -76,7 +76,7 @@ def xid_event_rate(
 
 
 def xid_event_context(metrics: DataFrame, lead_up: timedelta = 5 * MINUTE) -> DataFrame:
-    """Every event with its GPU's last load, heat and power, and peak heat, in the `lead_up` to it."""
+    """Every event with its GPU's last load, heat and power, and peak heat, in the `lead_up`."""
     gauges = ["util_pct", "temp_c", "power_w"]
     events = materialize(xid_events(gpu_readings(metrics, "xid")))
 
@@ -88,7 +88,8 @@ def xid_event_context(metrics: DataFrame, lead_up: timedelta = 5 * MINUTE) -> Da
 
     latest = {f"last_{g}": F.expr(f"if({g} IS NULL, NULL, struct(time, {g}))") for g in gauges}
     timeline = events.unionByName(context, allowMissingColumns=True)
-    explained = nearby_max(timeline, ["gpu_uuid"], -lead_up, latest | {"max_temp_c": F.col("temp_c")})
+    wanted = latest | {"max_temp_c": F.col("temp_c")}
+    explained = nearby_max(timeline, ["gpu_uuid"], -lead_up, wanted)
     return explained.where("xid IS NOT NULL").select(
         "gpu_uuid", "time", "xid", "previous_xid", *(f"last_{g}.{g}" for g in gauges), "max_temp_c"
     )

@@ -18,7 +18,7 @@ def power_draw(
 ) -> DataFrame:
     """The sum of all power samples per cloud and minute, in kilowatts, newest first.
 
-    A GPU that is scraped six times a minute counts six times. `mean_power_draw` gives the real draw.
+    A GPU that is scraped six times a minute counts six times; see `mean_power_draw`.
     """
     rows = select_gauges(recent(metrics, lookback, now), "power_w")
     minutes = time_buckets(rows, ["cloud"], {"watts": total(gauge_value("power_w"))})

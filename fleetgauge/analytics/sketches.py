@@ -54,9 +54,10 @@ def daily_temperature(summaries: DataFrame) -> DataFrame:
         F.max("max_temp_c").alias("max_temp_c"),
         F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
     )
-    quantiles = {"temp_p50_c": 0.5, "temp_p95_c": 0.95}
-    return days.withColumns(
-        {name: F.kll_sketch_get_quantile_double("sketch", F.lit(p)) for name, p in quantiles.items()}
+    return days.select(
+        "*",
+        F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("temp_p50_c"),
+        F.kll_sketch_get_quantile_double("sketch", F.lit(0.95)).alias("temp_p95_c"),
     ).drop("sketch")
 
 
@@ -76,7 +77,8 @@ def approx_active_series(metrics: DataFrame) -> DataFrame:
         for name, member in members.items()
     ]
     labelled = with_labels(series, ["gpu_uuid"], "point_text")
-    return labelled.groupBy("service_name", "hour").agg(F.sum("rows").alias("row_count"), *estimates)
+    rows = F.sum("rows").alias("row_count")
+    return labelled.groupBy("service_name", "hour").agg(rows, *estimates)
 
 
 def approx_noisy_hosts(metrics: DataFrame, share: float = 0.01) -> DataFrame:

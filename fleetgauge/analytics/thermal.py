@@ -130,6 +130,7 @@ def smoothed_temperature(metrics: DataFrame, time_constant: timedelta = MINUTE)
     )
     average = F.sum(F.expr("share * temp_c * scale")).over(so_far) / F.col("scale")
     # Floating-point error must not take an average outside the values that it averages.
-    bounded = F.least(F.greatest(average, F.min("temp_c").over(so_far)), F.max("temp_c").over(so_far))
+    coolest, hottest = F.min("temp_c").over(so_far), F.max("temp_c").over(so_far)
+    bounded = F.least(F.greatest(average, coolest), hottest)
     smoothed = weighted.withColumn("smoothed_c", bounded).where("NOT is_copy")
     return smoothed.select("gpu_uuid", "time", "temp_c", "smoothed_c")

@@ -55,7 +55,7 @@ def with_level(metrics: DataFrame, threshold: float, value: str = GAUGE_VALUE) -
     """Add `level`: a row's utilization, with everything from `threshold` up as one level.
 
     A percentile below the threshold depends on higher samples only through their number and their
-    minimum. So a busy GPU can be folded to a single row before any shuffle without losing exactness.
+    minimum. So a busy GPU folds to a single row before any shuffle, and the result stays exact.
     """
     util = gauge_value("util_pct", value)
     return metrics.withColumn("level", F.when(util >= threshold, threshold).otherwise(util))
@@ -150,11 +150,12 @@ def fleet_utilization_rollup(metrics: DataFrame) -> DataFrame:
 def resample_utilization(
     metrics: DataFrame, step: timedelta = MINUTE, max_age: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """Each GPU's utilization at every clock `step`: its latest reading, if at most `max_age` old."""
+    """Each GPU's utilization at every clock `step`: its latest reading up to `max_age` old."""
     rows = timed(select_gauges(metrics, "util_pct")).where(gauge_value("util_pct").isNotNull())
     latest = {"reading": highest(F.struct("time", gauge_value("util_pct").alias("util_pct")))}
     on_grid = rows.withColumn("grid_time", _next_step("time", step))
-    last_of_step = fold_by_labels(on_grid, ["gpu_uuid"], ["grid_time"], latest).dropna(subset="gpu_uuid")
+    last_of_step = fold_by_labels(on_grid, ["gpu_uuid"], ["grid_time"], latest)
+    last_of_step = last_of_step.where("gpu_uuid IS NOT NULL")
     # Each reading is offered to the few grid times that it can serve; the newest offer wins.
     served = F.sequence("grid_time", F.col("grid_time") + max_age, F.lit(step))
     offers = last_of_step.withColumn("grid_time", F.explode(served))

@@ -25,8 +25,6 @@ from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN
 
 Arguments = argparse.Namespace
 
-_TABLE_HELP = "a folder (anything with a slash) or a catalog table"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -51,7 +49,8 @@ def _ingest_scrapes(spark: SparkSession, args: Arguments) -> None:
     inputs = scrapes, targets, _target(spark, args.table), Quarantine(spark, args.quarantine)
     options = {"keep": args.keep, "tags": FLEET_TAGS | dict(args.tag)}
     if streaming:
-        start_scrape_ingest(*inputs, args.checkpoint, every=args.every, **options).awaitTermination()
+        stream = start_scrape_ingest(*inputs, args.checkpoint, every=args.every, **options)
+        stream.awaitTermination()
     else:
         ingest.ingest_scrapes(*inputs, **options)
 
@@ -138,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "--validated": {"action": "store_true", "help": "all rows passed validation: skip by date"},
         "--output": {"help": "write the result to this new Parquet folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
-        "table": {"help": _TABLE_HELP},
+        "table": {"help": "a folder (anything with a slash) or a catalog table"},
         "view": {"choices": list(VIEWS)},
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "see `list`"},
     }
@@ -150,10 +149,10 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **options.get(argument, {}))
 
-    streamable = "--format --checkpoint --every"
+    landing = "table quarantine --format --checkpoint --every"
     add(_provision, "provision namespace prefix --location")
-    add(_ingest_scrapes, f"ingest-scrapes source targets table quarantine --keep --tag {streamable}")
-    add(_ingest_otlp, f"ingest-otlp source table quarantine {streamable}")
+    add(_ingest_scrapes, f"ingest-scrapes source targets {landing} --keep --tag")
+    add(_ingest_otlp, f"ingest-otlp source {landing}")
     add(_cluster, "cluster table output")
     add(_report, "report table output --now --validated")
     add(_live, "live view table output --every")

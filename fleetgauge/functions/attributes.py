@@ -9,13 +9,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.columns import as_column, map_of
+
 # Spark's JSON reader is more forgiving than the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def as_variant(attributes: Column | str) -> Column:
     """The attribute set as VARIANT; text that is not JSON becomes null."""
-    attributes = _column(attributes)
+    attributes = as_column(attributes)
     parsed = F.try_parse_json(attributes.cast("string"))
     return F.when(_is_text(attributes), parsed).otherwise(attributes.cast("variant"))
 
@@ -42,10 +44,9 @@ def attributes_digest(*attribute_sets: Column | str) -> Column:
     return F.sha2(F.concat(*map(canonical_json, attribute_sets)), 256)
 
 
-def upsert_attributes(attributes: Column | str, updates: Mapping[str, Column]) -> Column:
+def upsert_attributes(attributes: Column | str, updates: Mapping[str, Column | str]) -> Column:
     """The set as VARIANT with `updates` added or overwritten. A null update changes nothing."""
-    pairs = [part for key, new in updates.items() for part in (F.lit(key), new.cast("variant"))]
-    given = F.create_map(*pairs).cast("map<string,variant>")
+    given = map_of(updates).cast("map<string,variant>")
     changes = F.map_filter(given, lambda _, value: value.isNotNull())
     kept = F.map_filter(attribute_map(attributes), lambda key, _: ~F.map_contains_key(changes, key))
     return F.to_variant_object(F.map_concat(kept, changes))
@@ -54,7 +55,3 @@ def upsert_attributes(attributes: Column | str, updates: Mapping[str, Column]) -
 def _is_text(attributes: Column) -> Column:
     """Known while planning, so only one of the branches that depend on it is ever run."""
     return F.typeof(attributes) == "string"
-
-
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

@@ -23,6 +23,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def duration_text(span: timedelta) -> str:
+    """`span` in the form that Spark's windows, watermarks and triggers take."""
+    return f"{span // timedelta(milliseconds=1)} milliseconds"
+
+
 def slot_number(time: str, span: timedelta) -> Column:
     """Which clock slot of length `span` a time falls in, counted from the epoch."""
     return F.expr(f"({_floor_micros(time, span)}) div {micros(span)}")

@@ -29,7 +29,7 @@ WIRE_ATTRIBUTES = T.ArrayType(
 
 
 def attributes_sql(wire: str) -> str:
-    """SQL that turns the `WIRE_ATTRIBUTES` list `wire` into an object. Of equal keys the last wins."""
+    """The `WIRE_ATTRIBUTES` list `wire` as an object. Of equal keys the last wins."""
     value = f"""
         coalesce(
             cast(pair.value.stringValue AS variant),

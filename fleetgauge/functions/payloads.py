@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.attributes import attribute
+from fleetgauge.functions.columns import as_column
 from fleetgauge.schema import EXEMPLAR_KINDS, PAYLOAD_KINDS
 
 
@@ -17,8 +18,7 @@ def is_finite(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above every threshold."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(is_finite(value), value)
+    return F.when(is_finite(value), as_column(value))
 
 
 def number_field(field: str) -> Column:

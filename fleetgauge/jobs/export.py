@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, slot_start
+from fleetgauge.functions.columns import map_of
 from fleetgauge.operators.joins import lookup_join
 from fleetgauge.operators.ranking import number_rows
 from fleetgauge.operators.selection import keep_metrics
@@ -79,11 +80,10 @@ def _with_attribute_json(
     resource = scrape_resource(tags)
     for name, key in LOCATION_KEYS.items():
         resource[key] = F.coalesce(LABELS[name], resource.get(key, F.lit(None)))
-    tag_map = F.create_map(*(part for key, tag in resource.items() for part in (F.lit(key), tag)))
     return lookup_join(label_sets, collectors, ["collector_id"]).select(
         *label_sets.columns,
         _attribute_json(F.col("labels")).alias("attributes"),
-        _attribute_json(tag_map).alias("resource"),
+        _attribute_json(map_of(resource)).alias("resource"),
     )
 
 
@@ -117,7 +117,8 @@ def _payloads(points: DataFrame) -> DataFrame:
     )"""
     metric = """concat(
         btrim(to_json(struct(name, help AS description)), '}'),
-        if(type = 'counter', ',"sum":{"aggregationTemporality":2,"isMonotonic":true,', ',"gauge":{'),
+        if(type = 'counter', ',"sum":{"aggregationTemporality":2,"isMonotonic":true,',
+            ',"gauge":{'),
         '"dataPoints":[', members, ']}}'
     )"""
     resource = """concat(

@@ -1,6 +1,7 @@
 """Landing raw feeds: every record ends up in a metrics table or in the quarantine."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from fleetgauge.operators.selection import keep_metrics
 from fleetgauge.operators.validation import with_reject_reason
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.metrics_table import MetricsTable
-from fleetgauge.sources.otlp import flatten_otlp
+from fleetgauge.sources.otlp import flatten_otlp, point_times
 from fleetgauge.sources.quarantine import Quarantine, rejection
 from fleetgauge.sources.scrapes import parse_label_sets, samples_to_metrics, with_target_labels
 from fleetgauge.sources.snapshots import snapshot_label_sets
@@ -95,6 +96,33 @@ def route_otlp(
     quarantine.append(refused.select(evidence), once)
 
 
+def routing_account(
+    requests: DataFrame, tables: Mapping[str, MetricsTable], quarantine: Quarantine
+) -> DataFrame:
+    """For every table name in `requests`, what `route_otlp` did with them, from what it wrote."""
+    was_refused = F.col("reject_reason") == TABLE_NOT_FOUND
+    rejects = quarantine.read().withColumnsRenamed({"position": "point_no", "content": "payload"})
+    refused = point_times(rejects.where(was_refused).select("document_id", "table_name", "payload"))
+    not_landed = "if(point_no IS NULL, 'malformed', 'rejected') AS kind"
+    parts = [
+        requests.selectExpr("table_name", "'request' AS kind"),
+        refused.selectExpr("table_name", not_landed),
+        rejects.where(~was_refused).selectExpr("table_name", not_landed),
+        *(table.read().select(F.lit(name), F.lit("landed")) for name, table in tables.items()),
+    ]
+    status = F.when(F.col("table_name").isin(*tables), "accepted").otherwise("not_found")
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("table_name", status.alias("status"))
+        .agg(
+            F.expr("count_if(kind = 'request') AS requests"),
+            F.expr("count_if(kind = 'malformed') AS malformed_requests"),
+            F.expr("count_if(kind IN ('landed', 'rejected')) AS datapoints"),
+            F.expr("count_if(kind = 'landed') AS landed_rows"),
+        )
+    )
+
+
 def ingest_snapshots(
     snapshots: DataFrame,
     table: MetricsTable,

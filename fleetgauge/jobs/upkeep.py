@@ -27,7 +27,9 @@ def cluster_metrics(metrics: DataFrame, target: MetricsTable) -> None:
     an instant at which the whole fleet was scraped.
     """
     order = ["time", "service_name", "name", "record_id"]
-    ranged = metrics.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    # Even identical rows must be able to go to different files.
+    marked = metrics.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(*order, "_origin")
     target.append(ranged.drop("_origin").sortWithinPartitions("date", *order))
 
 
@@ -38,8 +40,9 @@ def merge_late_feed(table: MetricsTable, feed: DataFrame, unmatched: VersionedTa
     after a stop adds only the rest. Rows without an id cannot be matched and replace `unmatched`.
     """
     require_schema(feed, table.schema)
-    offered = feed.select("record_id")
-    stored = table.read().select("record_id").distinct().join(offered.distinct(), "record_id", "semi")
+    offered = feed.select("record_id").distinct()
+    # Narrowing to the offered ids lets a small feed be matched without shuffling the table.
+    stored = table.read().select("record_id").distinct().join(offered, "record_id", "semi")
     # Stored first, because appending changes the table that these rows are derived from.
     missing = materialize(one_per_record(feed).join(stored, "record_id", "anti"))
     table.append(missing)

@@ -89,7 +89,8 @@ def _standardised(minutes: DataFrame) -> DataFrame:
     """Add `z`: the gauges in standard deviations of their model. A missing gauge is average."""
     keyed = minutes.withColumn("model", F.struct("model_name"))
     scales = keyed.groupBy("model").agg(
-        F.array(*map(F.avg, GAUGES)).alias("means"), F.array(*map(F.stddev_pop, GAUGES)).alias("sds")
+        F.array(*map(F.avg, GAUGES)).alias("means"),
+        F.array(*map(F.stddev_pop, GAUGES)).alias("sds"),
     )
     scores = (
         f"coalesce(if(sds[{i}] > 1e-9 * abs(means[{i}]), ({gauge} - means[{i}]) / sds[{i}], 0), 0)"
@@ -105,7 +106,8 @@ def _fit(minutes: DataFrame) -> _Normal:
     pairs = list(combinations_with_replacement(range(size), 2))
     firsts = ", ".join(f"coalesce(avg(z[{i}]), 0)" for i in range(size))
     seconds = ", ".join(f"coalesce(avg(z[{i}] * z[{j}]), 0)" for i, j in pairs)
-    mean, products = map(np.array, minutes.selectExpr(f"array({firsts})", f"array({seconds})").first())
+    moments = minutes.selectExpr(f"array({firsts})", f"array({seconds})").first()
+    mean, products = map(np.array, moments)
     covariance = np.zeros((size, size))
     for (i, j), product in zip(pairs, products):
         covariance[i, j] = covariance[j, i] = product - mean[i] * mean[j]

@@ -20,7 +20,7 @@ def power_model(snapshots: DataFrame, test_from: datetime) -> DataFrame:
 
     The line is fitted to snapshots before `test_from`; the rest only measure its error.
     """
-    usable = snapshots.where(F.col("model_name").isNotNull() & is_finite("util") & is_finite("power_w"))
+    usable = snapshots.dropna(subset="model_name").where(is_finite("util") & is_finite("power_w"))
     rows = usable.withColumn("trains", F.col("snapshot_time") < utc_instant(test_from))
     training = {
         "train_rows": "count(*)",
@@ -79,8 +79,9 @@ def cooling_outliers(snapshots: DataFrame, margin_c: float = 3.0) -> DataFrame:
     for fit_no in count(1):
         lines = _heat_lines(gpus.where("round_no IS NULL"))
         excess = F.expr("mean_y - intercept - slope * mean_x")
+        found_in = F.coalesce("round_no", F.when(excess > margin_c, fit_no))
         judged = lookup_join(gpus, lines, ["model_name"]).withColumns(
-            {"excess_c": excess, "round_no": F.coalesce("round_no", F.when(excess > margin_c, fit_no))}
+            {"excess_c": excess, "round_no": found_in}
         )
         gpus = materialize(judged.drop("intercept", "slope"))
         if gpus.where(F.col("round_no") == fit_no).isEmpty():

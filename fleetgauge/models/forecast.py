@@ -51,8 +51,9 @@ def region_power_forecast(snapshots: DataFrame, start: datetime, hours: int = 24
         "cy": "covar_pop(c, kw)",
     }
     # At most `hours` actual draws per region ride along, which saves reading the snapshots twice.
+    actual = "collect_list(struct(hour, kw)) FILTER (WHERE NOT known)"
     regions = draws.groupBy("cloud", "region").agg(
-        F.expr("map_from_entries(collect_list(struct(hour, kw)) FILTER (WHERE NOT known)) AS actual"),
+        F.expr(f"map_from_entries({actual}) AS actual"),
         *(F.expr(f"{sql} FILTER (WHERE known) AS {name}") for name, sql in moments.items()),
     )
     fitted = regions.where("n > 0").selectExpr(

@@ -41,8 +41,9 @@ def fit_risk(
         array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({outcome}) AS label")
     )
     # Newton steps need a dozen passes over the cases, where gradient steps need about a hundred.
-    learner = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, maxIter=12, tol=1e-3)
-    model = learner.fit(examples)
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=_PENALTY, maxIter=12, tol=1e-3
+    ).fit(examples)
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
     return _probability(sum(terms, F.lit(model.intercept)))
 
@@ -50,7 +51,7 @@ def fit_risk(
 def overheat_cases(
     metrics: DataFrame, horizon: timedelta = MINUTE, hot_c: float = HOT_C
 ) -> DataFrame:
-    """Readings of at most `hot_c`, with features from their past and the outcome within `horizon`."""
+    """Readings up to `hot_c`, with features from their past and the outcome within `horizon`."""
     readings = gpu_readings(metrics, "temp_c", "util_pct").where("temp_c IS NOT NULL")
     past = {
         "last": F.struct("time", "temp_c"),
@@ -119,7 +120,7 @@ def fault_cases(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame
 
 
 def xid_failure_risk(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame:
-    """Every GPU with its risk of a new hardware error in its next `period` of work, highest first."""
+    """Every GPU's risk of a new hardware error in its next `period` of work, highest first."""
     cases = materialize(fault_cases(metrics, period))
     risk = fit_risk(cases.where("faults_next IS NOT NULL"), FAULT_FEATURES, "faults_next")
     latest = cases.where("faults_next IS NULL").select(

@@ -53,7 +53,8 @@ def _best_split(points: DataFrame, k: int, good_cost: float) -> KMeansModel:
     fits = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-5).fit(points)
-        quality = (k - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        quality = (k - filled, model.summary.trainingCost)
         fits.append((quality, model))
         if quality <= (0, good_cost):
             break

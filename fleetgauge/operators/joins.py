@@ -48,17 +48,13 @@ def with_memoized(
     or the rows are a stream or the arguments are not text, every row computes its own. The rows
     themselves are not shuffled either way.
     """
-    inputs = rows.select(*(value.alias(f"_{index}") for index, value in enumerate(arguments)))
+    # As one struct the arguments join even where some of them are null.
+    packed = F.struct(*(value.alias(f"_{index}") for index, value in enumerate(arguments)))
+    keyed = rows.withColumn("_arguments", packed)
+    inputs = keyed.select("_arguments.*")
     if not rows.isStreaming and all(kind == "string" for _, kind in inputs.dtypes):
-        distinct = materialize(inputs.distinct())
-        columns = [F.col(column) for column in distinct.columns]
-        outcomes = distinct.select(_spelling(columns), compute(*columns).alias(name))
+        outcome = compute(*map(F.col, inputs.columns)).alias(name)
+        outcomes = materialize(inputs.distinct()).select(F.struct("*").alias("_arguments"), outcome)
         if fits_broadcast(outcomes, max_bytes):
-            keyed = rows.select("*", _spelling(arguments))
-            return keyed.join(F.broadcast(outcomes), "_spelling", "left").drop("_spelling")
+            return keyed.join(F.broadcast(outcomes), "_arguments", "left").drop("_arguments")
     return rows.withColumn(name, compute(*arguments))
-
-
-def _spelling(texts: Sequence[Column]) -> Column:
-    digests = [F.coalesce(F.sha2(text, 256), F.lit("null")) for text in texts]
-    return F.concat_ws("/", *digests).alias("_spelling")

@@ -55,6 +55,6 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
     rows_before = F.sum("size").over(Window.partitionBy("_group").orderBy("_range")) - F.col("size")
     shifts = parts.select("_group", "_range", (rows_before - F.col("first") + 1).alias("_shift"))
-    # Once the shifts are stored Spark knows their size, and shuffles the rows again only if it must.
+    # With the shifts stored Spark knows their size, and shuffles the rows again only if it must.
     shifted = placed.join(materialize(shifts), ["_group", "_range"], "left")
     return shifted.selectExpr(*rows.columns, "_serial + _shift AS position")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import micros, slot_number, utc_instant
+from fleetgauge.functions.columns import is_among
 from fleetgauge.vocabulary import GPU_METRIC_PREFIX, KEEP_PATTERN
 
 _DATES_TRUSTED = "matches_time"
@@ -66,15 +67,16 @@ def as_of(metrics: DataFrame, instant: datetime) -> DataFrame:
 
 
 def occupied_slots(rows: DataFrame, span: timedelta, time: str = "time") -> set[int]:
-    """The numbers of the clock slots that hold any row. Their count follows the calendar, not the data."""
+    """The numbers of the clock slots that hold a row. They grow with the calendar, not the data."""
     slots = rows.where(f"{time} IS NOT NULL").select(slot_number(time, span)).distinct()
     return {slot for (slot,) in slots.collect()}
 
 
 def in_slots(metrics: DataFrame, slots: Collection[int], span: timedelta) -> DataFrame:
-    """Rows in the given clock slots. The enclosing range is stated too, as only that skips files."""
+    """Rows in the given clock slots. The enclosing range is tested too, as that can skip files."""
     if not slots:
         return metrics.limit(0)
-    start, end = min(slots) * micros(span), (max(slots) + 1) * micros(span)
-    enclosed = metrics.where(f"time >= timestamp_micros({start}) AND time < timestamp_micros({end})")
-    return enclosed.where(slot_number("time", span).isin(*slots))
+    first, last = min(slots) * micros(span), (max(slots) + 1) * micros(span) - 1
+    enclosed = metrics.where(f"time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+    numbered = enclosed.withColumn("_slot", slot_number("time", span))
+    return numbered.where(is_among("_slot", slots)).drop("_slot")

@@ -138,13 +138,14 @@ def nearby_max(
     length = abs(micros(reach))
     position = F.unix_micros("time") * (1 if reach > timedelta(0) else -1)
     offset = F.pmod(position, F.lit(length))
+    is_copy = F.col("is_copy")
+    block_start = position - offset - F.when(is_copy, length).otherwise(0)
     doubled = rows.withColumn("is_copy", F.explode(F.expr("array(false, true)"))).withColumns(
-        {"offset": offset, "block": position - offset - F.when(F.col("is_copy"), length).otherwise(0)}
+        {"offset": offset, "block": block_start}
     )
     block = Window.partitionBy(*keys, "block")
     rest_of_own = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
     start_of_next = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
-    is_copy = F.col("is_copy")
     found = {
         name: F.greatest(
             F.max(F.when(~is_copy, column)).over(rest_of_own),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from fleetgauge.functions.attributes import STRICT_JSON, attribute
 from fleetgauge.functions.clock import MINUTE, slot_start
+from fleetgauge.functions.columns import as_column
 from fleetgauge.functions.payloads import finite, is_finite
 from fleetgauge.operators.measures import Measures, fold, highest, refold
 from fleetgauge.operators.selection import select_metrics, timed
@@ -21,7 +22,7 @@ def with_labels(
     rows: DataFrame, labels: Sequence[str], attributes: str = GAUGE_ATTRIBUTES
 ) -> DataFrame:
     """Add a text column for each of `labels`, which are named as in `vocabulary.LABELS`."""
-    if not holds_text(rows, attributes):
+    if not _holds_text(rows, attributes):
         return rows.withColumns({name: attribute(attributes, LABELS[name]) for name in labels})
     fields = ", ".join(f"`{LABELS[name]}` string" for name in labels)
     parsed = F.from_json(attributes, fields, STRICT_JSON)
@@ -30,7 +31,7 @@ def with_labels(
 
 
 def gauge_samples(metrics: DataFrame, labels: Sequence[str], *others: str) -> DataFrame:
-    """One narrow row per datapoint: record_id, time, name, finite `value`, `others` and `labels`."""
+    """One narrow row per datapoint: record_id, time, name, finite `value`, `others`, `labels`."""
     value = finite("gauge.value").alias("value")
     narrow = metrics.select("record_id", "time", "name", value, *others, GAUGE_ATTRIBUTES)
     return with_labels(narrow, labels, "attributes").drop("attributes")
@@ -50,11 +51,9 @@ def fold_by_labels(
     unparsed attributes, and only the groups are parsed. Pass `labels_repeat=False` where few rows
     share both attributes and keys, which would make that step an extra shuffle for nothing.
     """
-    sources = {name: _column(measure.source) for name, measure in measures.items()}
-    parts = metrics.select(
-        GAUGE_ATTRIBUTES, *keys, *(source.alias(name) for name, source in sources.items())
-    )
-    if labels_repeat and holds_text(parts, "attributes"):
+    sources = [as_column(measure.source).alias(name) for name, measure in measures.items()]
+    parts = metrics.select(GAUGE_ATTRIBUTES, *keys, *sources)
+    if labels_repeat and _holds_text(parts, "attributes"):
         parts = refold(parts, ["attributes", *keys], measures)
     return refold(with_labels(parts, labels, "attributes"), [*labels, *keys], measures)
 
@@ -107,10 +106,5 @@ def labelled_readings(metrics: DataFrame, column: str, labels: Sequence[str]) ->
     return fold(samples, ["gpu_uuid", "time"], {"best": best}).select("gpu_uuid", "time", "best.*")
 
 
-def holds_text(rows: DataFrame, column: Column | str) -> bool:
-    """Whether a column or nested field is of type string."""
+def _holds_text(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.select(column).schema[0].dataType, StringType)
-
-
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

@@ -21,7 +21,7 @@ def upsert_resource(metrics: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     typed = has_typed_attributes(metrics)
 
     def rewrite(attributes: Column) -> Column:
-        tagged = upsert_attributes(attributes, {key: F.lit(value) for key, value in tags.items()})
+        tagged = upsert_attributes(attributes, tags)
         return tagged if typed else F.to_json(tagged)
 
     resource = "struct(_tagged AS attributes, resource.dropped_attributes_count)"
@@ -51,7 +51,8 @@ def resolve_cloud_context(metrics: DataFrame) -> DataFrame:
             for name, key in LOCATION_KEYS.items()
         }
         filled = upsert_attributes(labels, fills)
-        return F.when(F.coalesce(*fills.values()).isNotNull(), filled if typed else F.to_json(filled))
+        changed = F.coalesce(*fills.values()).isNotNull()
+        return F.when(changed, filled if typed else F.to_json(filled))
 
     rewritten = with_memoized(
         metrics, "_filled", rewrite, F.col("gauge.attributes"), F.col("resource.attributes")
@@ -69,7 +70,7 @@ def with_record_keys(metrics: DataFrame) -> DataFrame:
 
 
 def record_keys(digest: str) -> dict[str, Column]:
-    """A row's `time`, `date` and `record_id`. Without a positive `time_unix_nano` it has no time."""
+    """A row's `time`, `date` and `record_id`. Only a positive `time_unix_nano` gives a time."""
     time = F.expr("if(time_unix_nano > 0, timestamp_micros(time_unix_nano div 1000), NULL)")
     return {"time": time, "date": F.to_date(time), "record_id": record_id(digest)}
 

@@ -1,7 +1,8 @@
 -- uses: otlp_points
 WITH entries AS (
     SELECT
-        request_id, point_no, name, metric_type, unnest(listed) AS e, generate_subscripts(listed, 1) AS i
+        request_id, point_no, name, metric_type,
+        unnest(listed) AS e, generate_subscripts(listed, 1) AS i
     FROM (SELECT *, point -> '$.exemplars[*]' AS listed FROM otlp_points)
     WHERE metric_type <> 'summary'
 )

@@ -5,7 +5,8 @@ WITH RECURSIVE nodes (level, path, node, n) AS (
         SELECT
             unnest(['resource', 'scope', 'metadata', 'point']) AS level,
             unnest([
-                (resource -> 'attributes'), (scope -> 'attributes'), metadata, (point -> 'attributes')
+                (resource -> 'attributes'), (scope -> 'attributes'),
+                metadata, (point -> 'attributes')
             ]) AS pairs
         FROM otlp_points
     )
@@ -14,7 +15,9 @@ WITH RECURSIVE nodes (level, path, node, n) AS (
     SELECT level, path || '/' || child.step, child.node, n
     FROM (
         SELECT level, path, n, unnest(
-            list_transform(json_extract(node, '$.arrayValue.values[*]'), lambda v: {'step': '[]', 'node': v})
+            list_transform(
+                json_extract(node, '$.arrayValue.values[*]'), lambda v: {'step': '[]', 'node': v}
+            )
             || list_transform(
                 list_filter(
                     json_extract(node, '$.kvlistValue.values[*]'),

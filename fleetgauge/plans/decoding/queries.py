@@ -15,7 +15,9 @@ _POINT = ("request_id", "point_no")
 def parse_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample line of every scrape, with its status and its parts."""
     samples = scrapes.parse_exposition(Dataset(spark, data_dir).read("scrapes"))
-    status = F.when(F.isnull("name"), "malformed").when(is_finite("value"), "ok").otherwise("non_finite")
+    status = (
+        F.when(F.isnull("name"), "malformed").when(is_finite("value"), "ok").otherwise("non_finite")
+    )
     pairs = "transform(sort_array(map_entries(labels)), label -> label.key || '=' || label.value)"
     return samples.select(
         "scrape_id",
@@ -39,8 +41,8 @@ def apply_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = label_sets.withColumn("samples", F.size(gpu_samples)).where("samples > 0")
     return (
         scrapes.with_target_labels(counted, data.read("scrape_targets"))
-        .selectExpr("*", "explode(map_entries(labels)) AS label")
-        .groupBy("job", "instance", F.expr("label.key AS label_key"), F.expr("label.value AS label_value"))
+        .selectExpr("*", "inline(map_entries(labels)) AS (label_key, label_value)")
+        .groupBy("job", "instance", "label_key", "label_value")
         .agg(F.sum("samples").alias("samples"))
     )
 

@@ -11,8 +11,8 @@ SELECT
     if(metric_type IN ('gauge', 'sum'), number, NULL) AS value,
     if(metric_type IN ('gauge', 'sum'), NULL, p.point_count) AS point_count,
     if(metric_type IN ('gauge', 'sum'), NULL, p.point_sum) AS point_sum,
-    (
-        list_filter(json_extract(point, '$.attributes[*]'), lambda a: (a ->> 'key') = 'uuid')[-1] ->> '$.value.*'
-    )[1] AS gpu_uuid
+    (list_filter(
+        json_extract(point, '$.attributes[*]'), lambda a: (a ->> 'key') = 'uuid'
+    )[-1] ->> '$.value.*')[1] AS gpu_uuid
 FROM otlp_points p
 WHERE outcome = 'landed'

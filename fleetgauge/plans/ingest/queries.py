@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,8 @@ from fleetgauge.vocabulary import FLEET_TAGS, INSTANCE_KEY, KEEP_PATTERN, LABELS
 # The names by which senders know the fleet's two metrics tables.
 PRODUCTION_TABLE, STAGING_TABLE = "ops.fleet.prod_otel_metrics", "ops.fleet.stage_otel_metrics"
 
+_DISTRIBUTIONS = ("histogram", "exponential_histogram", "summary")
+
 
 def ingest_scrapes(
     spark: SparkSession,
@@ -66,8 +67,8 @@ def ingest_otlp(spark: SparkSession, data_dir: str, output: str | None = None) -
         "unit",
         "metric_type",
         number_field("value").alias("value"),
-        F.expr("coalesce(histogram.count, exponential_histogram.count, summary.count) AS point_count"),
-        F.expr("coalesce(histogram.sum, exponential_histogram.sum, summary.sum) AS point_sum"),
+        F.coalesce(*(f"{kind}.count" for kind in _DISTRIBUTIONS)).alias("point_count"),
+        F.coalesce(*(f"{kind}.sum" for kind in _DISTRIBUTIONS)).alias("point_sum"),
         point_attribute(LABELS["gpu_uuid"]).alias("gpu_uuid"),
     )
 
@@ -102,7 +103,8 @@ def ingest_scrapes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, quarantine = _tables(spark)
     scrapes, targets = data.stream("scrapes"), data.read("scrape_targets")
     checkpoint = scratch_folder(spark, "checkpoint")
-    start_scrape_ingest(scrapes, targets, table, quarantine, checkpoint, every=None).awaitTermination()
+    stream = start_scrape_ingest(scrapes, targets, table, quarantine, checkpoint, every=None)
+    stream.awaitTermination()
     landed = table.read().select(
         attribute("resource.attributes", INSTANCE_KEY).alias("instance"),
         F.lit("landed").alias("outcome"),
@@ -111,7 +113,7 @@ def ingest_scrapes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rejected = quarantine.read().selectExpr("instance", "reject_reason AS outcome")
     return (
-        _stacked(landed, rejected)
+        landed.unionByName(rejected, allowMissingColumns=True)
         .groupBy("instance", "outcome")
         .agg(
             F.count("*").alias("lines"),
@@ -132,7 +134,7 @@ def ingest_otlp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = table.read().selectExpr(*keys, "'landed' AS outcome", "time_unix_nano")
     rejected = quarantine.read().selectExpr(*keys, "reject_reason AS outcome")
     return (
-        _stacked(landed, rejected)
+        landed.unionByName(rejected, allowMissingColumns=True)
         .groupBy(*keys, "outcome")
         .agg(F.count("*").alias("records"), F.max("time_unix_nano").alias("last_time_unix_nano"))
     )
@@ -148,33 +150,19 @@ def route_otlp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     quarantine = Quarantine(spark, f"{folder}/quarantine")
     ingest.route_otlp(requests, tables, quarantine)
-
-    was_refused = F.col("reject_reason") == ingest.TABLE_NOT_FOUND
-    refused = quarantine.read().where(was_refused).selectExpr("table_name", "content AS payload")
-    rejected = quarantine.read().where(~was_refused).selectExpr("table_name", "position AS point_no")
-    not_landed = rejected.unionByName(otlp.point_times(refused).select(rejected.columns))
-    records = _stacked(
-        requests.selectExpr("table_name", "'request' AS kind"),
-        not_landed.selectExpr("table_name", "if(point_no IS NULL, 'malformed', 'rejected') AS kind"),
-        *(t.read().selectExpr(f"'{n}' AS table_name", "'landed' AS kind") for n, t in tables.items()),
-    )
-    status = F.when(F.col("table_name").isin(*tables), "accepted").otherwise("not_found")
-    return records.groupBy("table_name", status.alias("status")).agg(
-        F.expr("count_if(kind = 'request') AS requests"),
-        F.expr("count_if(kind = 'malformed') AS malformed_requests"),
-        F.expr("count_if(kind IN ('landed', 'rejected')) AS datapoints"),
-        F.expr("count_if(kind = 'landed') AS landed_rows"),
-    )
+    return ingest.routing_account(requests, tables, quarantine)
 
 
 def export_otlp_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the scrapes out as batched OTLP requests, and describe each as decoded from its text."""
+    """Write the scrapes out as batched OTLP requests, and describe each from its own text."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "export")
     inputs = map(data.read, ("scrapes", "scrape_targets", "collectors"))
     export.write_requests(export.otlp_batches(*inputs, PRODUCTION_TABLE), folder)
     points = otlp.datapoints(export.read_exported(spark, folder))
     tags = {"instance": INSTANCE_KEY, **LOCATION_KEYS}
-    tagged = points.withColumns({n: attribute("resource.attributes", key) for n, key in tags.items()})
+    tagged = points.withColumns(
+        {name: attribute("resource.attributes", key) for name, key in tags.items()}
+    )
     return tagged.groupBy("collector_id", "slot_start", "batch_no").agg(
         F.count("*").alias("points"),
         F.count_distinct("instance").alias("instances"),
@@ -188,7 +176,3 @@ def _tables(spark: SparkSession, folder: str | None = None) -> tuple[MetricsTabl
     folder = folder or scratch_folder(spark, "landed")
     table = MetricsTable.create(spark, f"{folder}/metrics")
     return table, Quarantine(spark, f"{folder}/quarantine")
-
-
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -19,7 +19,8 @@ SELECT
     count(*) FILTER (NOT trains) AS test_rows,
     idle_watts,
     watts_per_pct,
-    sqrt(avg(pow(power_w - idle_watts - watts_per_pct * util, 2)) FILTER (NOT trains)) AS test_rmse_w
+    sqrt(avg(pow(power_w - idle_watts - watts_per_pct * util, 2)) FILTER (NOT trains))
+        AS test_rmse_w
 FROM taken
 LEFT JOIN fits USING (model_name)
 GROUP BY ALL

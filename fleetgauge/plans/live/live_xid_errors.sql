@@ -1,6 +1,10 @@
 -- uses: landed
 SELECT
-    window_start, cloud, region, max(value) AS max_xid_seen, count(DISTINCT gpu_uuid) AS gpus_affected
+    window_start,
+    cloud,
+    region,
+    max(value) AS max_xid_seen,
+    count(DISTINCT gpu_uuid) AS gpus_affected
 FROM (
     SELECT
         date_trunc('hour', time) - to_hours(unnest(range(24))) AS window_start,

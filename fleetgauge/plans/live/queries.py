@@ -69,7 +69,10 @@ def live_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _caught_up(table, spark, data_dir)
         .groupBy(slot_start("time", MINUTE).alias("minute"), "name")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count_if(record_id IS NULL) AS rows_without_id"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(record_id IS NULL) AS rows_without_id"),
+        )
     )
 
 

@@ -2,7 +2,8 @@
 WITH counters AS (
     SELECT try_cast(point_attributes AS JSON) ->> 'uuid' AS gpu, time, max(point_value) AS mb
     FROM landed
-    WHERE name = 'DCGM_FI_DEV_NVLINK_BANDWIDTH_TOTAL' AND time IS NOT NULL AND point_value IS NOT NULL
+    WHERE name = 'DCGM_FI_DEV_NVLINK_BANDWIDTH_TOTAL'
+        AND time IS NOT NULL AND point_value IS NOT NULL
     GROUP BY ALL
 ),
 spans AS (

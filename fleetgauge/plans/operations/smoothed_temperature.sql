@@ -5,8 +5,8 @@ WITH shares AS (
         gpu_uuid,
         time,
         value,
-        coalesce(1 - exp(-epoch(time - lag(time) OVER (PARTITION BY gpu_uuid ORDER BY time)) / 60), 1)
-            AS share
+        epoch(time - lag(time) OVER (PARTITION BY gpu_uuid ORDER BY time)) AS elapsed,
+        coalesce(1 - exp(-elapsed / 60), 1) AS share
     FROM readings
     WHERE name = 'DCGM_FI_DEV_GPU_TEMP'
 )

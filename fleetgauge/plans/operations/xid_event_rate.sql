@@ -15,7 +15,9 @@ SELECT
     count(*) FILTER (is_event) / 24 AS events_per_hour,
     count(DISTINCT gpu_uuid) AS gpus
 FROM (
-    SELECT *, value > 0 AND value <> lag(value) OVER (PARTITION BY gpu_uuid ORDER BY time) AS is_event
+    SELECT
+        *,
+        value > 0 AND value <> lag(value) OVER (PARTITION BY gpu_uuid ORDER BY time) AS is_event
     FROM codes
 )
 GROUP BY ALL

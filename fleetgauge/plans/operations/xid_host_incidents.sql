@@ -2,8 +2,8 @@
 WITH marked AS (
     SELECT
         *,
-        NOT coalesce(time - lag(time) OVER (PARTITION BY host ORDER BY time) <= INTERVAL 1 MINUTE, false)
-            AS opens
+        time - lag(time) OVER (PARTITION BY host ORDER BY time) AS pause,
+        coalesce(pause > INTERVAL 1 MINUTE, true) AS opens
     FROM xid_events
     WHERE host IS NOT NULL
 )

@@ -1,6 +1,7 @@
 -- uses: series_rows
 WITH kept AS (
-    SELECT service_name, name, histogram.bucket_counts AS counts, histogram.explicit_bounds AS bounds
+    SELECT
+        service_name, name, histogram.bucket_counts AS counts, histogram.explicit_bounds AS bounds
     FROM series_rows
     WHERE gauge IS NULL AND sum IS NULL
         AND histogram.aggregation_temporality IN ('DELTA', 'CUMULATIVE')
@@ -30,8 +31,8 @@ buckets AS (
 estimates AS (
     SELECT
         *,
-        if(total > 0 AND running >= p * total, low + (high - low) * (p * total - running + n) / n, NULL)
-            AS estimate
+        low + (high - low) * (p * total - running + n) / n AS interpolated,
+        if(total > 0 AND running >= p * total, interpolated, NULL) AS estimate
     FROM (SELECT *, unnest([0.5, 0.95, 0.99]::DOUBLE[]) AS p FROM buckets)
 )
 SELECT

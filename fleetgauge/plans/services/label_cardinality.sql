@@ -2,7 +2,8 @@
 WITH entries AS (
     SELECT
         name,
-        unnest(map_entries(try_cast(try_cast(point_attributes AS JSON) AS MAP(TEXT, JSON)))) AS entry
+        unnest(map_entries(try_cast(try_cast(point_attributes AS JSON) AS MAP(TEXT, JSON))))
+            AS entry
     FROM landed
 ),
 frequencies AS (

@@ -15,7 +15,8 @@ WITH traces AS (
 SELECT
     service_name,
     name,
-    row_number() OVER (PARTITION BY service_name, name ORDER BY value DESC, trace_id)::INT AS position,
+    row_number() OVER (PARTITION BY service_name, name ORDER BY value DESC, trace_id)::INT
+        AS position,
     trace_id,
     span_id,
     value,

@@ -5,21 +5,24 @@ WITH resources AS (
     FROM (SELECT request_id, document -> '$.resourceMetrics[*]' AS entries FROM request_documents)
 ),
 scopes AS (
-    SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS scope_no
+    SELECT
+        * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS scope_no
     FROM (
         SELECT
             * EXCLUDE (entry),
             entry -> 'resource' AS resource,
             entry ->> 'schemaUrl' AS resource_schema_url,
             list_filter(
-                json_extract(entry, '$.resource.attributes[*]'), lambda a: (a ->> 'key') = 'service.name'
+                json_extract(entry, '$.resource.attributes[*]'),
+                lambda a: (a ->> 'key') = 'service.name'
             )[-1] ->> '$.value.*' AS service_names,
             entry -> '$.scopeMetrics[*]' AS entries
         FROM resources
     )
 ),
 metrics AS (
-    SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS metric_no
+    SELECT
+        * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS metric_no
     FROM (
         SELECT
             * EXCLUDE (entry),

@@ -24,7 +24,8 @@ def duckdb_sql(name: str) -> str:
 
 def _in_order_of_use(name: str) -> list[str]:
     used = [other for line in _USES.findall(_text(name)) for other in line.split(", ")]
-    return list(dict.fromkeys([*(part for other in used for part in _in_order_of_use(other)), name]))
+    parts = [part for other in used for part in _in_order_of_use(other)]
+    return list(dict.fromkeys([*parts, name]))
 
 
 def _text(name: str) -> str:

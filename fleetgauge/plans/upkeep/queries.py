@@ -23,11 +23,12 @@ from fleetgauge.vocabulary import FLEET_TAGS
 def provision_metrics_table(
     spark: SparkSession, data_dir: str, namespace: str | None = None, prefix: str = "prod"
 ) -> DataFrame:
-    """Create a catalog table, load the landed rows with typed attributes, and profile its columns."""
+    """Create a catalog table, fill it with the landed rows if empty, and profile its columns."""
     landed = Dataset(spark, data_dir).checked_metrics()
     namespace = namespace or f"fleet_{uuid.uuid4().hex}"
     table = MetricsTable.provision(spark, namespace, prefix, scratch_folder(spark, "warehouse"))
-    table.append(tagging.with_typed_attributes(landed), once="initial-load")
+    if table.read().isEmpty():
+        table.append(tagging.with_typed_attributes(landed))
     return upkeep.column_profile(table.read())
 
 
@@ -35,7 +36,8 @@ def validate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the landed rows into a valid table and a quarantine, and list the quarantine."""
     metrics, rejects = Dataset(spark, data_dir).checked_metrics(), scratch_folder(spark, "rejects")
     upkeep.load_valid(metrics, _new_table(metrics), rejects)
-    return spark.read.parquet(rejects).select("record_id", "time", "name", "metric_type", "reject_reason")
+    columns = ("record_id", "time", "name", "metric_type", "reject_reason")
+    return spark.read.parquet(rejects).select(*columns)
 
 
 def cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def resolve_cloud_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's time, date and id derived anew from its content, with the rows that share the id."""
+    """Each row's time, date and id derived anew from its content, and how many share that id."""
     metrics = Dataset(spark, data_dir).metrics().where("time_unix_nano > 0")
     keyed = tagging.with_record_keys(metrics.selectExpr("*", "record_id AS old_record_id"))
     columns = ("old_record_id", "name", "time_unix_nano", "time", "date", "record_id")
@@ -136,7 +138,7 @@ def merge_late_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     unmatched = VersionedTable(spark, scratch_folder(spark, "unmatched"))
     inserted = upkeep.merge_late_feed(table, replica, unmatched)
     stored = table.read().selectExpr("date", "name", "true AS stored")
-    added = inserted.select("date", "name", F.lit(False).alias("stored"), point_value().alias("value"))
+    added = inserted.select("date", "name", F.expr("false AS stored"), point_value().alias("value"))
     return (
         stored.unionByName(added, allowMissingColumns=True)
         .groupBy("date", "name")

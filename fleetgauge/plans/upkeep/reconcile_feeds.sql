@@ -1,9 +1,15 @@
 -- uses: landed, standby
 WITH ours AS (
-    SELECT record_id, name, max(point_value) AS value FROM landed WHERE record_id IS NOT NULL GROUP BY ALL
+    SELECT record_id, name, max(point_value) AS value
+    FROM landed
+    WHERE record_id IS NOT NULL
+    GROUP BY ALL
 ),
 theirs AS (
-    SELECT record_id, name, max(point_value) AS value FROM standby WHERE record_id IS NOT NULL GROUP BY ALL
+    SELECT record_id, name, max(point_value) AS value
+    FROM standby
+    WHERE record_id IS NOT NULL
+    GROUP BY ALL
 )
 SELECT
     coalesce(ours.name, theirs.name) AS name,

@@ -109,7 +109,7 @@ def stream_files(
     file_format: str = "parquet",
     max_files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Follow a folder, or a single file, as a stream. A backlog is worked off in bounded batches."""
+    """Follow a folder, or one file, as a stream. A backlog is worked off in bounded batches."""
     if Folder(spark, location).is_file():
         # Spark streams only from folders and patterns, so name the file by a pattern.
         parent, slash, name = location.rpartition("/")

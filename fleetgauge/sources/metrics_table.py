@@ -39,8 +39,11 @@ class MetricsTable:
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, schema: StructType = TYPED_METRICS) -> Self:
-        """An empty table in a folder, or the one that is already there."""
-        Folder(spark, location).create()
+        """An empty table in a folder, or the one that is there, provided it has this schema."""
+        folder = Folder(spark, location)
+        folder.create()
+        if any(not entry.startswith(("_", ".")) for entry in folder.children()):
+            require_schema(spark.read.parquet(location), schema)
         return cls(spark, location, schema)
 
     @classmethod

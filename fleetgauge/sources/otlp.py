@@ -131,11 +131,12 @@ def datapoints(requests: DataFrame) -> DataFrame:
 def point_times(requests: DataFrame) -> DataFrame:
     """The rows of `flatten_otlp` with only `time_unix_nano` decoded, which is much cheaper."""
     times = "try_cast(entries.point.timeUnixNano AS array<bigint>)"
-    return _exploded(_parsed(requests), requests, times).withColumnRenamed("entry", "time_unix_nano")
+    rows = _exploded(_parsed(requests), requests, times)
+    return rows.withColumnRenamed("entry", "time_unix_nano")
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    """Add to each request its datapoints, its distinct attribute lists, and whether it is `sound`."""
+    """Add each request's datapoints, its distinct attribute lists, and whether it is `sound`."""
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "_unparsed"}
     texts = """array_distinct(array_compact(concat(
         array('[]'),
@@ -204,7 +205,8 @@ def _entries() -> str:
         coalesce(try_cast(p.count AS bigint), 0) AS count,
         p AS point
     ))"""
-    for parent, parents in ("m", "s.metrics"), ("s", "r.scopeMetrics"), ("r", "request.resourceMetrics"):
+    levels = {"m": "s.metrics", "s": "r.scopeMetrics", "r": "request.resourceMetrics"}
+    for parent, parents in levels.items():
         entries = f"flatten(transform({parents}, {parent} -> coalesce({entries}, array())))"
     return f"coalesce({entries}, array())"
 

@@ -45,7 +45,7 @@ class Quarantine:
     location: str
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add the `rejection` of every row that has one. With a token `once`, a repeat adds nothing."""
+        """Add the `rejection` of each row that has one, at most once for a token `once`."""
         rejects = rows.where("rejection IS NOT NULL").select("rejection.*")
         append_files(rejects, self.location, ["arrival_date"], once)
 

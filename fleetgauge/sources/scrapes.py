@@ -64,8 +64,9 @@ def parse_label_sets(scrapes: DataFrame) -> DataFrame:
         l.line AS line,
         l.fields[0] AS name,
         double(l.fields[1]) AS value,
-        if(l.fields IS NULL, NULL, coalesce(timestamp_millis(bigint(get(l.fields, 2))), scrape_time))
-            AS time,
+        CASE size(l.fields)
+            WHEN 2 THEN scrape_time WHEN 3 THEN timestamp_millis(bigint(l.fields[2]))
+        END AS time,
         {exposition.declared_sql("helps", "l.fields[0]")} AS help,
         {exposition.sample_type_sql("types", "l.fields[0]")} AS type
     )"""

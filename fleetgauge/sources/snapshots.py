@@ -56,7 +56,9 @@ def unpivot_snapshots(
 
 def snapshot_label_sets(snapshots: DataFrame) -> DataFrame:
     """Snapshots in the shape of `scrapes.parse_label_sets`, with each host as a target."""
-    labels = ", ".join(f"'{names.LABELS[n]}', string({source})" for n, source in SNAPSHOT_LABELS.items())
+    labels = ", ".join(
+        f"'{names.LABELS[label]}', string({source})" for label, source in SNAPSHOT_LABELS.items()
+    )
     readings = ", ".join(f"'{name}', double({source})" for name, source in SNAPSHOT_GAUGES.items())
     samples = f"""transform(
         filter(map_entries(map({readings})), reading -> abs(reading.value) < double('inf')),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fleetgauge.functions.clock import DAY, HOUR, MINUTE, micros, slot_number
+from fleetgauge.functions.clock import DAY, HOUR, MINUTE, duration_text, slot_number
+from fleetgauge.functions.columns import is_among
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.operators.selection import in_slots, occupied_slots, timed
 from fleetgauge.schema import LONG, extended
@@ -22,7 +23,7 @@ def dedupe_within(stream: DataFrame, max_delay: timedelta) -> DataFrame:
 
     Rows that arrive later than that are lost; `DedupedTable` has no such limit.
     """
-    marked = timed(stream).withWatermark("time", f"{micros(max_delay) // 1000} milliseconds")
+    marked = timed(stream).withWatermark("time", duration_text(max_delay))
     unique = marked.where("record_id IS NOT NULL").dropDuplicatesWithinWatermark(_IDENTITY)
     return unique.unionByName(marked.where("record_id IS NULL"))
 
@@ -54,7 +55,7 @@ class DedupedTable:
         new = top_per_group(identified, ["record_id", "identity"], [F.asc("date")], 1)
         if Folder(self._spark, self._rows).exists():
             hours = occupied_slots(batch, HOUR)
-            nearby = self._stored().where(F.col("day").isin(*{hour // 24 for hour in hours}))
+            nearby = self._stored().where(is_among("day", {hour // 24 for hour in hours}))
             known = in_slots(nearby, hours, HOUR).select("record_id", identity)
             new = new.join(known, ["record_id", "identity"], "anti")
         passed = new.select(batch.columns).unionByName(batch.where("record_id IS NULL"))

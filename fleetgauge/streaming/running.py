@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.clock import micros
+from fleetgauge.functions.clock import duration_text
 
 
 def start_batches(
@@ -23,7 +23,7 @@ def start_batches(
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if every is None:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{micros(every) // 1000} milliseconds").start()
+    return writer.trigger(processingTime=duration_text(every)).start()
 
 
 def batch_token(batch: DataFrame, batch_id: int) -> str:

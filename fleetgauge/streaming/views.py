@@ -114,7 +114,12 @@ def xid_alerts() -> WindowedView:
         keys=["host", "gpu_uuid", "value"],
         measures=lambda: {"first_seen": lowest("time"), "last_seen": highest("time")},
         finish=lambda alerts: alerts.selectExpr(
-            "host", "gpu_uuid", "value AS xid", "date(window_start) AS date", "first_seen", "last_seen"
+            "host",
+            "gpu_uuid",
+            "value AS xid",
+            "date(window_start) AS date",
+            "first_seen",
+            "last_seen",
         ),
         length=DAY,
         slide=DAY,
@@ -133,7 +138,9 @@ def hottest_gpus(
         return ranked.select("window_start", "position", "gpu_uuid", "host", "temp_c", "time")
 
     return WindowedView(
-        samples=lambda metrics: gauge_samples(select_gauges(metrics, "temp_c"), ["gpu_uuid", "host"]),
+        samples=lambda metrics: gauge_samples(
+            select_gauges(metrics, "temp_c"), ["gpu_uuid", "host"]
+        ),
         keys=["gpu_uuid"],
         measures=_latest_sample,
         finish=finish,

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.clock import HOUR, MINUTE, micros, slot_number, slot_start
+from fleetgauge.functions.clock import HOUR, MINUTE, duration_text, slot_number, slot_start
+from fleetgauge.functions.columns import is_among
 from fleetgauge.operators.measures import Measures, fold, refold
 from fleetgauge.operators.selection import occupied_slots, timed
 from fleetgauge.sources.folders import append_files
@@ -68,7 +69,8 @@ class LiveTable:
 
     def start(self, stream: DataFrame, every: timedelta | None = MINUTE) -> StreamingQuery:
         """Keep the table up to date from `stream`. `every=None` stops when caught up."""
-        return start_batches(self._view.samples(timed(stream)), self._update, self._checkpoint, every)
+        samples = self._view.samples(timed(stream))
+        return start_batches(samples, self._update, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
@@ -102,9 +104,11 @@ class LiveTable:
         else:
             periods = touched | {period - 1 for period in touched}
             panes = self._panes.read(periods | {period + 1 for period in periods})
-            starts = F.sequence(F.col("pane") - (view.length - view.slide), "pane", F.lit(view.slide))
+            earliest = F.col("pane") - (view.length - view.slide)
+            starts = F.sequence(earliest, "pane", F.lit(view.slide))
             members = panes.withColumn("window_start", F.explode(starts))
-            windows = members.where(slot_number("window_start", self._period).isin(*periods))
+            numbered = members.withColumn("period", slot_number("window_start", self._period))
+            windows = numbered.where(is_among("period", periods)).drop("period")
         period = slot_number(f"timestamp({view.time_column})", self._period)
         self._result.replace_periods(view.finish(windows), period, periods, batch_id)
 
@@ -119,14 +123,12 @@ def start_closed_windows(
     every: timedelta | None = MINUTE,
 ) -> StreamingQuery:
     """Append each window's result to a Parquet folder once its end is `max_delay` in the past."""
-    length, slide, delay = (
-        f"{micros(span) // 1000} milliseconds" for span in (view.length, view.slide, max_delay)
-    )
+    length, slide, delay = map(duration_text, (view.length, view.slide, max_delay))
     samples = view.samples(timed(stream)).withWatermark("time", delay)
     windows = fold(samples, [F.window("time", length, slide), *view.keys], view.measures())
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        result = view.finish(closed.withColumn("window_start", F.col("window.start")).drop("window"))
+        result = view.finish(closed.selectExpr("window.start AS window_start", "*").drop("window"))
         append_files(result, location, once=batch_token(closed, batch_id))
 
     return start_batches(windows, emit, checkpoint, every)

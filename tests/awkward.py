@@ -26,6 +26,8 @@ VALUES = {
     "free_mib": [0, 7, 20],
     "xid": [0, 0, 13, 79, -1],
 }
+NOT_OBJECTS = [None, "", "null", "[1]", '"text"', '{"uuid":"a", broken', "{'uuid':'a'}"]
+BROKEN_SETS = ['{a="1",a="2"}', "{a=1}", '{a="1"', "{,}", ' {a="1"}', '{a="1" b="2"}', '{a:b="1"}']
 GPUS = ["a", "a", "a", "b", "c", "idle", "", None]
 
 
@@ -83,7 +85,7 @@ def _number(dice: random.Random, usual: list[float]) -> float | None:
 
 def _json_text(dice: random.Random, attributes: dict) -> str | None:
     if dice.random() < 0.04:
-        return dice.choice([None, "", "null", "[1]", '"text"', '{"uuid":"a", broken', "{'uuid':'a'}"])
+        return dice.choice(NOT_OBJECTS)
     pairs = [pair for pair in attributes.items() if pair[1] is not None or dice.random() < 0.3]
     dice.shuffle(pairs)
     separators = dice.choice([(",", ":"), (", ", " : ")])
@@ -91,7 +93,7 @@ def _json_text(dice: random.Random, attributes: dict) -> str | None:
 
 
 def _resource_text(dice: random.Random) -> str | None:
-    plain = {"service.name": "old", "pid": 7, "canary": True, "zones": ["x"], "limits": {"cpu": 0.5}}
+    plain = {"service.name": "old", "pid": 7, "canary": True, "zones": ["x"], "cpu": {"max": 0.5}}
     tagged = {"cloud.provider": "sky", "cloud.region": dice.choice(["east", None])}
     return _json_text(dice, dice.choice([plain, plain, tagged]))
 
@@ -128,7 +130,10 @@ def _application_row(dice: random.Random) -> dict:
     kind, fields = dice.choice(
         [
             ("sum", {"value": _number(dice, [0, 5, 9]), "is_monotonic": dice.random() < 0.8}),
-            ("histogram", {"count": sum(counts), "bucket_counts": counts, "explicit_bounds": bounds}),
+            (
+                "histogram",
+                {"count": sum(counts), "bucket_counts": counts, "explicit_bounds": bounds},
+            ),
             ("summary", {"count": 1}),
             (
                 "exponential_histogram",
@@ -173,18 +178,18 @@ def _scrape(dice: random.Random, scrape_id: int) -> dict:
         '{ uuid="b" ,\tHostname="h, {1} \\"x\\" C:\\\\new\\n\\t", }',
         '{uuid="",cloud_region="süd"}',
     ]
-    broken_sets = ['{a="1",a="2"}', "{a=1}", '{a="1"', "{,}", ' {a="1"}', '{a="1" b="2"}', '{a:b="1"}']
     values = ["1", "-2.5e1", ".5", "+7.", "42", "NaN", "+Inf", "-Inf", "1e999"]
 
     def line() -> str:
         name = dice.choice(names)
         if dice.random() < 0.1:
             kind = dice.choice(["gauge", "gauge", "counter", "untyped", "histogram", "odd"])
-            return dice.choice([f"# TYPE {name} {kind}", f"# HELP {name} Text {kind}", "# note", ""])
-        labels = dice.choice(broken_sets if dice.random() < 0.08 else label_sets)
+            return dice.choice([f"# TYPE {name} {kind}", f"# HELP {name} A {kind}", "# note", ""])
+        labels = dice.choice(BROKEN_SETS if dice.random() < 0.08 else label_sets)
         value = dice.choice(["", "N/A", "Inf", "1 2 3", "1\r"] if dice.random() < 0.08 else values)
         stamp = dice.choice(["", "", f" {nanos(-3600) // 10**6}", "\t5"])
-        return f"{dice.choice(['', '', ' '])}{name}{labels}{dice.choice([' ', ' \t'])}{value}{stamp}"
+        indent, blanks = dice.choice(["", "", " "]), dice.choice([" ", " \t"])
+        return f"{indent}{name}{labels}{blanks}{value}{stamp}"
 
     lines = "\n".join(line() for _ in range(dice.choice([3, 20, 20, 900])))
     return scrape(
@@ -205,7 +210,8 @@ def _targets() -> list[dict]:
         "h3": None,
         "unused": {"hall": "3"},
     }
-    return [{"job": "gpus", "instance": name, "labels": added} for name, added in labels.items()] * 2
+    targets = [{"job": "gpus", "instance": name, "labels": added} for name, added in labels.items()]
+    return targets * 2
 
 
 def _request(dice: random.Random, request_id: int) -> dict:

@@ -83,7 +83,8 @@ def payload(*metrics: dict, resource: dict | None = None) -> str:
 
 
 def request(request_id: int, text: str | None, **columns) -> dict:
-    return {"request_id": request_id, "collector_id": 1, "received_at": NOW, "payload": text} | columns
+    row = {"request_id": request_id, "collector_id": 1, "received_at": NOW}
+    return row | {"payload": text} | columns
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: StructType = TEXT_METRICS) -> DataFrame:

@@ -16,7 +16,8 @@ def test_from_raw_feeds_to_dashboards(spark, small_fleet, tmp_path, capsys):
     main(["ingest-scrapes", scrapes, targets, table, quarantine, "--tag", "team=a=b"])
     main(["ingest-otlp", requests, table, quarantine, "--checkpoint", f"{tmp_path}/checkpoint"])
     main(["cluster", table, f"{tmp_path}/copy"])
-    main(["report", f"{tmp_path}/copy", f"{tmp_path}/report", "--now", NOW.isoformat(), "--validated"])
+    options = ["--now", NOW.isoformat(), "--validated"]
+    main(["report", f"{tmp_path}/copy", f"{tmp_path}/report", *options])
     percentiles = published(spark, f"{tmp_path}/report", "utilization_percentiles").read()
     assert_matches_sql(percentiles, "raw_feeds_to_utilization", small_fleet)
 

@@ -70,7 +70,8 @@ def test_summed_power_depends_on_the_scrape_rate_and_mean_power_does_not(spark):
 
 
 def test_memory_pressure_tests_the_exact_share(spark):
-    gpus = {"a": (73728, 8192), "b": (65540, 16380), "c": (65536, 16384), "d": (0, 0), "e": (7, None)}
+    gpus = {"a": (73728, 8192), "b": (65540, 16380), "c": (65536, 16384)}
+    gpus |= {"d": (0, 0), "e": (7, None)}
     rows = [
         gauge(column, -10, value, gpu)
         for gpu, values in gpus.items()

@@ -23,7 +23,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def snapshots_where(folder: str, condition: str) -> pd.DataFrame:
-    return duckdb_over(folder).sql(f"FROM gpu_snapshots WHERE gpu_uuid IS NOT NULL AND {condition}").df()
+    identified = duckdb_over(folder).sql("FROM gpu_snapshots WHERE gpu_uuid IS NOT NULL")
+    return identified.filter(condition).df()
 
 
 @pytest.mark.parametrize("dataset", ["large_fleet", "awkward_fleet"])
@@ -48,8 +49,8 @@ def test_cooling_outliers_match_refitting_on_raw_rows(spark, request, dataset):
 
 def test_a_perfect_power_line_has_no_error(spark):
     rows = [
-        {"snapshot_time": at(seconds), "model_name": "m", "util": util, "power_w": 80.1 + 6.3 * util}
-        for seconds in (-200_000, 0)
+        {"snapshot_time": time, "model_name": "m", "util": util, "power_w": 80.1 + 6.3 * util}
+        for time in (at(-200_000), at(0))
         for util in (0.3, 41.7, 99.9)
     ]
     (line,) = baselines.power_model(frame(spark, rows, GPU_SNAPSHOTS), YESTERDAY).collect()
@@ -61,7 +62,8 @@ def test_usage_clusters_are_tight_and_ordered(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     gpus = queries.gpu_usage_clusters(spark, folder).toPandas().set_index("gpu_uuid").sort_index()
     rows = snapshots_where(folder, "isfinite(util + fb_used + fb_total) AND fb_total > 0")
-    load, share = ((s).groupby(rows.gpu_uuid) for s in (rows.util / 100, rows.fb_used / rows.fb_total))
+    load = (rows.util / 100).groupby(rows.gpu_uuid)
+    share = (rows.fb_used / rows.fb_total).groupby(rows.gpu_uuid)
     features = np.column_stack([load.mean(), load.std(ddof=0), share.mean()])
     assert np.allclose(gpus[list(usage_profiles.FEATURES)], features)
 
@@ -73,7 +75,8 @@ def test_usage_clusters_are_tight_and_ordered(spark, request, dataset):
 
 
 @pytest.mark.parametrize(
-    "loads, clusters", [([5, 5], [1, 1]), ([90, 5, 5], [2, 1, 1]), ([0, 0.01, 0.02, 99], [1, 2, 3, 4])]
+    "loads, clusters",
+    [([5, 5], [1, 1]), ([90, 5, 5], [2, 1, 1]), ([0, 0.01, 0.02, 99], [1, 2, 3, 4])],
 )
 def test_few_distinct_gpus_each_get_a_cluster(spark, loads, clusters):
     rows = [
@@ -84,7 +87,9 @@ def test_few_distinct_gpus_each_get_a_cluster(spark, loads, clusters):
     assert [row.cluster for row in result.orderBy("gpu_uuid").collect()] == clusters
 
 
-@pytest.mark.parametrize("dataset, limit", [("small_fleet", 1.5), ("fleet", 1.5), ("large_fleet", 0.8)])
+@pytest.mark.parametrize(
+    "dataset, limit", [("small_fleet", 1.5), ("fleet", 1.5), ("large_fleet", 0.8)]
+)
 def test_forecast_error_relative_to_the_mean(spark, request, dataset, limit):
     folder = request.getfixturevalue(dataset)
     draws = duckdb_over(folder).sql("""
@@ -92,7 +97,8 @@ def test_forecast_error_relative_to_the_mean(spark, request, dataset, limit):
         FROM (
             SELECT
                 cloud_provider, cloud_region, hostname, gpu_index, gpu_uuid,
-                date_trunc('hour', make_timestamp(epoch_us(snapshot_time))) AS hour, avg(power_w) AS watts
+                date_trunc('hour', make_timestamp(epoch_us(snapshot_time))) AS hour,
+                avg(power_w) AS watts
             FROM gpu_snapshots WHERE isfinite(power_w) GROUP BY ALL
         )
         GROUP BY ALL
@@ -114,8 +120,8 @@ def test_forecast_error_relative_to_the_mean(spark, request, dataset, limit):
 def test_the_forecast_does_not_see_the_day_that_it_forecasts(spark, awkward_fleet):
     snapshots = Dataset(spark, awkward_fleet).read("gpu_snapshots")
     past = snapshots.where(F.col("snapshot_time") < YESTERDAY)
-    full, blind = (forecast.region_power_forecast(s, YESTERDAY).drop("actual_kw") for s in (snapshots, past))
-    assert_rows(full, rows_of(blind))
+    full, blind = (forecast.region_power_forecast(rows, YESTERDAY) for rows in (snapshots, past))
+    assert_rows(full.drop("actual_kw"), rows_of(blind.drop("actual_kw")))
 
 
 @pytest.mark.parametrize("dataset", ["large_fleet", "awkward_fleet"])
@@ -123,10 +129,12 @@ def test_overheat_risk_scores_every_case_and_beats_the_thermometer(spark, reques
     folder = request.getfixturevalue(dataset)
     cases = duckdb_over(folder).sql("""
         SELECT gpu, make_timestamp(epoch_us(time)), heat, max(heat) OVER (
-            PARTITION BY gpu ORDER BY epoch_us(time) RANGE BETWEEN 1 FOLLOWING AND 60000000 FOLLOWING
+            PARTITION BY gpu ORDER BY epoch_us(time)
+            RANGE BETWEEN 1 FOLLOWING AND 60000000 FOLLOWING
         ) > 85 AS overheats
         FROM (
-            SELECT try_cast(gauge.attributes AS JSON) ->> 'uuid' AS gpu, time, max(gauge.value) AS heat
+            SELECT
+                try_cast(gauge.attributes AS JSON) ->> 'uuid' AS gpu, time, max(gauge.value) AS heat
             FROM otel_metrics
             WHERE name = 'DCGM_FI_DEV_GPU_TEMP' AND isfinite(gauge.value)
                 AND time >= '2024-01-31 00:00:00+00'
@@ -174,7 +182,8 @@ def test_fault_risk_puts_gpus_like_those_that_faulted_first(spark):
         heat, code = (92 if gpu < 5 else 55), 0
         for step in range(-40, 0):
             code += dice.random() < (0.4 if 0 < gpu < 5 else 0.01)
-            rows += [gauge("xid", 300 * step, code, f"g{gpu}"), gauge("temp_c", 300 * step, heat, f"g{gpu}")]
+            rows.append(gauge("xid", 300 * step, code, f"g{gpu}"))
+            rows.append(gauge("temp_c", 300 * step, heat, f"g{gpu}"))
     ranking = [row.gpu_uuid for row in risk.xid_failure_risk(frame(spark, rows)).collect()]
     assert len(ranking) == 30 and set(ranking[:5]) == {f"g{gpu}" for gpu in range(5)}
 
@@ -193,6 +202,10 @@ def test_anomalies_are_combinations_that_no_threshold_sees(spark):
                 "mem_clock_mhz": 2619,
             }
             model = "large" if gpu % 2 else None
-            rows += [gauge(n, 60 * minute, v, f"g{gpu}", model_name=model) for n, v in readings.items()]
-    found = anomalies.telemetry_anomalies(frame(spark, rows)).select("gpu_uuid", "minute", "main_gauge")
-    assert_rows(found, [("g0", at(-450), "power_w"), ("g1", at(-450), "power_w")])
+            for column, value in readings.items():
+                rows.append(gauge(column, 60 * minute, value, f"g{gpu}", model_name=model))
+    found = anomalies.telemetry_anomalies(frame(spark, rows))
+    assert_rows(
+        found.select("gpu_uuid", "minute", "main_gauge"),
+        [("g0", at(-450), "power_w"), ("g1", at(-450), "power_w")],
+    )

@@ -83,7 +83,8 @@ def test_runs_are_stitched_across_slices(timeline, histories, max_gap):
         for run, next_start in zip(found, following):
             expected.append((key, run[0][1], run[0][0], run[-1][0], next_start, len(run)))
     runs = sequences.runs(timeline, ["key"], ["value"], {"rows": row_count()}, max_gap)
-    assert_rows(runs.select("key", "value", "start_time", "end_time", "next_start", "rows"), expected)
+    columns = ("key", "value", "start_time", "end_time", "next_start", "rows")
+    assert_rows(runs.select(*columns), expected)
 
 
 @pytest.mark.parametrize("reach", [2 * GAP, -2 * GAP])
@@ -92,7 +93,11 @@ def test_nearby_max_includes_the_far_end_but_not_the_row_itself(timeline, histor
         near = [value for other, value in history if 0 < (other - time) / reach <= 1 and value]
         return max(near, default=None)
 
-    expected = [(key, t, best(history, t)) for key, history in histories.items() for t, _ in history]
+    expected = [
+        (key, time, best(history, time))
+        for key, history in histories.items()
+        for time, _ in history
+    ]
     found = sequences.nearby_max(timeline, ["key"], reach, {"best": F.col("value")})
     assert_rows(found.select("key", "time", "best"), expected)
 
@@ -100,8 +105,11 @@ def test_nearby_max_includes_the_far_end_but_not_the_row_itself(timeline, histor
 @pytest.mark.parametrize("max_buffered_values", [MAX_BUFFERED_VALUES, 0])
 def test_percentiles_are_exact_by_either_method(spark, max_buffered_values):
     dice = random.Random(5)
-    values = [lambda: dice.gauss(0, 1e6), lambda: 50 + dice.random() / 1e3, lambda: 0.0, lambda: None]
-    rows = [(dice.choice(KEYS), dice.choice(values)(), dice.randint(1, 4)) for _ in range(3000)]
+
+    def sample() -> float | None:
+        return dice.choice([dice.gauss(0, 1e6), 50 + dice.random() / 1e3, 0.0, None])
+
+    rows = [(dice.choice(KEYS), sample(), dice.randint(1, 4)) for _ in range(3000)]
     rows += [("single", -1e300, 1), ("blank", None, 2)]
     fractions = {"low": 0.0, "p40": 0.4, "p70": 0.7, "p99": 0.99, "high": 1.0}
     expected = []
@@ -122,7 +130,8 @@ def test_percentiles_are_exact_by_either_method(spark, max_buffered_values):
 
 def test_rows_are_numbered_through_a_group_that_spans_many_tasks(spark):
     dice = random.Random(7)
-    rows = [(dice.choice(KEYS), dice.choice([None, 5, dice.randrange(10**9)])) for _ in range(90_000)]
+    ranks = (dice.choice([None, 5, dice.randrange(10**9)]) for _ in range(90_000))
+    rows = [(dice.choice(KEYS), rank) for rank in ranks]
     ordered = sorted(rows, key=lambda row: (str(row[0]), -1 if row[1] is None else row[1]))
     expected = [
         (*row, position)

@@ -45,14 +45,24 @@ def test_all_five_kinds_land_with_their_defaults(spark, tmp_path):
             "value": 7,
             "exemplars": [{"value": 4, "trace_id": "t", "filtered_attributes": {"try": 2}}],
         },
-        "sum": {**untimed, "value": 12.5, "aggregation_temporality": "CUMULATIVE", "is_monotonic": True},
+        "sum": {
+            **untimed,
+            "value": 12.5,
+            "aggregation_temporality": "CUMULATIVE",
+            "is_monotonic": True,
+        },
         "histogram": {**untimed, "count": 3, "bucket_counts": [1, 2], "explicit_bounds": [10]},
         "exponential_histogram": {
             **untimed,
             **dict.fromkeys(["count", "scale", "zero_count", "zero_threshold"], 0),
             "positive_bucket": {"offset": -1, "bucket_counts": [1]},
         },
-        "summary": {**common, "count": 4, "sum": 16, "quantile_values": [{"quantile": 0, "value": 2.5}]},
+        "summary": {
+            **common,
+            "count": 4,
+            "sum": 16,
+            "quantile_values": [{"quantile": 0, "value": 2.5}],
+        },
     }
     keys = table.read().select("service_name", "time", "time_unix_nano").distinct()
     assert_rows(keys, [("shop", at(0.123456), nanos(0) + 123_456_789)])

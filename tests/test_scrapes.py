@@ -1,4 +1,4 @@
-"""Parsing, labelling, landing and forwarding scrapes. The damaged lines are made up for the tests."""
+"""Parsing, landing and forwarding scrapes. The damaged lines are made up for the tests."""
 
 import json
 
@@ -91,9 +91,11 @@ def test_very_long_lines_and_very_many_label_sets_are_parsed_whole(spark):
 
 
 def test_clashing_labels_are_renamed_until_they_are_free(spark):
-    samples = scrapes.parse_exposition(frame(spark, [scrape(1, 'm{exported_a="2",a="1"} 1')], SCRAPES))
-    target = {"job": "gpus", "instance": "h1:9400", "labels": {"a": "t", "exported_a": "u", "b": None}}
-    (sample,) = scrapes.with_target_labels(samples, frame(spark, [target] * 2, SCRAPE_TARGETS)).collect()
+    polls = frame(spark, [scrape(1, 'm{exported_a="2",a="1"} 1')], SCRAPES)
+    added = {"a": "t", "exported_a": "u", "b": None}
+    target = {"job": "gpus", "instance": "h1:9400", "labels": added}
+    targets = frame(spark, [target, target], SCRAPE_TARGETS)
+    (sample,) = scrapes.with_target_labels(scrapes.parse_exposition(polls), targets).collect()
     assert sample.labels == {
         "a": "t",
         "exported_a": "u",

@@ -33,11 +33,12 @@ def folder(request) -> str:
 
 def exact(folder: str, keys: str, aggregates: str, where: str) -> dict[tuple, tuple]:
     source = duckdb_sql("series_rows")
-    rows = duckdb_over(folder).sql(f"SELECT {keys}, {aggregates} FROM ({source}) WHERE {where} GROUP BY ALL")
+    query = f"SELECT {keys}, {aggregates} FROM ({source}) WHERE {where} GROUP BY ALL"
+    rows = duckdb_over(folder).sql(query)
     return {row[:2]: row[2:] for row in rows.fetchall()}
 
 
-def assert_within_one_percent_of_rank(estimate: float, values: list[float], fraction: float) -> None:
+def assert_within_one_percent_of_rank(estimate: float, values: list, fraction: float) -> None:
     values, n = sorted(values), len(values)
     low = max(math.floor((fraction - 0.01) * n), 1)
     high = min(math.ceil((fraction + 0.01) * n) + 1, n)
@@ -51,7 +52,8 @@ def test_utilization_percentiles(spark, folder):
         "count(*), list(value) FILTER (value IS NOT NULL)",
         "name = 'DCGM_FI_DEV_GPU_UTIL' AND time >= '2024-01-30 23:10:30'",
     )
-    for *key, p50, p95, p99, samples in rows_of(operations.approx_utilization_percentiles(spark, folder)):
+    estimates = rows_of(operations.approx_utilization_percentiles(spark, folder))
+    for *key, p50, p95, p99, samples in estimates:
         count, values = truth.pop(tuple(key))
         assert samples == count and (p50 is None) == (not values)
         for estimate, fraction in zip((p50, p95, p99), (0.5, 0.95, 0.99) if values else ()):
@@ -66,7 +68,8 @@ def test_daily_temperature(spark, folder):
         "count(DISTINCT hour(time)), list(value)",
         "name = 'DCGM_FI_DEV_GPU_TEMP' AND time IS NOT NULL AND value IS NOT NULL",
     )
-    for *key, hours, samples, peak, p50, p95 in rows_of(operations.approx_daily_temperature(spark, folder)):
+    estimates = rows_of(operations.approx_daily_temperature(spark, folder))
+    for *key, hours, samples, peak, p50, p95 in estimates:
         true_hours, values = truth.pop(tuple(key))
         assert (hours, samples, peak) == (true_hours, len(values), max(values))
         assert_within_one_percent_of_rank(p50, values, 0.5)

@@ -104,7 +104,8 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, monkeypatch, fai
 
 
 def test_a_late_sample_takes_a_minute_off_the_list(spark, tmp_path):
-    inbox, table = Inbox(spark, tmp_path), LiveTable(spark, str(tmp_path), views.thermal_throttling())
+    inbox = Inbox(spark, tmp_path)
+    table = LiveTable(spark, str(tmp_path), views.thermal_throttling())
     query = table.start(inbox.stream, every=SECOND / 10)
     try:
         inbox.deliver(gauge("temp_c", 0, 90), gauge("sm_clock_mhz", 0, 1410))
@@ -162,7 +163,8 @@ def test_copies_are_dropped_however_late_they_come(spark, tmp_path, monkeypatch)
     run_through_a_failure(lambda: inbox.catch_up(table))
     expected = [old, nameless, new, unidentified, unidentified]
     assert table.read().columns == TEXT_METRICS.fieldNames()
-    assert_rows(table.read().select("record_id", "name"), [(r["record_id"], r["name"]) for r in expected])
+    passed = table.read().select("record_id", "name")
+    assert_rows(passed, [(row["record_id"], row["name"]) for row in expected])
 
 
 def test_copies_are_dropped_within_a_watermark(spark, tmp_path):
@@ -194,7 +196,8 @@ def test_streamed_ingest_lands_exactly_what_batch_ingest_does(
     land(data.read(feed), *targets, *batch)
 
     def run() -> None:
-        start(inbox.stream, *targets, *streamed, f"{tmp_path}/checkpoint", every=None).awaitTermination()
+        query = start(inbox.stream, *targets, *streamed, f"{tmp_path}/checkpoint", every=None)
+        query.awaitTermination()
 
     rows = pq.read_table(data.path(feed))
     for part in (rows[:25], rows[25:]):

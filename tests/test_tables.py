@@ -76,6 +76,13 @@ def test_another_schema_is_refused(table, main, tmp_path, spoil):
     assert table.read().count() == 0
 
 
+def test_a_folder_cannot_be_reused_for_the_other_encoding(spark, table):
+    table.append(frame(spark, [gauge("temp_c", 0, 1)]))
+    assert MetricsTable.create(spark, table.location, TEXT_METRICS).read().count() == 1
+    with pytest.raises(SchemaMismatch):
+        MetricsTable.create(spark, table.location)
+
+
 def test_an_append_that_stopped_halfway_is_completed_once(spark, table, monkeypatch):
     rows = frame(spark, [gauge("temp_c", -86400 * day, day) for day in range(4)])
     move, moved = Folder.move, []
@@ -126,7 +133,7 @@ def test_upserts_may_come_in_any_order_and_twice(spark, tmp_path, main, replica)
 
 
 def test_a_refreshed_rollup_equals_a_rebuilt_one(spark, tmp_path, main, replica):
-    refreshed, rebuilt = VersionedTable(spark, f"{tmp_path}/a"), VersionedTable(spark, f"{tmp_path}/b")
+    refreshed, rebuilt = (VersionedTable(spark, f"{tmp_path}/{name}") for name in "ab")
     late = replica.where("hour(time) != 23").unionByName(frame(spark, [gauge("xid", 9000, 1)]))
     derived.build_hourly_rollup(refreshed, main)
     derived.refresh_hourly_rollup(refreshed, main, late)
@@ -164,7 +171,7 @@ def test_clustered_files_cover_separate_stretches_of_time(spark, table, fleet):
     upkeep.cluster_metrics(metrics, table)
     assert whole_rows(table.read()) == whole_rows(metrics)
     files = Path(table.location).glob("date=2024-01-30/*.parquet")
-    times = sorted(pq.read_table(file, columns=["time"])["time"].drop_null().to_pylist() for file in files)
+    times = sorted(pq.read_table(file)["time"].drop_null().to_pylist() for file in files)
     in_file_order = [time for file in times for time in file]
     assert len(times) > 1 and in_file_order == sorted(in_file_order)
 

@@ -52,7 +52,8 @@ def test_upserting_tags_keeps_other_attributes_and_is_idempotent(table):
         {"service.name": "new"},
         {"service.name": "new"},
     ]
-    assert whole_rows(tagging.upsert_resource(tagged, {"service.name": "new"})) == whole_rows(tagged)
+    tagged_twice = tagging.upsert_resource(tagged, {"service.name": "new"})
+    assert whole_rows(tagged_twice) == whole_rows(tagged)
     assert_rows(tagged.select("service_name"), [("new",)] * 3)
     untouched = tagging.upsert_resource(metrics, {"zone": "z"})
     assert_rows(untouched.select("service_name"), [("old",), (None,), (None,)])
@@ -60,8 +61,8 @@ def test_upserting_tags_keeps_other_attributes_and_is_idempotent(table):
 
 def test_resource_tags_fill_only_missing_location_labels(table):
     tags = '{"cloud.provider": "sky", "cloud.region": "east"}'
-    rows = [labelled('{"cloud_provider": "", "gpu": 3}', tags), labelled(None, tags), labelled(None)]
-    metrics = table([*rows, labelled(None, tags, gauge=None)])
+    rows = [labelled('{"cloud_provider": "", "gpu": 3}', tags), labelled(None, tags)]
+    metrics = table([*rows, labelled(None), labelled(None, tags, gauge=None)])
     resolved = tagging.resolve_cloud_context(metrics)
     assert attribute_sets(resolved, "gauge.attributes") == [
         {"cloud_provider": "", "cloud_region": "east", "gpu": 3},
