@@ -15,7 +15,7 @@ from fleetgauge.operators.selection import on_dates, recent, timed
 from fleetgauge.operators.sequences import SPAN
 from fleetgauge.operators.series import gauge_samples, time_buckets
 from fleetgauge.session import materialize
-from fleetgauge.sources.otlp import datapoints, point_times
+from fleetgauge.sources.otlp import datapoints
 from fleetgauge.sources.scrapes import has_sample
 from fleetgauge.vocabulary import GPU_METRIC_PREFIX, INSTANCE_KEY
 
@@ -110,8 +110,8 @@ def delivery_lag(
     requests: DataFrame, collectors: DataFrame, late_after: timedelta = 2 * MINUTE
 ) -> DataFrame:
     """Per collector, how often it resent a request and how long its datapoints took to arrive."""
-    lag = seconds_between(F.expr("timestamp_micros(time_unix_nano div 1000)"), "received_at")
-    points = point_times(requests).where("time_unix_nano > 0")
+    lag = seconds_between("time", "received_at")
+    points = timed(datapoints(requests, attributes=False))
     # Stored, because the percentiles look at the lags twice and parsing is the expensive part.
     lags = materialize(fold(points, ["collector_id", lag.alias("value")], {"n": row_count()}))
     delays = exact_percentiles(

@@ -40,11 +40,11 @@ def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: Data
     rows that it touches are recomputed from the raw rows of their hours, and only those hours are
     read and rewritten.
     """
-    late_readings = materialize(_readings(late))
-    hours = occupied_slots(late_readings, HOUR)
+    late_readings = _readings(late)
+    touched = materialize(late_readings.select(*_ROLLUP_KEY).distinct())
+    hours = occupied_slots(touched, HOUR, "hour")
     if not hours:
         return
-    touched = late_readings.select(*_ROLLUP_KEY).distinct()
     known = _readings(in_slots(metrics, hours, HOUR)).join(touched, _ROLLUP_KEY, "semi")
     readings = (
         known.unionByName(late_readings)

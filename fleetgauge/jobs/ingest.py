@@ -10,7 +10,7 @@ from fleetgauge.operators.selection import keep_metrics
 from fleetgauge.operators.validation import with_reject_reason
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.metrics_table import MetricsTable
-from fleetgauge.sources.otlp import flatten_otlp, point_times
+from fleetgauge.sources.otlp import flatten_otlp
 from fleetgauge.sources.quarantine import Quarantine, rejection
 from fleetgauge.sources.scrapes import parse_label_sets, samples_to_metrics, with_target_labels
 from fleetgauge.sources.snapshots import snapshot_label_sets
@@ -102,11 +102,11 @@ def routing_account(
     """For every table name in `requests`, what `route_otlp` did with them, from what it wrote."""
     was_refused = F.col("reject_reason") == TABLE_NOT_FOUND
     rejects = quarantine.read().withColumnsRenamed({"position": "point_no", "content": "payload"})
-    refused = point_times(rejects.where(was_refused).select("document_id", "table_name", "payload"))
+    refused = rejects.where(was_refused).select("document_id", "table_name", "payload")
     not_landed = "if(point_no IS NULL, 'malformed', 'rejected') AS kind"
     parts = [
         requests.selectExpr("table_name", "'request' AS kind"),
-        refused.selectExpr("table_name", not_landed),
+        flatten_otlp(refused, attributes=False).selectExpr("table_name", not_landed),
         rejects.where(~was_refused).selectExpr("table_name", not_landed),
         *(table.read().select(F.lit(name), F.lit("landed")) for name, table in tables.items()),
     ]

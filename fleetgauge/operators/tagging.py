@@ -66,13 +66,14 @@ def with_record_keys(metrics: DataFrame) -> DataFrame:
     digested = with_memoized(
         metrics, "_digest", attributes_digest, F.col("resource.attributes"), point_attributes()
     )
-    return digested.withColumns(record_keys("_digest")).drop("_digest")
+    keys = record_times() | {"record_id": record_id("_digest")}
+    return digested.withColumns(keys).drop("_digest")
 
 
-def record_keys(digest: str) -> dict[str, Column]:
-    """A row's `time`, `date` and `record_id`. Only a positive `time_unix_nano` gives a time."""
+def record_times() -> dict[str, Column]:
+    """A row's `time` and `date`, which are null unless its `time_unix_nano` is positive."""
     time = F.expr("if(time_unix_nano > 0, timestamp_micros(time_unix_nano div 1000), NULL)")
-    return {"time": time, "date": F.to_date(time), "record_id": record_id(digest)}
+    return {"time": time, "date": F.to_date(time)}
 
 
 def record_id(digest: str) -> Column:

@@ -59,22 +59,22 @@ def flatten_otlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otlp_number_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values, flags and temporality of gauge and sum datapoints."""
-    return datapoints.number_points(_points(spark, data_dir), _POINT)
+    return datapoints.number_points(_points(spark, data_dir, attributes=False), _POINT)
 
 
 def otlp_histogram_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets of histogram datapoints, with their bounds and running counts."""
-    return datapoints.histogram_buckets(_points(spark, data_dir), _POINT)
+    return datapoints.histogram_buckets(_points(spark, data_dir, attributes=False), _POINT)
 
 
 def otlp_exp_histogram_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets of exponential histogram datapoints, with their real bounds."""
-    return datapoints.exp_histogram_buckets(_points(spark, data_dir), _POINT)
+    return datapoints.exp_histogram_buckets(_points(spark, data_dir, attributes=False), _POINT)
 
 
 def otlp_summary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precomputed quantiles of summary datapoints."""
-    return datapoints.summary_quantiles(_points(spark, data_dir), _POINT)
+    return datapoints.summary_quantiles(_points(spark, data_dir, attributes=False), _POINT)
 
 
 def otlp_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +87,5 @@ def otlp_typed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.attribute_inventory(_points(spark, data_dir))
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return otlp.datapoints(Dataset(spark, data_dir).read("otlp_requests"))
+def _points(spark: SparkSession, data_dir: str, attributes: bool = True) -> DataFrame:
+    return otlp.datapoints(Dataset(spark, data_dir).read("otlp_requests"), attributes=attributes)

@@ -15,6 +15,7 @@ from fleetgauge.operators.series import fold_by_labels
 from fleetgauge.schema import require_metrics_schema
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.folders import spread
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.vocabulary import FLEET_TAGS
@@ -28,7 +29,7 @@ def provision_metrics_table(
     namespace = namespace or f"fleet_{uuid.uuid4().hex}"
     table = MetricsTable.provision(spark, namespace, prefix, scratch_folder(spark, "warehouse"))
     if table.read().isEmpty():
-        table.append(tagging.with_typed_attributes(landed))
+        table.append(tagging.with_typed_attributes(spread(landed, ["time"])))
     return upkeep.column_profile(table.read())
 
 

@@ -119,11 +119,14 @@ def stream_files(
     return reader.load(location).selectExpr(*schema.fieldNames())
 
 
-def spread(documents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal documents out to all cores if their files make too few tasks; else change nothing."""
-    if documents.isStreaming:
-        return documents
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, *by)
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows out to all cores before costly parsing, if their files make too few tasks.
+
+    Input of any real size is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *by)

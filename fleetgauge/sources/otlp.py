@@ -7,73 +7,15 @@ each distinct one is converted once per request.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from fleetgauge.functions import otlp_json
 from fleetgauge.functions.attributes import STRICT_JSON
-from fleetgauge.functions.otlp_attributes import WIRE_ATTRIBUTES, WIRE_INTEGER, attributes_sql
-from fleetgauge.operators.tagging import promote_service_name, record_keys
-from fleetgauge.schema import BOOLEAN, DOUBLE, INT, OTLP_REQUESTS, STRING, record
+from fleetgauge.functions.otlp_attributes import WIRE_ATTRIBUTES, attributes_sql
+from fleetgauge.operators.tagging import promote_service_name, record_id, record_times
+from fleetgauge.schema import OTLP_REQUESTS, STRING, extended
 from fleetgauge.sources.folders import read_files, spread, stream_files
 
-# The wire name of each payload kind. Of several in one metric, the first listed here counts.
-_WIRE_KINDS = {
-    "gauge": "gauge",
-    "sum": "sum",
-    "histogram": "histogram",
-    "exponential_histogram": "exponentialHistogram",
-    "summary": "summary",
-}
-
-_BUCKETS = record(offset=INT, bucketCounts=ArrayType(WIRE_INTEGER))
-_EXEMPLAR = record(
-    timeUnixNano=WIRE_INTEGER,
-    asDouble=DOUBLE,
-    asInt=WIRE_INTEGER,
-    spanId=STRING,
-    traceId=STRING,
-    filteredAttributes=STRING,
-)
-# One shape with the fields of all five kinds, so that their datapoints share one array.
-_POINT = record(
-    attributes=STRING,
-    startTimeUnixNano=WIRE_INTEGER,
-    timeUnixNano=WIRE_INTEGER,
-    flags=INT,
-    exemplars=ArrayType(_EXEMPLAR),
-    asDouble=DOUBLE,
-    asInt=WIRE_INTEGER,
-    count=WIRE_INTEGER,
-    sum=DOUBLE,
-    min=DOUBLE,
-    max=DOUBLE,
-    bucketCounts=ArrayType(WIRE_INTEGER),
-    explicitBounds=ArrayType(DOUBLE),
-    scale=INT,
-    zeroCount=WIRE_INTEGER,
-    zeroThreshold=DOUBLE,
-    positive=_BUCKETS,
-    negative=_BUCKETS,
-    quantileValues=ArrayType(record(quantile=DOUBLE, value=DOUBLE)),
-)
-_KIND = record(dataPoints=ArrayType(_POINT), aggregationTemporality=STRING, isMonotonic=BOOLEAN)
-_METRIC = record(
-    name=STRING,
-    description=STRING,
-    unit=STRING,
-    metadata=STRING,
-    **dict.fromkeys(_WIRE_KINDS.values(), _KIND),
-)
-_SCOPE_ENTRY = record(
-    scope=record(name=STRING, version=STRING, attributes=STRING, droppedAttributesCount=INT),
-    schemaUrl=STRING,
-    metrics=ArrayType(_METRIC),
-)
-_RESOURCE_ENTRY = record(
-    resource=record(attributes=STRING, droppedAttributesCount=INT),
-    schemaUrl=STRING,
-    scopeMetrics=ArrayType(_SCOPE_ENTRY),
-)
-_REQUEST = record(resourceMetrics=ArrayType(_RESOURCE_ENTRY), _unparsed=STRING)
+_AS_SENT = "name", "description", "unit", "metric_type", "resource_schema_url", "metric_schema_url"
 
 
 def read_requests(
@@ -83,69 +25,50 @@ def read_requests(
     return (stream_files if streaming else read_files)(spark, location, OTLP_REQUESTS, file_format)
 
 
-def flatten_otlp(requests: DataFrame) -> DataFrame:
+def flatten_otlp(requests: DataFrame, *, attributes: bool = True) -> DataFrame:
     """One unvalidated row per datapoint, and one per malformed request.
 
     A datapoint's row has the columns of its request but the payload, `point_no` (its place in the
     request, from 1) and the columns of the metrics table. A malformed request's row has a null
     `point_no`, the `reject_reason` 'malformed' and its text in `malformed_payload`.
+
+    `attributes=False` saves work where they are not needed. All attribute sets are then null, and
+    so are `service_name` and `record_id`, which derive from them.
     """
-    converted = (
-        _parsed(requests)
-        .selectExpr("*", f"transform(lists, list -> {attributes_sql('list')}) AS sets")
-        .selectExpr("*", "transform(sets, set -> to_json(set)) AS spellings")
-    )
-    exploded = _exploded(converted, requests, f"transform(entries, entry -> {_resolved_entry()})")
-    carried = [column for column in exploded.columns if column != "entry"]
-    payloads = {
-        "gauge": _gauge_point(),
-        "sum": _sum_point(),
-        "histogram": _histogram_point(),
-        "exponential_histogram": _exp_histogram_point(),
-        "summary": _summary_point(),
-    }
-    rows = exploded.selectExpr(*carried, "entry.*", "entry.sent.*").selectExpr(
+    carried = [column for column in requests.columns if column != "payload"]
+    parsed = _parsed(spread(requests, carried))
+    if attributes:
+        parsed = parsed.selectExpr("*", f"transform(lists, l -> {attributes_sql('l')}) AS sets")
+        parsed = parsed.selectExpr("*", "transform(sets, s -> to_json(s)) AS spellings")
+
+    def looked_up(text: str, among: str = "sets", kind: str = "variant") -> str:
+        position = f"int(array_position(texts, coalesce({text}, '[]')))"
+        return f"element_at({among}, {position})" if attributes else f"cast(NULL AS {kind})"
+
+    # This is `attributes_digest`, from spellings that were each worked out once.
+    identifying = ("entry.resource.attributes", "entry.point.attributes")
+    digest = f"sha2({' || '.join(looked_up(t, 'spellings', 'string') for t in identifying)}, 256)"
+    entries = f"""transform(entries, entry -> struct(
+        entry AS sent, {otlp_json.resolved_sql("entry", looked_up)} AS resolved, {digest} AS digest
+    ))"""
+    judged = parsed.selectExpr(
         *carried,
-        "try_cast(point.startTimeUnixNano AS bigint) AS start_time_unix_nano",
-        "try_cast(point.timeUnixNano AS bigint) AS time_unix_nano",
-        "name",
-        "description",
-        "unit",
-        "metric_type",
-        *(f"if(metric_type = '{kind}', {sql}, NULL) AS {kind}" for kind, sql in payloads.items()),
-        "metadata",
-        "resource",
-        "resource_schema_url",
-        "instrumentation_scope",
-        "metric_schema_url",
-        "sha2(spelling, 256) AS digest",
+        "if(sound, NULL, 'malformed') AS reject_reason",
+        "if(sound, NULL, payload) AS malformed_payload",
+        f"if(sound, {entries}, NULL) AS entries",
     )
-    return promote_service_name(rows).withColumns(record_keys("digest")).drop("digest")
+    return _metrics_rows(judged)
 
 
-def datapoints(requests: DataFrame) -> DataFrame:
+def datapoints(requests: DataFrame, *, attributes: bool = True) -> DataFrame:
     """`flatten_otlp` without the rows of malformed requests."""
-    return flatten_otlp(requests).where("point_no IS NOT NULL")
-
-
-def point_times(requests: DataFrame) -> DataFrame:
-    """The rows of `flatten_otlp` with only `time_unix_nano` decoded, which is much cheaper."""
-    times = "try_cast(entries.point.timeUnixNano AS array<bigint>)"
-    rows = _exploded(_parsed(requests), requests, times)
-    return rows.withColumnRenamed("entry", "time_unix_nano")
+    return flatten_otlp(requests, attributes=attributes).where("point_no IS NOT NULL")
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    """Add each request's datapoints, its distinct attribute lists, and whether it is `sound`."""
+    """Add the `entries`, their attribute `texts`, those as parsed `lists`, and `sound`."""
+    schema = extended(otlp_json.REQUEST, _unparsed=STRING)
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "_unparsed"}
-    texts = """array_distinct(array_compact(concat(
-        array('[]'),
-        entries.sent_resource.attributes,
-        entries.sent_scope.attributes,
-        entries.sent_metadata,
-        entries.point.attributes,
-        flatten(array_compact(entries.point.exemplars)).filteredAttributes
-    )))"""
     lists = f"transform(texts, text -> from_json(text, '{WIRE_ATTRIBUTES.simpleString()}'))"
     # The JSON reader stops at the end of the first value, so look at the end of the text too.
     sound = r"""
@@ -154,143 +77,36 @@ def _parsed(requests: DataFrame) -> DataFrame:
         AND forall(lists, list -> list IS NOT NULL)
     """
     return (
-        spread(requests, _carried(requests))
-        .withColumn("request", F.from_json("payload", _REQUEST, options))
-        .selectExpr("*", f"{_entries()} AS entries")
-        .selectExpr("*", f"{texts} AS texts")
+        requests.withColumn("request", F.from_json("payload", schema, options))
+        .selectExpr("*", f"{otlp_json.entries_sql('request')} AS entries")
+        .selectExpr("*", f"{otlp_json.attribute_texts_sql('entries')} AS texts")
         .selectExpr("*", f"{lists} AS lists")
         .selectExpr("*", f"{sound} AS sound")
     )
 
 
-def _exploded(parsed: DataFrame, requests: DataFrame, entries: str) -> DataFrame:
-    """One row per `entry` of a sound request, and one for every other request."""
-    carried, verdict = _carried(requests), ["reject_reason", "malformed_payload"]
-    return (
-        parsed.selectExpr(
-            *carried,
-            "if(sound, NULL, 'malformed') AS reject_reason",
-            "if(sound, NULL, payload) AS malformed_payload",
-            f"if(sound, {entries}, NULL) AS entries",
-        )
-        .selectExpr(*carried, *verdict, "posexplode_outer(entries) AS (index, entry)")
+def _metrics_rows(judged: DataFrame) -> DataFrame:
+    """Explode each request's `entries` into the columns of the metrics table."""
+    carried = [column for column in judged.columns if column != "entries"]
+    points = (
+        judged.selectExpr(*carried, "posexplode_outer(entries) AS (index, entry)")
         .where("index IS NOT NULL OR reject_reason IS NOT NULL")
-        .selectExpr(*carried, "index + 1 AS point_no", *verdict, "entry")
+        .selectExpr("*", "entry.sent.point", "entry.resolved.*")
     )
-
-
-def _carried(requests: DataFrame) -> list[str]:
-    return [column for column in requests.columns if column != "payload"]
-
-
-def _entries() -> str:
-    """All datapoints of a request in order, each with the fields of its three parents."""
-    kind_name = " ".join(f"WHEN m.{wire} IS NOT NULL THEN '{k}'" for k, wire in _WIRE_KINDS.items())
-    kind = f"coalesce({', '.join(f'm.{wire}' for wire in _WIRE_KINDS.values())})"
-    entries = f"""transform({kind}.dataPoints, p -> struct(
-        r.resource AS sent_resource,
-        r.schemaUrl AS resource_schema_url,
-        s.scope AS sent_scope,
-        s.schemaUrl AS metric_schema_url,
-        m.name AS name,
-        m.description AS description,
-        m.unit AS unit,
-        m.metadata AS sent_metadata,
-        CASE {kind_name} END AS metric_type,
-        CASE {kind}.aggregationTemporality
-            WHEN '1' THEN 'DELTA' WHEN '2' THEN 'CUMULATIVE' ELSE 'UNSPECIFIED'
-        END AS aggregation_temporality,
-        coalesce({kind}.isMonotonic, false) AS is_monotonic,
-        coalesce(p.flags, 0) AS flags,
-        coalesce(try_cast(p.count AS bigint), 0) AS count,
-        p AS point
-    ))"""
-    levels = {"m": "s.metrics", "s": "r.scopeMetrics", "r": "request.resourceMetrics"}
-    for parent, parents in levels.items():
-        entries = f"flatten(transform({parents}, {parent} -> coalesce({entries}, array())))"
-    return f"coalesce({entries}, array())"
-
-
-def _resolved_entry() -> str:
-    """An entry with each of its attribute lists replaced by the converted set."""
-
-    def looked_up(text: str, among: str = "sets") -> str:
-        return f"element_at({among}, int(array_position(texts, coalesce({text}, '[]'))))"
-
-    return f"""struct(
-        entry AS sent,
-        struct(
-            {looked_up("entry.sent_resource.attributes")} AS attributes,
-            coalesce(entry.sent_resource.droppedAttributesCount, 0) AS dropped_attributes_count
-        ) AS resource,
-        if(entry.sent_scope IS NULL, NULL, struct(
-            entry.sent_scope.name AS name,
-            entry.sent_scope.version AS version,
-            {looked_up("entry.sent_scope.attributes")} AS attributes,
-            coalesce(entry.sent_scope.droppedAttributesCount, 0) AS dropped_attributes_count
-        )) AS instrumentation_scope,
-        {looked_up("entry.sent_metadata")} AS metadata,
-        {looked_up("entry.point.attributes")} AS attributes,
-        transform(coalesce(entry.point.exemplars, array()), e -> struct(
-            try_cast(e.timeUnixNano AS bigint) AS time_unix_nano,
-            {_number("e")} AS value,
-            e.spanId AS span_id,
-            e.traceId AS trace_id,
-            {looked_up("e.filteredAttributes")} AS filtered_attributes
-        )) AS exemplars,
-        {looked_up("entry.sent_resource.attributes", "spellings")}
-            || {looked_up("entry.point.attributes", "spellings")} AS spelling
-    )"""
-
-
-def _gauge_point() -> str:
-    return f"struct({_number('point')} AS value, exemplars, attributes, flags)"
-
-
-def _sum_point() -> str:
-    return f"""struct(
-        {_number("point")} AS value, exemplars, attributes, flags, aggregation_temporality,
-        is_monotonic
-    )"""
-
-
-def _histogram_point() -> str:
-    return f"""struct(
-        count, point.sum AS sum,
-        {_counts("point")} AS bucket_counts,
-        coalesce(point.explicitBounds, array()) AS explicit_bounds,
-        exemplars, attributes, flags, point.min AS min, point.max AS max, aggregation_temporality
-    )"""
-
-
-def _exp_histogram_point() -> str:
-    def side(buckets: str) -> str:
-        fields = f"coalesce({buckets}.offset, 0) AS offset, {_counts(buckets)} AS bucket_counts"
-        return f"CASE WHEN {buckets} IS NOT NULL THEN struct({fields}) END"
-
-    return f"""struct(
-        attributes, count, point.sum AS sum,
-        coalesce(point.scale, 0) AS scale,
-        coalesce(try_cast(point.zeroCount AS bigint), 0) AS zero_count,
-        {side("point.positive")} AS positive_bucket,
-        {side("point.negative")} AS negative_bucket,
-        flags, exemplars, point.min AS min, point.max AS max,
-        coalesce(point.zeroThreshold, 0) AS zero_threshold,
-        aggregation_temporality
-    )"""
-
-
-def _summary_point() -> str:
-    quantiles = """transform(
-        coalesce(point.quantileValues, array()),
-        q -> struct(coalesce(q.quantile, 0) AS quantile, coalesce(q.value, 0) AS value)
-    )"""
-    return f"struct(count, point.sum AS sum, {quantiles} AS quantile_values, attributes, flags)"
-
-
-def _number(owner: str) -> str:
-    return f"coalesce({owner}.asDouble, double({owner}.asInt))"
-
-
-def _counts(owner: str) -> str:
-    return f"coalesce(try_cast({owner}.bucketCounts AS array<bigint>), array())"
+    rows = points.selectExpr(
+        *carried,
+        "index + 1 AS point_no",
+        "try_cast(point.startTimeUnixNano AS bigint) AS start_time_unix_nano",
+        "try_cast(point.timeUnixNano AS bigint) AS time_unix_nano",
+        *(f"entry.sent.{column}" for column in _AS_SENT),
+        *(
+            f"if(entry.sent.metric_type = '{kind}', {payload}, NULL) AS {kind}"
+            for kind, payload in otlp_json.payloads_sql().items()
+        ),
+        "metadata",
+        "resource",
+        "instrumentation_scope",
+        "entry.digest",
+    )
+    keys = record_times() | {"record_id": F.when(F.isnotnull("digest"), record_id("digest"))}
+    return promote_service_name(rows).withColumns(keys).drop("digest")
