@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from fleetgauge.jobs import ingest, report, upkeep
+from fleetgauge.jobs import export, ingest, report, upkeep
+from fleetgauge.operators.feeds import dedupe_metrics
 from fleetgauge.operators.selection import trust_dates
+from fleetgauge.operators.tagging import with_typed_attributes
 from fleetgauge.plans.listing import named_queries
-from fleetgauge.schema import SCRAPE_TARGETS
+from fleetgauge.schema import COLLECTORS, SCRAPE_TARGETS, TYPED_METRICS
 from fleetgauge.session import create_session
 from fleetgauge.sources.folders import read_files
 from fleetgauge.sources.metrics_table import MetricsTable
@@ -69,7 +71,26 @@ def _ingest_otlp(spark: SparkSession, args: Arguments) -> None:
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of a metrics table that is laid out by time and service."""
     source = _existing(spark, args.table)
-    upkeep.cluster_metrics(source.read(), MetricsTable.create(spark, args.output, source.schema))
+    rows = dedupe_metrics(source.read()) if args.dedupe else source.read()
+    upkeep.cluster_metrics(rows, MetricsTable.create(spark, args.output, source.schema))
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write scrapes out as batched OTLP/JSON requests."""
+    scrapes = read_scrapes(spark, args.source, file_format=args.format)
+    targets = read_files(spark, args.targets, SCRAPE_TARGETS, args.format)
+    collectors = read_files(spark, args.collectors, COLLECTORS, args.format)
+    options = {"keep": args.keep, "tags": FLEET_TAGS | dict(args.tag)}
+    requests = export.otlp_batches(scrapes, targets, collectors, args.table_name, **options)
+    export.write_requests(requests, args.output)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Add the records of a late feed that a metrics table lacks."""
+    table, feed = _existing(spark, args.table), _existing(spark, args.feed).read()
+    feed = with_typed_attributes(feed) if table.schema == TYPED_METRICS else feed
+    added = upkeep.merge_late_feed(table, feed, VersionedTable(spark, args.unmatched))
+    print(f"Added {added.count()} records")
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         "--tag": {"type": _tag, "action": "append", "default": [], "metavar": "KEY=VALUE"},
         "--location": {"help": "where a new namespace keeps its tables"},
         "--validated": {"action": "store_true", "help": "all rows passed validation: skip by date"},
+        "--dedupe": {"action": "store_true", "help": "keep one row per record id"},
         "--output": {"help": "write the result to this new Parquet folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
         "table": {"help": "a folder (anything with a slash) or a catalog table"},
@@ -153,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_provision, "provision namespace prefix --location")
     add(_ingest_scrapes, f"ingest-scrapes source targets {landing} --keep --tag")
     add(_ingest_otlp, f"ingest-otlp source {landing}")
-    add(_cluster, "cluster table output")
+    add(_export, "export source targets collectors table_name output --format --keep --tag")
+    add(_cluster, "cluster table output --dedupe")
+    add(_backfill, "backfill table feed unmatched")
     add(_report, "report table output --now --validated")
     add(_live, "live view table output --every")
     add(_show, "show folder --rows")

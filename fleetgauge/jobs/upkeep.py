@@ -20,16 +20,19 @@ def load_valid(metrics: DataFrame, table: MetricsTable, rejects_location: str) -
     append_files(rejected, rejects_location)
 
 
-def cluster_metrics(metrics: DataFrame, target: MetricsTable) -> None:
+def cluster_metrics(metrics: DataFrame, target: MetricsTable, ranges: int | None = None) -> None:
     """Copy the rows to `target` in order of time and service, so that filtered reads skip files.
 
-    Each file then covers a short stretch of time. Name and id come last in the order only to split
-    an instant at which the whole fleet was scraped.
+    The order is cut into `ranges` of equal size, by default as many as the input has tasks, so that
+    files keep their size as the table grows. Name and id come last in the order only to split an
+    instant at which the whole fleet was scraped.
     """
+    cores = metrics.sparkSession.sparkContext.defaultParallelism
+    ranges = ranges or max(metrics.rdd.getNumPartitions(), cores)
     order = ["time", "service_name", "name", "record_id"]
     # Even identical rows must be able to go to different files.
     marked = metrics.withColumn("_origin", F.spark_partition_id())
-    ranged = marked.repartitionByRange(*order, "_origin")
+    ranged = marked.repartitionByRange(ranges, *order, "_origin")
     target.append(ranged.drop("_origin").sortWithinPartitions("date", *order))
 
 

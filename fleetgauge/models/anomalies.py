@@ -62,19 +62,22 @@ def telemetry_anomalies(metrics: DataFrame, min_score: float = 6.0) -> DataFrame
 def gpu_minutes(metrics: DataFrame) -> DataFrame:
     """Each gauge's mean per GPU and minute, and whether the minute is `alarming` by a fixed rule.
 
-    The link counter is given as its growth per sample, and the error code as whether there is one.
+    The error code is given as whether there is one. The link counter is given as its range per
+    second, which is its rate, or a huge number if it restarted.
     """
     measures = {"peak_c": highest(gauge_value("temp_c"))}
     for gauge in GAUGES:
         measures[f"{gauge}_sum"] = total(gauge_value(gauge))
         measures[f"{gauge}_n"] = total(F.when(gauge_value(gauge).isNotNull(), 1))
-    measures["link_high"] = highest(gauge_value("nvlink_mb"))
-    measures["link_low"] = lowest(gauge_value("nvlink_mb"))
+    link = gauge_value("nvlink_mb")
+    link_second = F.when(link.isNotNull(), F.col("time").cast("double"))
+    measures |= {"link_low": lowest(link), "link_high": highest(link)}
+    measures |= {"link_from": lowest(link_second), "link_to": highest(link_second)}
     rows = select_gauges(metrics, *GAUGES).where(is_finite("gauge.value"))
     folded = time_buckets(rows, ["gpu_uuid", "model_name"], measures).where("gpu_uuid IS NOT NULL")
 
     values = {gauge: f"{gauge}_sum / {gauge}_n" for gauge in GAUGES}
-    values["nvlink_mb"] = "try_divide(link_high - link_low, nvlink_mb_n - 1)"
+    values["nvlink_mb"] = "try_divide(link_high - link_low, link_to - link_from)"
     values["xid"] = "double(xid_sum > 0)"
     return folded.selectExpr(
         "gpu_uuid",

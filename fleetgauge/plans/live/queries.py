@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, slot_start
-from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.streaming import views
@@ -65,7 +64,8 @@ def live_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table into a copy without resent records, and count it per minute and metric."""
-    table = DedupedTable(spark, scratch_folder(spark, "deduped"), TEXT_METRICS)
+    schema = Dataset(spark, data_dir).metrics_table().schema
+    table = DedupedTable(spark, scratch_folder(spark, "deduped"), schema)
     return (
         _caught_up(table, spark, data_dir)
         .groupBy(slot_start("time", MINUTE).alias("minute"), "name")
@@ -83,5 +83,5 @@ def _live_view(spark: SparkSession, data_dir: str, view: WindowedView) -> DataFr
 def _caught_up(
     table: LiveTable | HostSessions | DedupedTable, spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    table.start(Dataset(spark, data_dir).metrics_stream(), every=None).awaitTermination()
+    table.start(Dataset(spark, data_dir).metrics_table().stream(), every=None).awaitTermination()
     return table.read()

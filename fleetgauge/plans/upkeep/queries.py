@@ -128,7 +128,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric, the records that only one feed has and those on which the two disagree."""
     data = Dataset(spark, data_dir)
-    return feeds.reconcile_feeds(data.metrics(), data.read("replica_metrics"))
+    return feeds.reconcile_feeds(data.metrics(), data.metrics("replica_metrics"))
 
 
 def merge_late_feed(spark: SparkSession, data_dir: str) -> DataFrame:

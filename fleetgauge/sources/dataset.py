@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schema
 from fleetgauge.session import configure
-from fleetgauge.sources.folders import read_files, stream_files
+from fleetgauge.sources.folders import Folder, read_files, stream_files
 from fleetgauge.sources.metrics_table import MetricsTable
 
 TABLES = {
@@ -37,14 +37,20 @@ class Dataset:
         """A table as a stream, read with its declared schema."""
         return stream_files(self.spark, self.path(table), TABLES[table])
 
-    def metrics(self) -> DataFrame:
-        """The landed metrics table."""
-        return self.read("otel_metrics")
-
-    def metrics_stream(self) -> DataFrame:
-        """The landed metrics table as a stream."""
-        return MetricsTable(self.spark, self.path("otel_metrics"), TABLES["otel_metrics"]).stream()
+    def metrics(self, table: str = "otel_metrics") -> DataFrame:
+        """A metrics table, in whichever encoding it is stored."""
+        return self.metrics_table(table).read()
 
     def checked_metrics(self, table: str = "otel_metrics") -> DataFrame:
-        """A metrics table, after checking that its files really have the declared schema."""
+        """Like `metrics`, but always checks the stored schema first."""
         return MetricsTable.at(self.spark, self.path(table)).read()
+
+    def metrics_table(self, table: str = "otel_metrics") -> MetricsTable:
+        """A handle on a metrics table.
+
+        A folder may have been written by ingest, so its encoding is looked up. A single file comes
+        from another system and is read as declared, which saves the job that the lookup takes.
+        """
+        if Folder(self.spark, self.path(table)).is_file():
+            return MetricsTable(self.spark, self.path(table), TABLES[table])
+        return MetricsTable.at(self.spark, self.path(table))

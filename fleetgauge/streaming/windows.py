@@ -57,15 +57,21 @@ class WindowedView:
 
 
 class LiveTable:
-    """The always current result of a `WindowedView`, kept with its state in one folder."""
+    """The always current result of a `WindowedView`, kept with its state in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str, view: WindowedView) -> None:
+    `period` is the unit in which the tables are rewritten. A shorter one makes batches cheaper and
+    the list of periods longer. It cannot be changed for a folder that is in use.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, view: WindowedView, period: timedelta = HOUR
+    ) -> None:
         self._view = view
         self._checkpoint = f"{folder}/checkpoint"
         self._panes = VersionedTable(spark, f"{folder}/panes")
         self._result = VersionedTable(spark, f"{folder}/result")
-        # Both tables are rewritten in periods this long, so a window spans at most two of them.
-        self._period = max(HOUR, view.length)
+        # No shorter than a window, which then spans at most two periods.
+        self._period = max(period, view.length)
 
     def start(self, stream: DataFrame, every: timedelta | None = MINUTE) -> StreamingQuery:
         """Keep the table up to date from `stream`. `every=None` stops when caught up."""

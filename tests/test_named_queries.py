@@ -1,41 +1,59 @@
-"""Every named query against its DuckDB statement, on ordinary, awkward and empty data."""
+"""Every named query against its DuckDB statement, on ordinary, awkward, typed and empty data."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from fleetgauge import MetricsTable
+from fleetgauge.operators.tagging import with_typed_attributes
 from fleetgauge.plans.listing import named_queries
-from fleetgauge.plans.statements import has_sql
+from fleetgauge.plans.statements import duckdb_sql, has_sql
+from fleetgauge.sources.dataset import Dataset
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 
+# A query, the dataset that it runs on, and the one that its statement runs on.
+CASES = [
+    (name, dataset, dataset)
+    for name in QUERIES
+    for dataset in ("fleet", "awkward_fleet", "empty_fleet")
+] + [
+    (name, "typed_fleet", "awkward_fleet")
+    for name in QUERIES
+    if has_sql(name) and "FROM otel_metrics" in duckdb_sql(name)
+]
 
-def check(spark, name: str, folder: str) -> None:
-    result = QUERIES[name](spark, folder)
-    if has_sql(name):
-        assert_matches_sql(result, name, folder)
-    else:
-        result.collect()
+
+@pytest.fixture(scope="module")
+def typed_fleet(spark, awkward_fleet, tmp_path_factory) -> str:
+    """The awkward metrics as ingest would store them: VARIANT attributes, partitioned by date."""
+    source, copy = Dataset(spark, awkward_fleet), Dataset(spark, tmp_path_factory.mktemp("typed"))
+    for table in ("otel_metrics", "replica_metrics"):
+        MetricsTable(spark, copy.path(table)).append(with_typed_attributes(source.metrics(table)))
+    return copy.folder
 
 
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
     """Starts the selected checks side by side, since each alone keeps only one core busy."""
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["dataset"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
+
+    def check(name: str, folder: str, statement_folder: str) -> None:
+        result = QUERIES[name](spark, folder)
+        if has_sql(name):
+            assert_matches_sql(result, name, statement_folder)
+        else:
+            result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
     yield {
-        (name, dataset): pool.submit(check, spark, name, request.getfixturevalue(dataset))
-        for name, dataset in cases
+        case: pool.submit(check, case[0], *map(request.getfixturevalue, case[1:]))
+        for case in (item.callspec.params["case"] for item in selected)
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["fleet", "awkward_fleet", "empty_fleet"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_statement_says(outcomes, name, dataset):
-    outcomes[name, dataset].result()
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0]}-{case[1]}")
+def test_query_returns_what_its_statement_says(outcomes, case):
+    outcomes[case].result()

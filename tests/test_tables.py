@@ -168,7 +168,7 @@ def test_a_backfill_adds_only_what_is_still_missing(spark, tmp_path, table):
 
 def test_clustered_files_cover_separate_stretches_of_time(spark, table, fleet):
     metrics = Dataset(spark, fleet).metrics()
-    upkeep.cluster_metrics(metrics, table)
+    upkeep.cluster_metrics(metrics, table, ranges=6)
     assert whole_rows(table.read()) == whole_rows(metrics)
     files = Path(table.location).glob("date=2024-01-30/*.parquet")
     times = sorted(pq.read_table(file)["time"].drop_null().to_pylist() for file in files)
