@@ -33,7 +33,10 @@ def point_value() -> Column:
 
 def payload_kind() -> Column:
     """The name of the first payload struct that is set, whatever `metric_type` claims."""
-    cases = " ".join(f"WHEN {kind} IS NOT NULL THEN '{kind}'" for kind in PAYLOAD_KINDS)
+    # Testing a struct reads all of its fields from Parquet, unless one of them is used as well.
+    cases = " ".join(
+        f"WHEN {kind}.flags = 0 OR {kind} IS NOT NULL THEN '{kind}'" for kind in PAYLOAD_KINDS
+    )
     return F.expr(f"CASE {cases} END")
 
 

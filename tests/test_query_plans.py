@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fleetgauge import MetricsTable
-from fleetgauge.analytics import power, thermal
+from fleetgauge.analytics import applications, power, thermal
 from fleetgauge.jobs.report import FLEET_QUERIES
 from fleetgauge.operators.feeds import dedupe_metrics
 from fleetgauge.operators.selection import trust_dates
@@ -46,6 +46,11 @@ def test_a_validated_table_is_read_by_date_and_by_label(spark, plan_of, data, tm
     assert re.search(r"ReadSchema: .*attributes:struct<0:string>", plan)
 
 
+def test_finding_the_payload_kind_does_not_read_the_other_payloads(plan_of, data):
+    plan = plan_of(applications.histogram_quantiles(data.metrics()))
+    assert re.search(r"ReadSchema: .*gauge:struct<flags:int>", plan)
+
+
 def test_latest_rows_are_thinned_before_the_shuffle(plan_of, data):
     for query in (thermal.hottest_gpus(data.metrics(), NOW), dedupe_metrics(data.metrics())):
         assert re.search(r"row_number\(\), 1, Partial", plan_of(query))
