@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, slot_number, slot_start
 from fleetgauge.functions.payloads import is_finite
-from fleetgauge.operators.measures import highest
 from fleetgauge.operators.ranking import latest_per
 from fleetgauge.operators.selection import gpu_metrics, in_slots, occupied_slots, timed
-from fleetgauge.operators.series import fold_by_labels, gauge_samples
+from fleetgauge.operators.series import gauge_samples
 from fleetgauge.session import materialize
 from fleetgauge.sources.versioned_table import VersionedTable
 
-_SERIES = ("gpu_uuid", "name")
+_SERIES = ["gpu_uuid", "name"]
 _ROLLUP_KEY = ["hour", *_SERIES]
 
 
@@ -21,8 +20,7 @@ def upsert_latest_readings(state: VersionedTable, feed: DataFrame) -> None:
 
     An older row never replaces a newer one, so feeds may come in any order and more than once.
     """
-    samples = gauge_samples(_usable(feed), ["gpu_uuid", "host"]).where("gpu_uuid IS NOT NULL")
-    rows = samples.select(*_SERIES, "time", "value", "host", "record_id")
+    rows = _gpu_samples(feed).select(*_SERIES, "time", "value", "host", "record_id")
     if state.exists():
         rows = rows.unionByName(state.read())
     state.replace(latest_per(rows, _SERIES, ties=["record_id", "value", "host"]))
@@ -30,44 +28,36 @@ def upsert_latest_readings(state: VersionedTable, feed: DataFrame) -> None:
 
 def build_hourly_rollup(rollup: VersionedTable, metrics: DataFrame) -> None:
     """Write the count, minimum, maximum, mean and last reading per hour, GPU and metric."""
-    rollup.replace(_hourly(_readings(metrics)), _hour_number())
+    rollup.replace(_hourly(_readings(_gpu_samples(metrics))), _hour_number())
 
 
 def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: DataFrame) -> None:
-    """Bring `rollup`, built from `metrics`, up to date with the `late` rows.
+    """Bring `rollup`, which covers `metrics`, up to date with the `late` rows.
 
     A late row may repeat or overrule a reading, so totals cannot simply be added to. The rollup
     rows that it touches are recomputed from the raw rows of their hours, and only those hours are
     read and rewritten.
     """
-    late_readings = _readings(late)
+    late_readings = _readings(_gpu_samples(late, memoize=False))
     touched = materialize(late_readings.select(*_ROLLUP_KEY).distinct())
     hours = occupied_slots(touched, HOUR, "hour")
     if not hours:
         return
-    known = _readings(in_slots(metrics, hours, HOUR)).join(touched, _ROLLUP_KEY, "semi")
-    readings = (
-        known.unionByName(late_readings)
-        .groupBy(*_ROLLUP_KEY, "time")
-        .agg(F.max("value").alias("value"))
-    )
+    known = _readings(_gpu_samples(in_slots(metrics, hours, HOUR)))
+    readings = _readings(known.join(touched, _ROLLUP_KEY, "semi").unionByName(late_readings))
     untouched = rollup.read(hours).join(touched, _ROLLUP_KEY, "anti")
     rollup.replace_periods(untouched.unionByName(_hourly(readings)), _hour_number(), hours)
 
 
-def _usable(metrics: DataFrame) -> DataFrame:
-    return timed(gpu_metrics(metrics)).where(is_finite("gauge.value"))
+def _gpu_samples(metrics: DataFrame, memoize: bool = True) -> DataFrame:
+    """The finite samples of identified GPUs, with their `hour`."""
+    usable = timed(gpu_metrics(metrics)).where(is_finite("gauge.value"))
+    samples = gauge_samples(usable, ["gpu_uuid", "host"], memoize=memoize)
+    return samples.where("gpu_uuid IS NOT NULL").withColumn("hour", slot_start("time", HOUR))
 
 
-def _readings(metrics: DataFrame) -> DataFrame:
-    readings = fold_by_labels(
-        _usable(metrics),
-        ["gpu_uuid"],
-        ["name", "time"],
-        {"value": highest("gauge.value")},
-        labels_repeat=False,
-    )
-    return readings.where("gpu_uuid IS NOT NULL").withColumn("hour", slot_start("time", HOUR))
+def _readings(samples: DataFrame) -> DataFrame:
+    return samples.groupBy(*_ROLLUP_KEY, "time").agg(F.max("value").alias("value"))
 
 
 def _hourly(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fleetgauge.functions.attributes import STRICT_JSON, attribute
 from fleetgauge.functions.clock import MINUTE, slot_start
 from fleetgauge.functions.columns import as_column
 from fleetgauge.functions.payloads import finite, is_finite
+from fleetgauge.operators.joins import with_memoized
 from fleetgauge.operators.measures import Measures, fold, highest, refold
 from fleetgauge.operators.selection import select_metrics, timed
 from fleetgauge.vocabulary import GAUGES, LABELS
@@ -19,22 +20,38 @@ GAUGE_ATTRIBUTES, GAUGE_VALUE = "gauge.attributes", "gauge.value"
 
 
 def with_labels(
-    rows: DataFrame, labels: Sequence[str], attributes: str = GAUGE_ATTRIBUTES
+    rows: DataFrame,
+    labels: Sequence[str],
+    attributes: str = GAUGE_ATTRIBUTES,
+    *,
+    memoize: bool = False,
 ) -> DataFrame:
-    """Add a text column for each of `labels`, which are named as in `vocabulary.LABELS`."""
+    """Add a text column for each of `labels`, which are named as in `vocabulary.LABELS`.
+
+    With `memoize`, JSON text is parsed once per distinct text, for the price of one more scan.
+    That pays off when most rows of the table are used.
+    """
     if not _holds_text(rows, attributes):
         return rows.withColumns({name: attribute(attributes, LABELS[name]) for name in labels})
-    fields = ", ".join(f"`{LABELS[name]}` string" for name in labels)
-    parsed = F.from_json(attributes, fields, STRICT_JSON)
+
+    def parse(text: Column | str) -> Column:
+        fields = ", ".join(f"`{LABELS[name]}` string" for name in labels)
+        return F.array(F.from_json(text, fields, STRICT_JSON))
+
+    if memoize:
+        parsed = with_memoized(rows, "_labels", parse, F.col(attributes))
+        return parsed.select(*rows.columns, F.inline_outer("_labels").alias(*labels))
     # As a generator the text is parsed once; as a projection every label filter would parse it too.
-    return rows.select("*", F.inline(F.array(parsed)).alias(*labels))
+    return rows.select("*", F.inline(parse(attributes)).alias(*labels))
 
 
-def gauge_samples(metrics: DataFrame, labels: Sequence[str], *others: str) -> DataFrame:
+def gauge_samples(
+    metrics: DataFrame, labels: Sequence[str], *others: str, memoize: bool = False
+) -> DataFrame:
     """One narrow row per datapoint: record_id, time, name, finite `value`, `others`, `labels`."""
-    value = finite("gauge.value").alias("value")
+    value = finite(GAUGE_VALUE).alias("value")
     narrow = metrics.select("record_id", "time", "name", value, *others, GAUGE_ATTRIBUTES)
-    return with_labels(narrow, labels, "attributes").drop("attributes")
+    return with_labels(narrow, labels, "attributes", memoize=memoize).drop("attributes")
 
 
 def fold_by_labels(
@@ -91,7 +108,7 @@ def gpu_readings(metrics: DataFrame, *columns: str) -> DataFrame:
     Repeated and conflicting rows collapse into their greatest value, so (gpu_uuid, time) is a key,
     as the operators in `sequences` require.
     """
-    usable = timed(select_gauges(metrics, *columns)).where(is_finite("gauge.value"))
+    usable = timed(select_gauges(metrics, *columns)).where(is_finite(GAUGE_VALUE))
     readings = fold_by_labels(
         usable, ["gpu_uuid"], ["time"], pivot_metrics(*columns), labels_repeat=len(columns) > 2
     )
@@ -100,7 +117,7 @@ def gpu_readings(metrics: DataFrame, *columns: str) -> DataFrame:
 
 def labelled_readings(metrics: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
     """Like `gpu_readings` for one gauge, with the `labels` of the row that gave each value."""
-    usable = timed(select_gauges(metrics, column)).where(is_finite("gauge.value"))
+    usable = timed(select_gauges(metrics, column)).where(is_finite(GAUGE_VALUE))
     samples = gauge_samples(usable, ["gpu_uuid", *labels]).where("gpu_uuid IS NOT NULL")
     best = highest(F.struct(F.col("value").alias(column), *labels))
     return fold(samples, ["gpu_uuid", "time"], {"best": best}).select("gpu_uuid", "time", "best.*")

@@ -8,11 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, duration_text, slot_number
-from fleetgauge.functions.columns import is_among
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.operators.selection import in_slots, occupied_slots, timed
-from fleetgauge.schema import LONG, extended
-from fleetgauge.sources.folders import Folder, append_files
+from fleetgauge.sources.folders import Folder, append_files, read_files
 from fleetgauge.streaming.running import batch_token, start_batches
 
 _IDENTITY = ["record_id", "time", "name"]
@@ -46,22 +44,26 @@ class DedupedTable:
 
     def read(self) -> DataFrame:
         """The rows that have passed."""
-        return self._stored().drop("day")
+        return read_files(self._spark, self._rows, self._schema)
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         # As a struct the identity joins with null names matching, and both steps share a shuffle.
-        identity = F.struct(*_IDENTITY).alias("identity")
+        # The plain id in front of it makes sorting cheap.
+        identity, keys = F.struct(*_IDENTITY).alias("identity"), ["record_id", "identity"]
         identified = batch.where("record_id IS NOT NULL").select("*", identity)
-        new = top_per_group(identified, ["record_id", "identity"], [F.asc("date")], 1)
-        if Folder(self._spark, self._rows).exists():
-            hours = occupied_slots(batch, HOUR)
-            nearby = self._stored().where(is_among("day", {hour // 24 for hour in hours}))
-            known = in_slots(nearby, hours, HOUR).select("record_id", identity)
-            new = new.join(known, ["record_id", "identity"], "anti")
+        new = top_per_group(identified, keys, [F.desc("date")], 1)
+        if (known := self._stored_alongside(batch)) is not None:
+            new = new.join(known.select("record_id", identity), keys, "anti")
         passed = new.select(batch.columns).unionByName(batch.where("record_id IS NULL"))
         dated = passed.withColumn("day", slot_number("time", DAY))
         append_files(dated, self._rows, ["day"], batch_token(batch, batch_id))
 
-    def _stored(self) -> DataFrame:
-        layout = extended(self._schema, day=LONG)
-        return self._spark.read.schema(layout).parquet(self._rows)
+    def _stored_alongside(self, batch: DataFrame) -> DataFrame | None:
+        """The stored rows of the hours that `batch` touches. Other days are not even listed."""
+        folder = Folder(self._spark, self._rows)
+        hours = occupied_slots(batch, HOUR) if folder.exists() else set()
+        days = {f"day={hour // 24}" for hour in hours}
+        paths = [f"{self._rows}/{day}" for day in days if folder.exists(day)]
+        if not paths:
+            return None
+        return in_slots(self._spark.read.schema(self._schema).parquet(*paths), hours, HOUR)

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

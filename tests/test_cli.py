@@ -5,7 +5,8 @@ import pytest
 from fleetgauge.cli import main
 from fleetgauge.jobs.report import published
 from fleetgauge.plans.instants import NOW
-from tests.comparing import assert_matches_sql
+from fleetgauge.vocabulary import GPU_TEMP
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def test_from_raw_feeds_to_dashboards(spark, small_fleet, tmp_path, capsys):
@@ -27,6 +28,20 @@ def test_from_raw_feeds_to_dashboards(spark, small_fleet, tmp_path, capsys):
     assert "2024-01-3" in capsys.readouterr().out
 
 
+def test_export_and_backfill(spark, small_fleet, tmp_path, capsys):
+    tables = ("scrapes", "scrape_targets", "collectors", "replica_metrics")
+    *inputs, feed = (f"{small_fleet}/{name}.parquet" for name in tables)
+    wire, table = f"{tmp_path}/wire", f"{tmp_path}/metrics"
+    main(["export", *inputs, "ops.prod_otel_metrics", wire, "--keep", ".*GPU_TEMP"])
+    main(["ingest-otlp", wire, table, f"{tmp_path}/quarantine", "--format", "json"])
+    names = spark.read.parquet(table).select("name").distinct()
+    assert_rows(names, [(GPU_TEMP,), (f"old_{GPU_TEMP}",)])
+
+    main(["backfill", table, feed, f"{tmp_path}/unmatched"])
+    records = spark.read.parquet(feed).select("record_id").dropna().distinct().count()
+    assert f"Added {records} records" in capsys.readouterr().out
+
+
 def test_named_queries_can_be_listed_and_run(spark, small_fleet, tmp_path, capsys):
     main(["list"])
     assert "hottest_gpus" in capsys.readouterr().out
