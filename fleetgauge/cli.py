@@ -49,7 +49,7 @@ def _ingest_scrapes(spark: SparkSession, args: Arguments) -> None:
     scrapes = read_scrapes(spark, args.source, streaming=streaming, file_format=args.format)
     targets = read_files(spark, args.targets, SCRAPE_TARGETS, args.format)
     inputs = scrapes, targets, _target(spark, args.table), Quarantine(spark, args.quarantine)
-    options = {"keep": args.keep, "tags": FLEET_TAGS | dict(args.tag)}
+    options = _scrape_options(args)
     if streaming:
         stream = start_scrape_ingest(*inputs, args.checkpoint, every=args.every, **options)
         stream.awaitTermination()
@@ -62,10 +62,11 @@ def _ingest_otlp(spark: SparkSession, args: Arguments) -> None:
     streaming = args.checkpoint is not None
     requests = read_requests(spark, args.source, streaming=streaming, file_format=args.format)
     inputs = requests, _target(spark, args.table), Quarantine(spark, args.quarantine)
+    options = {"keep": args.keep, "tags": dict(args.tag)}
     if streaming:
-        start_otlp_ingest(*inputs, args.checkpoint, every=args.every).awaitTermination()
+        start_otlp_ingest(*inputs, args.checkpoint, every=args.every, **options).awaitTermination()
     else:
-        ingest.ingest_otlp(*inputs)
+        ingest.ingest_otlp(*inputs, **options)
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> None:
@@ -80,7 +81,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     scrapes = read_scrapes(spark, args.source, file_format=args.format)
     targets = read_files(spark, args.targets, SCRAPE_TARGETS, args.format)
     collectors = read_files(spark, args.collectors, COLLECTORS, args.format)
-    options = {"keep": args.keep, "tags": FLEET_TAGS | dict(args.tag)}
+    options = _scrape_options(args)
     requests = export.otlp_batches(scrapes, targets, collectors, args.table_name, **options)
     export.write_requests(requests, args.output)
 
@@ -123,6 +124,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _scrape_options(args: Arguments) -> dict:
+    return {"keep": args.keep or KEEP_PATTERN, "tags": FLEET_TAGS | dict(args.tag)}
+
+
 def _existing(spark: SparkSession, table: str) -> MetricsTable:
     return MetricsTable.at(spark, table) if "/" in table else MetricsTable.named(spark, table)
 
@@ -152,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--checkpoint": {"help": "run as a stream that remembers its progress in this folder"},
         "--format": {"choices": ["parquet", "json"], "default": "parquet"},
-        "--keep": {"default": KEEP_PATTERN, "help": "pattern for the metric names to keep"},
+        "--keep": {"help": f"pattern for the metric names to keep; for scrapes {KEEP_PATTERN}"},
         "--tag": {"type": _tag, "action": "append", "default": [], "metavar": "KEY=VALUE"},
         "--location": {"help": "where a new namespace keeps its tables"},
         "--validated": {"action": "store_true", "help": "all rows passed validation: skip by date"},

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.selection import keep_metrics
+from fleetgauge.operators.tagging import upsert_resource, with_record_keys
 from fleetgauge.operators.validation import with_reject_reason
 from fleetgauge.schema import METRIC_COLUMNS
 from fleetgauge.sources.metrics_table import MetricsTable
@@ -64,16 +65,28 @@ def ingest_scrapes(
 
 
 def ingest_otlp(
-    requests: DataFrame, table: MetricsTable, quarantine: Quarantine, *, once: str | None = None
+    requests: DataFrame,
+    table: MetricsTable,
+    quarantine: Quarantine,
+    *,
+    keep: str | None = None,
+    tags: Mapping[str, str] | None = None,
+    once: str | None = None,
 ) -> None:
     """Flatten and validate export requests, and append their datapoints to `table`.
 
     A malformed request is quarantined whole. A bad datapoint never holds back its neighbours.
+    The options are those of `ingest_scrapes`, but by default every metric lands as it was sent.
     """
+    rows = flatten_otlp(requests)
+    if keep is not None:
+        rows = keep_metrics(rows, keep)
+    if tags:
+        rows = with_record_keys(upsert_resource(rows, tags))
     datapoint = f"to_json(struct({', '.join(METRIC_COLUMNS)}))"
     content = f"if(point_no IS NULL, malformed_payload, {datapoint})"
     evidence = rejection(**_VERDICT, **_REQUEST, position="point_no", content=content)
-    _land(flatten_otlp(requests), evidence, table, quarantine, once)
+    _land(rows, evidence, table, quarantine, once)
 
 
 def route_otlp(

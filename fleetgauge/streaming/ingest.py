@@ -42,11 +42,14 @@ def start_otlp_ingest(
     quarantine: Quarantine,
     checkpoint: str,
     *,
+    keep: str | None = None,
+    tags: Mapping[str, str] | None = None,
     every: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Land a stream of requests as `ingest_otlp` does. `every=None` stops when caught up."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        ingest_otlp(batch, table, quarantine, once=batch_token(batch, batch_id))
+        once = batch_token(batch, batch_id)
+        ingest_otlp(batch, table, quarantine, keep=keep, tags=tags, once=once)
 
     return start_batches(requests, land, checkpoint, every)

@@ -69,6 +69,17 @@ def test_all_five_kinds_land_with_their_defaults(spark, tmp_path):
     assert_rows(quarantine.read().select("position", "reject_reason"), [(4, "bucket_mismatch")])
 
 
+def test_requests_can_be_filtered_and_retagged_on_the_way_in(spark, tmp_path):
+    metrics = metric("gauge", {}, "wanted"), metric("gauge", {}, "unwanted")
+    sent = [request(1, payload(*metrics, resource={"service.name": name})) for name in "ab"]
+    table, quarantine = MetricsTable(spark, f"{tmp_path}/t"), Quarantine(spark, f"{tmp_path}/q")
+    requests = frame(spark, [*sent, request(2, None)], OTLP_REQUESTS)
+    ingest.ingest_otlp(requests, table, quarantine, keep="want.*", tags={"service.name": "new"})
+    assert_rows(table.read().select("service_name", "name"), [("new", "wanted")] * 2)
+    assert table.read().select("record_id").distinct().count() == 1
+    assert_rows(quarantine.read().select("reject_reason"), [("malformed",)])
+
+
 def test_attributes_keep_their_types_at_any_depth(spark):
     deep = 'the "end" [{\n'
     for level in range(40):
