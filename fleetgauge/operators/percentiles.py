@@ -10,9 +10,6 @@ from fleetgauge.session import materialize
 # Spark's `percentile` keeps one counter per distinct value of a group; this many take about 10 MB.
 MAX_BUFFERED_VALUES = 100_000
 
-# Values in one band differ by at most a thousandth of their size.
-_BANDS_PER_LOG_UNIT = 1024
-
 
 def exact_percentiles(
     rows: DataFrame,
@@ -56,11 +53,12 @@ def exact_percentiles(
 def _select_by_rank(counts: DataFrame, fractions: Sequence[float]) -> DataFrame:
     """Percentiles from counts per (_group, value), without bringing a group's values together.
 
-    Values fall into narrow ordered bands. The band sizes tell which bands hold the wanted ranks,
-    and only those are sorted.
+    Range partitioning cuts the values into ordered bands of even size, however they are spread.
+    The sizes of a group's bands tell which ones hold the wanted ranks, and only those are sorted.
     """
-    band = F.expr(f"bigint(signum(value) * floor(log1p(abs(value)) * {_BANDS_PER_LOG_UNIT}))")
-    counts = materialize(counts.withColumn("band", band))
+    ranged = counts.repartitionByRange("_group", "value")
+    # Range bounds come from a sample. Storing the outcome makes both uses below agree on them.
+    counts = materialize(ranged.withColumn("band", F.spark_partition_id()))
     ranks = [f"({fraction!r}D * (total - 1))" for fraction in fractions]
 
     holds_a_rank = " OR ".join(f"(ceil({r}) >= below AND floor({r}) < below + size)" for r in ranks)

@@ -109,7 +109,7 @@ def test_percentiles_are_exact_by_either_method(spark, max_buffered_values):
     def sample() -> float | None:
         return dice.choice([dice.gauss(0, 1e6), 50 + dice.random() / 1e3, 0.0, None])
 
-    rows = [(dice.choice(KEYS), sample(), dice.randint(1, 4)) for _ in range(3000)]
+    rows = [(dice.choice(KEYS), sample(), dice.randint(1, 4)) for _ in range(100_000)]
     rows += [("single", -1e300, 1), ("blank", None, 2)]
     fractions = {"low": 0.0, "p40": 0.4, "p70": 0.7, "p99": 0.99, "high": 1.0}
     expected = []
