@@ -176,9 +176,9 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **options.get(argument, {}))
 
-    landing = "table quarantine --format --checkpoint --every"
+    landing = "table quarantine --format --keep --tag --checkpoint --every"
     add(_provision, "provision namespace prefix --location")
-    add(_ingest_scrapes, f"ingest-scrapes source targets {landing} --keep --tag")
+    add(_ingest_scrapes, f"ingest-scrapes source targets {landing}")
     add(_ingest_otlp, f"ingest-otlp source {landing}")
     add(_export, "export source targets collectors table_name output --format --keep --tag")
     add(_cluster, "cluster table output --dedupe")
