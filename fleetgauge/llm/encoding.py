@@ -1,21 +1,35 @@
 """Encoding Arrow batches of text with the tokenizers library."""
 
 import os
+import string
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from fleetgauge.llm.batches import list_array, utf8_bytes
+from fleetgauge.llm.batches import list_array, slices, utf8_bytes
 
 # Looking words up has a cost per call, so encoding takes larger slices than other array code.
 ENCODING_SLICE_SIZE = 2**21
 
-_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+def _byte_table(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_ASCII_SPACE = _byte_table(string.whitespace.encode())
 # The first UTF-8 bytes of every character that some regex engine takes for white space.
-_MAY_BE_SPACE = _ASCII_SPACE | np.isin(np.arange(256), list(b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"))
-_WORDS_PER_CALL = 4096
+_MAY_BE_SPACE = _ASCII_SPACE | _byte_table(b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
+_ASCII_LETTER = _byte_table(string.ascii_letters.encode())
+_PUNCTUATION = _byte_table(string.punctuation.replace("'", "").encode())
+
+# Many words go to the library in one string, with this between them as a token of its own. It has
+# a cut inside, so no word holds it.
+_DIVIDER = "\x00 \x01"
+_WORDS_PER_CALL = 64
+_PROBE = "One two.\nThree,  four's\t\n\n5 (six)!\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,24 +40,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class BatchEncoder:
     """Gives the ids that a tokenizer gives whole texts, but shows it each distinct word only once.
 
-    Texts are cut before the last white space in front of a word. This is exact for tokenizers whose
-    tokens never span such a cut and that add nothing to the start of a text, as is true of
-    byte-level and word-level BPE. Strings of special tokens count as ordinary text. About
-    `max_words` words are remembered between batches.
+    Texts are cut before the last white space in front of a word, and between a letter and
+    punctuation. This is exact for tokenizers whose tokens never span such a cut and that add
+    nothing to the start of a text; one that is seen to do either is refused. Strings of special
+    tokens count as ordinary text. Up to `memory_bytes` of words are remembered between batches.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_words: int = 400_000) -> None:
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 40 * 2**20) -> None:
+        self._tokenizer = Tokenizer.from_str(tokenizer.to_str())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._max_words = max_words
+        self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
+        self._memory_bytes = memory_bytes
         self._forget()
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self.encode(pa.array([_PROBE])).to_pylist() != [whole]:
+            raise ValueError("This tokenizer does not encode words independently of each other.")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _ASCII_SPACE.take(data[:-1]) & ~_MAY_BE_SPACE.take(data[1:])
+        is_cut[:-2] = _ASCII_SPACE[data[:-1]] & ~_MAY_BE_SPACE[data[1:]]
+        is_cut[1:-1] |= _ASCII_LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -52,28 +71,30 @@ class BatchEncoder:
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)], ids.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > self._max_words or self._words.nbytes > 40 * self._max_words:
+        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             self._forget()
         # The hash table is built from the batch's words, which are far fewer than the known ones.
-        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        found = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._learn(words.filter(is_new))
+        new = words.filter(is_new)
+        self._words = pa.concat_arrays([self._words, new])
+        learned = [self._tokenize(new[part].to_pylist()) for part in slices(new, 2**16)]
+        self._ids = pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 
-    def _learn(self, words: pa.Array) -> None:
+    def _tokenize(self, words: list[str]) -> pa.ListArray:
         # Spark already runs a task on every core. Neither setting survives pickling.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = True
-        parts = [self._ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays(parts)
+        joined = [_DIVIDER.join([*some, ""]) for some in batched(words, _WORDS_PER_CALL)]
+        encodings = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([encoding.ids for encoding in encodings]).astype(np.int32)
+        divides = ids == self._tokenizer.token_to_id(_DIVIDER)
+        ends = np.flatnonzero(divides) - np.arange(len(words))
+        return list_array(np.append(0, ends), ids[~divides])
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
