@@ -7,8 +7,6 @@ import numpy as np
 
 from fleetgauge.llm.batches import bounds_of
 
-# A word has a row in each table, so two words that collide in one are still told apart.
-_TABLES = 2
 # What is assumed of words that mark a text as positive: how rare they are, and how reliable.
 _MARKER_SHARE, _MARKER_PRECISION = 1e-3, 0.95
 
@@ -18,7 +16,7 @@ class NetSettings:
     """The size of a network and the length of its training."""
 
     buckets: int = 2**19
-    dimensions: int = 4
+    dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     steps: int = 400
@@ -32,18 +30,21 @@ class NetSettings:
 class ConvNet:
     """Embeddings, filters of several widths, max pooling over the text, ReLU and a logistic output.
 
-    Texts are given as the 64-bit hashes of their words and the bounds of each text in them.
+    Texts are given as the 64-bit hashes of their words and the bounds of each text in them. The
+    low bits of a hash choose an embedding, and the high bits must match that bucket's tag, or else
+    the word is unknown. Without tags, any long text would hold a word that collides with an insult.
     """
 
     def __init__(self, settings: NetSettings = NetSettings()) -> None:
         self.settings = settings
         random = np.random.default_rng(settings.seed)
-        self._reach, channels = max(settings.widths), _TABLES * settings.dimensions
+        self._reach, channels = max(settings.widths), settings.dimensions
         widths = np.repeat(settings.widths, settings.filters_per_width)
         # All filters share one matrix, in which the narrower ones have their last taps fixed at 0.
         self._taps = np.arange(self._reach * channels) < widths[:, None] * channels
-        # The last row is the padding between texts, and stays zero.
-        self.embeddings = np.zeros((_TABLES * settings.buckets + 1, settings.dimensions), np.float32)
+        # The last row is for unknown words and the padding between texts, and stays zero.
+        self.embeddings = np.zeros((settings.buckets + 1, channels), np.float32)
+        self._tags = np.zeros(settings.buckets, np.uint32)
         self.filters = (random.normal(0, 0.2, self._taps.shape) * self._taps).astype(np.float32)
         self.filter_bias = np.full(len(widths), 0.01, np.float32)
         self.weights = np.full(len(widths), 0.1, np.float32)
@@ -93,35 +94,37 @@ class ConvNet:
         return dense, touched, by_window.reshape(len(touched), -1)
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
-        halves = np.ascontiguousarray(hashes).view(np.uint32).reshape(-1, _TABLES)
-        return halves % self.settings.buckets + np.arange(_TABLES) * self.settings.buckets
+        buckets = (hashes % self.settings.buckets).astype(np.intp)
+        return np.where(self._tags[buckets] == hashes >> 32, buckets, -1)
 
     def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Embedding rows with padding around each text, all windows, and the texts' bounds."""
         gap = self._reach - 1
-        rows = np.insert(self._rows(hashes), np.repeat(bounds, gap), -1, axis=0)
-        vectors = self.embeddings.take(rows.ravel(), axis=0).reshape(len(rows), -1)
+        rows = np.insert(self._rows(hashes), np.repeat(bounds, gap), -1)
+        vectors = self.embeddings.take(rows, axis=0)
         shifted = [vectors[shift : len(rows) - gap + shift] for shift in range(self._reach)]
         return rows, np.hstack(shifted), bounds + gap * np.arange(len(bounds))
 
     def _start_from_word_counts(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Start one dimension at the naive Bayes probability that a word marks positive texts.
+        """Give buckets to the words that recur, and start them from naive Bayes estimates.
 
         Max pooling passes a gradient to one window per filter. From a random start it rarely meets
-        the few words that matter in a long text, and learns the examples by heart instead.
+        the few words that matter in a long text, and learns the examples by heart instead. So one
+        dimension starts as the probability that the word marks positive texts.
         """
         distinct = [np.unique(text) for text in texts]
-        positive, negative = (
-            np.sort(np.concatenate([distinct[i] for i in np.flatnonzero(side)]))
-            for side in (labels, ~labels)
-        )
-        words, hits = np.unique(positive, return_counts=True)
-        misses = np.searchsorted(negative, words, "right") - np.searchsorted(negative, words)
-        base = min((len(positive) + 1) / (len(positive) + len(negative) + 2), _MARKER_PRECISION)
+        words, counts = np.unique(np.concatenate(distinct), return_counts=True)
+        words, counts = words[counts > 1], counts[counts > 1]
+        positive = np.sort(np.concatenate([distinct[i] for i in np.flatnonzero(labels)]))
+        hits = np.searchsorted(positive, words, "right") - np.searchsorted(positive, words)
+        base = min((len(positive) + 1) / (sum(map(len, distinct)) + 2), _MARKER_PRECISION)
         odds = np.log(_MARKER_SHARE) + hits * np.log(_MARKER_PRECISION / base)
-        odds += misses * np.log((1 - _MARKER_PRECISION) / (1 - base))
-        for rows in self._rows(words).T:
-            np.maximum.at(self.embeddings[:, 0], rows, _sigmoid(odds))
+        odds += (counts - hits) * np.log((1 - _MARKER_PRECISION) / (1 - base))
+        # A bucket that several words want goes to a likely marker, or else to the commonest.
+        by_claim = np.lexsort((-counts, odds < 0))
+        buckets, winners = np.unique(words[by_claim] % self.settings.buckets, return_index=True)
+        self._tags[buckets] = words[by_claim[winners]] >> 32
+        self.embeddings[buckets, 0] = _sigmoid(odds[by_claim[winners]])
 
 
 class _Adam:
