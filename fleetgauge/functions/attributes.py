@@ -15,10 +15,24 @@ from fleetgauge.functions.columns import as_column, map_of
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
+def whole_json(text: Column | str) -> Column:
+    """The text, or null if anything follows its first JSON value, which Spark's readers ignore.
+
+    The text is put in an array before its own hash, which then has to come out second. A flat
+    object needs no such proof: its only closing brace is its last character.
+    """
+    text = as_column(text)
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat = text.startswith("{") & (before_brace == F.octet_length(text) - 1)
+    marker = F.xxhash64(text)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+    return F.when(is_flat | (F.try_variant_get(enclosed, "$[1]", "bigint") == marker), text)
+
+
 def as_variant(attributes: Column | str) -> Column:
     """The attribute set as VARIANT; text that is not JSON becomes null."""
     attributes = as_column(attributes)
-    parsed = F.try_parse_json(attributes.cast("string"))
+    parsed = F.try_parse_json(whole_json(attributes.cast("string")))
     return F.when(_is_text(attributes), parsed).otherwise(attributes.cast("variant"))
 
 

@@ -27,6 +27,33 @@ WIRE_ATTRIBUTES = T.ArrayType(
     )
 )
 
+# What the fields of a nested value must be, or be readable as.
+_NESTED_JSON_TYPES = {
+    "stringValue": "STRING",
+    "bytesValue": "STRING",
+    "boolValue": "BOOLEAN",
+    "arrayValue": "OBJECT",
+    "kvlistValue": "OBJECT",
+    "arrayValue.values": "ARRAY",
+}
+_NESTED_SQL_TYPES = {
+    "intValue": "decimal(20,0)",
+    "doubleValue": "double",
+    "kvlistValue.values": "array<struct<key:string,value:variant>>",
+}
+
+
+def parsed_list_sql(text: str) -> str:
+    """The JSON `text` as `WIRE_ATTRIBUTES`, or null if any part of it, however deep, does not fit."""
+    schema = f"pairs {WIRE_ATTRIBUTES.simpleString()}, _unparsed string"
+    options = "map('columnNameOfCorruptRecord', '_unparsed')"
+    parsed = f"""from_json('{{"pairs":' || {text} || '}}', '{schema}', {options})"""
+    fits = f"""own._unparsed IS NULL AND forall(own.pairs, pair ->
+        coalesce(pair.value.arrayValue, pair.value.kvlistValue) IS NULL
+        OR {_nested_value("pair.value")} IS NOT NULL
+    )"""
+    return f"get(filter(array({parsed}), own -> {fits}), 0).pairs"
+
 
 def attributes_sql(wire: str) -> str:
     """The `WIRE_ATTRIBUTES` list `wire` as an object. Of equal keys the last wins."""
@@ -51,7 +78,7 @@ def attributes_sql(wire: str) -> str:
 
 
 def _nested_value(value: str) -> str:
-    """An array or key list of any depth as VARIANT, or null if `value` is neither.
+    """An array or key list of any depth as VARIANT, or null if `value` is not a sound one.
 
     The value is rewritten to plain JSON as a list of pieces, each some finished text followed by
     a wire value that is still pending. Every pass opens the pending values by one level. Each
@@ -88,7 +115,7 @@ def _opened_piece() -> str:
         return f"to_json(cast({text} AS variant))"
 
     items = field("arrayValue.values", "array<variant>")
-    pairs = field("kvlistValue.values", "array<struct<key:string,value:variant>>")
+    pairs = field("kvlistValue.values", _NESTED_SQL_TYPES["kvlistValue.values"])
     item = member("''", "item")
     entry = member(f"{quoted('entry.key')} || ':'", "entry.value")
     # With an exponent a number stays a double when it is parsed again; without, it is a decimal.
@@ -101,9 +128,19 @@ def _opened_piece() -> str:
         'null'
     )"""
     keyed = f"filter({pairs}, entry -> entry.key IS NOT NULL)"
+    misfits = [
+        f"""schema_of_variant({field(path, "variant")}) NOT RLIKE '^(VOID|{kind})'"""
+        for path, kind in _NESTED_JSON_TYPES.items()
+    ] + [
+        f"({field(path, 'string')} IS NOT NULL AND {field(path, kind)} IS NULL)"
+        for path, kind in _NESTED_SQL_TYPES.items()
+    ]
+    # A misfit is spelt as something that is not JSON, so that the whole value fails to parse.
     return f"""
         CASE
             WHEN piece.pending IS NULL THEN array(piece)
+            WHEN schema_of_variant(piece.pending) NOT RLIKE '^(VOID|OBJECT)'
+                OR {" OR ".join(misfits)} THEN array({_piece("'?'")})
             WHEN {field("arrayValue", "map<string,variant>")} IS NOT NULL
                 THEN {enclosed("[", f"transform({items}, (item, i) -> {item})", "]")}
             WHEN {field("kvlistValue", "map<string,variant>")} IS NOT NULL

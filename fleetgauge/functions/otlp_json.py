@@ -6,9 +6,9 @@ absent counts zero, as the protocol has it.
 
 from collections.abc import Callable
 
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from fleetgauge.functions.otlp_attributes import WIRE_INTEGER
+from fleetgauge.functions.otlp_attributes import WIRE_ATTRIBUTES, WIRE_INTEGER
 from fleetgauge.schema import BOOLEAN, DOUBLE, INT, STRING, record
 
 # The wire name of each payload kind. Of several in one metric, the first listed here counts.
@@ -71,6 +71,23 @@ _RESOURCE_ENTRY = record(
 )
 REQUEST = record(resourceMetrics=ArrayType(_RESOURCE_ENTRY))
 
+# Spark reads any JSON value into a string field. These must really be strings, or lists.
+_TEXT_FIELDS = "name description unit version schemaUrl spanId traceId key stringValue bytesValue"
+_LIST_FIELDS = "attributes filteredAttributes metadata"
+
+
+def mistyped_text_sql(payload: str) -> str:
+    """Whether a field of `payload` that `REQUEST` reads as text has the wrong JSON type.
+
+    A pattern finds suspects. It may have matched inside an unknown field, so a suspect is parsed
+    again with its types kept, written out without unknown fields, and searched once more.
+    """
+    texts, lists = (names.replace(" ", "|") for names in (_TEXT_FIELDS, _LIST_FIELDS))
+    suspect = rf"""r'"(?:(?:{texts})"\s*:\s*[^"n\s]|(?:{lists}|_unparsed)"\s*:\s*[^\[n\s])'"""
+    schema = _with_types_kept(REQUEST).add("_unparsed", STRING).simpleString()
+    known = f"from_json({payload}, '{schema}', map('columnNameOfCorruptRecord', '_unparsed'))"
+    return f"if({payload} RLIKE {suspect}, to_json({known}) RLIKE {suspect}, false)"
+
 
 def entries_sql(request: str) -> str:
     """The datapoints of a parsed `REQUEST` in order, each with the fields of its three parents."""
@@ -97,15 +114,15 @@ def entries_sql(request: str) -> str:
 
 
 def attribute_texts_sql(entries: str) -> str:
-    """The distinct attribute lists that `entries` use at any level, and the empty one."""
-    return f"""array_distinct(array_compact(concat(
+    """The distinct attribute lists that `entries` use at any level, and the empty one, sorted."""
+    return f"""sort_array(array_distinct(array_compact(concat(
         array('[]'),
         {entries}.resource.attributes,
         {entries}.scope.attributes,
         {entries}.metadata,
         {entries}.point.attributes,
         flatten(array_compact({entries}.point.exemplars)).filteredAttributes
-    )))"""
+    ))))"""
 
 
 def resolved_sql(entry: str, convert: Callable[[str], str]) -> str:
@@ -177,6 +194,19 @@ def payloads_sql() -> dict[str, str]:
     }
 
 
+def _with_types_kept(wire: DataType, name: str = "") -> DataType:
+    if name in _TEXT_FIELDS.split():
+        return VariantType()
+    if name in _LIST_FIELDS.split():
+        return _with_types_kept(WIRE_ATTRIBUTES)
+    if isinstance(wire, ArrayType):
+        return ArrayType(_with_types_kept(wire.elementType))
+    if isinstance(wire, StructType):
+        fields = {field.name: _with_types_kept(field.dataType, field.name) for field in wire}
+        return record(**{key: kind for key, kind in fields.items() if "variant" in kind.simpleString()})
+    return wire
+
+
 def _number(owner: str) -> str:
     return f"coalesce({owner}.asDouble, double({owner}.asInt))"
 

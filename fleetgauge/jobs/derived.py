@@ -38,7 +38,7 @@ def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: Data
     rows that it touches are recomputed from the raw rows of their hours, and only those hours are
     read and rewritten.
     """
-    late_readings = _readings(_gpu_samples(late, memoize=False))
+    late_readings = _readings(_gpu_samples(late))
     touched = materialize(late_readings.select(*_ROLLUP_KEY).distinct())
     hours = occupied_slots(touched, HOUR, "hour")
     if not hours:
@@ -49,10 +49,10 @@ def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: Data
     rollup.replace_periods(untouched.unionByName(_hourly(readings)), _hour_number(), hours)
 
 
-def _gpu_samples(metrics: DataFrame, memoize: bool = True) -> DataFrame:
+def _gpu_samples(metrics: DataFrame) -> DataFrame:
     """The finite samples of identified GPUs, with their `hour`."""
     usable = timed(gpu_metrics(metrics)).where(is_finite("gauge.value"))
-    samples = gauge_samples(usable, ["gpu_uuid", "host"], memoize=memoize)
+    samples = gauge_samples(usable, ["gpu_uuid", "host"])
     return samples.where("gpu_uuid IS NOT NULL").withColumn("hour", slot_start("time", HOUR))
 
 

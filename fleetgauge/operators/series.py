@@ -7,51 +7,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fleetgauge.functions.attributes import STRICT_JSON, attribute
+from fleetgauge.functions.attributes import STRICT_JSON, attribute, whole_json
 from fleetgauge.functions.clock import MINUTE, slot_start
 from fleetgauge.functions.columns import as_column
 from fleetgauge.functions.payloads import finite, is_finite
-from fleetgauge.operators.joins import with_memoized
 from fleetgauge.operators.measures import Measures, fold, highest, refold
 from fleetgauge.operators.selection import select_metrics, timed
 from fleetgauge.vocabulary import GAUGES, LABELS
 
 GAUGE_ATTRIBUTES, GAUGE_VALUE = "gauge.attributes", "gauge.value"
 
+_UNPARSED = "_unparsed"
+
 
 def with_labels(
-    rows: DataFrame,
-    labels: Sequence[str],
-    attributes: str = GAUGE_ATTRIBUTES,
-    *,
-    memoize: bool = False,
+    rows: DataFrame, labels: Sequence[str], attributes: str = GAUGE_ATTRIBUTES
 ) -> DataFrame:
-    """Add a text column for each of `labels`, which are named as in `vocabulary.LABELS`.
-
-    With `memoize`, JSON text is parsed once per distinct text, for the price of one more scan.
-    That pays off when most rows of the table are used.
-    """
+    """Add a text column for each of `labels`, which are named as in `vocabulary.LABELS`."""
     if not _holds_text(rows, attributes):
         return rows.withColumns({name: attribute(attributes, LABELS[name]) for name in labels})
-
-    def parse(text: Column | str) -> Column:
-        fields = ", ".join(f"`{LABELS[name]}` string" for name in labels)
-        return F.array(F.from_json(text, fields, STRICT_JSON))
-
-    if memoize:
-        parsed = with_memoized(rows, "_labels", parse, F.col(attributes))
-        return parsed.select(*rows.columns, F.inline_outer("_labels").alias(*labels))
+    fields = ", ".join(f"`{key}` string" for key in [*map(LABELS.get, labels), _UNPARSED])
+    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNPARSED}
+    parsed = F.from_json(whole_json(attributes), fields, STRICT_JSON | options)
     # As a generator the text is parsed once; as a projection every label filter would parse it too.
-    return rows.select("*", F.inline(parse(attributes)).alias(*labels))
+    read = rows.select("*", F.inline(F.array(parsed)).alias(*labels, _UNPARSED))
+    sound = {name: F.when(F.isnull(_UNPARSED), F.col(name)) for name in labels}
+    return read.withColumns(sound).drop(_UNPARSED)
 
 
-def gauge_samples(
-    metrics: DataFrame, labels: Sequence[str], *others: str, memoize: bool = False
-) -> DataFrame:
+def gauge_samples(metrics: DataFrame, labels: Sequence[str], *others: str) -> DataFrame:
     """One narrow row per datapoint: record_id, time, name, finite `value`, `others`, `labels`."""
     value = finite(GAUGE_VALUE).alias("value")
     narrow = metrics.select("record_id", "time", "name", value, *others, GAUGE_ATTRIBUTES)
-    return with_labels(narrow, labels, "attributes", memoize=memoize).drop("attributes")
+    return with_labels(narrow, labels, "attributes").drop("attributes")
 
 
 def fold_by_labels(

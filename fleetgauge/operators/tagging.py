@@ -9,24 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fleetgauge.functions.attributes import attribute, attributes_digest, upsert_attributes
+from fleetgauge.functions.attributes import (
+    as_variant,
+    attribute,
+    attributes_digest,
+    upsert_attributes,
+)
 from fleetgauge.functions.payloads import point_attributes
-from fleetgauge.operators.joins import with_memoized
 from fleetgauge.schema import TYPED_METRICS, has_typed_attributes
 from fleetgauge.vocabulary import LABELS, LOCATION_KEYS, SERVICE_NAME_KEY
 
 
 def upsert_resource(metrics: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Set or overwrite `tags` in every row's resource attributes, and renew `service_name`."""
-    typed = has_typed_attributes(metrics)
-
-    def rewrite(attributes: Column) -> Column:
-        tagged = upsert_attributes(attributes, tags)
-        return tagged if typed else F.to_json(tagged)
-
-    resource = "struct(_tagged AS attributes, resource.dropped_attributes_count)"
-    rewritten = with_memoized(metrics, "_tagged", rewrite, F.col("resource.attributes"))
-    rewritten = rewritten.withColumn("resource", F.expr(resource)).drop("_tagged")
+    tagged = _encoded_like(metrics, upsert_attributes("resource.attributes", tags))
+    resource = F.struct(tagged.alias("attributes"), "resource.dropped_attributes_count")
+    rewritten = metrics.withColumn("resource", resource)
     if SERVICE_NAME_KEY in tags:
         return rewritten.withColumn("service_name", F.lit(tags[SERVICE_NAME_KEY]))
     return promote_service_name(rewritten)
@@ -43,29 +41,22 @@ def resolve_cloud_context(metrics: DataFrame) -> DataFrame:
     A location can be set per target or per collector, but fleet queries read only the labels.
     A label that is present always wins.
     """
-    typed = has_typed_attributes(metrics)
-
-    def rewrite(labels: Column, resource: Column) -> Column:
-        fills = {
-            LABELS[name]: F.when(attribute(labels, LABELS[name]).isNull(), attribute(resource, key))
-            for name, key in LOCATION_KEYS.items()
-        }
-        filled = upsert_attributes(labels, fills)
-        changed = F.coalesce(*fills.values()).isNotNull()
-        return F.when(changed, filled if typed else F.to_json(filled))
-
-    rewritten = with_memoized(
-        metrics, "_filled", rewrite, F.col("gauge.attributes"), F.col("resource.attributes")
-    )
-    gauge = F.col("gauge").withField("attributes", F.coalesce("_filled", "gauge.attributes"))
-    return rewritten.withColumn("gauge", gauge).drop("_filled")
+    labels = F.col("gauge.attributes")
+    fills = {
+        LABELS[name]: F.when(
+            attribute(labels, LABELS[name]).isNull(), attribute("resource.attributes", key)
+        )
+        for name, key in LOCATION_KEYS.items()
+    }
+    filled = _encoded_like(metrics, upsert_attributes(labels, fills))
+    resolved = F.when(F.coalesce(*fills.values()).isNotNull(), filled).otherwise(labels)
+    return metrics.withColumn("gauge", F.col("gauge").withField("attributes", resolved))
 
 
 def with_record_keys(metrics: DataFrame) -> DataFrame:
     """Derive `time`, `date` and `record_id` from each row's content, replacing what is there."""
-    digested = with_memoized(
-        metrics, "_digest", attributes_digest, F.col("resource.attributes"), point_attributes()
-    )
+    digest = attributes_digest("resource.attributes", point_attributes())
+    digested = metrics.withColumn("_digest", digest)
     keys = record_times() | {"record_id": record_id("_digest")}
     return digested.withColumns(keys).drop("_digest")
 
@@ -76,13 +67,14 @@ def record_times() -> dict[str, Column]:
     return {"time": time, "date": F.to_date(time)}
 
 
-def record_id(digest: str) -> Column:
+def record_id(digest: str, nanos: str = "time_unix_nano") -> Column:
     """A SHA-256 of a datapoint's series and time, but not its value, so a resent point keeps it.
 
-    `digest` names the `attributes_digest` of the row's resource and point attributes.
+    `digest` names the `attributes_digest` of the row's resource and point attributes, and `nanos`
+    is SQL for its time.
     """
     return F.expr(f"""sha2(to_json(array(
-        name, metric_type, string(time_unix_nano), instrumentation_scope.name, {digest}
+        name, metric_type, string({nanos}), instrumentation_scope.name, {digest}
     )), 256)""")
 
 
@@ -91,17 +83,21 @@ def with_typed_attributes(metrics: DataFrame) -> DataFrame:
     if has_typed_attributes(metrics):
         return metrics
     return metrics.withColumns(
-        {field.name: F.expr(_parsed(field.name, field.dataType)) for field in TYPED_METRICS}
+        {field.name: _parsed(F.col(field.name), field.dataType) for field in TYPED_METRICS}
     )
 
 
-def _parsed(source: str, wanted: DataType) -> str:
-    """SQL that rebuilds `source`, parsing text wherever `wanted` has a VARIANT."""
+def _encoded_like(metrics: DataFrame, attributes: Column) -> Column:
+    return attributes if has_typed_attributes(metrics) else F.to_json(attributes)
+
+
+def _parsed(source: Column, wanted: DataType) -> Column:
+    """Rebuild `source`, parsing text wherever `wanted` has a VARIANT."""
     if "variant" not in wanted.simpleString():
         return source
     if isinstance(wanted, ArrayType):
-        return f"transform({source}, item -> {_parsed('item', wanted.elementType)})"
+        return F.transform(source, lambda item: _parsed(item, wanted.elementType))
     if isinstance(wanted, StructType):
-        fields = (f"{_parsed(f'{source}.{f.name}', f.dataType)} AS {f.name}" for f in wanted)
-        return f"CASE WHEN {source} IS NOT NULL THEN struct({', '.join(fields)}) END"
-    return f"try_parse_json({source})"
+        fields = (_parsed(source[field.name], field.dataType).alias(field.name) for field in wanted)
+        return F.when(source.isNotNull(), F.struct(*fields))
+    return as_variant(source)

@@ -2,17 +2,18 @@
 
 Each payload is parsed once and exploded once, with no shuffle, in batch and on streams alike.
 Attribute lists are most of a request and repeat throughout it, so they are first read as text, and
-each distinct one is converted once per request.
+each distinct one is converted once per request and found again by bisection.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fleetgauge.functions import otlp_json
 from fleetgauge.functions.attributes import STRICT_JSON
-from fleetgauge.functions.otlp_attributes import WIRE_ATTRIBUTES, attributes_sql
+from fleetgauge.functions.otlp_attributes import attributes_sql, parsed_list_sql
 from fleetgauge.operators.tagging import promote_service_name, record_id, record_times
-from fleetgauge.schema import OTLP_REQUESTS, STRING, extended
+from fleetgauge.schema import LONG, OTLP_REQUESTS, STRING, extended, record
 from fleetgauge.sources.folders import read_files, spread, stream_files
 
 _AS_SENT = "name", "description", "unit", "metric_type", "resource_schema_url", "metric_schema_url"
@@ -25,7 +26,9 @@ def read_requests(
     return (stream_files if streaming else read_files)(spark, location, OTLP_REQUESTS, file_format)
 
 
-def flatten_otlp(requests: DataFrame, *, attributes: bool = True) -> DataFrame:
+def flatten_otlp(
+    requests: DataFrame, *, attributes: bool = True, refusal: Column | None = None
+) -> DataFrame:
     """One unvalidated row per datapoint, and one per malformed request.
 
     A datapoint's row has the columns of its request but the payload, `point_no` (its place in the
@@ -33,17 +36,20 @@ def flatten_otlp(requests: DataFrame, *, attributes: bool = True) -> DataFrame:
     `point_no`, the `reject_reason` 'malformed' and its text in `malformed_payload`.
 
     `attributes=False` saves work where they are not needed. All attribute sets are then null, and
-    so are `service_name` and `record_id`, which derive from them.
+    so are `service_name` and `record_id`, which derive from them. A request for which `refusal` is
+    not null is treated like a malformed one, with that as its reason.
     """
     carried = [column for column in requests.columns if column != "payload"]
-    parsed = _parsed(spread(requests, carried))
+    reason = F.coalesce(F.lit(refusal), F.expr("if(sound, NULL, 'malformed')"))
+    parsed = _parsed(spread(requests, carried)).withColumn("reject_reason", reason)
     if attributes:
         parsed = parsed.selectExpr("*", f"transform(lists, l -> {attributes_sql('l')}) AS sets")
         parsed = parsed.selectExpr("*", "transform(sets, s -> to_json(s)) AS spellings")
 
     def looked_up(text: str, among: str = "sets", kind: str = "variant") -> str:
-        position = f"int(array_position(texts, coalesce({text}, '[]')))"
-        return f"element_at({among}, {position})" if attributes else f"cast(NULL AS {kind})"
+        not_past = f"get(texts, found + stride) <= coalesce({text}, '[]')"
+        index = f"aggregate(strides, 0, (found, stride) -> if({not_past}, found + stride, found))"
+        return f"get({among}, {index})" if attributes else f"cast(NULL AS {kind})"
 
     # This is `attributes_digest`, from spellings that were each worked out once.
     identifying = ("entry.resource.attributes", "entry.point.attributes")
@@ -53,9 +59,9 @@ def flatten_otlp(requests: DataFrame, *, attributes: bool = True) -> DataFrame:
     ))"""
     judged = parsed.selectExpr(
         *carried,
-        "if(sound, NULL, 'malformed') AS reject_reason",
-        "if(sound, NULL, payload) AS malformed_payload",
-        f"if(sound, {entries}, NULL) AS entries",
+        "reject_reason",
+        "if(reject_reason IS NULL, NULL, payload) AS malformed_payload",
+        f"if(reject_reason IS NULL, {entries}, NULL) AS entries",
     )
     return _metrics_rows(judged)
 
@@ -66,22 +72,27 @@ def datapoints(requests: DataFrame, *, attributes: bool = True) -> DataFrame:
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    """Add the `entries`, their attribute `texts`, those as parsed `lists`, and `sound`."""
-    schema = extended(otlp_json.REQUEST, _unparsed=STRING)
+    """Add the `entries`, their attribute `texts`, those as parsed `lists`, and `sound`.
+
+    The JSON reader stops at the end of the first value. To prove that nothing follows it, the
+    payload is read as the middle one of three items, between two that carry its hash.
+    """
+    schema = record(items=ArrayType(extended(otlp_json.REQUEST, _fence=LONG)), _unparsed=STRING)
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "_unparsed"}
-    lists = f"transform(texts, text -> from_json(text, '{WIRE_ATTRIBUTES.simpleString()}'))"
-    # The JSON reader stops at the end of the first value, so look at the end of the text too.
-    sound = r"""
-        request IS NOT NULL AND request._unparsed IS NULL
-        AND (endswith(payload, '}') OR payload RLIKE '[}][ \t\r\n]+$')
-        AND forall(lists, list -> list IS NOT NULL)
+    fenced = """concat('{"items":[{"_fence":', fence, '},', payload, ',{"_fence":', fence, '}]}')"""
+    sound = f"""
+        read._unparsed IS NULL AND size(read.items) = 3 AND get(read.items, 1) IS NOT NULL
+        AND get(read.items, 0)._fence = fence AND get(read.items, 2)._fence = fence
+        AND forall(lists, list -> list IS NOT NULL) AND NOT {otlp_json.mistyped_text_sql("payload")}
     """
+    strides = "transform(sequence(int(log2(size(texts))), 0), power -> shiftleft(1, power))"
     return (
-        requests.withColumn("request", F.from_json("payload", schema, options))
-        .selectExpr("*", f"{otlp_json.entries_sql('request')} AS entries")
+        requests.withColumn("fence", F.xxhash64("payload"))
+        .withColumn("read", F.from_json(F.expr(fenced), schema, options))
+        .selectExpr("*", f"{otlp_json.entries_sql('get(read.items, 1)')} AS entries")
         .selectExpr("*", f"{otlp_json.attribute_texts_sql('entries')} AS texts")
-        .selectExpr("*", f"{lists} AS lists")
-        .selectExpr("*", f"{sound} AS sound")
+        .selectExpr("*", f"transform(texts, text -> {parsed_list_sql('text')}) AS lists")
+        .selectExpr("*", f"{sound} AS sound", f"{strides} AS strides")
     )
 
 

@@ -178,4 +178,6 @@ def samples_to_metrics(label_sets: DataFrame, tags: Mapping[str, str]) -> DataFr
         f"""CASE WHEN name IS NULL THEN 'malformed' WHEN {kind} IS NULL THEN 'unsupported_type'
             END AS reject_reason""",
     )
-    return rows.withColumn("record_id", record_id("digest")).drop("digest")
+    # A sample may be dated after the year 2262, whose nanoseconds no longer fit in 64 bits.
+    nanos = "cast(unix_micros(time) AS decimal(20)) * 1000"
+    return rows.withColumn("record_id", record_id("digest", nanos)).drop("digest")

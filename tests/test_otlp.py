@@ -113,10 +113,17 @@ def test_a_request_of_the_wrong_shape_is_malformed_as_a_whole(spark):
     good = metric("gauge", {})
     broken = [None, "", "null", "[]", "7", "{'resourceMetrics':[]}", '{"resourceMetrics":{}}']
     broken += [payload(good)[:-1], payload(good) + " trailing", f"[{payload(good)}]"]
-    broken += [
-        payload(good, metric("gauge", bad))
-        for bad in ({"timeUnixNano": "soon"}, {"attributes": 5}, {"exemplars": "none"})
-    ]
+    # These payloads are damaged on purpose.
+    tails = [f"\n{payload(good)}", f",{payload(good)}", " garbage }", '],"items":[{},{}', "]}"]
+    broken += [payload(good) + tail for tail in tails]
+    values = [{"intValue": "abc"}, {"arrayValue": 5}, {"stringValue": 5}, {"boolValue": "yes"}, 5]
+    values += [{"arrayValue": {"values": [value]}} for value in values]
+    values += [{"kvlistValue": {"values": {}}}]
+    points = [{"timeUnixNano": "soon"}, {"exemplars": "none"}]
+    points += [{"attributes": bad} for bad in (5, "[]", {"key": "k"}, [5], [{"key": 5}])]
+    points += [{"attributes": [{"key": "k", "value": value}]} for value in values]
+    broken += [payload(good, metric("gauge", point)) for point in points]
+    broken += [payload(good | {"name": {"x": 1}}), payload(good | {"unit": 1})]
     rows = flattened(spark, *broken, "{}", '{"resourceMetrics":[{}]}\n')
     assert_rows(
         rows.select("point_no", "reject_reason", "malformed_payload"),
@@ -124,6 +131,20 @@ def test_a_request_of_the_wrong_shape_is_malformed_as_a_whole(spark):
     )
 
 
+def test_unknown_fields_and_nulls_do_not_spoil_a_request(spark):
+    unknown = {"extra": {"name": 5, "attributes": {}}}
+    pairs = [{"key": "k", "value": {"stringValue": '"name": 5'}} | unknown]
+    sent = metric("gauge", {"attributes": pairs}) | unknown | {"unit": None, "metadata": None}
+    rows = flattened(spark, f" {payload(sent)}\r\n")
+    assert_rows(rows.selectExpr("gauge.attributes:k::string"), [('"name": 5',)])
+
+
+def test_every_point_of_a_large_request_gets_its_own_attributes(spark):
+    points = [{"asInt": n, "attributes": attribute_list({"n": n})} for n in range(3000)]
+    rows = flattened(spark, payload({"name": "m", "gauge": {"dataPoints": points}}))
+    assert rows.where("gauge.attributes:n::int = gauge.value").count() == 3000
+
+
 def test_requests_reach_only_the_table_that_they_name(spark, tmp_path):
     tables = {name: MetricsTable(spark, f"{tmp_path}/tables/{name}") for name in ("prod", "stage")}
     quarantine = Quarantine(spark, f"{tmp_path}/q")
