@@ -1,18 +1,25 @@
-"""Landing raw feeds: every record ends up in a metrics table or in the quarantine."""
+"""Landing raw feeds: every record ends up in a metrics table or in the quarantine.
 
-from collections.abc import Mapping
+A feed is parsed once and written once, to a staged folder that is partitioned by destination, and
+its files are then moved into place. So the tables and the quarantine must share a file system.
+"""
+
+from collections.abc import Collection, Mapping
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.payloads import number_field
 from fleetgauge.operators.selection import keep_metrics
 from fleetgauge.operators.tagging import upsert_resource, with_record_keys
 from fleetgauge.operators.validation import with_reject_reason
 from fleetgauge.schema import METRIC_COLUMNS
-from fleetgauge.sources.metrics_table import MetricsTable
+from fleetgauge.sources.folders import Folder, publish_files, stage_files
+from fleetgauge.sources.metrics_table import APPEND_ORDER, MetricsTable
 from fleetgauge.sources.otlp import flatten_otlp
-from fleetgauge.sources.quarantine import Quarantine, rejection
+from fleetgauge.sources.quarantine import REJECTION, Quarantine, rejection
 from fleetgauge.sources.scrapes import parse_label_sets, samples_to_metrics, with_target_labels
 from fleetgauge.sources.snapshots import snapshot_label_sets
 from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN
@@ -61,7 +68,7 @@ def ingest_scrapes(
         instance="instance",
         content="line",
     )
-    _land(rows, evidence, table, quarantine, once)
+    _deliver(_stage(rows, evidence, F.lit(_code(table)), quarantine, once), [table], quarantine)
 
 
 def ingest_otlp(
@@ -83,10 +90,8 @@ def ingest_otlp(
         rows = keep_metrics(rows, keep)
     if tags:
         rows = with_record_keys(upsert_resource(rows, tags))
-    datapoint = f"to_json(struct({', '.join(METRIC_COLUMNS)}))"
-    content = f"if(point_no IS NULL, malformed_payload, {datapoint})"
-    evidence = rejection(**_VERDICT, **_REQUEST, position="point_no", content=content)
-    _land(rows, evidence, table, quarantine, once)
+    staged = _stage(rows, _otlp_evidence(), F.lit(_code(table)), quarantine, once)
+    _deliver(staged, [table], quarantine)
 
 
 def route_otlp(
@@ -100,13 +105,64 @@ def route_otlp(
 
     Any other request is quarantined whole: a misspelt name must not create a table.
     """
-    asked_for = F.col("table_name")
+    _deliver(_stage_routed(requests, tables, quarantine, once), tables.values(), quarantine)
+
+
+def replay_quarantine(
+    quarantine: Quarantine,
+    tables: Mapping[str, MetricsTable],
+    corrections: Mapping[str, str] | None = None,
+) -> None:
+    """Route again the refused requests whose table exists now, once their names are corrected.
+
+    They leave the quarantine in one step, which also records where their rows are staged. So a
+    rerun first completes a replay that was stopped, and no request lands twice.
+    """
+    for staged in quarantine.files().handovers():
+        _deliver(staged, tables.values(), quarantine)
+    refusal = F.col(REJECTION)
+    name = corrected_name(refusal["table_name"], corrections or {})
+    is_due = ((refusal["reject_reason"] == TABLE_NOT_FOUND) & name.isin(*tables)).eqNullSafe(True)
+    affected = quarantine.files().snapshot().dates_with(is_due)
+    if not affected.files:
+        return
+    rejects = affected.read()
+    requests = rejects.where(is_due).select(
+        refusal["document_id"].alias("request_id"),
+        refusal["collector_id"].alias("collector_id"),
+        refusal["arrived_at"].alias("received_at"),
+        name.alias("table_name"),
+        refusal["content"].alias("payload"),
+    )
+    staged = _stage_routed(requests, tables, quarantine, None)
+    take_effect = affected.prepare_replacement(rejects.where(~is_due), handover=staged)
+    take_effect()
+    _deliver(staged, tables.values(), quarantine)
+
+
+def corrected_name(table_name: Column, corrections: Mapping[str, str]) -> Column:
+    """What a sender meant by a table name. A name without a correction stays."""
+    meant = (F.when(table_name == wrong, right) for wrong, right in corrections.items())
+    return F.coalesce(*meant, table_name)
+
+
+def routed_records(tables: Mapping[str, MetricsTable], quarantine: Quarantine) -> DataFrame:
+    """Every record that routing wrote: its `table_name`, `service_name` and `outcome`.
+
+    Landed records also have their `time_unix_nano` and `value`.
+    """
+    outcome = f"if(reject_reason = '{TABLE_NOT_FOUND}', 'not_found', reject_reason) AS outcome"
+    records = quarantine.read().selectExpr("table_name", "service_name", outcome)
     for name, table in tables.items():
-        token = once and f"{once}-{name}"
-        ingest_otlp(requests.where(asked_for == name), table, quarantine, once=token)
-    refused = requests.where(asked_for.isNull() | ~asked_for.isin(*tables))
-    evidence = rejection(**_REQUEST, reject_reason=f"'{TABLE_NOT_FOUND}'", content="payload")
-    quarantine.append(refused.select(evidence), once)
+        landed = table.read().select(
+            F.lit(name).alias("table_name"),
+            "service_name",
+            F.lit("landed").alias("outcome"),
+            "time_unix_nano",
+            number_field("value").alias("value"),
+        )
+        records = records.unionByName(landed, allowMissingColumns=True)
+    return records
 
 
 def routing_account(
@@ -148,14 +204,46 @@ def ingest_snapshots(
     table.append(rows.selectExpr(*METRIC_COLUMNS), once)
 
 
-def _land(
-    rows: DataFrame, evidence: Column, table: MetricsTable, quarantine: Quarantine, once: str | None
-) -> None:
-    rejected = F.when(F.isnotnull("reject_reason"), evidence).alias("rejection")
-    # Both writes come from one parse. A lost executor's share is simply parsed again.
-    judged = with_reject_reason(rows).select(*METRIC_COLUMNS, rejected).persist()
-    try:
-        table.append(judged.where("rejection IS NULL").drop("rejection"), once)
-        quarantine.append(judged, once)
-    finally:
-        judged.unpersist()
+def _otlp_evidence() -> Column:
+    datapoint = f"to_json(struct({', '.join(METRIC_COLUMNS)}))"
+    content = f"if(point_no IS NULL, malformed_payload, {datapoint})"
+    return rejection(**_VERDICT, **_REQUEST, position="point_no", content=content)
+
+
+def _stage_routed(
+    requests: DataFrame, tables: Mapping[str, MetricsTable], quarantine: Quarantine, once: str | None
+) -> str:
+    codes = (F.when(F.col("table_name") == name, _code(table)) for name, table in tables.items())
+    destination = F.coalesce(*codes, F.lit(None).cast("string"))
+    rows = flatten_otlp(requests, refusal=F.when(destination.isNull(), TABLE_NOT_FOUND))
+    return _stage(rows, _otlp_evidence(), destination, quarantine, once)
+
+
+def _stage(
+    rows: DataFrame, evidence: Column, destination: Column, quarantine: Quarantine, once: str | None
+) -> str:
+    """Validate `rows` and write all of them; `destination` is the `_code` of a valid row's table."""
+    rejected = F.isnotnull("reject_reason")
+    judged = with_reject_reason(rows).select(
+        *METRIC_COLUMNS,
+        F.when(rejected, evidence).alias(REJECTION),
+        F.when(rejected, _code(quarantine)).otherwise(destination).alias("destination"),
+    )
+    dated = judged.withColumn("date", F.nvl2(REJECTION, f"{REJECTION}.arrival_date", "date"))
+    layout = ["destination", "date"]
+    laid_out = dated.sortWithinPartitions(*layout, *APPEND_ORDER)
+    return stage_files(laid_out, quarantine.location, layout, once)
+
+
+def _deliver(staged: str, tables: Collection[MetricsTable], quarantine: Quarantine) -> None:
+    for table in tables:
+        table.publish(f"{staged}/destination={_code(table)}", validated=True)
+    publish_files(quarantine.spark, f"{staged}/destination={_code(quarantine)}", quarantine.location)
+    rest = Folder(quarantine.spark, staged)
+    if rest.exists() and any(rest.data_files()):
+        raise ValueError(f"{staged} holds rows of an earlier run for a table that was not given")
+
+
+def _code(destination: MetricsTable | Quarantine) -> str:
+    """A name for a destination that is safe in a path and the same after a restart."""
+    return sha256(destination.location.encode()).hexdigest()[:16]

@@ -1,4 +1,8 @@
-"""Jobs that keep a metrics table in good order: vetting, layout and backfill."""
+"""Jobs that keep a metrics table in good order: vetting, layout, expiry and backfill."""
+
+import math
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +15,11 @@ from fleetgauge.sources.folders import append_files
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.versioned_table import VersionedTable
 
+ROWS_PER_FILE = 4_000_000
+
+# Name and id come last only to split an instant at which the whole fleet was scraped.
+_CLUSTER_ORDER = ("time", "service_name", "name", "record_id")
+
 
 def load_valid(metrics: DataFrame, table: MetricsTable, rejects_location: str) -> None:
     """Append the valid rows to `table`, and the others, whole and with their reason, elsewhere."""
@@ -24,16 +33,53 @@ def cluster_metrics(metrics: DataFrame, target: MetricsTable, ranges: int | None
     """Copy the rows to `target` in order of time and service, so that filtered reads skip files.
 
     The order is cut into `ranges` of equal size, by default as many as the input has tasks, so that
-    files keep their size as the table grows. Name and id come last in the order only to split an
-    instant at which the whole fleet was scraped.
+    files keep their size as the table grows.
     """
     cores = metrics.sparkSession.sparkContext.defaultParallelism
-    ranges = ranges or max(metrics.rdd.getNumPartitions(), cores)
-    order = ["time", "service_name", "name", "record_id"]
-    # Even identical rows must be able to go to different files.
-    marked = metrics.withColumn("_origin", F.spark_partition_id())
-    ranged = marked.repartitionByRange(ranges, *order, "_origin")
-    target.append(ranged.drop("_origin").sortWithinPartitions("date", *order))
+    ranged = _in_ranges(metrics, ranges or max(metrics.rdd.getNumPartitions(), cores))
+    target.publish(target.stage(ranged, order=_CLUSTER_ORDER))
+
+
+def compact_metrics(
+    table: MetricsTable, first: date, last: date, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Replace the files of the dates `first` to `last` by few, clustered by time and service.
+
+    Appends may go on meanwhile. A date that has had none since its last compaction is left alone.
+    """
+    take_effect = prepare_compaction(table, first, last, rows_per_file)
+    take_effect()
+
+
+def prepare_compaction(
+    table: MetricsTable, first: date, last: date, rows_per_file: int = ROWS_PER_FILE
+) -> Callable[[], None]:
+    """Do the work of `compact_metrics`, and return the one step that makes it take effect."""
+    due = table.files().snapshot(lambda day: bool(day) and first <= day <= last).dates_with_appends()
+    if not due.files:
+        return lambda: None
+    rows = due.read()
+    ranged = _in_ranges(rows, math.ceil(max(rows.count(), 1) / rows_per_file))
+    return due.prepare_replacement(ranged.sortWithinPartitions("date", *_CLUSTER_ORDER))
+
+
+def expire_metrics(table: MetricsTable, archive: MetricsTable, cutoff: date) -> None:
+    """Move to `archive` the rows whose stored date and whose time are both before `cutoff`.
+
+    If a row has only one of the two, that decides; with neither it stays. The rows leave `table` in
+    one step, which also records where they are staged, so a rerun completes a move that was stopped.
+    """
+    for staged in table.files().handovers():
+        archive.publish(staged)
+    expired = (F.greatest("date", F.to_date("time")) < cutoff).eqNullSafe(True)
+    due = table.files().snapshot(lambda day: day is None or day < cutoff).dates_with(expired)
+    if not due.files:
+        return
+    rows = due.read()
+    staged = archive.stage(rows.where(expired))
+    take_effect = due.prepare_replacement(rows.where(~expired), handover=staged)
+    take_effect()
+    archive.publish(staged)
 
 
 def merge_late_feed(table: MetricsTable, feed: DataFrame, unmatched: VersionedTable) -> DataFrame:
@@ -63,3 +109,9 @@ def column_profile(metrics: DataFrame) -> DataFrame:
         "row_count",
         "filled_rows",
     )
+
+
+def _in_ranges(metrics: DataFrame, ranges: int) -> DataFrame:
+    # Even identical rows must be able to go to different files.
+    marked = metrics.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(ranges, "date", *_CLUSTER_ORDER, "_origin").drop("_origin")

@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_PARALLEL_MOVES = 16
+
 
 class Folder:
     """A path on a Hadoop file system. Methods take names relative to it."""
@@ -19,9 +22,9 @@ class Folder:
         """Whether the file or folder is there."""
         return self._files.exists(self._path(name))
 
-    def create(self) -> None:
+    def create(self, name: str = "") -> None:
         """Make the folder, unless it is there."""
-        self._files.mkdirs(self._path())
+        self._files.mkdirs(self._path(name))
 
     def is_file(self) -> bool:
         """Whether the path names a single file."""
@@ -31,7 +34,11 @@ class Folder:
         """The names of the entries in a folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(name))]
 
-    def data_files(self, name: str) -> Iterator[str]:
+    def partitions(self, name: str = "") -> list[str]:
+        """The entries of the form `column=value`. A folder that is not there has none."""
+        return [child for child in self.children(name) if "=" in child] if self.exists(name) else []
+
+    def data_files(self, name: str = "") -> Iterator[str]:
         """The Parquet files below a folder and its partitions, relative to that folder."""
         for child in self.children(name):
             if child.endswith(".parquet"):
@@ -65,6 +72,11 @@ class Folder:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target} in {self.location}")
 
+    def hand_over(self, name: str, target: "Folder") -> None:
+        """Move a file to the same name in a folder on the same file system."""
+        if not self._files.rename(self._path(name), target._path(name)):
+            raise OSError(f"Could not move {name} from {self.location} to {target.location}")
+
     def _path(self, name: str = ""):
         return self._hadoop_path(f"{self.location}/{name}" if name else self.location)
 
@@ -74,48 +86,68 @@ def append_files(
 ) -> None:
     """Append `rows` to a Parquet folder; with a token `once`, at most once for that token.
 
-    The rows are then written to a hidden folder, a marker names that attempt as the one that
-    counts, and its files are moved into place. After a stop at any point, a call with the same
-    token does only what is left. The result is plain Parquet, so any number of streams and batch
-    jobs can share it, which Spark's own file sink does not allow.
+    Any number of streams and batch jobs can do so at the same time. With Spark's own appends they
+    could not: those share one temporary folder, and the first to finish clears it.
+    """
+    publish_files(rows.sparkSession, stage_files(rows, location, partition_by, once), location)
+
+
+def stage_files(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), once: str | None = None
+) -> str:
+    """Write `rows` to a hidden folder of their own below `location`, and return that folder.
+
+    A marker names the attempt that counts for the token `once`. A later call with that token writes
+    nothing and returns the same folder, with whatever has not been published from it yet.
     """
-    writer = rows.write.partitionBy(*partition_by)
-    if once is None:
-        writer.mode("append").parquet(location)
-        return
-    folder = Folder(rows.sparkSession, location)
-    marker = f"_staging/{once}/chosen"
+    folder, token = Folder(rows.sparkSession, location), once or uuid.uuid4().hex
+    marker = f"_staging/{token}/chosen"
     if not folder.exists(marker):
-        attempt = f"_staging/{once}/{uuid.uuid4().hex}"
-        writer.parquet(f"{folder.location}/{attempt}")
+        attempt = f"_staging/{token}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{folder.location}/{attempt}")
         folder.publish_text(marker, attempt)
-    attempt = folder.read_text(marker)
-    for file in list(folder.data_files(attempt)):
-        folder.move(f"{attempt}/{file}", file)
+    return f"{folder.location}/{folder.read_text(marker)}"
+
+
+def publish_files(spark: SparkSession, staged: str, location: str) -> list[str]:
+    """Move the files that are still in `staged` to `location`, side by side, and name them."""
+    source, target = Folder(spark, staged), Folder(spark, location)
+    files = list(source.data_files()) if source.exists() else []
+    for partition in {file.rpartition("/")[0] for file in files}:
+        target.create(partition)
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda file: source.hand_over(file, target), files))
+    return files
 
 
 def read_files(
-    spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, location: str | list[str], schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read Parquet or JSON lines with a declared schema. A line that does not fit is an error."""
     reader = spark.read.schema(schema).format(file_format).option("mode", "FAILFAST")
     return reader.load(location).selectExpr(*schema.fieldNames())
 
 
+def relist_files(rows: DataFrame) -> None:
+    """Make later uses of `rows` read the files that are there now, not those at its creation."""
+    rows._jdf.queryExecution().analyzed().refresh()
+
+
 def stream_files(
     spark: SparkSession,
     location: str,
     schema: StructType,
     file_format: str = "parquet",
-    max_files_per_batch: int = 1000,
+    max_files_per_batch: int | None = 1000,
 ) -> DataFrame:
     """Follow a folder, or one file, as a stream. A backlog is worked off in bounded batches."""
     if Folder(spark, location).is_file():
         # Spark streams only from folders and patterns, so name the file by a pattern.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).format(file_format)
-    reader = reader.options(mode="FAILFAST", maxFilesPerTrigger=max_files_per_batch)
+    reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.load(location).selectExpr(*schema.fieldNames())
 
 

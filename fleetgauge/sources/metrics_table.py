@@ -1,25 +1,34 @@
-"""The metrics table: append-only Parquet, partitioned by date, in a folder or in the catalog."""
+"""The metrics table: Parquet, partitioned by date, in a folder or in the catalog."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgauge.operators.selection import trust_dates
 from fleetgauge.schema import (
     METRIC_COLUMNS,
     TYPED_METRICS,
     require_metrics_schema,
     require_schema,
 )
-from fleetgauge.sources.folders import Folder, append_files, read_files, stream_files
+from fleetgauge.sources.dated_files import DatedFiles, partition_date
+from fleetgauge.sources.folders import Folder, publish_files, read_files, stage_files, stream_files
+from fleetgauge.sources.quarantine import REJECTION
 
 # How tables are named, and the property that tells writers which layout a table has.
 TABLE_SUFFIX = "_otel_metrics"
 VERSION_PROPERTY, SCHEMA_VERSION = "otel.schemaVersion", "v2"
 
+# Queries ask for a few metrics over a short time, so this order lets them skip most of a file.
+APPEND_ORDER = ("name", "time")
+
 _CATALOG_NAME = re.compile(r"\w+(\.\w+)*", re.ASCII)
+# Markers in a table's folder: every append has had its dates checked; some row failed that check.
+_DATES_CHECKED, _STRAY_DATES = "_dates_checked", "_stray_dates"
 
 
 @dataclass(frozen=True)
@@ -40,11 +49,10 @@ class MetricsTable:
     @classmethod
     def create(cls, spark: SparkSession, location: str, schema: StructType = TYPED_METRICS) -> Self:
         """An empty table in a folder, or the one that is there, provided it has this schema."""
-        folder = Folder(spark, location)
-        folder.create()
-        if any(not entry.startswith(("_", ".")) for entry in folder.children()):
-            require_schema(spark.read.parquet(location), schema)
-        return cls(spark, location, schema)
+        table = cls(spark, location, schema)
+        if not table._start_if_empty():
+            require_schema(table._as_stored(), schema)
+        return table
 
     @classmethod
     def provision(
@@ -64,7 +72,9 @@ class MetricsTable:
             USING parquet PARTITIONED BY (date)
             TBLPROPERTIES ('{VERSION_PROPERTY}' = '{SCHEMA_VERSION}')
         """)
-        return cls.named(spark, name)
+        table = cls.named(spark, name)
+        table._start_if_empty()
+        return table
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Self:
@@ -76,14 +86,23 @@ class MetricsTable:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Self:
         """The table stored at `location`, after checking the schema of its files."""
-        return cls(spark, location, require_metrics_schema(spark.read.parquet(location)))
+        return cls(spark, location, require_metrics_schema(cls(spark, location)._as_stored()))
+
+    def files(self) -> DatedFiles:
+        """The table's files, for the jobs that rewrite some of its dates."""
+        return DatedFiles(self.spark, self.location, self.schema)
 
     def read(self) -> DataFrame:
-        """All rows, with the columns in their declared order."""
-        if self.name is None:
-            return read_files(self.spark, self.location, self.schema)
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).selectExpr(*METRIC_COLUMNS)
+        """All rows, with the columns in their declared order.
+
+        As long as no row with a wrong date has been appended, lookbacks skip whole dates.
+        """
+        if self.name is None or self.files().is_rewritten():
+            rows = self.files().read()
+        else:
+            self.spark.catalog.refreshTable(self.name)
+            rows = self.spark.table(self.name).selectExpr(*METRIC_COLUMNS)
+        return trust_dates(rows) if self._has_right_dates() else rows
 
     def stream(self, max_files_per_batch: int = 1000) -> DataFrame:
         """All rows, and those appended later, as a stream."""
@@ -95,13 +114,43 @@ class MetricsTable:
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add `rows`, matching columns by name. With a token `once`, a repeat adds nothing."""
+        self.publish(self.stage(rows, once))
+
+    def stage(
+        self, rows: DataFrame, once: str | None = None, order: Sequence[str] = APPEND_ORDER
+    ) -> str:
+        """The first half of an append: write `rows` where no reader sees them, and say where."""
         require_schema(rows, self.schema)
-        if self.name is not None and once is None:
-            rows.select(self.spark.table(self.name).columns).write.insertInto(self.name)
-            return
-        append_files(rows.selectExpr(*METRIC_COLUMNS), self.location, ["date"], once)
-        if self.name is not None:
-            self.spark.catalog.recoverPartitions(self.name)
+        laid_out = rows.selectExpr(*METRIC_COLUMNS).sortWithinPartitions("date", *order)
+        return stage_files(laid_out, self.location, ["date"], once)
+
+    def publish(self, staged: str, validated: bool = False) -> None:
+        """The second half, which can be repeated. `validated` rows need no check of their dates."""
+        partitions = Folder(self.spark, staged).partitions()
+        if partitions and not validated and self._has_right_dates():
+            rows = read_files(self.spark, staged, self.schema).where("time IS NOT NULL")
+            if not rows.where("date IS DISTINCT FROM to_date(time)").isEmpty():
+                self.files().folder().create(_STRAY_DATES)
+        publish_files(self.spark, staged, self.location)
+        if partitions and self.name is not None:
+            days = (f"'{day}'" if day else "NULL" for day in map(partition_date, partitions))
+            added = " ".join(f"PARTITION (date = {day})" for day in days)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+
+    def _as_stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.files().schema_source()).drop(REJECTION)
+
+    def _start_if_empty(self) -> bool:
+        folder = self.files().folder()
+        folder.create()
+        entries = folder.children()
+        if is_empty := all(entry.startswith(("_", ".")) for entry in entries):
+            folder.create(_DATES_CHECKED)
+        return is_empty
+
+    def _has_right_dates(self) -> bool:
+        folder = self.files().folder()
+        return folder.exists(_DATES_CHECKED) and not folder.exists(_STRAY_DATES)
 
 
 def _sql_text(text: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from fleetgauge.schema import INT, LONG, STRING, TIMESTAMP, record
-from fleetgauge.sources.folders import append_files, read_files
+from fleetgauge.sources.dated_files import DatedFiles
 
 REJECTS = record(
     reject_reason=STRING,
@@ -25,17 +25,21 @@ REJECTS = record(
     arrival_date=DateType(),
 )
 
+# Landed and rejected rows come from one write, so all their files have this column. It holds a row
+# of `REJECTS` in the quarantine, and is null in a metrics table.
+REJECTION = "rejection"
+
 
 def rejection(**columns: str) -> Column:
     """A row of `REJECTS` as a struct, from SQL expressions. Columns that are not given are null."""
     given = columns | {"arrival_date": columns["arrived_at"]}
     values = ", ".join(given.get(name, "NULL") for name in REJECTS.fieldNames())
-    return F.expr(f"cast(struct({values}) AS {REJECTS.simpleString()}) AS rejection")
+    return F.expr(f"cast(struct({values}) AS {REJECTS.simpleString()})")
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """An append-only table of `REJECTS`, shared by both feeds.
+    """A table of `REJECTS`, shared by both feeds.
 
     `document_id` is the id of the scrape or request, `position` the line or datapoint in it (null
     if it was rejected whole) and `content` the rejected text.
@@ -44,11 +48,11 @@ class Quarantine:
     spark: SparkSession
     location: str
 
-    def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add the `rejection` of each row that has one, at most once for a token `once`."""
-        rejects = rows.where("rejection IS NOT NULL").select("rejection.*")
-        append_files(rejects, self.location, ["arrival_date"], once)
+    def files(self) -> DatedFiles:
+        """The stored form: the column `REJECTION`, partitioned by the `date` of arrival."""
+        return DatedFiles(self.spark, self.location, record(**{REJECTION: REJECTS}, date=DateType()))
 
     def read(self) -> DataFrame:
-        """Everything rejected so far."""
-        return read_files(self.spark, self.location, REJECTS)
+        """Everything that has been rejected and not landed since."""
+        rejects = self.files().read().select(f"{REJECTION}.*", "date")
+        return rejects.withColumn("arrival_date", F.col("date")).drop("date")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import SECOND
-from fleetgauge.jobs.ingest import ingest_otlp, ingest_scrapes
+from fleetgauge.jobs.ingest import ingest_otlp, ingest_scrapes, route_otlp
+from fleetgauge.sources.folders import relist_files
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.quarantine import Quarantine
 from fleetgauge.streaming.running import batch_token, start_batches
@@ -27,10 +28,14 @@ def start_scrape_ingest(
     tags: Mapping[str, str] = FLEET_TAGS,
     every: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
-    """Land a stream of scrapes as `ingest_scrapes` does. `every=None` stops when caught up."""
+    """Land a stream of scrapes as `ingest_scrapes` does. `every=None` stops when caught up.
+
+    The files of `targets` are listed anew for each batch, so targets can be added while it runs.
+    """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         once = batch_token(batch, batch_id)
+        relist_files(targets)
         ingest_scrapes(batch, targets, table, quarantine, keep=keep, tags=tags, once=once)
 
     return start_batches(scrapes, land, checkpoint, every)
@@ -53,3 +58,19 @@ def start_otlp_ingest(
         ingest_otlp(batch, table, quarantine, keep=keep, tags=tags, once=once)
 
     return start_batches(requests, land, checkpoint, every)
+
+
+def start_otlp_routing(
+    requests: DataFrame,
+    tables: Mapping[str, MetricsTable],
+    quarantine: Quarantine,
+    checkpoint: str,
+    *,
+    every: timedelta | None = FLUSH_INTERVAL,
+) -> StreamingQuery:
+    """Deliver a stream of requests as `route_otlp` does. `every=None` stops when caught up."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        route_otlp(batch, tables, quarantine, once=batch_token(batch, batch_id))
+
+    return start_batches(requests, land, checkpoint, every)

@@ -14,6 +14,12 @@ _JVM_OPTIONS = (
 )
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = create_session(
@@ -39,19 +45,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     """A dataset of three hosts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def fleet() -> str:
     """A dataset of thirty hosts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_fleet() -> str:
     """A dataset of three hundred hosts, enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

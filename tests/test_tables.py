@@ -85,18 +85,18 @@ def test_a_folder_cannot_be_reused_for_the_other_encoding(spark, table):
 
 def test_an_append_that_stopped_halfway_is_completed_once(spark, table, monkeypatch):
     rows = frame(spark, [gauge("temp_c", -86400 * day, day) for day in range(4)])
-    move, moved = Folder.move, []
+    hand_over = Folder.hand_over
 
-    def fail_on_the_third(folder, source, target):
-        moved.append(target)
-        if len(moved) == 3:
+    def fail_on_one_date(folder, name, target):
+        if name.startswith("date=2024-01-29"):
             raise OSError("stopped")
-        move(folder, source, target)
+        hand_over(folder, name, target)
 
-    monkeypatch.setattr(Folder, "move", fail_on_the_third)
+    monkeypatch.setattr(Folder, "hand_over", fail_on_one_date)
     with pytest.raises(OSError):
         table.append(rows, once="batch")
-    assert table.read().count() == 1
+    assert table.read().count() < 4
+    monkeypatch.undo()
     table.append(rows, once="batch")
     table.append(rows, once="batch")
     assert whole_rows(table.read()) == whole_rows(rows)
