@@ -14,7 +14,6 @@ from fleetgauge.operators.ranking import top_k
 from fleetgauge.operators.selection import on_dates, recent, timed
 from fleetgauge.operators.sequences import SPAN
 from fleetgauge.operators.series import gauge_samples, time_buckets
-from fleetgauge.session import materialize
 from fleetgauge.sources.otlp import datapoints
 from fleetgauge.sources.scrapes import has_sample
 from fleetgauge.vocabulary import GPU_METRIC_PREFIX, INSTANCE_KEY
@@ -46,12 +45,14 @@ def recent_samples(metrics: DataFrame, now: datetime | None = None, k: int = 20)
     labels = ["host", "cloud", "region", "gpu_idx"]
     today = utc_instant(now).date()
     rows = on_dates(metrics, today, today)
-    # Labels break ties, but the times alone already rule out nearly every row.
-    moment = F.expr("coalesce(unix_micros(time), -9223372036854775807)").alias("moment")
-    cutoff = top_k(rows.select(moment), [F.desc("moment")], k).agg(F.min("moment")).scalar()
+    # Labels break ties, but the times alone rule out nearly every row, and already at the scan.
+    times = top_k(timed(rows).select("time"), [F.desc("time")], k)
+    found, cutoff = times.agg(F.count("*"), F.unix_micros(F.min("time"))).first()
+    if found == k > 0:
+        rows = rows.where(f"time >= timestamp_micros({cutoff})")
     ties = ["name", "host", "gpu_idx", "record_id", "service_name", "value", "cloud", "region"]
     newest = top_k(
-        gauge_samples(rows.where(moment >= cutoff), labels, "service_name"),
+        gauge_samples(rows, labels, "service_name"),
         [F.desc("time"), *map(F.asc_nulls_last, ties)],
         k,
     )
@@ -112,8 +113,7 @@ def delivery_lag(
     """Per collector, how often it resent a request and how long its datapoints took to arrive."""
     lag = seconds_between("time", "received_at")
     points = timed(datapoints(requests, attributes=False))
-    # Stored, because the percentiles look at the lags twice and parsing is the expensive part.
-    lags = materialize(fold(points, ["collector_id", lag.alias("value")], {"n": row_count()}))
+    lags = fold(points, ["collector_id", lag.alias("value")], {"n": row_count()})
     delays = exact_percentiles(
         lags,
         ["collector_id"],

@@ -47,7 +47,6 @@ def gpu_scorecard(
         *latest,
         F.max("xid").alias("max_xid"),
         F.count_if(is_throttled()).alias("throttled_scrapes"),
-        domain=select_gauges(rows, "util_pct").select("gauge.value"),
     )
     status = F.expr(f"""
         CASE

@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.analytics.catalog import fold_by_series
 from fleetgauge.analytics.utilization import REGION, UTIL_PERCENTILES
+from fleetgauge.functions.attributes import attribute, canonical_json
 from fleetgauge.functions.clock import HOUR, slot_start
-from fleetgauge.operators.measures import row_count
+from fleetgauge.functions.payloads import point_attributes
 from fleetgauge.operators.selection import recent, timed
-from fleetgauge.operators.series import gauge_samples, select_gauges, with_labels
+from fleetgauge.operators.series import gauge_samples, select_gauges
+from fleetgauge.vocabulary import LABELS
 
 # Sketch sizes, with the error that each allows.
 _PERCENTILE_ACCURACY = 1000  # rank off by at most 0.1%
@@ -62,23 +63,21 @@ def daily_temperature(summaries: DataFrame) -> DataFrame:
 
 
 def approx_active_series(metrics: DataFrame) -> DataFrame:
-    """Per service and hour, its rows and estimates of its distinct series and GPUs."""
-    keys = [
-        "service_name",
-        slot_start("time", HOUR).alias("hour"),
-        "name",
-        F.expr("gauge IS NOT NULL AS is_gauge"),
-    ]
-    series = fold_by_series(timed(metrics), keys, {"rows": row_count()})
-    members = {"series": "to_json(struct(name, series_id))", "gpus": "if(is_gauge, gpu_uuid, NULL)"}
-    # The sketch skips empty text, so every member gets a leading character.
+    """Per service and hour, its rows and estimates of its distinct series and GPUs.
+
+    Rows go straight into the sketches, so nothing else is shuffled.
+    """
+    attributes = map(canonical_json, ["resource.attributes", point_attributes()])
+    members = {
+        "series": F.xxhash64(F.isnull("name"), "name", *attributes),
+        # The sketch skips empty text, so a uuid gets a leading character.
+        "gpus": F.concat(F.lit("="), attribute("gauge.attributes", LABELS["gpu_uuid"])),
+    }
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg('=' || {member}, {_HLL_BITS})) AS {name}")
-        for name, member in members.items()
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, _HLL_BITS)).alias(name) for name in members
     ]
-    labelled = with_labels(series, ["gpu_uuid"], "point_text")
-    rows = F.sum("rows").alias("row_count")
-    return labelled.groupBy("service_name", "hour").agg(rows, *estimates)
+    hours = timed(metrics).withColumns(members | {"hour": slot_start("time", HOUR)})
+    return hours.groupBy("service_name", "hour").agg(F.count("*").alias("row_count"), *estimates)
 
 
 def approx_noisy_hosts(metrics: DataFrame, share: float = 0.01) -> DataFrame:

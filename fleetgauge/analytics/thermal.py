@@ -1,15 +1,16 @@
 """Which GPUs run hot, and where does heat cost clock speed?"""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between
+from fleetgauge.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between, slot_number
 from fleetgauge.operators.measures import highest, lowest, row_count, total
 from fleetgauge.operators.ranking import latest_per, top_k
 from fleetgauge.operators.selection import recent
-from fleetgauge.operators.sequences import overlapping_slices, runs
+from fleetgauge.operators.sequences import runs
 from fleetgauge.operators.series import (
     fold_by_labels,
     gauge_samples,
@@ -23,8 +24,9 @@ from fleetgauge.vocabulary import HOT_C, RATED_CLOCK_MHZ
 THROTTLE_GAUGES = ("temp_c", "sm_clock_mhz")
 THROTTLE_LABELS = ("cloud", "host", "gpu_uuid")
 
-# After this many time constants a reading's weight is 1e-26, far below what a double can show.
-_MEMORY_IN_TIME_CONSTANTS = 60
+_TIME_CONSTANTS_PER_SLICE = 5
+# Decay over this many slices, exp(-1500), takes even the largest double to exactly zero.
+_SLICES_TO_UNDERFLOW = 300
 
 
 def is_throttled(hot_c: float = HOT_C, rated_mhz: float = RATED_CLOCK_MHZ) -> Column:
@@ -113,24 +115,58 @@ def throttle_episodes(
 def smoothed_temperature(metrics: DataFrame, time_constant: timedelta = MINUTE) -> DataFrame:
     """Every temperature reading with its exponential moving average, weighted by elapsed time.
 
-    The recurrence s = w * previous + (1 - w) * value, with w = exp(-elapsed / time_constant), is
-    a running sum once every term is scaled by exp(time / time_constant). Measuring time from the
-    start of each slice keeps that factor within the range of a double.
+    The recurrence is s = w * previous + (1 - w) * value, with w = exp(-elapsed / time_constant).
+    It is linear, so each short slice of a GPU's history reduces to a decay and an offset. These are
+    chained per GPU, which gives every slice the exact value that it starts from.
     """
-    memory = _MEMORY_IN_TIME_CONSTANTS * time_constant
-    length = 4 * memory
-    sliced = overlapping_slices(gpu_readings(metrics, "temp_c"), memory, length)
-    in_order = Window.partitionBy("gpu_uuid", "slice").orderBy("time")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    elapsed = micros_between(F.lag("time").over(in_order), "time") / micros(time_constant)
-    age = (F.unix_micros("time") - F.col("slice") * micros(length)) / micros(time_constant)
-    weighted = sliced.withColumns(
-        {"share": F.coalesce(-F.expm1(-elapsed), F.lit(1.0)), "scale": F.exp(age)}
+
+    def elapsed(earlier: Column | str, later: str) -> Column:
+        return micros_between(earlier, later) / micros(time_constant)
+
+    own_slice = slot_number("time", _TIME_CONSTANTS_PER_SLICE * time_constant)
+    in_slice = Window.partitionBy("gpu_uuid", "slice").orderBy("time")
+    readings = gpu_readings(metrics, "temp_c").withColumn("slice", own_slice)
+    weighted = readings.withColumns(
+        {
+            "share": -F.expm1(-elapsed(F.lag("time").over(in_slice), "time")),
+            "age": elapsed(F.min("time").over(in_slice), "time"),
+        }
+    )
+    # What the readings after a slice's first have added. The scale is at most 1: nothing overflows.
+    scale = F.exp(F.col("age") - _TIME_CONSTANTS_PER_SLICE)
+    added = F.sum(F.expr("share * temp_c") * scale).over(in_slice) / scale
+    local = weighted.withColumn("added", F.coalesce(added, F.lit(0.0)))
+
+    slices = local.groupBy("gpu_uuid", "slice").agg(
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.min_by("temp_c", "time").alias("first_c"),
+        F.max_by("added", "time").alias("added"),
+        F.min("temp_c").alias("low_c"),
+        F.max("temp_c").alias("high_c"),
+    )
+    history = Window.partitionBy("gpu_uuid").orderBy("slice")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.coalesce(elapsed(F.lag("last_time").over(history), "first_time"), F.lit(math.inf))
+    length, opening = elapsed("first_time", "last_time"), F.expr("-expm1(-gap) * first_c")
+    step = F.struct(
+        F.exp(-F.col("gap") - length).alias("decay"),
+        (opening * F.exp(-length) + F.col("added")).alias("offset"),
     )
-    average = F.sum(F.expr("share * temp_c * scale")).over(so_far) / F.col("scale")
+    steps = F.collect_list(step).over(history.rangeBetween(-_SLICES_TO_UNDERFLOW, -1))
+    carried = F.aggregate("steps", F.lit(0.0), lambda value, x: value * x["decay"] + x["offset"])
+    chained = slices.withColumn("gap", gap).withColumn("steps", steps)
+    seeds = chained.select(
+        "gpu_uuid",
+        "slice",
+        (carried * F.exp(-F.col("gap")) + opening).alias("seed_c"),
+        F.min("low_c").over(earlier).alias("low_c"),
+        F.max("high_c").over(earlier).alias("high_c"),
+    )
+
     # Floating-point error must not take an average outside the values that it averages.
-    coolest, hottest = F.min("temp_c").over(so_far), F.max("temp_c").over(so_far)
-    bounded = F.least(F.greatest(average, coolest), hottest)
-    smoothed = weighted.withColumn("smoothed_c", bounded).where("NOT is_copy")
-    return smoothed.select("gpu_uuid", "time", "temp_c", "smoothed_c")
+    coolest = F.least("low_c", F.min("temp_c").over(in_slice))
+    hottest = F.greatest("high_c", F.max("temp_c").over(in_slice))
+    bounded = F.least(F.greatest(F.expr("seed_c * exp(-age) + added"), coolest), hottest)
+    seeded = local.join(seeds, ["gpu_uuid", "slice"])
+    return seeded.select("gpu_uuid", "time", "temp_c", bounded.alias("smoothed_c"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, MINUTE, micros, slot_start
+from fleetgauge.functions.payloads import is_finite
 from fleetgauge.operators.measures import Measures, fold, highest, lowest, refold, row_count, total
 from fleetgauge.operators.percentiles import exact_percentiles
 from fleetgauge.operators.selection import recent, timed
@@ -29,13 +30,9 @@ def utilization_percentiles(
 ) -> DataFrame:
     """Exact median, p95 and p99 of the pooled utilization samples of each cloud and region."""
     rows = select_gauges(recent(metrics, lookback, now), "util_pct")
-    return exact_percentiles(
-        gauge_samples(rows, REGION),
-        REGION,
-        UTIL_PERCENTILES,
-        F.count("*").alias("samples"),
-        domain=rows.select("gauge.value"),
-    ).orderBy(*REGION)
+    counts = fold(gauge_samples(rows, REGION), [*REGION, "value"], {"n": row_count()})
+    samples = F.sum("n").alias("samples")
+    return exact_percentiles(counts, REGION, UTIL_PERCENTILES, samples, weight="n").orderBy(*REGION)
 
 
 def underutilized_gpus(
@@ -47,8 +44,7 @@ def underutilized_gpus(
     """GPUs whose p95 utilization is below `threshold`, least busy first. One sample is enough."""
     rows = select_gauges(recent(metrics, lookback, now), "util_pct")
     levels = fold_by_labels(with_level(rows, threshold), PLACED_GPU, ["level"], level_measures())
-    idle = below_threshold(levels, PLACED_GPU, threshold, domain=rows.select("gauge.value"))
-    return idle.orderBy("util_avg")
+    return below_threshold(levels, PLACED_GPU, threshold).orderBy("util_avg")
 
 
 def with_level(metrics: DataFrame, threshold: float, value: str = GAUGE_VALUE) -> DataFrame:
@@ -67,9 +63,7 @@ def level_measures(value: str = GAUGE_VALUE) -> Measures:
     return {"value": lowest(util), "level_sum": total(util), "rows": row_count()}
 
 
-def below_threshold(
-    levels: DataFrame, keys: Sequence[str], threshold: float, domain: DataFrame | None = None
-) -> DataFrame:
+def below_threshold(levels: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """From `level_measures` per group and level, the groups whose p95 is below `threshold`."""
     return exact_percentiles(
         levels,
@@ -78,7 +72,6 @@ def below_threshold(
         F.expr("sum(level_sum) / sum(rows) FILTER (WHERE value IS NOT NULL) AS util_avg"),
         F.sum("rows").alias("samples"),
         weight="rows",
-        domain=domain,
     ).where(F.col("util_p95") < threshold)
 
 
@@ -91,10 +84,12 @@ def idle_hosts(
     """Hosts whose GPUs were all underutilized, with the watts that releasing them would save.
 
     A GPU that reported power but no utilization is not known to be idle and keeps its host off.
+    Rows without a finite value say nothing, not even that their GPU exists.
     """
     host = (*REGION, "host")
     gpu = (*host, "gpu_idx", "gpu_uuid")
-    rows = select_gauges(recent(metrics, lookback, now), "util_pct", "power_w")
+    usable = recent(metrics, lookback, now).where(is_finite(GAUGE_VALUE))
+    rows = select_gauges(usable, "util_pct", "power_w")
     power = gauge_value("power_w")
     measures = {
         **level_measures(),
@@ -108,7 +103,6 @@ def idle_hosts(
         {"util_p95": 0.95},
         F.expr("sum(power_sum) / sum(power_rows) AS watts"),
         weight="rows",
-        domain=select_gauges(rows, "util_pct").select("gauge.value"),
     )
     hosts = gpus.groupBy(*host).agg(
         F.count("*").alias("gpus"),
@@ -143,7 +137,6 @@ def fleet_utilization_rollup(metrics: DataFrame) -> DataFrame:
         F.count_distinct("gpu_uuid").alias("gpus"),
         F.expr("sum(value * n) / sum(n) AS util_avg"),
         weight="n",
-        domain=rows.select("gauge.value"),
     ).select("level", *REGION, "host", "samples", "gpus", "util_avg", "util_p95")
 
 

@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, slot_start
 from fleetgauge.functions.columns import map_of
 from fleetgauge.operators.joins import lookup_join
-from fleetgauge.operators.ranking import number_rows
 from fleetgauge.operators.selection import keep_metrics
 from fleetgauge.schema import INT, OTLP_REQUESTS, TIMESTAMP, extended
 from fleetgauge.session import materialize
@@ -26,6 +25,8 @@ from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN, LABELS, LOCATION_KEY
 # Requests that `ingest_otlp` can land, together with their place in their collector's flow.
 EXPORTED_REQUESTS = extended(OTLP_REQUESTS, slot_start=TIMESTAMP, batch_no=INT)
 
+MAX_POINTS, MAX_WAIT = 500, 5 * SECOND
+
 _SLOT = ("collector_id", "slot_start")
 _BATCH = (*_SLOT, "batch_no")
 
@@ -38,8 +39,8 @@ def otlp_batches(
     *,
     keep: str = KEEP_PATTERN,
     tags: Mapping[str, str] = FLEET_TAGS,
-    max_points: int = 500,
-    max_wait: timedelta = 5 * SECOND,
+    max_points: int = MAX_POINTS,
+    max_wait: timedelta = MAX_WAIT,
 ) -> DataFrame:
     """Turn scrapes into `EXPORTED_REQUESTS` for the table `table_name`.
 
@@ -50,7 +51,7 @@ def otlp_batches(
     samples = explode_samples(_with_attribute_json(label_sets, collectors, tags))
     kept = keep_metrics(samples, keep).where(F.col("type").isin(*KIND_BY_TYPE))
     slotted = kept.withColumn("slot_start", slot_start("scrape_time", max_wait))
-    # Stored, so that the bodies are parsed once and the numbering reads only four columns.
+    # Stored, so that the bodies are parsed once and the numbering reads only three columns.
     points = materialize(slotted.drop("job", "instance", "scrape_time", "line", "labels"))
     return _payloads(_with_batch_no(points, max_points)).select(
         F.xxhash64(*_BATCH).alias("request_id"),
@@ -68,8 +69,8 @@ def write_requests(requests: DataFrame, location: str) -> None:
     requests.write.json(location)
 
 
-def read_exported(spark: SparkSession, location: str) -> DataFrame:
-    """Read back what `write_requests` wrote."""
+def read_exported(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Read back what `write_requests` wrote, or some of its files."""
     return read_files(spark, location, EXPORTED_REQUESTS, "json")
 
 
@@ -97,16 +98,15 @@ def _attribute_json(texts: Column) -> Column:
 
 
 def _with_batch_no(points: DataFrame, max_points: int) -> DataFrame:
-    """Only the keys are numbered. The points then look up which lines went to which batch."""
-    order = ["scrape_id", "line_no"]
-    cuts = (
-        number_rows(points.select(*_SLOT, *order), _SLOT, order)
-        .groupBy("scrape_id", F.expr(f"int((position - 1) div {max_points}) + 1 AS batch_no"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    )
-    in_cut = F.expr("scrape_id = cut_scrape AND line_no BETWEEN first_line AND last_line")
-    # Every point has its cut. The join is outer only so that Spark never broadcasts the points.
-    return points.join(cuts.withColumnRenamed("scrape_id", "cut_scrape"), in_cut, "left")
+    """A point's place in its slot is its place in its scrape, after the points of earlier scrapes."""
+    so_far = F.sum("count").over(Window.partitionBy(*_SLOT).orderBy("scrape_id"))
+    scrapes = points.groupBy(*_SLOT, "scrape_id").count()
+    offsets = scrapes.select("scrape_id", (so_far - F.col("count")).alias("points_before"))
+    in_scrape = F.row_number().over(Window.partitionBy("scrape_id").orderBy("line_no"))
+    # Every point has its offset. The join is outer only so that Spark never broadcasts the points.
+    placed = points.withColumn("in_scrape", in_scrape).join(offsets, "scrape_id", "left")
+    batch_no = F.expr(f"int((points_before + in_scrape - 1) div {max_points}) + 1")
+    return placed.withColumn("batch_no", batch_no)
 
 
 def _payloads(points: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The fleet report: the nine standard queries, answered for one instant and published together."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.analytics import arrivals, faults, memory, power, thermal, utilization
-from fleetgauge.functions.clock import utc_instant
+from fleetgauge.functions.clock import HOUR, utc_instant
+from fleetgauge.jobs.concurrency import side_by_side
+from fleetgauge.operators.selection import recent
+from fleetgauge.operators.series import select_gauges
 from fleetgauge.schema import require_metrics_schema
+from fleetgauge.session import materialize
 from fleetgauge.sources.versioned_table import VersionedTable
 
 FLEET_QUERIES = {
@@ -25,24 +27,37 @@ FLEET_QUERIES = {
     "recent_samples": arrivals.recent_samples,
 }
 
+# These queries read no more than the last hour of these gauges, so they share one scan.
+_SHARING = (
+    "utilization_percentiles",
+    "hottest_gpus",
+    "memory_pressure",
+    "underutilized_gpus",
+    "thermal_throttling",
+)
+_SHARED_GAUGES = ("util_pct", "temp_c", "sm_clock_mhz", "used_mib", "free_mib")
+
 
 def publish_fleet_report(metrics: DataFrame, folder: str, now: datetime | None = None) -> DataFrame:
     """Publish each fleet query's result under its name in `folder`, replacing the last one.
 
-    All queries share `now` and the file listing of `metrics`, so they see the same rows. They are
-    submitted side by side, which lets one's scan use the cores that another's last stage leaves
-    idle. Returns one row per query with the size of its published result.
+    All queries share `now` and the file listing of `metrics`, so they see the same rows. Returns
+    one row per query with the size of its published result.
     """
     require_metrics_schema(metrics)
     spark, now = metrics.sparkSession, utc_instant(now)
 
-    def publish(name: str) -> None:
-        published(spark, folder, name).replace(FLEET_QUERIES[name](metrics, now))
+    def publish(name: str, rows: DataFrame) -> None:
+        published(spark, folder, name).replace(FLEET_QUERIES[name](rows, now))
+
+    def publish_from_one_scan() -> None:
+        last_hour = select_gauges(recent(metrics, HOUR, now), *_SHARED_GAUGES)
+        gauge = F.struct("gauge.value", "gauge.attributes").alias("gauge")
+        extract = materialize(last_hour.select("record_id", "time", "date", "name", gauge))
+        side_by_side(spark, [partial(publish, name, extract) for name in _SHARING])
 
-    with ThreadPoolExecutor(len(FLEET_QUERIES)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(publish), n) for n in FLEET_QUERIES]
-    for query in started:
-        query.result()
+    others = [partial(publish, name, metrics) for name in FLEET_QUERIES if name not in _SHARING]
+    side_by_side(spark, [publish_from_one_scan, *others])
 
     sizes = [
         published(spark, folder, name)

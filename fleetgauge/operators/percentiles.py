@@ -17,14 +17,12 @@ def exact_percentiles(
     fractions: Mapping[str, float],
     *aggregates: Column,
     weight: str | None = None,
-    domain: DataFrame | None = None,
-    max_buffered_values: int = MAX_BUFFERED_VALUES,
 ) -> DataFrame:
     """Per group, linearly interpolated percentiles of the column `value`, and other `aggregates`.
 
-    Gauges are quantised, so even a huge group has few distinct values, and one shuffle of merged
-    counters gives the answer. That is checked first. Values that are too varied for it are ranked
-    across the cluster instead, with the same result.
+    `rows` are computed once and stored, so fold them by group and value first. Gauges are quantised,
+    and even a huge group then has few rows, whose counters one task merges. A group with more than
+    `MAX_BUFFERED_VALUES` rows is ranked across the cluster instead, with the same result.
 
     Args:
         rows: The samples. `value` must be finite or null; nulls are skipped.
@@ -32,24 +30,32 @@ def exact_percentiles(
         fractions: The output columns and their percentiles, from 0 to 1.
         aggregates: Further aggregates over the same groups.
         weight: A column that says how many samples each row stands for.
-        domain: One column with every value in `rows`, if that is cheaper to scan than `rows`.
-        max_buffered_values: The most distinct values that one task may count for a group.
     """
     frequency = F.lit(1) if weight is None else F.col(weight)
-    values = rows.select("value") if domain is None else domain.toDF("value")
-    if values.agg(F.approx_count_distinct("value")).first()[0] <= max_buffered_values:
-        found = F.percentile("value", list(fractions.values()), frequency).alias("_percentiles")
+    wanted, group = list(fractions.values()), F.struct(*keys).alias("_group")
+    rows, size = _stored(rows)
+    large = rows.groupBy(group).count().where(F.col("count") > MAX_BUFFERED_VALUES)
+    if size <= MAX_BUFFERED_VALUES or (large := materialize(large)).isEmpty():
+        found = F.percentile("value", wanted, frequency).alias("_percentiles")
         groups = rows.groupBy(*keys).agg(found, *aggregates)
     else:
-        group = F.struct(*keys).alias("_group")
-        counts = rows.where("value IS NOT NULL").groupBy(group, "value")
-        found = _select_by_rank(counts.agg(F.sum(frequency).alias("n")), list(fractions.values()))
-        groups = rows.groupBy(*keys).agg(group, *aggregates).join(found, "_group", "left")
+        marked = rows.select("*", group).join(large.toDF("_group", "_large"), "_group", "left")
+        counts = marked.where("_large IS NOT NULL AND value IS NOT NULL").groupBy("_group", "value")
+        ranked = _select_by_rank(counts.agg(F.sum(frequency).alias("n")), wanted)
+        found = F.percentile(F.when(F.isnull("_large"), F.col("value")), wanted, frequency)
+        merged = marked.groupBy(*keys, "_group").agg(found.alias("_merged"), *aggregates)
+        both = merged.join(ranked, "_group", "left")
+        groups = both.withColumn("_percentiles", F.coalesce("_percentiles", "_merged")).drop("_merged")
     others = [name for name in groups.columns if name not in (*keys, "_group", "_percentiles")]
     columns = [F.col("_percentiles")[index].alias(name) for index, name in enumerate(fractions)]
     return groups.select(*keys, *columns, *others)
 
 
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 def _select_by_rank(counts: DataFrame, fractions: Sequence[float]) -> DataFrame:
     """Percentiles from counts per (_group, value), without bringing a group's values together.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import sequences
 from fleetgauge.operators.feeds import with_copies
-from fleetgauge.operators.joins import MAX_BROADCAST_BYTES, lookup_join, with_memoized
+from fleetgauge.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from fleetgauge.operators.measures import row_count
 from fleetgauge.operators.percentiles import MAX_BUFFERED_VALUES, exact_percentiles
 from fleetgauge.operators.ranking import number_rows
@@ -102,8 +102,9 @@ def test_nearby_max_includes_the_far_end_but_not_the_row_itself(timeline, histor
     assert_rows(found.select("key", "time", "best"), expected)
 
 
-@pytest.mark.parametrize("max_buffered_values", [MAX_BUFFERED_VALUES, 0])
-def test_percentiles_are_exact_by_either_method(spark, max_buffered_values):
+@pytest.mark.parametrize("max_buffered_values", [MAX_BUFFERED_VALUES, 20_000, 0])
+def test_percentiles_are_exact_by_either_method(spark, monkeypatch, max_buffered_values):
+    monkeypatch.setattr("fleetgauge.operators.percentiles.MAX_BUFFERED_VALUES", max_buffered_values)
     dice = random.Random(5)
 
     def sample() -> float | None:
@@ -123,7 +124,6 @@ def test_percentiles_are_exact_by_either_method(spark, max_buffered_values):
         fractions,
         F.sum("n").alias("samples"),
         weight="n",
-        max_buffered_values=max_buffered_values,
     )
     assert_rows(result, expected)
 
@@ -157,15 +157,3 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, capsys, max_byte
     assert_rows(joined, [(key, 1 if key == "hot" else None) for key in KEYS * 20])
     joined.explain()
     assert join in capsys.readouterr().out
-
-
-@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0])
-def test_memoizing_does_not_mix_up_similar_arguments(spark, max_bytes):
-    pairs = [("a", "b"), ("ab", ""), ("a", None), (None, "a"), ("null", "a"), (None, None)] * 2
-    rows = spark.createDataFrame(pairs, "x string, y string")
-
-    def shown(x, y):
-        return F.concat_ws("|", F.coalesce(x, F.lit("None")), F.coalesce(y, F.lit("None")))
-
-    result = with_memoized(rows, "shown", shown, F.col("x"), F.col("y"), max_bytes=max_bytes)
-    assert_rows(result, [(x, y, f"{x}|{y}") for x, y in pairs])

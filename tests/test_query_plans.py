@@ -6,17 +6,23 @@ import pytest
 
 from fleetgauge import MetricsTable
 from fleetgauge.analytics import applications, power, thermal
+from fleetgauge.jobs.ingest import ingest_otlp
 from fleetgauge.jobs.report import FLEET_QUERIES
+from fleetgauge.operators import percentiles
 from fleetgauge.operators.feeds import dedupe_metrics
-from fleetgauge.operators.selection import trust_dates
 from fleetgauge.operators.tagging import with_typed_attributes
 from fleetgauge.plans.instants import NOW
 from fleetgauge.sources import otlp, scrapes
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.quarantine import Quarantine
+from tests.builders import frame, gauge
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
+    # Percentiles store their folded input, which would hide the scan from the plan.
+    monkeypatch.setattr(percentiles, "_stored", lambda rows: (rows, 0))
+
     def explain(query) -> str:
         query.explain("formatted")
         return capsys.readouterr().out
@@ -32,19 +38,24 @@ def data(spark, small_fleet):
 @pytest.mark.parametrize("name", FLEET_QUERIES)
 def test_fleet_queries_filter_and_prune_at_the_scan(plan_of, data, name):
     plan = plan_of(FLEET_QUERIES[name](data.metrics(), NOW))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((time|date)", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time", plan)
     assert not re.search(r"ReadSchema: .*(exemplars|histogram|resource)", plan)
     assert not re.search("Python|Join|Cartesian", plan)
     assert plan.count("from_json") <= 1
 
 
-def test_a_validated_table_is_read_by_date_and_by_label(spark, plan_of, data, tmp_path):
-    table = MetricsTable(spark, str(tmp_path))
-    table.append(with_typed_attributes(data.metrics()))
-    plan = plan_of(power.power_draw(trust_dates(table.read()), NOW))
-    assert re.search(r"PartitionFilters: .*date#\d+ >= 2024-01-30", plan)
+def test_a_landed_table_is_read_by_date_until_a_wrong_one_is_appended(spark, plan_of, data, tmp_path):
+    table = MetricsTable.create(spark, f"{tmp_path}/table")
+    ingest_otlp(data.read("otlp_requests"), table, Quarantine(spark, f"{tmp_path}/quarantine"))
+    landed = MetricsTable.at(spark, table.location).read()
+    for query in FLEET_QUERIES.values():
+        assert re.search(r"PartitionFilters: .*date#\d+ >= 2024-01-3", plan_of(query(landed, NOW)))
+    plan = plan_of(power.power_draw(landed, NOW))
     assert re.search(r"ReadSchema: .*attributes:struct<0:string>", plan)
 
+    table.append(with_typed_attributes(frame(spark, [gauge("temp_c", 0, 999) | {"date": None}])))
+    assert thermal.hottest_gpus(table.read(), NOW).first().temp_c == 999
+
 
 def test_finding_the_payload_kind_does_not_read_the_other_payloads(plan_of, data):
     plan = plan_of(applications.histogram_quantiles(data.metrics()))
@@ -60,5 +71,5 @@ def test_raw_feeds_are_parsed_once_even_under_a_filter(plan_of, data):
     samples = plan_of(scrapes.parse_exposition(data.read("scrapes")).where("value > 0"))
     assert samples.count("split(body") == 1
     points = plan_of(otlp.datapoints(data.read("otlp_requests")).where("gauge.value > 0"))
-    assert points.count("from_json(StructField(resourceMetrics") == 1
+    assert points.count("from_json(StructField(items") == 1
     assert "Python" not in samples + points
