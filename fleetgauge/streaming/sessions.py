@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import HOUR, MINUTE, slot_number
+from fleetgauge.functions.columns import is_among
 from fleetgauge.operators.measures import refold, row_count
 from fleetgauge.operators.selection import occupied_slots
 from fleetgauge.operators.sequences import SPAN, number_sessions
@@ -18,8 +20,8 @@ class HostSessions:
     """A table of reporting sessions, each ended by a silence of more than `max_gap`.
 
     Sessions are stored by the hour in which they end. New rows can only extend or join sessions
-    that end no earlier than `max_gap` before them, so older hours are neither read nor rewritten,
-    yet a row may be late by any amount.
+    that end no earlier than `max_gap` before them, so older hours are not read, and only hours in
+    which a session changed are rewritten. Yet a row may be late by any amount.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = MINUTE) -> None:
@@ -46,10 +48,17 @@ class HostSessions:
             touched = occupied_slots(spans, self._period, "end_time")
             # A span can begin one period before it ends, and reach back one more.
             reachable = {p for p in self._sessions.periods() if touched and p >= min(touched) - 2}
-            known = spans.unionByName(self._sessions.read(reachable)) if reachable else spans
+            known = spans.withColumn("is_new", F.lit(True))
+            if reachable:
+                known = known.unionByName(self._sessions.read(reachable), allowMissingColumns=True)
             numbered = number_sessions(known, ["host"], self._max_gap)
-            sessions = refold(numbered, ["host", "session"], measures).drop("session")
+            if reachable:
+                grown = F.max("is_new").over(Window.partitionBy("host", "session"))
+                changed = numbered.withColumn("grown", grown).where("grown")
+                touched = occupied_slots(changed, self._period, "end_time")
             period = slot_number("end_time", self._period)
-            self._sessions.replace_periods(sessions, period, touched | reachable, batch_id)
+            sessions = refold(numbered, ["host", "session"], measures).withColumn("period", period)
+            rewritten = sessions.where(is_among("period", touched)).drop("session", "period")
+            self._sessions.replace_periods(rewritten, period, touched, batch_id)
         finally:
             spans.unpersist()

@@ -5,12 +5,14 @@ a window. There are two ways to run one.
 
 `LiveTable` keeps every window correct however late its rows come. The measures of each *pane* (one
 slide of the window) are kept in a table, not in executor memory, and a batch rewrites only the
-hours that it touches. So neither memory nor the cost of a batch grows with history.
+panes that it touches and the windows that contain them. So neither memory nor the cost of a batch
+grows with history.
 
 `start_closed_windows` emits each window once, when a watermark has passed it, and ignores rows that
 come after that. It suits consumers that cannot take corrections.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.clock import HOUR, MINUTE, duration_text, slot_number, slot_start
+from fleetgauge.functions.clock import MINUTE, duration_text, slot_number, slot_start
 from fleetgauge.functions.columns import is_among
 from fleetgauge.operators.measures import Measures, fold, refold
 from fleetgauge.operators.selection import occupied_slots, timed
@@ -59,19 +61,20 @@ class WindowedView:
 class LiveTable:
     """The always current result of a `WindowedView`, kept with its state in one folder.
 
-    `period` is the unit in which the tables are rewritten. A shorter one makes batches cheaper and
-    the list of periods longer. It cannot be changed for a folder that is in use.
+    `period` is the unit in which the tables are rewritten, by default one slide. A longer one makes
+    batches dearer and the list of periods shorter. It cannot be changed for a folder that is in use.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, view: WindowedView, period: timedelta = HOUR
+        self, spark: SparkSession, folder: str, view: WindowedView, period: timedelta | None = None
     ) -> None:
         self._view = view
         self._checkpoint = f"{folder}/checkpoint"
         self._panes = VersionedTable(spark, f"{folder}/panes")
         self._result = VersionedTable(spark, f"{folder}/result")
-        # No shorter than a window, which then spans at most two periods.
-        self._period = max(period, view.length)
+        self._period = period or view.slide
+        if self._period % view.slide:
+            raise ValueError("A period must last a whole number of slides.")
 
     def start(self, stream: DataFrame, every: timedelta | None = MINUTE) -> StreamingQuery:
         """Keep the table up to date from `stream`. `every=None` stops when caught up."""
@@ -108,8 +111,9 @@ class LiveTable:
             periods = touched
             windows = self._panes.read(periods).withColumnRenamed("pane", "window_start")
         else:
-            periods = touched | {period - 1 for period in touched}
-            panes = self._panes.read(periods | {period + 1 for period in periods})
+            steps = range(math.ceil((view.length - view.slide) / self._period) + 1)
+            periods = {period - step for period in touched for step in steps}
+            panes = self._panes.read({period + step for period in periods for step in steps})
             earliest = F.col("pane") - (view.length - view.slide)
             starts = F.sequence(earliest, "pane", F.lit(view.slide))
             members = panes.withColumn("window_start", F.explode(starts))

@@ -14,16 +14,17 @@ from fleetgauge.functions.clock import MINUTE, SECOND
 from fleetgauge.jobs import ingest
 from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.sources.dataset import TABLES, Dataset
-from fleetgauge.sources.folders import stream_files
+from fleetgauge.sources.folders import read_files, stream_files
 from fleetgauge.sources.quarantine import Quarantine
 from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.streaming import views
 from fleetgauge.streaming.dedupe import DedupedTable, dedupe_within
-from fleetgauge.streaming.ingest import start_otlp_ingest, start_scrape_ingest
+from fleetgauge.streaming.ingest import start_otlp_ingest, start_otlp_routing, start_scrape_ingest
 from fleetgauge.streaming.sessions import HostSessions
 from fleetgauge.streaming.windows import LiveTable, start_closed_windows
-from tests.builders import at, frame, gauge, write_file
+from tests.builders import at, frame, gauge, scrape, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
+from tests.failures import fail_once
 
 LIVE_VIEWS = {
     "live_ingest_rate": views.ingest_rate,
@@ -56,19 +57,6 @@ class Inbox:
         table.start(self.stream, every=None).awaitTermination()
 
 
-def fail_once(monkeypatch, owner: type, method: str, on_call: int) -> None:
-    """Make one call of a method fail after it has done its work, as if the process had died."""
-    original, calls = getattr(owner, method), []
-
-    def flaky(*args, **kwargs):
-        original(*args, **kwargs)
-        calls.append(method)
-        if len(calls) == on_call:
-            raise OSError("stopped")
-
-    monkeypatch.setattr(owner, method, flaky)
-
-
 def run_through_a_failure(run: Callable[[], None]) -> None:
     with pytest.raises(StreamingQueryException, match="stopped"):
         run()
@@ -103,6 +91,78 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, monkeypatch, fai
     assert_rows(table.read(), [(None, at(-30), 0.75, 2)])
 
 
+def newly_written(spark, folder: Path, run: Callable[[], None]):
+    """The rows that `run` writes to each versioned table in a folder."""
+    before = set(folder.glob("*/data/*"))
+    run()
+    new = set(folder.glob("*/data/*")) - before
+    return {path.parts[-3]: spark.read.parquet(str(path)) for path in new}
+
+
+def test_one_row_rewrites_only_its_pane_and_the_windows_that_hold_it(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path), LiveTable(spark, str(tmp_path), views.hottest_gpus())
+    inbox.deliver(*(gauge("temp_c", -60 * minute, 50) for minute in range(90)))
+    inbox.catch_up(table)
+    inbox.deliver(gauge("temp_c", -1795, 99))
+    written = newly_written(spark, tmp_path, lambda: inbox.catch_up(table))
+    assert_rows(written["panes"].select("pane"), [(at(-1830),)])
+    starts = [(at(-1830 - 60 * back),) for back in range(5)]
+    assert_rows(written["result"].select("window_start"), starts)
+    assert table.read().count() == 94
+
+
+def test_a_late_row_rewrites_only_the_hour_of_its_session(spark, tmp_path):
+    inbox, sessions = Inbox(spark, tmp_path), HostSessions(spark, str(tmp_path))
+    inbox.deliver(*(gauge("xid", -3600 * hour, 0, host="h") for hour in range(9)))
+    inbox.catch_up(sessions)
+    inbox.deliver(gauge("xid", -18010, 0, host="h"))
+    written = newly_written(spark, tmp_path, lambda: inbox.catch_up(sessions))
+    assert_rows(written["result"].select("start_time", "row_count"), [(at(-18010), 2)])
+    assert sessions.read().count() == 9
+
+
+def test_a_target_added_while_the_stream_runs_gets_its_labels(spark, tmp_path):
+    inbox, targets = Inbox(spark, tmp_path, TABLES["scrapes"]), tmp_path / "targets"
+    table, quarantine = MetricsTable(spark, f"{tmp_path}/t"), Quarantine(spark, f"{tmp_path}/q")
+    targets.mkdir()
+    listed = read_files(spark, str(targets), TABLES["scrape_targets"])
+    query = start_scrape_ingest(
+        inbox.stream, listed, table, quarantine, f"{tmp_path}/checkpoint", every=SECOND / 10
+    )
+    try:
+        for name in ("first", "later"):
+            target = {"job": "gpus", "instance": name, "labels": {"cloud_provider": name}}
+            write_file(targets / f"{name}.parquet", [target], TABLES["scrape_targets"])
+            write_file(inbox.next_file(), [scrape(1, "DCGM_X 1", instance=name)], TABLES["scrapes"])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    clouds = table.read().selectExpr("gauge.attributes:cloud_provider::string")
+    assert_rows(clouds, [("first",), ("later",)])
+
+
+def test_routing_resumes_after_a_stop_between_two_tables(spark, small_fleet, tmp_path, monkeypatch):
+    names = ("ops.fleet.prod_otel_metrics", "ops.fleet.stage_otel_metrics")
+    data = Dataset(spark, small_fleet)
+    batch, streamed = (
+        (
+            {name: MetricsTable.create(spark, f"{tmp_path}/{way}/{name}") for name in names},
+            Quarantine(spark, f"{tmp_path}/{way}/q"),
+        )
+        for way in ("batch", "streamed")
+    )
+    ingest.route_otlp(data.read("otlp_requests"), *batch)
+
+    def run() -> None:
+        requests, checkpoint = data.stream("otlp_requests"), f"{tmp_path}/checkpoint"
+        start_otlp_routing(requests, *streamed, checkpoint, every=None).awaitTermination()
+
+    fail_once(monkeypatch, MetricsTable, "publish", 1)
+    run_through_a_failure(run)
+    run()
+    assert whole_rows(ingest.routed_records(*streamed)) == whole_rows(ingest.routed_records(*batch))
+
+
 def test_a_late_sample_takes_a_minute_off_the_list(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     table = LiveTable(spark, str(tmp_path), views.thermal_throttling())
@@ -202,7 +262,7 @@ def test_streamed_ingest_lands_exactly_what_batch_ingest_does(
     rows = pq.read_table(data.path(feed))
     for part in (rows[:25], rows[25:]):
         pq.write_table(part, inbox.next_file())
-    fail_once(monkeypatch, MetricsTable, "append", 2)
+    fail_once(monkeypatch, MetricsTable, "publish", 2)
     run_through_a_failure(run)
     run()
     for ours, theirs in zip(streamed, batch):
