@@ -12,16 +12,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.analytics.faults import xid_events
+from fleetgauge.functions.clock import MINUTE, seconds_between, slot_start
 from fleetgauge.functions.payloads import is_finite
 from fleetgauge.operators.joins import lookup_join
-from fleetgauge.operators.measures import highest, lowest, total
-from fleetgauge.operators.series import gauge_value, select_gauges, time_buckets
+from fleetgauge.operators.measures import highest, total
+from fleetgauge.operators.sequences import intervals
+from fleetgauge.operators.series import gauge_value, gpu_readings, select_gauges, time_buckets
 from fleetgauge.session import materialize
 from fleetgauge.vocabulary import GAUGES, HOT_C
 
 # Some gauges are exact functions of others. This much noise, as a share of each gauge's variance,
 # is assumed on top, so that a tiny departure from such a tie is not infinitely surprising.
 _NOISE_FLOOR = 0.01
+# The error gauge holds a code, not a quantity. It counts through its events instead.
+_MEASURED = [gauge for gauge in GAUGES if gauge != "xid"]
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ class _Normal:
 
 
 def telemetry_anomalies(metrics: DataFrame, min_score: float = 6.0) -> DataFrame:
-    """GPU-minutes at least `min_score` from normal that are neither hot nor show an error code.
+    """GPU-minutes at least `min_score` from normal that are neither hot nor have a new error.
 
     `main_gauge` contributes most to the `score`, and `main_value` is its value in that minute.
     Normal is learnt twice, the second time without the first one's outliers, which would widen it.
@@ -54,37 +59,39 @@ def telemetry_anomalies(metrics: DataFrame, min_score: float = 6.0) -> DataFrame
         "model_name",
         "minute",
         "score",
-        F.get(F.lit(list(GAUGES)), main).alias("main_gauge"),
-        F.get(F.array(*GAUGES), main).alias("main_value"),
+        F.get(F.lit(_MEASURED), main).alias("main_gauge"),
+        F.get(F.array(*_MEASURED), main).alias("main_value"),
     )
 
 
 def gpu_minutes(metrics: DataFrame) -> DataFrame:
     """Each gauge's mean per GPU and minute, and whether the minute is `alarming` by a fixed rule.
 
-    The error code is given as whether there is one. The link counter is given as its range per
-    second, which is its rate, or a huge number if it restarted.
+    A minute is alarming if it is hot or a new error occurs in it. A code that is merely still held
+    says nothing. The link counter is given as its rate per second, allowing for restarts.
     """
+    levels = [gauge for gauge in _MEASURED if gauge != "nvlink_mb"]
     measures = {"peak_c": highest(gauge_value("temp_c"))}
-    for gauge in GAUGES:
+    for gauge in levels:
         measures[f"{gauge}_sum"] = total(gauge_value(gauge))
         measures[f"{gauge}_n"] = total(F.when(gauge_value(gauge).isNotNull(), 1))
-    link = gauge_value("nvlink_mb")
-    link_second = F.when(link.isNotNull(), F.col("time").cast("double"))
-    measures |= {"link_low": lowest(link), "link_high": highest(link)}
-    measures |= {"link_from": lowest(link_second), "link_to": highest(link_second)}
-    rows = select_gauges(metrics, *GAUGES).where(is_finite("gauge.value"))
+    rows = select_gauges(metrics, *levels).where(is_finite("gauge.value"))
     folded = time_buckets(rows, ["gpu_uuid", "model_name"], measures).where("gpu_uuid IS NOT NULL")
 
-    values = {gauge: f"{gauge}_sum / {gauge}_n" for gauge in GAUGES}
-    values["nvlink_mb"] = "try_divide(link_high - link_low, link_to - link_from)"
-    values["xid"] = "double(xid_sum > 0)"
+    keys = ["gpu_uuid", slot_start("time", MINUTE).alias("minute")]
+    steps = intervals(gpu_readings(metrics, "nvlink_mb"), ["gpu_uuid"], ["nvlink_mb"], MINUTE)
+    rate = F.sum(F.expr("nvlink_mb - previous.nvlink_mb")) / F.sum(seconds_between("previous.time", "time"))
+    links = steps.where("nvlink_mb >= previous.nvlink_mb").groupBy(keys).agg(rate.alias("nvlink_mb"))
+    errors = xid_events(gpu_readings(metrics, "xid")).groupBy(keys).agg(F.count("*").alias("errors"))
+    for details in (links, errors):
+        folded = folded.join(details, ["gpu_uuid", "minute"], "left")
     return folded.selectExpr(
         "gpu_uuid",
         "model_name",
         "minute",
-        f"(peak_c > {HOT_C} OR xid_sum > 0) IS TRUE AS alarming",
-        *(f"{sql} AS {gauge}" for gauge, sql in values.items()),
+        f"(peak_c > {HOT_C} OR errors > 0) IS TRUE AS alarming",
+        *(f"{gauge}_sum / {gauge}_n AS {gauge}" for gauge in levels),
+        "nvlink_mb",
     )
 
 
@@ -92,20 +99,20 @@ def _standardised(minutes: DataFrame) -> DataFrame:
     """Add `z`: the gauges in standard deviations of their model. A missing gauge is average."""
     keyed = minutes.withColumn("model", F.struct("model_name"))
     scales = keyed.groupBy("model").agg(
-        F.array(*map(F.avg, GAUGES)).alias("means"),
-        F.array(*map(F.stddev_pop, GAUGES)).alias("sds"),
+        F.array(*map(F.avg, _MEASURED)).alias("means"),
+        F.array(*map(F.stddev_pop, _MEASURED)).alias("sds"),
     )
     scores = (
         f"coalesce(if(sds[{i}] > 1e-9 * abs(means[{i}]), ({gauge} - means[{i}]) / sds[{i}], 0), 0)"
-        for i, gauge in enumerate(GAUGES)
+        for i, gauge in enumerate(_MEASURED)
     )
     z = f"array({', '.join(scores)}) AS z"
     return lookup_join(keyed, scales, ["model"]).selectExpr(*minutes.columns, z)
 
 
 def _fit(minutes: DataFrame) -> _Normal:
-    """Spark sums the moments; only the 11 by 11 matrix is inverted locally."""
-    size = len(GAUGES)
+    """Spark sums the moments; only the 10 by 10 matrix is inverted locally."""
+    size = len(_MEASURED)
     pairs = list(combinations_with_replacement(range(size), 2))
     firsts = ", ".join(f"coalesce(avg(z[{i}]), 0)" for i in range(size))
     seconds = ", ".join(f"coalesce(avg(z[{i}] * z[{j}]), 0)" for i, j in pairs)

@@ -1,5 +1,6 @@
 """Early warnings: which GPUs are about to overheat, and which are likely to fault next."""
 
+import warnings
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.analytics.faults import is_xid_event
-from fleetgauge.functions.clock import MINUTE, slot_start, utc_instant
+from fleetgauge.functions.clock import MINUTE, slot_number, utc_instant
 from fleetgauge.operators.sequences import nearby_max, with_previous
 from fleetgauge.operators.series import gpu_readings
 from fleetgauge.session import materialize
@@ -24,6 +25,7 @@ _UNKNOWN_LOAD_PCT = 50.0
 _STRAIN_FROM_C = 70.0
 # Keeps a fit solvable when a feature is constant or the outcomes separate perfectly.
 _PENALTY = 1e-3
+_MAX_STEPS = 100
 
 
 def fit_risk(
@@ -40,10 +42,12 @@ def fit_risk(
     examples = cases.select(
         array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({outcome}) AS label")
     )
-    # Newton steps need a dozen passes over the cases, where gradient steps need about a hundred.
+    # Newton steps need about a dozen passes over the cases, where gradient steps need a hundred.
     model = GeneralizedLinearRegression(
-        family="binomial", regParam=_PENALTY, maxIter=12, tol=1e-3
+        family="binomial", regParam=_PENALTY, maxIter=_MAX_STEPS, tol=1e-3
     ).fit(examples)
+    if model.summary.numIterations >= _MAX_STEPS:
+        warnings.warn(f"The risk model still moved after {_MAX_STEPS} steps.", RuntimeWarning)
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
     return _probability(sum(terms, F.lit(model.intercept)))
 
@@ -90,14 +94,15 @@ def overheat_risk(
 
 
 def fault_cases(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame:
-    """One row per GPU and `period` in which it reported, with whether it faulted in its next one.
+    """One row per GPU and clock `period` in which it reported, with whether it faulted in the next.
 
-    `faults_next` is null for a GPU's latest period. Features use nothing after `last_seen`.
+    `faults_next` is null if the GPU was silent in the very next period: a code that shows up after
+    a longer pause may have come at any time. Features use nothing after `last_seen`.
     """
     readings = gpu_readings(metrics, "xid", "temp_c", "util_pct").where("xid IS NOT NULL")
     periods = (
         with_previous(readings, ["gpu_uuid"], ["xid"])
-        .groupBy("gpu_uuid", slot_start("time", period))
+        .groupBy("gpu_uuid", slot_number("time", period).alias("period"))
         .agg(
             F.max("time").alias("last_seen"),
             F.greatest(F.max("temp_c") - _STRAIN_FROM_C, F.lit(0.0)).alias("heat_c"),
@@ -108,6 +113,7 @@ def fault_cases(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame
     # A GPU has at most one row per period here, however much it sent.
     history = Window.partitionBy("gpu_uuid").orderBy("last_seen")
     earlier_events = F.sum("events").over(history)
+    next_period, faults = F.lead("period").over(history), F.lead("events").over(history) > 0
     return periods.select(
         "gpu_uuid",
         "last_seen",
@@ -115,15 +121,16 @@ def fault_cases(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame
         "load_pct",
         earlier_events.alias("earlier_events"),
         (earlier_events / (F.count("*").over(history) + 1)).alias("earlier_event_rate"),
-        (F.lead("events").over(history) > 0).alias("faults_next"),
+        F.when(next_period == F.col("period") + 1, faults).alias("faults_next"),
+        next_period.isNull().alias("is_latest"),
     )
 
 
 def xid_failure_risk(metrics: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame:
-    """Every GPU's risk of a new hardware error in its next `period` of work, highest first."""
+    """Every GPU's risk of a new hardware error in the `period` after its latest, highest first."""
     cases = materialize(fault_cases(metrics, period))
     risk = fit_risk(cases.where("faults_next IS NOT NULL"), FAULT_FEATURES, "faults_next")
-    latest = cases.where("faults_next IS NULL").select(
+    latest = cases.where("is_latest").select(
         "gpu_uuid", "last_seen", "heat_c", "load_pct", "earlier_events", risk.alias("risk")
     )
     return latest.orderBy(F.desc("risk"), "gpu_uuid")

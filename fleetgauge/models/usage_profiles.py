@@ -14,6 +14,7 @@ FEATURES = ("util_mean", "util_sd", "memory_share")
 # this share of the variance unexplained.
 _GOOD_RESIDUAL_SHARE = 0.2
 _MAX_STARTS = 5
+_MAX_STEPS = 1000
 
 
 def usage_features(snapshots: DataFrame) -> DataFrame:
@@ -52,10 +53,13 @@ def _best_split(points: DataFrame, k: int, good_cost: float) -> KMeansModel:
     """The fit with the fewest empty clusters and then the least squared distance."""
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=100, tol=1e-5).fit(points)
+        model = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=_MAX_STEPS, tol=1e-5).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         quality = (k - filled, model.summary.trainingCost)
         fits.append((quality, model))
         if quality <= (0, good_cost):
             break
-    return min(fits, key=lambda fit: fit[0])[1]
+    best = min(fits, key=lambda fit: fit[0])[1]
+    if best.summary.numIter >= _MAX_STEPS:
+        raise RuntimeError(f"The clusters still moved after {_MAX_STEPS} steps.")
+    return best

@@ -168,12 +168,22 @@ def test_overheat_risk_without_any_overheating_to_learn_from(spark):
     assert 0 <= cool.risk < warm.risk <= 1
 
 
-def test_fault_risk_ranks_later_faults_better_than_chance(spark, large_fleet):
+def test_fault_risk_ranks_later_faults_better_than_earlier_errors_alone(spark, large_fleet):
     cases = materialize(risk.fault_cases(Dataset(spark, large_fleet).metrics()))
     known, later = cases.where("faults_next IS NOT NULL"), F.col("last_seen") >= TODAY
     score = risk.fit_risk(known.where(~later), risk.FAULT_FEATURES, "faults_next")
-    held_out = known.where(later).select(score.alias("risk"), "faults_next").toPandas()
-    assert area_under_curve(held_out.risk, held_out.faults_next) > 0.5
+    held_out = known.where(later).withColumn("risk", score).toPandas()
+    ours, errors_alone = (
+        area_under_curve(held_out[name], held_out.faults_next) for name in ("risk", "earlier_events")
+    )
+    assert ours > max(0.6, errors_alone)
+
+
+def test_a_fault_after_a_long_silence_labels_no_case(spark):
+    codes = {-9030: 0, -630: 13, -330: 13, -30: 79}
+    cases = risk.fault_cases(frame(spark, [gauge("xid", *reading) for reading in codes.items()]))
+    expected = [(at(-9030), None), (at(-630), False), (at(-330), True), (at(-30), None)]
+    assert_rows(cases.select("last_seen", "faults_next"), expected)
 
 
 def test_fault_risk_puts_gpus_like_those_that_faulted_first(spark):
@@ -192,7 +202,7 @@ def test_anomalies_are_combinations_that_no_threshold_sees(spark):
     dice, rows = random.Random(4), []
     for gpu in range(20):
         for minute in range(-60, 0):
-            planted = minute == -7 and gpu < 3
+            planted = minute == -7 and gpu < 4
             load = 2.0 if planted else dice.uniform(0, 100)
             readings = {
                 "util_pct": load,
@@ -200,6 +210,9 @@ def test_anomalies_are_combinations_that_no_threshold_sees(spark):
                 "temp_c": 99 if planted and gpu == 2 else 40 + 0.4 * load + dice.gauss(0, 1),
                 "power_w": (1 + gpu % 2) * (500 if planted else 80 + 5 * load + dice.gauss(0, 8)),
                 "mem_clock_mhz": 2619,
+                # An old error code hides nothing, a new one does, and a restart is no anomaly.
+                "xid": 79 if gpu == 0 or (gpu == 3 and minute >= -7) else 0,
+                "nvlink_mb": 600 * (minute + 30 if gpu == 5 and minute >= -30 else minute + 10**6),
             }
             model = "large" if gpu % 2 else None
             for column, value in readings.items():
