@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +20,7 @@ from fleetgauge.sources.otlp import read_requests
 from fleetgauge.sources.quarantine import Quarantine
 from fleetgauge.sources.scrapes import read_scrapes
 from fleetgauge.sources.versioned_table import VersionedTable
-from fleetgauge.streaming.ingest import start_otlp_ingest, start_scrape_ingest
+from fleetgauge.streaming.ingest import start_otlp_ingest, start_otlp_routing, start_scrape_ingest
 from fleetgauge.streaming.views import VIEWS
 from fleetgauge.streaming.windows import LiveTable
 from fleetgauge.vocabulary import FLEET_TAGS, KEEP_PATTERN
@@ -69,6 +69,34 @@ def _ingest_otlp(spark: SparkSession, args: Arguments) -> None:
         ingest.ingest_otlp(*inputs, **options)
 
 
+def _route_otlp(spark: SparkSession, args: Arguments) -> None:
+    """Land each OTLP/JSON request in the table that it names, and quarantine the others."""
+    streaming = args.checkpoint is not None
+    requests = read_requests(spark, args.source, streaming=streaming, file_format=args.format)
+    inputs = requests, _routes(spark, args), Quarantine(spark, args.quarantine)
+    if streaming:
+        start_otlp_routing(*inputs, args.checkpoint, every=args.every).awaitTermination()
+    else:
+        ingest.route_otlp(*inputs)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Land the quarantined requests whose table exists now."""
+    quarantine = Quarantine(spark, args.quarantine)
+    ingest.replay_quarantine(quarantine, _routes(spark, args), dict(args.correct))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Cluster a range of dates of a metrics table while it is being fed."""
+    upkeep.compact_metrics(_existing(spark, args.table), args.first, args.last)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Move the days before a cutoff from a metrics table to an archive."""
+    table = _existing(spark, args.table)
+    upkeep.expire_metrics(table, MetricsTable.create(spark, args.archive, table.schema), args.cutoff)
+
+
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Write a copy of a metrics table that is laid out by time and service."""
     source = _existing(spark, args.table)
@@ -81,7 +109,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     scrapes = read_scrapes(spark, args.source, file_format=args.format)
     targets = read_files(spark, args.targets, SCRAPE_TARGETS, args.format)
     collectors = read_files(spark, args.collectors, COLLECTORS, args.format)
-    options = _scrape_options(args)
+    options = _scrape_options(args) | {"max_points": args.max_points, "max_wait": args.max_wait}
     requests = export.otlp_batches(scrapes, targets, collectors, args.table_name, **options)
     export.write_requests(requests, args.output)
 
@@ -128,6 +156,10 @@ def _scrape_options(args: Arguments) -> dict:
     return {"keep": args.keep or KEEP_PATTERN, "tags": FLEET_TAGS | dict(args.tag)}
 
 
+def _routes(spark: SparkSession, args: Arguments) -> dict[str, MetricsTable]:
+    return {name: _target(spark, table) for name, table in args.route}
+
+
 def _existing(spark: SparkSession, table: str) -> MetricsTable:
     return MetricsTable.at(spark, table) if "/" in table else MetricsTable.named(spark, table)
 
@@ -140,7 +172,7 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _tag(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
@@ -148,7 +180,9 @@ def _tag(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetgauge", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    pairs = {"type": _pair, "action": "append", "default": []}
     options = {
+        **dict.fromkeys(["first", "last", "cutoff"], {"type": date.fromisoformat}),
         "--now": {"type": datetime.fromisoformat, "help": "the instant to answer for, in ISO form"},
         "--every": {
             "type": _seconds,
@@ -158,9 +192,13 @@ def _parser() -> argparse.ArgumentParser:
         "--checkpoint": {"help": "run as a stream that remembers its progress in this folder"},
         "--format": {"choices": ["parquet", "json"], "default": "parquet"},
         "--keep": {"help": f"pattern for the metric names to keep; for scrapes {KEEP_PATTERN}"},
-        "--tag": {"type": _tag, "action": "append", "default": [], "metavar": "KEY=VALUE"},
+        "--tag": pairs | {"metavar": "KEY=VALUE"},
+        "--route": pairs | {"metavar": "NAME=TABLE", "help": "a table and what senders call it"},
+        "--correct": pairs | {"metavar": "SENT=MEANT", "help": "a misspelt table name"},
+        "--max-points": {"type": int, "default": export.MAX_POINTS, "help": "per request"},
+        "--max-wait": {"type": _seconds, "default": export.MAX_WAIT, "metavar": "SECONDS"},
         "--location": {"help": "where a new namespace keeps its tables"},
-        "--validated": {"action": "store_true", "help": "all rows passed validation: skip by date"},
+        "--validated": {"action": "store_true", "help": "skip by date in a table from elsewhere"},
         "--dedupe": {"action": "store_true", "help": "keep one row per record id"},
         "--output": {"help": "write the result to this new Parquet folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
@@ -177,10 +215,15 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **options.get(argument, {}))
 
     landing = "table quarantine --format --keep --tag --checkpoint --every"
+    batching = "--format --keep --tag --max-points --max-wait"
     add(_provision, "provision namespace prefix --location")
     add(_ingest_scrapes, f"ingest-scrapes source targets {landing}")
     add(_ingest_otlp, f"ingest-otlp source {landing}")
-    add(_export, "export source targets collectors table_name output --format --keep --tag")
+    add(_route_otlp, "route-otlp source quarantine --route --format --checkpoint --every")
+    add(_replay, "replay quarantine --route --correct")
+    add(_export, f"export source targets collectors table_name output {batching}")
+    add(_compact, "compact table first last")
+    add(_expire, "expire table archive cutoff")
     add(_cluster, "cluster table output --dedupe")
     add(_backfill, "backfill table feed unmatched")
     add(_report, "report table output --now --validated")

@@ -1,7 +1,7 @@
 """Landing, routing and forwarding the raw feeds, in batch and as streams."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics.utilization import utilization_percentiles
 from fleetgauge.functions.attributes import attribute
 from fleetgauge.functions.payloads import number_field, point_attribute, point_value
-from fleetgauge.jobs import export, ingest
-from fleetgauge.operators.selection import trust_dates
+from fleetgauge.jobs import delivery, export, ingest
 from fleetgauge.operators.series import gauge_samples
 from fleetgauge.plans.instants import NOW
-from fleetgauge.session import scratch_folder
+from fleetgauge.session import materialize, scratch_folder
 from fleetgauge.sources import otlp
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.quarantine import Quarantine
-from fleetgauge.streaming.ingest import start_otlp_ingest, start_scrape_ingest
+from fleetgauge.streaming.ingest import start_otlp_ingest, start_otlp_routing, start_scrape_ingest
 from fleetgauge.vocabulary import FLEET_TAGS, INSTANCE_KEY, KEEP_PATTERN, LABELS, LOCATION_KEYS
 
 # The names by which senders know the fleet's two metrics tables.
 PRODUCTION_TABLE, STAGING_TABLE = "ops.fleet.prod_otel_metrics", "ops.fleet.stage_otel_metrics"
+# Misspellings whose senders have said which table they meant.
+CORRECTIONS = dict.fromkeys(
+    ["ops.fleet.prod_otel_metric", "OPS.Fleet.prod_otel_metrics"], PRODUCTION_TABLE
+)
 
 _DISTRIBUTIONS = ("histogram", "exponential_histogram", "summary")
 
@@ -94,7 +97,7 @@ def raw_feeds_to_utilization(spark: SparkSession, data_dir: str, now: datetime =
     table, quarantine = _tables(spark)
     ingest.ingest_scrapes(data.read("scrapes"), data.read("scrape_targets"), table, quarantine)
     ingest.ingest_otlp(data.read("otlp_requests"), table, quarantine)
-    return utilization_percentiles(trust_dates(table.read()), now)
+    return utilization_percentiles(table.read(), now)
 
 
 def ingest_scrapes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,16 +146,69 @@ def ingest_otlp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_otlp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each request in the table that it names, and account for every name that was used."""
     requests = Dataset(spark, data_dir).read("otlp_requests")
-    folder = scratch_folder(spark, "routed")
-    tables = {
-        name: MetricsTable.create(spark, f"{folder}/{name}")
-        for name in (PRODUCTION_TABLE, STAGING_TABLE)
-    }
-    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    tables = _named_tables(spark, PRODUCTION_TABLE, STAGING_TABLE)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
     ingest.route_otlp(requests, tables, quarantine)
     return ingest.routing_account(requests, tables, quarantine)
 
 
+def route_otlp_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the requests as a stream, and account for each table name's and service's records."""
+    requests = Dataset(spark, data_dir).stream("otlp_requests")
+    tables = _named_tables(spark, PRODUCTION_TABLE, STAGING_TABLE)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    checkpoint = scratch_folder(spark, "checkpoint")
+    start_otlp_routing(requests, tables, quarantine, checkpoint, every=None).awaitTermination()
+    return (
+        ingest.routed_records(tables, quarantine)
+        .groupBy("table_name", "service_name", "outcome")
+        .agg(F.count("*").alias("records"), F.max("time_unix_nano").alias("last_time_unix_nano"))
+    )
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, corrections: Mapping[str, str] = CORRECTIONS
+) -> DataFrame:
+    """Route without the staging table, create it, replay, and count records before and after."""
+    requests = Dataset(spark, data_dir).read("otlp_requests")
+    tables = _named_tables(spark, PRODUCTION_TABLE)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+
+    def outcomes(replayed: bool) -> DataFrame:
+        name = ingest.corrected_name(F.col("table_name"), corrections).alias("table_name")
+        groups = ingest.routed_records(tables, quarantine).groupBy(name, "outcome")
+        totals = groups.agg(F.count("*").alias("records"), F.sum("value").alias("value"))
+        return totals.withColumn("replayed", F.lit(replayed))
+
+    ingest.route_otlp(requests, tables, quarantine)
+    before = materialize(outcomes(replayed=False))
+    tables |= _named_tables(spark, STAGING_TABLE)
+    ingest.replay_quarantine(quarantine, tables, corrections)
+    return (
+        before.unionByName(outcomes(replayed=True))
+        .groupBy("table_name", "outcome")
+        .agg(
+            F.expr("sum(if(replayed, 0, records)) AS records_before"),
+            F.expr("sum(if(replayed, records, 0)) AS records_after"),
+            F.expr("sum(value) FILTER (WHERE replayed) AS value_sum"),
+        )
+    )
+
+
+def deliver_scrapes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_points: int = delivery.LARGE_FLEET_POINTS,
+    max_wait: timedelta = delivery.LARGE_FLEET_WAIT,
+) -> DataFrame:
+    """Send the scrapes through OTLP requests into one table, and account for every point."""
+    inputs = map(Dataset(spark, data_dir).read, ("scrapes", "scrape_targets", "collectors"))
+    folder, stores = scratch_folder(spark, "export"), _tables(spark, output)
+    delivery.deliver_scrapes(*inputs, folder, *stores, max_points=max_points, max_wait=max_wait)
+    return delivery.delivery_account(export.read_exported(spark, folder), *stores)
+
+
 def export_otlp_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scrapes out as batched OTLP requests, and describe each from its own text."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "export")
@@ -176,3 +232,7 @@ def _tables(spark: SparkSession, folder: str | None = None) -> tuple[MetricsTabl
     folder = folder or scratch_folder(spark, "landed")
     table = MetricsTable.create(spark, f"{folder}/metrics")
     return table, Quarantine(spark, f"{folder}/quarantine")
+
+
+def _named_tables(spark: SparkSession, *names: str) -> dict[str, MetricsTable]:
+    return {name: MetricsTable.create(spark, scratch_folder(spark, name)) for name in names}

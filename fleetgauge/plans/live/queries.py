@@ -1,15 +1,22 @@
 """Streaming views, each run over everything that has landed and then read from its table."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import MINUTE, slot_start
+from fleetgauge.operators.validation import validate_metrics
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.dataset import Dataset
+from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.otlp import datapoints
 from fleetgauge.streaming import views
 from fleetgauge.streaming.dedupe import DedupedTable
+from fleetgauge.streaming.replay import replay_by_slot
 from fleetgauge.streaming.sessions import HostSessions
-from fleetgauge.streaming.windows import LiveTable, WindowedView
+from fleetgauge.streaming.windows import LiveTable, WindowedView, start_closed_windows
 
 
 def live_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,29 @@ def live_power_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_view(spark, data_dir, views.power_draw())
 
 
+def closed_minute_power_draw(
+    spark: SparkSession, data_dir: str, max_delay: timedelta = 2 * MINUTE
+) -> DataFrame:
+    """Power per cloud and minute, emitted once a watermark closes it; later samples are dropped.
+
+    The requests are replayed in batches of ten minutes of arrival time.
+    """
+    requests = Dataset(spark, data_dir).read("otlp_requests")
+    output, checkpoint = scratch_folder(spark, "closed"), scratch_folder(spark, "checkpoint")
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        landed, _ = validate_metrics(datapoints(stream))
+        gauges, view = landed.where("gauge IS NOT NULL"), views.power_draw()
+        return start_closed_windows(
+            gauges, view, output, checkpoint, max_delay=max_delay, every=timedelta(0)
+        )
+
+    Folder(spark, output).create()
+    replay_by_slot(requests, "received_at", 10 * MINUTE, start)
+    emitted = "cloud string, minute timestamp, kilowatts double, samples bigint"
+    return spark.read.schema(emitted).parquet(output)
+
+
 def live_thermal_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPU-minutes that were hot and never reached the rated clock."""
     return _live_view(spark, data_dir, views.thermal_throttling())

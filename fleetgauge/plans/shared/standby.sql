@@ -3,6 +3,7 @@ SELECT
     record_id,
     make_timestamp(epoch_us(time)) AS time,
     date,
+    service_name,
     name,
     if(isfinite(gauge.value), gauge.value, NULL) AS value,
     if(gauge IS NOT NULL, value, if(isfinite(sum.value), sum.value, NULL)) AS point_value,

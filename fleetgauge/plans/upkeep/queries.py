@@ -2,16 +2,19 @@
 
 import uuid
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.analytics import catalog
-from fleetgauge.functions.payloads import point_value
+from fleetgauge.functions.clock import HOUR, slot_start
+from fleetgauge.functions.payloads import finite, point_value
 from fleetgauge.jobs import derived, upkeep
 from fleetgauge.operators import feeds, tagging
 from fleetgauge.operators.measures import highest, lowest, row_count
 from fleetgauge.operators.series import fold_by_labels
+from fleetgauge.plans.instants import TODAY, YESTERDAY
 from fleetgauge.schema import require_metrics_schema
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.dataset import Dataset
@@ -20,6 +23,8 @@ from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.vocabulary import FLEET_TAGS
 
+_APPENDS = 4
+
 
 def provision_metrics_table(
     spark: SparkSession, data_dir: str, namespace: str | None = None, prefix: str = "prod"
@@ -63,6 +68,42 @@ def cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_metrics(
+    spark: SparkSession, data_dir: str, first: date = YESTERDAY.date(), last: date = TODAY.date()
+) -> DataFrame:
+    """Compact two dates of a table while the standby feed arrives, and describe it per hour."""
+    main, replica = _both_feeds(spark, data_dir)
+    table = _new_table(main)
+    for part in range(_APPENDS):
+        table.append(main.where(F.pmod(F.xxhash64("time"), F.lit(_APPENDS)) == part))
+    take_effect = upkeep.prepare_compaction(table, first, last)
+    table.append(replica)
+    take_effect()
+    hours = table.read().groupBy("date", slot_start("time", HOUR).alias("hour"), "service_name")
+    return hours.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_id").alias("record_ids"),
+        F.sum(finite("gauge.value")).alias("value_sum"),
+    )
+
+
+def expire_metrics(spark: SparkSession, data_dir: str, cutoff: date = YESTERDAY.date()) -> DataFrame:
+    """Move the days that no fleet query reads to an archive, and describe both tables."""
+    metrics = Dataset(spark, data_dir).checked_metrics()
+    table, archive = _new_table(metrics), _new_table(metrics)
+    table.append(metrics)
+    upkeep.expire_metrics(table, archive, cutoff)
+    columns = ("date", "name", "record_id", "time")
+    live = table.read().selectExpr("'live' AS store", *columns)
+    both = live.union(archive.read().selectExpr("'archive'", *columns))
+    return both.groupBy("store", "date", "name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_id").alias("record_ids"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+
+
 def debug_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each second, and every 200th after them."""
     return feeds.debug_sample(Dataset(spark, data_dir).metrics())

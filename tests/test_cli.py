@@ -2,6 +2,7 @@
 
 import pytest
 
+from fleetgauge import MetricsTable
 from fleetgauge.cli import main
 from fleetgauge.jobs.report import published
 from fleetgauge.plans.instants import NOW
@@ -32,7 +33,9 @@ def test_export_and_backfill(spark, small_fleet, tmp_path, capsys):
     tables = ("scrapes", "scrape_targets", "collectors", "replica_metrics")
     *inputs, feed = (f"{small_fleet}/{name}.parquet" for name in tables)
     wire, table = f"{tmp_path}/wire", f"{tmp_path}/metrics"
-    main(["export", *inputs, "ops.prod_otel_metrics", wire, "--keep", ".*GPU_TEMP"])
+    batching = ["--max-points", "2000", "--max-wait", "10"]
+    main(["export", *inputs, "ops.prod_otel_metrics", wire, "--keep", ".*GPU_TEMP", *batching])
+    assert spark.read.json(wire).where("second(slot_start) % 10 > 0").isEmpty()
     main(["ingest-otlp", wire, table, f"{tmp_path}/quarantine", "--format", "json"])
     names = spark.read.parquet(table).select("name").distinct()
     assert_rows(names, [(GPU_TEMP,), (f"old_{GPU_TEMP}",)])
@@ -42,6 +45,19 @@ def test_export_and_backfill(spark, small_fleet, tmp_path, capsys):
     assert f"Added {records} records" in capsys.readouterr().out
 
 
+def test_route_replay_compact_and_expire(spark, small_fleet, tmp_path):
+    requests, quarantine = f"{small_fleet}/otlp_requests.parquet", f"{tmp_path}/quarantine"
+    table, archive = f"{tmp_path}/metrics", f"{tmp_path}/archive"
+    route = ["--route", f"new_name={table}"]
+    main(["route-otlp", requests, quarantine, *route, "--checkpoint", f"{tmp_path}/checkpoint"])
+    main(["replay", quarantine, *route, "--correct", "ops.fleet.prod_otel_metrics=new_name"])
+    landed = MetricsTable.at(spark, table).read().count()
+    main(["compact", table, "2024-01-30", "2024-01-31"])
+    main(["expire", table, archive, "2024-01-31"])
+    live, archived = (MetricsTable.at(spark, folder).read() for folder in (table, archive))
+    assert 0 < live.count() == landed - archived.count() < landed and len(live.inputFiles()) == 1
+
+
 def test_named_queries_can_be_listed_and_run(spark, small_fleet, tmp_path, capsys):
     main(["list"])
     assert "hottest_gpus" in capsys.readouterr().out
