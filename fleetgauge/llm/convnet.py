@@ -67,12 +67,12 @@ class ConvNet:
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
         chance = np.where(labels, 0.5 / labels.sum(), 0.5 / (~labels).sum())
         adam = _Adam([self.filters, self.filter_bias, self.weights, self.bias])
-        for _ in range(settings.steps):
+        for decay in np.linspace(1, 0, settings.steps, endpoint=False):
             batch = random.choice(len(texts), settings.batch_size, p=chance)
             words = [texts[i][random.random(len(texts[i])) >= settings.word_dropout] for i in batch]
             bounds = bounds_of(np.array([len(text) for text in words]))
             dense, rows, sparse = self.gradients(np.concatenate(words), bounds, labels[batch])
-            adam.step(dense, settings.learning_rate)
+            adam.step(dense, decay * settings.learning_rate)
             np.subtract.at(self.embeddings, rows, settings.embedding_rate * sparse)
             self.embeddings[-1] = 0
         return self
