@@ -19,7 +19,7 @@ from fleetgauge.llm.characters import words_of
 from fleetgauge.llm.convnet import ConvNet, NetSettings
 from fleetgauge.llm.documents import KEY, fold_of, key_columns, known_labels, whole_text, without
 from fleetgauge.operators.joins import lookup_join
-from fleetgauge.operators.ranking import top_per_group
+from fleetgauge.operators.ranking import top_k
 from fleetgauge.session import materialize
 
 _STEPS = 100
@@ -46,23 +46,10 @@ class ToxicitySettings:
 def fit_classifier(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ConvNet:
-    """Train on a bounded, repeatable sample of the documents that `labels` marks as `toxic` or not."""
-    known = known_labels(labels, "toxic").where(~_calibrates(settings))
-    sizes = docs.select("doc_id", *key_columns(), F.octet_length(whole_text()).alias("size"))
-    candidates = sizes.join(known, "doc_id").distinct()
-    drawn = top_per_group(candidates, ["label"], [F.xxhash64(*KEY)], settings.max_examples)
-    in_order = sorted(drawn.select("position", "label", "size", *KEY).collect())
-    label_of = {}
-    for label in (False, True):
-        rows = [row for row in in_order if row.label == label]
-        for row, total in zip(rows, accumulate(row.size for row in rows)):
-            if total <= settings.max_example_bytes:
-                label_of[row.doc_key, row.text_hash] = label
-
-    # The keys are at most twice `max_examples`.
-    keys = docs.sparkSession.createDataFrame(
-        pa.table({name: pa.array([key[i] for key in label_of], "int64") for i, name in enumerate(KEY)})
-    )
+    """Train on a bounded, repeatable sample of the documents that have a `toxic` label."""
+    label_of = _draw_examples(docs, labels, settings)
+    # These are at most twice `max_examples`.
+    keys = docs.sparkSession.createDataFrame(list(label_of), "doc_key long, text_hash long")
     texts = docs.select(*key_columns(), whole_text().alias("text"))
     chosen = texts.join(F.broadcast(keys), list(KEY)).dropDuplicates(list(KEY))
     examples = sorted(
@@ -138,6 +125,26 @@ def _verdicts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
     return joined.drop("language").withColumns(verdict)
 
 
+def _draw_examples(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
+) -> dict[tuple[int, int], bool]:
+    """The label of each sampled key. A class is thinned first, so that none is ever sorted whole."""
+    known = known_labels(labels, "toxic").where(~_calibrates(settings))
+    sizes = docs.select("doc_id", *key_columns(), F.octet_length(whole_text()).alias("size"))
+    fitting = sizes.where(F.col("size") <= settings.max_example_bytes)
+    lot = (F.pmod(F.xxhash64(*KEY), F.lit(2**53)) / 2**53).alias("lot")
+    candidates = materialize(fitting.join(known, "doc_id").distinct().select("*", lot))
+    label_of = {}
+    for label, count in candidates.groupBy("label").count().collect():
+        own = candidates.where(F.col("label") == label)
+        thinned = own.where(F.col("lot") < 2 * settings.max_examples / count)
+        rows = top_k(thinned, [F.col("lot")], settings.max_examples).collect()
+        for row, total in zip(rows, accumulate(row.size for row in rows)):
+            if total <= settings.max_example_bytes:
+                label_of[row.doc_key, row.text_hash] = label
+    return label_of
+
+
 def _calibrates(settings: ToxicitySettings) -> Column:
     return fold_of("toxicity", settings.calibration_folds) == 0
 
