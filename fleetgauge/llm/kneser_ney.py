@@ -8,6 +8,7 @@ smooths; the finished models are sorted arrays of n-gram hashes and their weight
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ORDER = 4
 _BITS = 16
 _SPACES = 0x0020_0020_0020_0020
 _SURROGATES = 0xD800
+_STEPS_PER_BIT = 16
 
 
 def ngrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,14 +141,17 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> LanguageModels:
     )
     context = Window.partitionBy("lang", "length", F.shiftrightunsigned("gram", _BITS))
     smoothed = entries.join(materialize(discounts), ["lang", "length"]).select(
-        (F.col("seen") / F.col("characters")).alias("share"),
-        "length",
         "lang",
+        "length",
         "gram",
         ((F.col("count") - F.col("discount")) / F.sum("count").over(context)).alias("weight"),
+        F.ceil(_STEPS_PER_BIT * F.log2(F.col("characters") / F.col("seen"))).alias("rarity"),
     )
-    kept = smoothed.orderBy(F.desc("share"), "length", "lang", "gram").limit(max_ngrams)
-    return _as_arrays(kept.drop("share").toArrow())
+    histogram = sorted(smoothed.groupBy("rarity").count().collect())
+    sizes = accumulate(count for _, count in histogram)
+    affordable = [rarity for (rarity, _), size in zip(histogram, sizes) if size <= max_ngrams]
+    kept = smoothed.where(F.col("rarity") <= max(affordable, default=-1))
+    return _as_arrays(kept.drop("rarity").toArrow())
 
 
 def _as_arrays(entries: pa.Table) -> LanguageModels:
