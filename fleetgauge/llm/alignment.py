@@ -53,7 +53,8 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     slope, row, best, end = fresh * point, fresh, 0, 0
     for word in item:
         reached = np.maximum(fresh, row - point)
-        np.maximum(reached[1:], row[:-1] + np.where(passage == word, point, -point), out=reached[1:])
+        paired = row[:-1] + np.where(passage == word, point, -point)
+        np.maximum(reached[1:], paired, out=reached[1:])
         row = np.maximum.accumulate(reached + slope) - slope
         column = int(row.argmax())
         if row.item(column) // point > best // point:
@@ -120,7 +121,7 @@ class SeededAligner:
         counts = self._posting_bounds[numbers + 1] - firsts
         items = self._posting_items[ranges(firsts, counts)]
         order = np.argsort(items, kind="stable")
-        items, places, owners = items[order], places.repeat(counts)[order], owners.repeat(counts)[order]
+        items, places, owners = (x[order] for x in (items, *np.repeat([places, owners], counts, 1)))
         pairs = items * len(texts.bounds) + owners
         closing = np.arange(len(items)) + self._seeds_needed[items] - 1
         clustered = (

@@ -123,7 +123,8 @@ class _Positions:
         if kind is syntax.MAX_REPEAT:
             least, most, body = value
             endless = most == syntax.MAXREPEAT
-            copies = [self._sequence(body, flags) for _ in range(max(least, 1) if endless else most)]
+            times = max(least, 1) if endless else most
+            copies = [self._sequence(body, flags) for _ in range(times)]
             if endless:
                 self._link(copies[-1].last, copies[-1].first)
             optional = [copy._replace(may_be_empty=True) for copy in copies[least:]]

@@ -36,7 +36,7 @@ def with_computed(
     schema: str,
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Add the columns of `schema`, which `compute` returns as one array each for a slice of `source`.
+    """Add the columns of `schema`, which `compute` returns as arrays for a slice of `source`.
 
     Only `source` travels to Python. `compute` is broadcast, so a worker loads a model once and not
     once per task; it must be picklable and of bounded size.

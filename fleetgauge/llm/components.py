@@ -29,7 +29,7 @@ class DisjointSets:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the numbers `a` and `b`: each `node` and the least of its component, `root`.
+    """For links between numbers `a` and `b`: each `node` and the least of its component, `root`.
 
     Roots themselves get no row. This alternates the small-star and large-star steps of Kiveris et
     al. (2014), which never add links and need few passes even for long chains. A node's neighbours

@@ -60,7 +60,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
                 own = batch["text"].take(rows)
                 for part in slices(own):
                     grams, counts = np.unique(ngrams_of(own[part])[0], return_counts=True)
-                    yield *(pa.repeat(value, len(grams)) for value in group), grams.view("i8"), counts
+                    keys = (pa.repeat(value, len(grams)) for value in group)
+                    yield *keys, grams.view(np.int64), counts
 
     schema = "lang string, fold long, gram long, count long"
     partial = map_batches(texts.select("lang", "fold", "text"), count_task, schema)
@@ -89,7 +90,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """By language and n-gram length: discounted probabilities, and what each context leaves over."""
+    """By language and n-gram length: discounted probabilities, and what contexts leave over."""
 
     languages: list[str]
     levels: dict[tuple[str, int], tuple[HashArray, HashArray]]

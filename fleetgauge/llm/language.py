@@ -23,7 +23,7 @@ _SLICE_SIZE = 2**20
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models, and per language the cross-entropy above which a text is not taken to be in it."""
+    """The models, and per language the cross-entropy above which a text is rejected."""
 
     models: LanguageModels
     limits: dict[str, float] = field(default_factory=dict)

@@ -60,7 +60,8 @@ class QualityCutoffs:
     def report(self) -> DataFrame:
         """Per stratum: its holdout, the proven bound on false rejection, and each rule's cutoff."""
         slack = F.col("slack")
-        cutoffs = {rule: risk_control.value_of(slack + step) for rule, step in self.proposal.items()}
+        steps = self.proposal.items()
+        cutoffs = {rule: risk_control.value_of(slack + step) for rule, step in steps}
         return self.strata.withColumns(cutoffs | {"stratum": F.col("stratum.value")})
 
 
@@ -87,7 +88,8 @@ def calibrate_cutoffs(
     count as none, and a repeated document counts once.
     """
     ratios = [ratio.alias(rule) for rule, ratio in _ratios().items()]
-    passed = measured.where("NOT base_failed").select("doc_id", _stratum(guarantee.stratum), *ratios)
+    stratum = _stratum(guarantee.stratum)
+    passed = measured.where("NOT base_failed").select("doc_id", stratum, *ratios)
     labelled = materialize(passed.join(known_labels(labels, "quality"), "doc_id").distinct())
     signals = {rule: F.col(rule) for rule in _RULES}
     proposes = fold_of("quality", 3) == 0
@@ -149,7 +151,8 @@ def _count(texts: pa.Array) -> list:
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
     codes, bounds = code_points(texts)
     classes = classes_of(codes)
-    lines = [[line for line in text.split("\n") if line.strip(_SPACE)] for text in texts.to_pylist()]
+    split = (text.split("\n") for text in texts.to_pylist())
+    lines = [[line for line in own if line.strip(_SPACE)] for own in split]
 
     def over_words(weights: np.ndarray | None) -> np.ndarray:
         return np.bincount(owners, weights, len(texts)).astype(np.int64)

@@ -77,7 +77,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents to Arrow shards; give each one's place, length and CRC-32 as read back."""
+    """Write all documents to Arrow shards, and read back each one's place, length and CRC-32."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     packing = token_files.Packing(end_id=2)
     token_files.write_token_files(docs, tokenizer_path(WORD_VOCABULARY), folder, packing)

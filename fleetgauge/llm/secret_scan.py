@@ -21,7 +21,7 @@ class Rule(NamedTuple):
 
 
 def _prefixed(kind: str, prefix: str, character: str, at_least: int) -> Rule:
-    """A prefix and a run of characters. Leaving the count to `keep` saves the search many states."""
+    """A prefix and a run of characters. Leaving the count to `keep` saves many states."""
     return Rule(kind, f"{prefix}{character}+", f"{prefix}{character}{{{at_least},}}")
 
 

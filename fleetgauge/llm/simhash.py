@@ -141,7 +141,8 @@ def _search_shards(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[li
         for batch in batches:
             roles = 2 * batch["shard"].to_numpy() + batch["visiting"].to_numpy(zero_copy_only=False)
             points = batch["fingerprint"].to_numpy().view(np.uint64)
-            yield from ((divmod(roles.item(run.start), 2), points[run]) for run in equal_runs(roles))
+            for run in equal_runs(roles):
+                yield divmod(roles.item(run.start), 2), points[run]
 
     home, shard = None, None
     for (number, visiting), own in groupby(pieces(), itemgetter(0)):

@@ -84,7 +84,8 @@ def with_lcp(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
         & (F.lag(diagonal).over(along) == diagonal)
         & (F.lag("passes").over(along) > 0)
     )
-    marked = paired.withColumn("reach", F.when(implied, 0).otherwise(F.expr("shiftleft(1, passes)")))
+    reach = F.when(implied, 0).otherwise(F.expr("shiftleft(1, passes)"))
+    marked = paired.withColumn("reach", reach)
 
     def ahead(offset: str) -> Column:
         return F.slice("symbols", F.col(offset) + 1, F.col("reach"))
@@ -127,7 +128,7 @@ def _shared_start(left: Column | str, right: Column | str) -> Column:
 
 
 def _sweep_block(block: pa.Table) -> pa.Table:
-    """Close LCP intervals bottom-up. Where two meet, the later of their earliest members repeats."""
+    """Close LCP intervals bottom-up. Where two meet, the later of their first copies repeats."""
     block = block.sort_by("slot")
     places = list(zip(block["sequence"].to_pylist(), block["offset"].to_pylist()))
     between, lengths = block["lcp"].to_numpy()[1:], block["length"].to_numpy()

@@ -70,7 +70,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, packing
             for part in slices(batch["text"], ENCODING_SLICE_SIZE)
         )
         for number, first in zip(count(), encoded):
-            name = f"shard-{TaskContext.get().partitionId():07}-{number:05}-{uuid.uuid4().hex}.arrow"
+            task = TaskContext.get().partitionId()
+            name = f"shard-{task:07}-{number:05}-{uuid.uuid4().hex}.arrow"
             writer = _ShardWriter(f"{folder}/{name}", packing, id_type)
             for doc_ids, ids in chain([first], encoded):
                 writer.add(doc_ids, ids)

@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import map_batches, slices, with_computed
@@ -49,7 +49,8 @@ def fit_classifier(
     """Train on a bounded, repeatable sample of the documents that have a `toxic` label."""
     label_of = _draw_examples(docs, labels, settings)
     # These are at most twice `max_examples`.
-    keys = docs.sparkSession.createDataFrame(list(label_of), "doc_key long, text_hash long")
+    sampled = np.array(list(label_of), np.int64).reshape(-1, len(KEY))
+    keys = docs.sparkSession.createDataFrame(pa.table(dict(zip(KEY, sampled.T))))
     texts = docs.select(*key_columns(), whole_text().alias("text"))
     chosen = texts.join(F.broadcast(keys), list(KEY)).dropDuplicates(list(KEY))
     examples = sorted(
@@ -128,7 +129,7 @@ def _verdicts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
 def _draw_examples(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 ) -> dict[tuple[int, int], bool]:
-    """The label of each sampled key. A class is thinned first, so that none is ever sorted whole."""
+    """The label of each sampled key. A class is thinned first, and never sorted whole."""
     known = known_labels(labels, "toxic").where(~_calibrates(settings))
     sizes = docs.select("doc_id", *key_columns(), F.octet_length(whole_text()).alias("size"))
     fitting = sizes.where(F.col("size") <= settings.max_example_bytes)

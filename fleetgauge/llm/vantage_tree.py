@@ -61,7 +61,7 @@ class VantageTree:
             else:
                 yield node, asking
 
-    def neighbours(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def neighbours(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, ...]]:
         """All pairs within `reach`, in blocks of bounded size, as indexes of queries and points."""
         for leaf, asking in self.leaves_near(queries, reach):
             members = self._members[leaf]

@@ -21,7 +21,8 @@ def plain_score(item, passage):
     for word in item:
         above, row = row, [0]
         for j, other in enumerate(passage):
-            row.append(max(0, above[j] + (1 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            paired = above[j] + (1 if word == other else -1)
+            row.append(max(0, paired, above[j + 1] - 1, row[j] - 1))
         best = max(best, *row)
     return best
 
@@ -77,7 +78,7 @@ def test_edited_partial_and_widespread_copies_are_found_however_the_index_is_cut
     for max_bytes in (10**6, 1000):
         leaks = decontamination.find_leaks(documents(spark, rows), items, max_index_bytes=max_bytes)
         assert_rows(leaks.select("doc_id", "item_id", "score"), expected)
-        assert rows_of(leaks.where("doc_id = 1").select("start", "end")) == [(2, len(rows[0][1]) - 1)]
+        assert_rows(leaks.where("doc_id = 1").select("start", "end"), [(2, len(rows[0][1]) - 1)])
 
 
 def test_exactly_the_corpus_documents_that_hold_an_item_are_flagged(spark, corpus, texts):
@@ -92,7 +93,7 @@ def test_exactly_the_corpus_documents_that_hold_an_item_are_flagged(spark, corpu
 
 
 def test_odd_rows(spark):
-    rows = [(None, prose(6)), (None, prose(6)), (1, None), (2, ""), (3, "One"), (4, LONG_TEXT[-200:])]
+    rows = [(None, prose(6))] * 2 + [(1, None), (2, ""), (3, "One"), (4, LONG_TEXT[-200:])]
     docs, items = documents(spark, ODD_ROWS, clashing=True), benchmark(spark, rows)
     kept = decontamination.drop_contaminated(docs, items)
     clean = [row for row in ODD_ROWS if row[1] not in (prose(6), LONG_TEXT)]

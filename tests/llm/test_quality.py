@@ -20,7 +20,7 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if re.search(word, line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)})
+    repeats = len({i + k for i, own in enumerate(windows) if times[own] > 1 for k in range(3)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -32,7 +32,7 @@ def test_the_corpus_counts(spark, corpus, texts):
 
 
 def test_odd_rows_are_counted_and_held_to_the_base_rules(spark):
-    rows = [*ODD_ROWS, (20, "a a a a"), (21, "a b\n\n\na b\na b\r\n<#>"), (22, "a b"), (23, "c a b c")]
+    rows = [*ODD_ROWS, *enumerate(["a a a a", "a b\n\n\na b\na b\r\n<#>", "a b", "c a b c"], 20)]
     docs = documents(spark, rows, clashing=True)
     odd_labels = labels(spark, [(None, 1, 0), (6, None, None), (4, 0, 0), (4, 1, 0)])
     found = quality.judge_quality(docs, odd_labels).select("doc_id", *BASE, "kept")
@@ -46,7 +46,8 @@ def test_odd_rows_are_counted_and_held_to_the_base_rules(spark):
 @pytest.mark.parametrize(("failures", "trials"), [(0, 1), (0, 90), (3, 40), (30, 900), (899, 900)])
 def test_binomial_bounds_are_exact(failures, trials):
     def cdf(p):
-        return sum(math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(failures + 1))
+        counts = range(failures + 1)
+        return sum(math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in counts)
 
     assert risk_control.binomial_cdf(failures, trials, 0.05) == pytest.approx(cdf(0.05))
     bound = risk_control.binomial_upper_bound(failures, trials, 0.01)
@@ -83,8 +84,9 @@ def test_a_stratum_whose_good_texts_look_bad_gets_looser_cutoffs(spark):
 
 
 def test_cutoffs_from_half_the_labels_hold_on_the_other_half(spark, large_corpus):
-    docs, marks = (queries.read_table(spark, large_corpus, name) for name in ("documents", "labels"))
+    docs = queries.read_table(spark, large_corpus, "documents")
+    marks = queries.read_table(spark, large_corpus, "labels")
     judged = quality.judge_quality(docs, marks.where("doc_id % 2 = 0")).where("NOT base_failed")
-    unseen = judged.join(marks.where("doc_id % 2 = 1"), "doc_id").selectExpr("quality", "int(kept) k")
+    unseen = judged.selectExpr("*", "int(kept) AS k").join(marks, "doc_id").where("doc_id % 2 = 1")
     share_kept = dict(rows_of(unseen.groupBy("quality").avg("k")))
     assert share_kept[1] > 0.95 and share_kept[0] < 0.2

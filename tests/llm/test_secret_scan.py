@@ -13,7 +13,8 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, assert_extra_columns_survive, documents, sha256
 
 SCANNER = secret_scan.SecretScanner()
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 PIECES = [*"\"' :=é😀\n-K", "token", "ToKen", "api_key", "AKIA", "abcdef01", "12345678", " " * 300]
 
@@ -34,7 +35,7 @@ def scan(*batch):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=60).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=60).map("".join), min_size=1))
 def test_base_spans_are_those_of_the_regular_expressions(batch):
     assert scan(*batch) == [base_spans(text) for text in batch]
 

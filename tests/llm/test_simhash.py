@@ -60,7 +60,7 @@ def test_shards_lose_no_link_and_emit_far_fewer_than_all_pairs(spark, points):
     links = simhash.link_fingerprints(table, shards=8)
     pairs = [(values[a], values[b]) for a, b in near_pairs(points) if a < b]
     expected = least_reachable(values, pairs)
-    assert_rows(connected_components(links), [pair for pair in expected.items() if len(set(pair)) > 1])
+    assert_rows(connected_components(links), [(a, b) for a, b in expected.items() if a != b])
     assert links.count() < len(pairs) / 5
 
 

@@ -40,7 +40,8 @@ def test_the_corpus_checksums(spark, corpus, texts, encode):
 
 
 def test_odd_rows_are_all_written_in_order(spark, tmp_path, encode):
-    ids, starts, lengths, tokens = zip(*rows_of(write(odd_documents(spark), tmp_path).sort("start")))
+    stored = write(odd_documents(spark), tmp_path)
+    ids, starts, lengths, tokens = zip(*rows_of(stored.sort("start")))
     assert ids == (-9, 1, 2, 3, 4, 5, 6, 6, 6, None, None)
     assert list(starts) == [0, *np.cumsum(lengths)[:-1]]
     assert sorted(tokens) == sorted(encode(text) for _, text in ODD_ROWS)
@@ -56,7 +57,7 @@ def test_sequences_have_one_length_and_are_read_without_a_copy(spark, tmp_path,
     sequences = [shard[index] for index in range(len(shard))]
     assert pa.total_allocated_bytes() <= allocated
     assert len(sequences) == entry.n_sequences > PACKING.sequences_per_batch
-    assert {(len(ids), len(mask), ids.dtype.name) for ids, mask in sequences} == {(16, 16, "uint16")}
+    assert {(len(x), len(mask), x.dtype.name) for x, mask in sequences} == {(16, 16, "uint16")}
     assert [x for ids, mask in sequences for x in ids[mask.to_pylist()]] == encode(text)
 
 
