@@ -94,7 +94,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Move the days before a cutoff from a metrics table to an archive."""
     table = _existing(spark, args.table)
-    upkeep.expire_metrics(table, MetricsTable.create(spark, args.archive, table.schema), args.cutoff)
+    archive = MetricsTable.create(spark, args.archive, table.schema)
+    upkeep.expire_metrics(table, archive, args.cutoff)
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> None:

@@ -44,7 +44,7 @@ _NESTED_SQL_TYPES = {
 
 
 def parsed_list_sql(text: str) -> str:
-    """The JSON `text` as `WIRE_ATTRIBUTES`, or null if any part of it, however deep, does not fit."""
+    """The JSON `text` as `WIRE_ATTRIBUTES`, or null if any part, however deep, does not fit."""
     schema = f"pairs {WIRE_ATTRIBUTES.simpleString()}, _unparsed string"
     options = "map('columnNameOfCorruptRecord', '_unparsed')"
     parsed = f"""from_json('{{"pairs":' || {text} || '}}', '{schema}', {options})"""

@@ -203,7 +203,8 @@ def _with_types_kept(wire: DataType, name: str = "") -> DataType:
         return ArrayType(_with_types_kept(wire.elementType))
     if isinstance(wire, StructType):
         fields = {field.name: _with_types_kept(field.dataType, field.name) for field in wire}
-        return record(**{key: kind for key, kind in fields.items() if "variant" in kind.simpleString()})
+        with_text = {key: kind for key, kind in fields.items() if "variant" in kind.simpleString()}
+        return record(**with_text)
     return wire
 
 

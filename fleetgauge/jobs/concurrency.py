@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], None]]) -> None:
-    """Run all `jobs`, so that one can use the cores that another leaves idle, and raise any error."""
+    """Run all `jobs`, so that one can use the cores that another leaves idle. Errors are raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for job in started:

@@ -98,7 +98,7 @@ def _attribute_json(texts: Column) -> Column:
 
 
 def _with_batch_no(points: DataFrame, max_points: int) -> DataFrame:
-    """A point's place in its slot is its place in its scrape, after the points of earlier scrapes."""
+    """A point's place in its slot is that in its scrape, after the points of earlier scrapes."""
     so_far = F.sum("count").over(Window.partitionBy(*_SLOT).orderBy("scrape_id"))
     scrapes = points.groupBy(*_SLOT, "scrape_id").count()
     offsets = scrapes.select("scrape_id", (so_far - F.col("count")).alias("points_before"))

@@ -211,7 +211,10 @@ def _otlp_evidence() -> Column:
 
 
 def _stage_routed(
-    requests: DataFrame, tables: Mapping[str, MetricsTable], quarantine: Quarantine, once: str | None
+    requests: DataFrame,
+    tables: Mapping[str, MetricsTable],
+    quarantine: Quarantine,
+    once: str | None,
 ) -> str:
     codes = (F.when(F.col("table_name") == name, _code(table)) for name, table in tables.items())
     destination = F.coalesce(*codes, F.lit(None).cast("string"))
@@ -222,7 +225,7 @@ def _stage_routed(
 def _stage(
     rows: DataFrame, evidence: Column, destination: Column, quarantine: Quarantine, once: str | None
 ) -> str:
-    """Validate `rows` and write all of them; `destination` is the `_code` of a valid row's table."""
+    """Validate and write all `rows`. `destination` is the `_code` of a valid row's table."""
     rejected = F.isnotnull("reject_reason")
     judged = with_reject_reason(rows).select(
         *METRIC_COLUMNS,
@@ -238,7 +241,8 @@ def _stage(
 def _deliver(staged: str, tables: Collection[MetricsTable], quarantine: Quarantine) -> None:
     for table in tables:
         table.publish(f"{staged}/destination={_code(table)}", validated=True)
-    publish_files(quarantine.spark, f"{staged}/destination={_code(quarantine)}", quarantine.location)
+    rejects = f"{staged}/destination={_code(quarantine)}"
+    publish_files(quarantine.spark, rejects, quarantine.location)
     rest = Folder(quarantine.spark, staged)
     if rest.exists() and any(rest.data_files()):
         raise ValueError(f"{staged} holds rows of an earlier run for a table that was not given")

@@ -55,7 +55,8 @@ def prepare_compaction(
     table: MetricsTable, first: date, last: date, rows_per_file: int = ROWS_PER_FILE
 ) -> Callable[[], None]:
     """Do the work of `compact_metrics`, and return the one step that makes it take effect."""
-    due = table.files().snapshot(lambda day: bool(day) and first <= day <= last).dates_with_appends()
+    in_range = table.files().snapshot(lambda day: day is not None and first <= day <= last)
+    due = in_range.dates_with_appends()
     if not due.files:
         return lambda: None
     rows = due.read()
@@ -67,7 +68,7 @@ def expire_metrics(table: MetricsTable, archive: MetricsTable, cutoff: date) ->
     """Move to `archive` the rows whose stored date and whose time are both before `cutoff`.
 
     If a row has only one of the two, that decides; with neither it stays. The rows leave `table` in
-    one step, which also records where they are staged, so a rerun completes a move that was stopped.
+    one step, which also records where they are staged, so a rerun completes a stopped move.
     """
     for staged in table.files().handovers():
         archive.publish(staged)

@@ -80,9 +80,11 @@ def gpu_minutes(metrics: DataFrame) -> DataFrame:
 
     keys = ["gpu_uuid", slot_start("time", MINUTE).alias("minute")]
     steps = intervals(gpu_readings(metrics, "nvlink_mb"), ["gpu_uuid"], ["nvlink_mb"], MINUTE)
-    rate = F.sum(F.expr("nvlink_mb - previous.nvlink_mb")) / F.sum(seconds_between("previous.time", "time"))
-    links = steps.where("nvlink_mb >= previous.nvlink_mb").groupBy(keys).agg(rate.alias("nvlink_mb"))
-    errors = xid_events(gpu_readings(metrics, "xid")).groupBy(keys).agg(F.count("*").alias("errors"))
+    seconds = F.sum(seconds_between("previous.time", "time"))
+    rate = (F.expr("sum(nvlink_mb - previous.nvlink_mb)") / seconds).alias("nvlink_mb")
+    links = steps.where("nvlink_mb >= previous.nvlink_mb").groupBy(keys).agg(rate)
+    events = xid_events(gpu_readings(metrics, "xid"))
+    errors = events.groupBy(keys).agg(F.count("*").alias("errors"))
     for details in (links, errors):
         folded = folded.join(details, ["gpu_uuid", "minute"], "left")
     return folded.selectExpr(

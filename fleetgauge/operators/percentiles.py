@@ -20,7 +20,7 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, linearly interpolated percentiles of the column `value`, and other `aggregates`.
 
-    `rows` are computed once and stored, so fold them by group and value first. Gauges are quantised,
+    `rows` are computed once and stored, so fold them by value first. Gauges are quantised,
     and even a huge group then has few rows, whose counters one task merges. A group with more than
     `MAX_BUFFERED_VALUES` rows is ranked across the cluster instead, with the same result.
 
@@ -45,7 +45,8 @@ def exact_percentiles(
         found = F.percentile(F.when(F.isnull("_large"), F.col("value")), wanted, frequency)
         merged = marked.groupBy(*keys, "_group").agg(found.alias("_merged"), *aggregates)
         both = merged.join(ranked, "_group", "left")
-        groups = both.withColumn("_percentiles", F.coalesce("_percentiles", "_merged")).drop("_merged")
+        either = F.coalesce("_percentiles", "_merged")
+        groups = both.withColumn("_percentiles", either).drop("_merged")
     others = [name for name in groups.columns if name not in (*keys, "_group", "_percentiles")]
     columns = [F.col("_percentiles")[index].alias(name) for index, name in enumerate(fractions)]
     return groups.select(*keys, *columns, *others)

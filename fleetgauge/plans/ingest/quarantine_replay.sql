@@ -8,7 +8,8 @@ WITH addressed AS (
             table_name
         ) AS meant,
         (table_name = 'ops.fleet.prod_otel_metrics') IS TRUE AS at_first,
-        (meant IN ('ops.fleet.prod_otel_metrics', 'ops.fleet.stage_otel_metrics')) IS TRUE AS at_last
+        (meant IN ('ops.fleet.prod_otel_metrics', 'ops.fleet.stage_otel_metrics')) IS TRUE
+            AS at_last
     FROM otlp_requests
 )
 SELECT

@@ -14,7 +14,8 @@ WITH power AS (
 marked AS (
     SELECT
         *,
-        max(time) OVER (ORDER BY batch GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+        max(time) OVER (ORDER BY batch GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS before,
         max(time) OVER () AS at_last
     FROM power
 )

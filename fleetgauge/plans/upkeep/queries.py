@@ -87,7 +87,9 @@ def compact_metrics(
     )
 
 
-def expire_metrics(spark: SparkSession, data_dir: str, cutoff: date = YESTERDAY.date()) -> DataFrame:
+def expire_metrics(
+    spark: SparkSession, data_dir: str, cutoff: date = YESTERDAY.date()
+) -> DataFrame:
     """Move the days that no fleet query reads to an archive, and describe both tables."""
     metrics = Dataset(spark, data_dir).checked_metrics()
     table, archive = _new_table(metrics), _new_table(metrics)

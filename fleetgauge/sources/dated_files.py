@@ -109,14 +109,17 @@ class Snapshot:
         """The files of the dates that have been appended to since they were last rewritten."""
         return self._on_dates({_date_of(f) for f in self.files if not f.startswith(_REWRITTEN)})
 
-    def prepare_replacement(self, rows: DataFrame, handover: str | None = None) -> Callable[[], None]:
+    def prepare_replacement(
+        self, rows: DataFrame, handover: str | None = None
+    ) -> Callable[[], None]:
         """Write `rows`, and return the step that makes them take the place of these files.
 
         That step fails if another rewrite has come first. `handover` names a staged folder with the
         rows that leave the table, so that a rerun can finish delivering them after a stop.
         """
         spark, location = self.source.spark, self.source.location
-        added = publish_files(spark, stage_files(rows, location, ["date"]), f"{location}/{_REWRITTEN}")
+        staged = stage_files(rows, location, ["date"])
+        added = publish_files(spark, staged, f"{location}/{_REWRITTEN}")
         record = {
             "replaces": self.files,
             "adds": [f"{_REWRITTEN}/{file}" for file in added],

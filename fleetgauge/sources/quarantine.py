@@ -50,7 +50,8 @@ class Quarantine:
 
     def files(self) -> DatedFiles:
         """The stored form: the column `REJECTION`, partitioned by the `date` of arrival."""
-        return DatedFiles(self.spark, self.location, record(**{REJECTION: REJECTS}, date=DateType()))
+        stored = record(**{REJECTION: REJECTS}, date=DateType())
+        return DatedFiles(self.spark, self.location, stored)
 
     def read(self) -> DataFrame:
         """Everything that has been rejected and not landed since."""

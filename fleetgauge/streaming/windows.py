@@ -62,7 +62,7 @@ class LiveTable:
     """The always current result of a `WindowedView`, kept with its state in one folder.
 
     `period` is the unit in which the tables are rewritten, by default one slide. A longer one makes
-    batches dearer and the list of periods shorter. It cannot be changed for a folder that is in use.
+    batches dearer and the list of periods shorter. It is fixed once a folder is in use.
     """
 
     def __init__(

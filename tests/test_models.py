@@ -174,7 +174,8 @@ def test_fault_risk_ranks_later_faults_better_than_earlier_errors_alone(spark, l
     score = risk.fit_risk(known.where(~later), risk.FAULT_FEATURES, "faults_next")
     held_out = known.where(later).withColumn("risk", score).toPandas()
     ours, errors_alone = (
-        area_under_curve(held_out[name], held_out.faults_next) for name in ("risk", "earlier_events")
+        area_under_curve(scores, held_out.faults_next)
+        for scores in (held_out.risk, held_out.earlier_events)
     )
     assert ours > max(0.6, errors_alone)
 

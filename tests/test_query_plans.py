@@ -44,7 +44,7 @@ def test_fleet_queries_filter_and_prune_at_the_scan(plan_of, data, name):
     assert plan.count("from_json") <= 1
 
 
-def test_a_landed_table_is_read_by_date_until_a_wrong_one_is_appended(spark, plan_of, data, tmp_path):
+def test_a_landed_table_is_read_by_date_until_a_wrong_one_comes(spark, plan_of, data, tmp_path):
     table = MetricsTable.create(spark, f"{tmp_path}/table")
     ingest_otlp(data.read("otlp_requests"), table, Quarantine(spark, f"{tmp_path}/quarantine"))
     landed = MetricsTable.at(spark, table.location).read()

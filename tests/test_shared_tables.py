@@ -49,8 +49,8 @@ def test_overlapping_writers_lose_no_row(spark, tmp_path, monkeypatch, in_catalo
     text, writer_type = one_good_and_one_nameless_point(), type(spark.range(1).write)
     rows = with_typed_attributes(frame(spark, [gauge("xid", 0, 0)]))
     jobs = [partial(table.append, rows)] * 2 + [
-        partial(ingest.ingest_otlp, frame(spark, [request(1, text)] * n, OTLP_REQUESTS), table, quarantine)
-        for n in (1, 300)
+        partial(ingest.ingest_otlp, frame(spark, requests, OTLP_REQUESTS), table, quarantine)
+        for requests in ([request(1, text)], [request(2, text)] * 300)
     ]
     together, write, folders = threading.Barrier(len(jobs), timeout=300), writer_type.parquet, set()
 
@@ -103,7 +103,8 @@ def test_of_two_overlapping_rewrites_only_the_first_takes_effect(spark, table):
 def test_expiry_moves_each_old_row_once(spark, tmp_path, table, monkeypatch, stop_after):
     old, new = gauge("xid", -87031, 1), gauge("xid", -87030, 2)
     going = [old, old, old | {"date": None}, old | {"time": None}]
-    staying = [new, new | {"date": old["date"]}, old | {"date": LAST}, old | {"date": None, "time": None}]
+    staying = [new, new | {"date": old["date"]}, old | {"date": LAST}]
+    staying += [old | {"date": None, "time": None}]
     archive = MetricsTable.create(spark, f"{tmp_path}/archive", TEXT_METRICS)
     table.append(frame(spark, going + staying))
     recent_files = {file for file in table.read().inputFiles() if "date=2024-01-3" in file}
@@ -119,10 +120,11 @@ def test_expiry_moves_each_old_row_once(spark, tmp_path, table, monkeypatch, sto
 
 
 @pytest.mark.parametrize("stop_after", [1, 3], ids=["staging", "taking effect"])
-def test_refused_requests_land_once_when_their_table_exists(spark, tmp_path, monkeypatch, stop_after):
+def test_refused_requests_land_once_in_a_new_table(spark, tmp_path, monkeypatch, stop_after):
     text, quarantine = one_good_and_one_nameless_point(), Quarantine(spark, f"{tmp_path}/q")
     sent = [request(1, text, table_name=name) for name in ("new", "new", "nwe", "New", None)]
-    ingest.route_otlp(frame(spark, [*sent, request(2, "{", table_name="new")], OTLP_REQUESTS), {}, quarantine)
+    sent += [request(2, "{", table_name="new")]
+    ingest.route_otlp(frame(spark, sent, OTLP_REQUESTS), {}, quarantine)
     tables = {"new": MetricsTable.create(spark, f"{tmp_path}/new")}
     replay = partial(ingest.replay_quarantine, quarantine, tables, {"nwe": "new"})
     fail_once(monkeypatch, Folder, "publish_text", stop_after)

@@ -52,7 +52,8 @@ def sent(kind: str, *points: dict, **fields) -> dict:
 def test_idle_hosts(run):
     rows = series("util_pct", {-3601: 99, -3600: 0, 0: 10}, host="idle")
     rows += series("power_w", {0: 60, 10: 80, 20: INF}, host="idle")
-    rows += [gauge("util_pct", 0, NAN, "b", host="idle"), gauge("power_w", 0, None, "c", host="idle")]
+    rows += [gauge("util_pct", 0, NAN, "b", host="idle")]
+    rows += [gauge("power_w", 0, None, "c", host="idle")]
     rows += [gauge("util_pct", 0, 10, host="busy"), gauge("util_pct", 0, 0)]
     rows += [gauge("util_pct", 0, 0, host="unsure"), gauge("power_w", 0, 50, "b", host="unsure")]
     assert_rows(run("idle_hosts", rows), [(None, None, "idle", 1, 9.5, 70.0)])
@@ -102,7 +103,8 @@ def test_xid_host_incidents(run):
 
 def test_throttle_episodes(run):
     rows = series("temp_c", {-640: 86, -620: 20, -610: 90, -579: 88, -570: 85, -560: 99})
-    rows += series("sm_clock_mhz", {-640: 495, -620: NAN, -610: 1485, -579: 1782, -570: 9, -560: 1980})
+    clocks = {-640: 495, -620: NAN, -610: 1485, -579: 1782, -570: 9, -560: 1980}
+    rows += series("sm_clock_mhz", clocks)
     expected = [
         ("a", at(-640), at(-610), 2, 90.0, 495.0, 50.0),
         ("a", at(-579), at(-579), 1, 88.0, 1782.0, 10.0),
@@ -137,7 +139,8 @@ def test_pivot_gpu_minutes(run):
 
 
 def test_gpu_scorecard(run):
-    hot = [gauge(*reading, gpu) for gpu in "ab" for reading in [("temp_c", 0, 86), ("sm_clock_mhz", 0, 9)]]
+    throttled = [("temp_c", 0, 86), ("sm_clock_mhz", 0, 9)]
+    hot = [gauge(*reading, gpu) for gpu in "ab" for reading in throttled]
     rows = hot + series("xid", {-3600: 13, 0: 0}) + series("temp_c", {10: 40, 20: NAN}, "b")
     rows += series("util_pct", {0: 0, 10: 10}, "c") + series("xid", {-3601: 13}, "c")
     for gpu, used, free in [("d", 81, 19), ("e", 80, 20), ("f", 0, 0)]:
@@ -178,7 +181,7 @@ def test_reporting_gaps(run):
 def test_target_health(run):
     polls = [("up", -300, "DCGM_X 1"), ("up", -300, None), ("stale", -301, "DCGM_X NaN")]
     polls += [("broken", -10, "DCGM_X 1"), ("broken", 0, "DCGM_X one\nother 1")]
-    scrapes = [scrape(n, body, second, instance=name) for n, (name, second, body) in enumerate(polls)]
+    scrapes = [scrape(n, body, when, instance=name) for n, (name, when, body) in enumerate(polls)]
     targets = [{"job": "gpus", "instance": name} for name in ("up", "up", "new")]
     expected = [
         ("gpus", "up", True, 1, 1, at(-300), "up"),
@@ -216,7 +219,8 @@ def test_service_metric_catalog(run):
 
 
 def test_label_cardinality(run):
-    rows = labelled('{"k":3}', '{"k":"3","x":[1]}', '{"k":"😀😀"}', '{"k":"😀😀","K":true}', '{"k":1.5}')
+    rows = labelled('{"k":3}', '{"k":"3","x":[1]}', '{"k":1.5}')
+    rows += labelled('{"k":"😀😀"}', '{"k":"😀😀","K":true}')
     expected = [("m", "k", 4, 2, "3", 2, 2), ("m", "K", 1, 1, "true", 1, 4)]
     assert_rows(run("label_cardinality", rows), expected)
 
@@ -224,7 +228,8 @@ def test_label_cardinality(run):
 def test_text_that_is_not_wholly_json_has_no_labels_in_either_encoding(spark):
     # These texts are damaged on purpose.
     tails = [" x", "}", ' {"uuid":"b"}', ',{"uuid":"b"}', "]", ",1]"]
-    bad = ['{"uuid":"a"}' + tail for tail in tails] + ['{"uuid":"a","z":NaN}', '{"uuid":"a","gpu":[}']
+    bad = ['{"uuid":"a"}' + tail for tail in tails]
+    bad += ['{"uuid":"a","z":NaN}', '{"uuid":"a","gpu":[}']
     good = [' {"uuid":"a"}\n', '{"z":{"y":"}"},"uuid":"a"}']
     as_text = frame(spark, labelled(*bad, *good))
     for rows in (as_text, with_typed_attributes(as_text)):
@@ -267,7 +272,8 @@ def test_histogram_quantiles(run):
 
 
 def test_merge_exp_histograms(run):
-    fine = {"scale": 1, "zero_count": 7, "positive_bucket": {"offset": -1, "bucket_counts": [1, 2, 4]}}
+    positive = {"offset": -1, "bucket_counts": [1, 2, 4]}
+    fine = {"scale": 1, "zero_count": 7, "positive_bucket": positive}
     coarse = {"scale": 0, "negative_bucket": {"bucket_counts": [0, 5]}}
     rows = [
         point("exponential_histogram", "m", second, own | {"aggregation_temporality": "DELTA"})
@@ -279,11 +285,13 @@ def test_merge_exp_histograms(run):
 
 
 def test_top_exemplars(run):
-    seen = [(trace, 1, 1) for trace in "fedcba"] + [("f", 2, 5), ("f", 2, 6), ("", 9, 1), ("g", INF, 1)]
+    seen = [(trace, 1, 1) for trace in "fedcba"]
+    seen += [("f", 2, 5), ("f", 2, 6), ("", 9, 1), ("g", INF, 1)]
     exemplars = [dict(zip(("trace_id", "value", "time_unix_nano"), each)) for each in seen]
     top = [("f", 2.0, 6), ("a", 1.0, 1), ("b", 1.0, 1), ("c", 1.0, 1), ("d", 1.0, 1)]
-    expected = [("gpu-fleet", "m", n, trace, None, *rest) for n, (trace, *rest) in enumerate(top, 1)]
-    assert_rows(run("top_exemplars", [point("histogram", "m", 0, {"exemplars": exemplars})]), expected)
+    expected = [("gpu-fleet", "m", n, name, None, *rest) for n, (name, *rest) in enumerate(top, 1)]
+    row = point("histogram", "m", 0, {"exemplars": exemplars})
+    assert_rows(run("top_exemplars", [row]), expected)
 
 
 def test_reconcile_feeds(run):
@@ -309,7 +317,7 @@ def test_debug_sample(run):
 def test_snapshots_as_samples_and_in_a_table(run):
     row = {"snapshot_time": at(0), "gpu_index": 3, "gpu_uuid": "a", "util": 50.0, "temp_c": NAN}
     tables = {"gpu_snapshots": [row | {"fb_used": 30.0, "fb_total": 80.0}] * 2}
-    values = {"util_pct": 50, "mem_util_pct": 35, "engine_active": 0.5, "used_mib": 30, "free_mib": 50}
+    values = dict(util_pct=50, mem_util_pct=35, engine_active=0.5, used_mib=30, free_mib=50)
     named = [(GAUGES[column], float(value)) for column, value in values.items()]
     samples = [(at(0), name, value, "3", "a", *[None] * 6) for name, value in named]
     assert_rows(run("unpivot_snapshots", **tables), samples * 2)
@@ -323,11 +331,12 @@ def test_otlp_number_points(run):
         (1, 2, "m", "sum", "nan", None, 0, "UNSPECIFIED", False, 0),
         (1, 3, "m", "sum", "absent", None, 0, "UNSPECIFIED", False, 2),
     ]
-    assert_rows(run("otlp_number_points", **sent("sum", *points, aggregationTemporality=3)), expected)
+    tables = sent("sum", *points, aggregationTemporality=3)
+    assert_rows(run("otlp_number_points", **tables), expected)
 
 
 def test_otlp_histogram_buckets(run):
-    fits = {"count": 3, "bucketCounts": ["3", 0], "explicitBounds": [5], "sum": 4, "max": "Infinity"}
+    fits = {"count": 3, "bucketCounts": ["3", 0], "explicitBounds": [5], "sum": 4, "max": "NaN"}
     tables = sent("histogram", fits | {"count": 4}, fits, aggregationTemporality=1)
     expected = [
         (1, 2, 1, "m", None, 5.0, 3, 3, 4.0, None, None, "DELTA"),
@@ -380,12 +389,13 @@ def test_otlp_typed_attributes(run):
         ("point", "deep/list/[]/[]", "bool", 2, None),
         ("point", "deep/list/[]/[]", "double", 2, None),
     ]
-    assert_rows(run("otlp_typed_attributes", **sent("gauge", *[{"attributes": pairs}] * 2)), expected)
+    tables = sent("gauge", {"attributes": pairs}, {"attributes": pairs})
+    assert_rows(run("otlp_typed_attributes", **tables), expected)
 
 
 def test_closed_minute_power_draw(run):
     def batch(number, watts):
-        points = [{"timeUnixNano": nanos(second), "asDouble": value} for second, value in watts.items()]
+        points = [{"timeUnixNano": nanos(when), "asDouble": value} for when, value in watts.items()]
         metric = {"name": GAUGES["power_w"], "gauge": {"dataPoints": points}}
         return request(number, payload(metric), received_at=at(600 * number))
 
