@@ -25,6 +25,7 @@ from fleetgauge.vocabulary import GAUGES, HOT_C
 # Some gauges are exact functions of others. This much noise, as a share of each gauge's variance,
 # is assumed on top, so that a tiny departure from such a tie is not infinitely surprising.
 _NOISE_FLOOR = 0.01
+_SETTLED_GROWTH = 1.05
 # The error gauge holds a code, not a quantity. It counts through its events instead.
 _MEASURED = [gauge for gauge in GAUGES if gauge != "xid"]
 
@@ -48,11 +49,12 @@ def telemetry_anomalies(metrics: DataFrame, min_score: float = 6.0) -> DataFrame
     """GPU-minutes at least `min_score` from normal that are neither hot nor have a new error.
 
     `main_gauge` contributes most to the `score`, and `main_value` is its value in that minute.
-    Normal is learnt twice, the second time without the first one's outliers, which would widen it.
+    Outliers widen what is normal, so it is learnt again without them until few new ones turn up.
     """
     minutes = materialize(_standardised(materialize(gpu_minutes(metrics))))
-    rough = _scored(minutes, _fit(minutes))
-    scored = _scored(minutes, _fit(rough.where(F.col("score") < min_score)))
+    scored, known = _scored(minutes, _fit(minutes)), 0
+    while (outliers := scored.where(F.col("score") >= min_score).count()) > _SETTLED_GROWTH * known:
+        scored, known = _scored(minutes, _fit(scored.where(F.col("score") < min_score))), outliers
     main = F.expr("int(array_position(parts, array_max(parts))) - 1")
     return scored.where((F.col("score") >= min_score) & ~F.col("alarming")).select(
         "gpu_uuid",

@@ -223,3 +223,19 @@ def test_anomalies_are_combinations_that_no_threshold_sees(spark):
         found.select("gpu_uuid", "minute", "main_gauge"),
         [("g0", at(-450), "power_w"), ("g1", at(-450), "power_w")],
     )
+
+
+def test_most_faults_of_hosts_on_trial_are_found_and_little_else(spark, large_fleet):
+    metrics = spark.read.parquet(f"{large_fleet}/burn_in_metrics.parquet")
+    usual_power = "median(if(util_pct > 75, power_w, NULL)) OVER (PARTITION BY model_name)"
+    is_fault = f"""(
+        util_pct - 100 * engine_active > 25 OR mem_util_pct - util_pct > 25
+        OR util_pct < 10 AND temp_c > 65
+        OR util_pct > 75 AND (temp_c < 80 AND sm_clock_mhz < 1500 OR power_w < 0.7 * {usual_power})
+    ) AS is_fault"""
+    judged = anomalies.gpu_minutes(metrics).selectExpr("*", is_fault)
+    faults, found = (
+        set(rows_of(minutes.select("gpu_uuid", "minute")))
+        for minutes in (judged.where("is_fault"), anomalies.telemetry_anomalies(metrics))
+    )
+    assert len(found & faults) > max(0.6 * len(faults), 0.9 * len(found))
