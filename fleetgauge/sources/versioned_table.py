@@ -3,14 +3,16 @@
 Overwriting Parquet in place shows readers a half-written table and loses it if the job stops. Here
 every change is written to a new folder, and then a small numbered file records which folder holds
 each period. Readers follow the highest number, so they see the old table or the new one. A table
-has one writer at a time.
+has one writer at a time. The list of periods is kept in pages, so that a change reads and writes
+only those that it touches, however long the history is.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,15 @@ from pyspark.sql.types import StructType
 from fleetgauge.schema import LONG, STRING, extended
 from fleetgauge.sources.folders import Folder
 
+_PERIODS_PER_PAGE = 2048
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     batch_id: int | None = None
     schema: dict | None = None
-    folder_by_period: dict[str, str] = field(default_factory=dict)
+    file_by_page: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -46,7 +50,7 @@ class VersionedTable:
 
     def periods(self) -> set[int]:
         """The periods that have been written."""
-        return set(map(int, self._current().folder_by_period))
+        return set(self._folders(self._current()))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all periods or of the given ones."""
@@ -54,11 +58,9 @@ class VersionedTable:
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.location}")
         schema = StructType.fromJson(version.schema)
-        live = {
-            int(period): folder
-            for period, folder in version.folder_by_period.items()
-            if periods is None or int(period) in periods
-        }
+        live = self._folders(version, periods)
+        if periods is not None:
+            live = {period: live[period] for period in periods if period in live}
         if not live:
             return self.spark.createDataFrame([], schema).limit(0)
         stored = extended(schema, _period=LONG, _folder=STRING)
@@ -83,7 +85,7 @@ class VersionedTable:
         if period is not None:
             written = self.spark.read.schema("_period long").parquet(self._path(folder))
             periods = [number for (number,) in written.distinct().collect()]
-        self._commit(current, rows, dict.fromkeys(map(str, periods), folder), None)
+        self._commit(_Version(current.number), rows, dict.fromkeys(periods, folder), None)
 
     def replace_periods(
         self,
@@ -97,15 +99,14 @@ class VersionedTable:
         `period` computes a row's period. A listed period without rows becomes empty.
         """
         current = self._current()
-        written = dict.fromkeys(map(str, periods), self._write(rows, period))
-        self._commit(current, rows, current.folder_by_period | written, batch_id)
+        self._commit(current, rows, dict.fromkeys(periods, self._write(rows, period)), batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to expire.
 
         A write that is under way is listed too, so expire only folders of some age.
         """
-        unused = set(self._folder.children("data")) - set(self._current().folder_by_period.values())
+        unused = set(self._folder.children("data")) - set(self._folders(self._current()).values())
         return [self._path(folder) for folder in sorted(unused)]
 
     def _path(self, folder: str) -> str:
@@ -117,10 +118,21 @@ class VersionedTable:
         marked.sortWithinPartitions("_period").write.parquet(self._path(folder))
         return folder
 
+    def _folders(self, version: _Version, periods: Iterable[int] | None = None) -> dict[int, str]:
+        """The folder of every period, or of those that share a page with one of `periods`."""
+        wanted = version.file_by_page if periods is None else set(map(_page, periods))
+        files = (file for page, file in version.file_by_page.items() if page in wanted)
+        return dict(entry for file in files for entry in json.loads(self._folder.read_text(file)))
+
     def _commit(
-        self, base: _Version, rows: DataFrame, folders: dict[str, str], batch_id: int | None
+        self, base: _Version, rows: DataFrame, changes: dict[int, str], batch_id: int | None
     ) -> None:
-        version = _Version(base.number + 1, batch_id, rows.schema.jsonValue(), folders)
+        entries = sorted((self._folders(base, changes) | changes).items())
+        files = dict(base.file_by_page)
+        for page, own in groupby(entries, lambda entry: _page(entry[0])):
+            files[page] = f"pages/{uuid.uuid4().hex}.json"
+            self._folder.publish_text(files[page], json.dumps(list(own)))
+        version = _Version(base.number + 1, batch_id, rows.schema.jsonValue(), files)
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _current(self) -> _Version:
@@ -138,5 +150,9 @@ class VersionedTable:
         return _Version(**json.loads(self._folder.read_text(_version_file(last))))
 
 
+def _page(period: int) -> str:
+    return str(period // _PERIODS_PER_PAGE)
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

@@ -100,7 +100,7 @@ class LiveTable:
             changes.unpersist()
 
     def _merge_panes(self, changes: DataFrame, touched: set[int], batch_id: int) -> None:
-        if touched & self._panes.periods():
+        if self._panes.exists():
             both = changes.unionByName(self._panes.read(touched))
             changes = refold(both, ["pane", *self._view.keys], self._view.measures())
         self._panes.replace_periods(changes, slot_number("pane", self._period), touched, batch_id)

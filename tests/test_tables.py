@@ -114,6 +114,14 @@ def test_periods_are_replaced_one_by_one_and_may_become_empty(spark, tmp_path):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_change_rewrites_only_its_page_of_the_list_of_periods(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(-5000, 10_000, 5000), F.col("id"))
+    table.replace_periods(spark.range(1, 2), F.col("id"), {0, 1})
+    assert len(list(tmp_path.glob("pages/*.json"))) == 3 + 1
+    assert_rows(table.read(), [(-5000,), (1,), (5000,)])
+
+
 def test_a_failed_upsert_leaves_the_state_usable(spark, tmp_path, main, replica):
     state = VersionedTable(spark, str(tmp_path))
     derived.upsert_latest_readings(state, main)
