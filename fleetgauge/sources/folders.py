@@ -113,7 +113,7 @@ def publish_files(spark: SparkSession, staged: str, location: str) -> list[str]:
     """Move the files that are still in `staged` to `location`, side by side, and name them."""
     source, target = Folder(spark, staged), Folder(spark, location)
     files = list(source.data_files()) if source.exists() else []
-    for partition in {file.rpartition("/")[0] for file in files}:
+    for partition in {"", *(file.rpartition("/")[0] for file in files)}:
         target.create(partition)
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(lambda file: source.hand_over(file, target), files))
