@@ -3,7 +3,7 @@
 The operators take a table of documents with an integer `doc_id` and a string `text`. All of them
 follow these rules:
 
-- Texts are read whole. One text must fit in a task's memory several times over.
+- Texts are read whole. A task needs up to a hundred times the size of the longest one in memory.
 - A null text counts as the empty text, and an empty table gives an empty result.
 - Rows that agree in doc_id and text are one document and get the same outcome. Rows that share only
   the id are different documents. A null doc_id ranks after all others.

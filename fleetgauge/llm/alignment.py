@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fleetgauge.llm.batches import equal_runs, ranges
+from fleetgauge.llm.batches import bounds_of, equal_runs, ranges
 from fleetgauge.llm.characters import Words, scramble
 
 # Of each block of an item's n-grams, the commonest quarter are not seeds.
@@ -14,6 +14,7 @@ _BLOCK = 16
 _NEAR = 4 * _BLOCK
 _MOST_SEEDS_NEEDED = 4
 _FILTER_BITS = 23
+_HITS_AT_A_TIME = 2**20
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,19 @@ class SeededAligner:
             yield text, item, score, score / self._lengths[item], start, end
 
     def _passages(self, texts: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Join n-grams to items by seed, and give the words around each cluster of seeds."""
+        """The text, item and range of words of each candidate.
+
+        A seed may belong to many items, so the texts are joined to them a few at a time.
+        """
         numbers, places, owners = self._index.look_up(texts)
+        hits_before = bounds_of(self._posting_bounds[numbers + 1] - self._posting_bounds[numbers])
+        for run in equal_runs(hits_before[np.searchsorted(owners, owners)] // _HITS_AT_A_TIME):
+            yield from self._around_clusters(texts, numbers[run], places[run], owners[run])
+
+    def _around_clusters(
+        self, texts: Words, numbers: np.ndarray, places: np.ndarray, owners: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Join n-grams to items by seed, and give the words around each cluster of seeds."""
         firsts = self._posting_bounds[numbers]
         counts = self._posting_bounds[numbers + 1] - firsts
         items = self._posting_items[ranges(firsts, counts)]

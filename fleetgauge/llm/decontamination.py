@@ -40,7 +40,10 @@ def find_leaks(
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `contaminated`, `n_items`, and its most similar leak, or nulls.
 
@@ -48,7 +51,7 @@ def flag_contaminated(
     """
     leak = F.struct("item_id", "score", "similarity", "start", "end")
     closest = F.min(F.struct(-F.col("similarity"), leak.alias("leak")))["leak"]
-    leaks = _leaks(docs, benchmark, rule, MAX_INDEX_BYTES)
+    leaks = _leaks(docs, benchmark, rule, max_index_bytes)
     found = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), closest.alias("leak"))
     joined = docs.select("doc_id", *key_columns()).join(found, list(KEY), "left")
     return joined.selectExpr(
@@ -57,10 +60,13 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """The rows of `docs` in which `find_leaks` finds nothing, unchanged."""
-    return without(docs, _leaks(docs, benchmark, rule, MAX_INDEX_BYTES))
+    return without(docs, _leaks(docs, benchmark, rule, max_index_bytes))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, max_bytes: int) -> DataFrame:
