@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), linked exactly with vantage-point trees.
 
-Equal fingerprints are merged first, so copies cost nothing however many they are. A tree over a
-sample divides the distinct ones into shards. Each fingerprint lives in one shard, and visits the
-later ones whose boundary it is near. A shard answers from a tree of its own, and reports enough
-links to connect what it found instead of all pairs.
+Equal fingerprints are merged first, so copies cost nothing however many they are. For each half of
+the bits, a tree over a sample divides the distinct ones into shards. A fingerprint lives in one of
+these, and visits the later ones whose boundary it is near. A shard answers from a tree of its own,
+and reports enough links to connect what it found instead of all pairs.
 """
 
 import math
@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from fleetgauge.llm.batches import equal_runs, map_batches, with_computed
 from fleetgauge.llm.components import DisjointSets, connected_components
 from fleetgauge.llm.documents import KEY, key_columns, key_values, unused_name, whole_text, without
-from fleetgauge.llm.vantage_tree import VantageTree
+from fleetgauge.llm.vantage_tree import HALVES, VantageTree
 from fleetgauge.session import materialize
 
 SHINGLE_WORDS = 3
@@ -58,10 +58,10 @@ def link_fingerprints(
     sample_size = shards * SAMPLE_PER_SHARD if shards > 1 else 0
     drawn = fingerprints.select("fingerprint").sample(min(1.0, sample_size / (size + 1)), seed=0)
     sample = np.unique(drawn.limit(sample_size).toArrow()["fingerprint"].to_numpy())
-    router = VantageTree(sample.view(np.uint64), SAMPLE_PER_SHARD)
+    routers = [VantageTree(sample.view(np.uint64), half, SAMPLE_PER_SHARD) for half in HALVES]
     placed = map_batches(
         fingerprints.select("fingerprint"),
-        partial(_place, router, max_distance),
+        partial(_place, routers, max_distance),
         "shard long, visiting boolean, fingerprint long",
     )
     # The search costs far more than its few bytes suggest, so tasks must not be merged by size.
@@ -100,6 +100,7 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, key and fingerprint, and the `first` document of its group."""
     keyed = docs.select("doc_id", *key_columns(), "text")
+    salt = F.pmod(F.xxhash64(*KEY, F.spark_partition_id()), F.lit(_SALTS)).alias("salt")
     prints = materialize(with_fingerprint(keyed, shingle_words).drop("text"))
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first))
@@ -122,16 +123,20 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     return [np.packbits(majorities).view("<i8")]
 
 
-def _place(router: VantageTree, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """A pair in two shards need be found only once, so visits go one way."""
+def _place(
+    routers: list[VantageTree], reach: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    """A shard's last bit tells its half. A pair need be found only once, so visits go one way."""
     for batch in batches:
         points = batch["fingerprint"].to_numpy().view(np.uint64)
-        homes = np.empty(len(points), np.int64)
-        for shard, residents in router.leaves_near(points, 0):
-            homes[residents] = shard
-        for shard, near in router.leaves_near(points, reach):
-            sent = near[homes[near] <= shard]
-            yield np.full(len(sent), shard), homes[sent] < shard, points[sent].view(np.int64)
+        for half, router in enumerate(routers):
+            homes = np.empty(len(points), np.int64)
+            for leaf, residents in router.leaves_near(points, 0):
+                homes[residents] = leaf
+            for leaf, near in router.leaves_near(points, reach):
+                sent = near[homes[near] <= leaf]
+                shard = np.full(len(sent), 2 * leaf + half)
+                yield shard, homes[sent] < leaf, points[sent].view(np.int64)
 
 
 def _search_shards(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -148,7 +153,7 @@ def _search_shards(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[li
     for (number, visiting), own in groupby(pieces(), itemgetter(0)):
         arrays = map(itemgetter(1), own)
         if not visiting:
-            home, shard = number, _Shard(np.concatenate(list(arrays)), reach)
+            home, shard = number, _Shard(np.concatenate(list(arrays)), HALVES[number % 2], reach)
             yield shard.inner_links()
         elif number == home:
             for some in batched(arrays, _VISITOR_BATCHES):
@@ -158,8 +163,8 @@ def _search_shards(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[li
 class _Shard:
     """The residents of a shard, each with a `leader` that stands for its component among them."""
 
-    def __init__(self, residents: np.ndarray, reach: int) -> None:
-        self._residents, self._reach, self._tree = residents, reach, VantageTree(residents)
+    def __init__(self, residents: np.ndarray, half: np.uint64, reach: int) -> None:
+        self._residents, self._reach, self._tree = residents, reach, VantageTree(residents, half)
         sets = DisjointSets(len(residents))
         for pairs in self._tree.neighbours(residents, reach):
             sets.link(*pairs)

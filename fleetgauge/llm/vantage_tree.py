@@ -1,17 +1,27 @@
-"""Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints under Hamming distance."""
+"""Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints under Hamming distance.
+
+Over all 64 bits, most fingerprints lie within 3 of a tree's boundaries, and few branches can be
+pruned. But two fingerprints that differ in 3 bits differ in at most 1 on one of their halves. So a
+tree measures distance on one half, where its bounds are much tighter, and the two trees together
+find every pair.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+HALVES = (np.uint64(0x00000000_FFFFFFFF), np.uint64(0xFFFFFFFF_00000000))
+
+_ALL_BITS = HALVES[0] | HALVES[1]
 _QUERIES_PER_BLOCK = 2048
 
 
 class _Fork(NamedTuple):
-    """Points within `radius` of `vantage` are below `inner`, and the others below `outer`."""
+    """Points within `radius` of `vantage` on `bits` are below `inner`, the others below `outer`."""
 
     vantage: np.uint64
+    bits: np.uint64
     radius: int
     inner: int
     outer: int
@@ -20,10 +30,11 @@ class _Fork(NamedTuple):
 class VantageTree:
     """Splits distinct points at their median distance from one of them, down to `leaf_size`.
 
-    Every possible fingerprint belongs to exactly one leaf, whether it is among the points or not.
+    Points that agree on the whole of `half` are split by their distance on all bits. Every possible
+    fingerprint belongs to exactly one leaf, whether it is among the points or not.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 128) -> None:
+    def __init__(self, points: np.ndarray, half: np.uint64, leaf_size: int = 128) -> None:
         self._points = points
         self._forks: dict[int, _Fork] = {}
         self._members: dict[int, np.ndarray] = {}
@@ -35,10 +46,12 @@ class VantageTree:
                 self._members[node] = members
                 continue
             vantage = points[random.choice(members)]
-            distances = np.bitwise_count(points[members] ^ vantage)
+            differences = points[members] ^ vantage
+            bits = half if (differences & half).any() else _ALL_BITS
+            distances = np.bitwise_count(differences & bits)
             within = np.cumsum(np.bincount(distances))[:-1]
             radius = int(np.abs(within - len(members) / 2).argmin())
-            fork = _Fork(vantage, radius, 2 * len(self._forks) + 1, 2 * len(self._forks) + 2)
+            fork = _Fork(vantage, bits, radius, 2 * len(self._forks) + 1, 2 * len(self._forks) + 2)
             self._forks[node] = fork
             pending.append((fork.inner, members[distances <= radius]))
             pending.append((fork.outer, members[distances > radius]))
@@ -46,8 +59,9 @@ class VantageTree:
     def leaves_near(self, queries: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf, with the indexes of the queries that may have a neighbour in it.
 
-        By the triangle inequality, a neighbour's distance from a vantage point differs from the
-        query's by `reach` at most. That rules out one side, unless the query is near the boundary.
+        A neighbour is within `reach` of the query, and within half of that on this tree's half. By
+        the triangle inequality, its distance from a vantage point differs from the query's by no
+        more. That rules out one side of a fork, unless the query is near the boundary.
         """
         pending = [(0, np.arange(len(queries)))]
         while pending:
@@ -55,19 +69,23 @@ class VantageTree:
             if not len(asking):
                 continue
             if fork := self._forks.get(node):
-                distances = np.bitwise_count(queries[asking] ^ fork.vantage)
-                pending.append((fork.inner, asking[distances <= fork.radius + reach]))
-                pending.append((fork.outer, asking[distances > fork.radius - reach]))
+                distances = np.bitwise_count((queries[asking] ^ fork.vantage) & fork.bits)
+                margin = reach if fork.bits == _ALL_BITS else reach // 2
+                pending.append((fork.inner, asking[distances <= fork.radius + margin]))
+                pending.append((fork.outer, asking[distances > fork.radius - margin]))
             else:
                 yield node, asking
 
     def neighbours(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """All pairs within `reach`, in blocks of bounded size, as indexes of queries and points."""
+        """Indexes of queries and of the points in their leaves that are within `reach` on all bits.
+
+        They come in blocks of bounded size.
+        """
         for leaf, asking in self.leaves_near(queries, reach):
             members = self._members[leaf]
             for start in range(0, len(asking), _QUERIES_PER_BLOCK):
                 block = asking[start : start + _QUERIES_PER_BLOCK]
                 is_near = np.bitwise_count(self._points[members, None] ^ queries[block]) <= reach
                 if is_near.any():
-                    points, askers = np.nonzero(is_near)
+                    points, askers = np.divmod(np.flatnonzero(is_near), len(block))
                     yield block[askers], members[points]

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from fleetgauge.llm import queries, simhash
 from fleetgauge.llm.components import connected_components
-from fleetgauge.llm.vantage_tree import VantageTree
+from fleetgauge.llm.vantage_tree import HALVES, VantageTree
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, assert_extra_columns_survive, documents, prose
 
@@ -21,8 +21,8 @@ def fingerprint(text):
     return int("0" + "".join(str(int(2 * own.count("1") > len(bits))) for own in zip(*bits)), 2)
 
 
-def near_pairs(points):
-    return list(zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3)))
+def near_pairs(points, reach=3):
+    return list(zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach)))
 
 
 def least_reachable(nodes, links):
@@ -46,12 +46,13 @@ def points():
     return np.array(sorted(found), np.uint64)
 
 
-def test_the_tree_finds_exactly_the_near_pairs_and_skips_most_leaves(points):
-    tree = VantageTree(points, leaf_size=8)
-    found = [pair for block in tree.neighbours(points, 3) for pair in zip(*block)]
-    assert sorted(found) == near_pairs(points)
-    visits = [len(asking) for _, asking in tree.leaves_near(points, 3)]
-    assert np.mean(visits) < len(points) / 3
+@pytest.mark.parametrize("reach", [0, 3, 4])
+def test_the_trees_find_exactly_the_near_pairs_and_skip_most_leaves(points, reach):
+    trees = [VantageTree(points, half, leaf_size=8) for half in HALVES]
+    blocks = [block for tree in trees for block in tree.neighbours(points, reach)]
+    assert sorted({pair for block in blocks for pair in zip(*block)}) == near_pairs(points, reach)
+    visits = [len(asking) for tree in trees for _, asking in tree.leaves_near(points, reach)]
+    assert np.mean(visits) < len(points) / 4
 
 
 def test_shards_lose_no_link_and_emit_far_fewer_than_all_pairs(spark, points):
