@@ -55,14 +55,15 @@ def fold_events(events: DataFrame) -> DataFrame:
     order = F.struct("seq", "step", "text", "role")
     is_reset = F.col("step") <= len(_RESETS)
     whole = Window.partitionBy(*message)
-    marked = log.distinct().select(
+    first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))
+    # Every step from here on shares this one shuffle.
+    once = log.repartition(*message).distinct()
+    marked = once.select(
         *message,
         order.alias("entry"),
         F.max(F.when(is_reset, order)).over(whole).alias("reset"),
         F.min(F.struct("seq")).over(whole)["seq"].alias("seq"),
-        F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))
-        .over(whole)["role"]
-        .alias("role"),
+        first_role.over(whole)["role"].alias("role"),
     )
     stands = F.col("reset.step") != _RESETS.index("delete") + 1
     current = marked.where(F.col("reset").isNull() | (stands & (F.col("entry") >= F.col("reset"))))
@@ -78,8 +79,8 @@ def render(messages: DataFrame, events_per_part: int = 4096) -> DataFrame:
 
     A part holds the turns that began within `events_per_part` sequence numbers, so most
     conversations are one row and none has to fit in one. Parts joined in ascending order give the
-    whole text. Turns are ordered by `seq`, null first, then by message_id. The spans cover exactly
-    the assistant's texts, in code points of their part, with exclusive ends.
+    whole text. Turns are ordered by `seq`, null first, then by role and text. The spans cover
+    exactly the assistant's texts, in code points of their part, with exclusive ends.
     """
     role = whole_text("role")
     opener, closer = F.concat(F.lit(_ROLE), escape(role), F.lit(_TEXT)), F.lit(_END_ROLE)
@@ -89,21 +90,22 @@ def render(messages: DataFrame, events_per_part: int = 4096) -> DataFrame:
     turns = messages.select(
         "conv_id",
         F.expr(f"seq div {events_per_part}").alias("part"),
-        F.struct("seq", "message_id").alias("place"),
+        "seq",
+        role.alias("role"),
         opener.alias("opener"),
         escape(whole_text()).alias("body"),
         closer.alias("closer"),
-        (role == "assistant").alias("learned"),
     )
     text = F.concat("opener", "body", "closer")
-    so_far = Window.partitionBy("conv_id", "part").orderBy("place", "opener", "body")
+    so_far = Window.partitionBy("conv_id", "part").orderBy("seq", "role", "body")
     reached = F.sum(F.length(text)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     placed = turns.withColumn("end", reached - F.length("closer"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    learned = F.when(F.col("role") == "assistant", span)
     in_order = F.sort_array(F.collect_list(F.struct("end", text.alias("text"))))
     return placed.groupBy("conv_id", "part").agg(
         F.array_join(in_order["text"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_spans"),
+        F.sort_array(F.collect_list(learned)).alias("loss_spans"),
     )
 
 
