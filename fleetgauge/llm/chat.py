@@ -32,6 +32,8 @@ MARKERS = {
 _ROLE, _TEXT, _END_ROLE = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROL_STRINGS = (*chain.from_iterable(MARKERS.values()), _ROLE, _TEXT, _END_ROLE)
 
+EVENTS_PER_PART = 4096
+
 _RESETS = ("message", "edit", "regenerate", "delete")
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _ROLE_OF_OPENER = {opener: role for role, (opener, _) in MARKERS.items()}
@@ -74,13 +76,16 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, events_per_part: int = 4096) -> DataFrame:
+def render(
+    messages: DataFrame, events_per_part: int = EVENTS_PER_PART, learn_to_stop: bool = False
+) -> DataFrame:
     """Lay messages out in the template: `conv_id`, `part`, `text` and `loss_spans`.
 
     A part holds the turns that began within `events_per_part` sequence numbers, so most
     conversations are one row and none has to fit in one. Parts joined in ascending order give the
     whole text. Turns are ordered by `seq`, null first, then by role and text. The spans cover
-    exactly the assistant's texts, in code points of their part, with exclusive ends.
+    exactly the assistant's texts, in code points of their part, with exclusive ends. With
+    `learn_to_stop` they also cover the marker that closes the turn.
     """
     role = whole_text("role")
     opener, closer = F.concat(F.lit(_ROLE), escape(role), F.lit(_TEXT)), F.lit(_END_ROLE)
@@ -100,7 +105,8 @@ def render(messages: DataFrame, events_per_part: int = 4096) -> DataFrame:
     so_far = Window.partitionBy("conv_id", "part").orderBy("seq", "role", "body")
     reached = F.sum(F.length(text)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     placed = turns.withColumn("end", reached - F.length("closer"))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    end = F.col("end") + (F.length("closer") if learn_to_stop else 0)
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), end.alias("end"))
     learned = F.when(F.col("role") == "assistant", span)
     in_order = F.sort_array(F.collect_list(F.struct("end", text.alias("text"))))
     return placed.groupBy("conv_id", "part").agg(
@@ -109,9 +115,11 @@ def render(messages: DataFrame, events_per_part: int = 4096) -> DataFrame:
     )
 
 
-def format_chats(events: DataFrame, events_per_part: int = 4096) -> DataFrame:
+def format_chats(
+    events: DataFrame, events_per_part: int = EVENTS_PER_PART, learn_to_stop: bool = False
+) -> DataFrame:
     """Fold a log and render it. A conversation without a message that stands gives no row."""
-    return render(fold_events(events), events_per_part)
+    return render(fold_events(events), events_per_part, learn_to_stop)
 
 
 def escape(text: Column) -> Column:

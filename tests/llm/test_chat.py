@@ -64,6 +64,8 @@ def test_the_template_marks_turns_and_masks_the_assistant(spark):
     (row,) = chat.format_chats(log(spark, events)).collect()
     assert row.text == r"[INST]a<\/s>[/INST]<s>😀\\[\INST]</s>[ROLE]tool[TEXT]7[/ROLE]"
     assert [row.text[start:end] for start, end in row.loss_spans] == [r"😀\\[\INST]"]
+    (stopping,) = chat.format_chats(log(spark, events), learn_to_stop=True).first().loss_spans
+    assert row.text[stopping.start : stopping.end] == r"😀\\[\INST]</s>"
 
 
 def test_hostile_texts_and_roles_read_back_exactly_however_they_are_cut(spark):
