@@ -55,7 +55,7 @@ def fit_identifier(
     to tell has no limit. `max_ngrams` bounds the size of what is broadcast.
     """
     # Split by text, so that a copy of a calibration text is never in the models that score it.
-    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
+    fold = (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) > 0).cast("long").alias("fold")
     known = docs.where("lang IS NOT NULL").select("lang", fold, whole_text().alias("text"))
     counts = materialize(count_ngrams(known))
     trial = LanguageIdentifier(estimate_models(counts.where("fold > 0"), max_ngrams))
