@@ -66,6 +66,26 @@ def upsert_attributes(attributes: Column | str, updates: Mapping[str, Column | s
     return F.to_variant_object(F.map_concat(kept, changes))
 
 
+def edited_json(edited: Column, original: Column | str) -> Column:
+    """As text, a set in which only strings have changed since it was read from the text `original`.
+
+    VARIANT would write 1.0 as 1. So if the text has such a number, whatever is not a string is
+    taken from the text again.
+    """
+    as_written = F.from_json(original, "map<string,string>")
+
+    def member(entry: Column) -> Column:
+        # A number too large for a double is read as infinite, and must not come out as a string.
+        written = F.regexp_replace(as_written[entry["key"]], '^"(?<s>-?)Infinity"$', "${s}1e400")
+        kept = F.when(F.schema_of_variant(entry["value"]) != "STRING", written)
+        value = F.coalesce(kept, F.to_json(entry["value"]), F.lit("null"))
+        return F.concat_ws(":", F.to_json(entry["key"].cast("variant")), value)
+
+    members = F.array_join(F.transform(F.map_entries(attribute_map(edited)), member), ",")
+    has_fraction = as_column(original).rlike(r"\d[.eE][-+\d]+\s*[,}\]]")
+    return F.when(has_fraction, F.format_string("{%s}", members)).otherwise(F.to_json(edited))
+
+
 def _is_text(attributes: Column) -> Column:
     """Known while planning, so only one of the branches that depend on it is ever run."""
     return F.typeof(attributes) == "string"

@@ -13,6 +13,7 @@ from fleetgauge.functions.attributes import (
     as_variant,
     attribute,
     attributes_digest,
+    edited_json,
     upsert_attributes,
 )
 from fleetgauge.functions.payloads import point_attributes
@@ -22,7 +23,7 @@ from fleetgauge.vocabulary import LABELS, LOCATION_KEYS, SERVICE_NAME_KEY
 
 def upsert_resource(metrics: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Set or overwrite `tags` in every row's resource attributes, and renew `service_name`."""
-    tagged = _encoded_like(metrics, upsert_attributes("resource.attributes", tags))
+    tagged = _upserted(metrics, F.col("resource.attributes"), tags)
     resource = F.struct(tagged.alias("attributes"), "resource.dropped_attributes_count")
     rewritten = metrics.withColumn("resource", resource)
     if SERVICE_NAME_KEY in tags:
@@ -48,7 +49,7 @@ def resolve_cloud_context(metrics: DataFrame) -> DataFrame:
         )
         for name, key in LOCATION_KEYS.items()
     }
-    filled = _encoded_like(metrics, upsert_attributes(labels, fills))
+    filled = _upserted(metrics, labels, fills)
     resolved = F.when(F.coalesce(*fills.values()).isNotNull(), filled).otherwise(labels)
     return metrics.withColumn("gauge", F.col("gauge").withField("attributes", resolved))
 
@@ -87,8 +88,9 @@ def with_typed_attributes(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _encoded_like(metrics: DataFrame, attributes: Column) -> Column:
-    return attributes if has_typed_attributes(metrics) else F.to_json(attributes)
+def _upserted(metrics: DataFrame, stored: Column, updates: Mapping[str, Column | str]) -> Column:
+    edited = upsert_attributes(stored, updates)
+    return edited if has_typed_attributes(metrics) else edited_json(edited, stored)
 
 
 def _parsed(source: Column, wanted: DataType) -> Column:

@@ -112,3 +112,10 @@ def test_rows_share_an_id_exactly_when_they_share_an_identity(spark, request, da
         WHERE time_unix_nano > 0
     """)
     assert_rows(assign_record_keys(spark, folder).drop("record_id"), expected.fetchall())
+
+
+def test_tagging_text_keeps_the_type_of_other_numbers(spark):
+    text = '{"a":1.0,"b":[2.0,{"c":"d"}],"e":null,"f\\"":"1.0","g":1e400,"team":0.5}'
+    rows = frame(spark, [{"resource": {"attributes": text}}])
+    tagged = tagging.upsert_resource(rows, {"team": "x"}).first().resource.attributes
+    assert tagged == text.replace("0.5", '"x"')
