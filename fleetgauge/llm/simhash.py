@@ -33,6 +33,7 @@ MAX_SHARDS = 2**13
 SAMPLE_PER_SHARD = 64
 
 _SEED = 42
+_SALTS = 4096
 _VISITOR_BATCHES = 64
 
 
@@ -101,15 +102,19 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's id, key and fingerprint, and the `first` document of its group."""
     keyed = docs.select("doc_id", *key_columns(), "text")
     salt = F.pmod(F.xxhash64(*KEY, F.spark_partition_id()), F.lit(_SALTS)).alias("salt")
-    prints = materialize(with_fingerprint(keyed, shingle_words).drop("text"))
+    prints = materialize(with_fingerprint(keyed, shingle_words).drop("text").select("*", salt))
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first))
+    salts = F.collect_set("salt").alias("salts")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first, salts))
     roots = connected_components(link_fingerprints(distinct, max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # With both sides stored, Spark can split the join of a component with very many fingerprints.
     members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    # Both joins are between stored tables, so Spark can split the rows of a huge group.
     leaders = materialize(members.groupBy("root").agg(F.min("first").alias("first")))
-    return prints.join(materialize(members.drop("first").join(leaders, "root")), "fingerprint")
+    led = members.drop("first").join(leaders, "root")
+    # A fingerprint is repeated only for the salts that its copies have, so most stay one row.
+    salted = led.select("fingerprint", F.explode("salts").alias("salt"), "first")
+    return prints.join(salted, ["fingerprint", "salt"])
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
