@@ -54,11 +54,11 @@ def tokenizer_from_ranks(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
 
 
 class ByteCodec:
-    """A byte-level tokenizer together with the table from its ids back to bytes."""
+    """A byte-level tokenizer, which it takes over, and the table from its ids back to bytes."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._encoder = BatchEncoder(tokenizer)
         vocabulary = tokenizer.get_vocab()
+        self._encoder = BatchEncoder(tokenizer)
         # The entry after the last id stands for every id that is not in the vocabulary.
         pieces = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(vocabulary.values()) + 2)
         for token, number in vocabulary.items():

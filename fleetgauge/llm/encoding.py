@@ -44,10 +44,12 @@ class BatchEncoder:
     punctuation. This is exact for tokenizers whose tokens never span such a cut and that add
     nothing to the start of a text; one that is seen to do either is refused. Strings of special
     tokens count as ordinary text. Up to `memory_bytes` of words are remembered between batches.
+
+    The encoder takes the tokenizer over and changes it, since a copy would cost 70 MB.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 40 * 2**20) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer.to_str())
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])

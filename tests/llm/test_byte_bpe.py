@@ -31,9 +31,9 @@ def by_ranks():
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", queries.WORD_VOCABULARY])
 def encoder_and_library(request):
-    library = Tokenizer.from_file(tokenizer_path(request.param))
+    own, library = (Tokenizer.from_file(tokenizer_path(request.param)) for _ in range(2))
     library.encode_special_tokens = True
-    return BatchEncoder(library, memory_bytes=2000), library
+    return BatchEncoder(own, memory_bytes=2000), library
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -60,9 +60,10 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
 
 
 def test_offsets_are_those_of_the_library():
-    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
     batch = ["naïve 😀😀 日本語  x\n\ny", "", prose(1)]
-    _, starts, ends = byte_bpe.ByteCodec(library).encode(pa.array(batch))
+    _, starts, ends = byte_bpe.ByteCodec.from_file(path).encode(pa.array(batch))
     found = [list(zip(*sides)) for sides in zip(starts.to_pylist(), ends.to_pylist())]
     assert found == [library.encode(text).offsets for text in batch]
 
