@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import map_batches
 from fleetgauge.llm.documents import whole_text
+from fleetgauge.operators.joins import lookup_join
+from fleetgauge.session import materialize
 
 # What opens and closes a turn. Any other role is written as [ROLE]name[TEXT]text[/ROLE].
 MARKERS = {
@@ -50,76 +52,43 @@ def fold_events(events: DataFrame) -> DataFrame:
     in the order of the list above, but deltas last, and then by text. The role is the first one
     given, or empty. A null conv_id or message_id is an id like any other.
     """
-    message = ["conv_id", "message_id"]
-    event = F.coalesce("event", F.lit("message"))
-    step = F.array_position(F.lit([*_RESETS, "delta"]), event).alias("step")
-    log = events.select(*message, "seq", step, whole_text().alias("text"), "role").where("step > 0")
-    order = F.struct("seq", "step", "text", "role")
-    is_reset = F.col("step") <= len(_RESETS)
-    whole = Window.partitionBy(*message)
-    first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))
-    # Every step from here on shares this one shuffle.
-    once = log.repartition(*message).distinct()
-    marked = once.select(
-        *message,
-        order.alias("entry"),
-        F.max(F.when(is_reset, order)).over(whole).alias("reset"),
-        F.min(F.struct("seq")).over(whole)["seq"].alias("seq"),
-        first_role.over(whole)["role"].alias("role"),
-    )
-    stands = F.col("reset.step") != _RESETS.index("delete") + 1
-    current = marked.where(F.col("reset").isNull() | (stands & (F.col("entry") >= F.col("reset"))))
-    return current.groupBy(*message).agg(
-        F.min("seq").alias("seq"),
-        F.coalesce(F.min("role"), F.lit("")).alias("role"),
-        F.array_join(F.sort_array(F.collect_list("entry"))["text"], "").alias("text"),
-    )
+    return _fold(events, spread_by=["conv_id", "message_id"])
 
 
 def render(
     messages: DataFrame, events_per_part: int = EVENTS_PER_PART, learn_to_stop: bool = False
 ) -> DataFrame:
-    """Lay messages out in the template: `conv_id`, `part`, `text` and `loss_spans`.
+    """Lay messages out in the template: `conv_id`, `part`, `text`, `loss_spans` and `split`.
 
     A part holds the turns that began within `events_per_part` sequence numbers, so most
     conversations are one row and none has to fit in one. Parts joined in ascending order give the
     whole text. Turns are ordered by `seq`, null first, then by role and text. The spans cover
     exactly the assistant's texts, in code points of their part, with exclusive ends. With
-    `learn_to_stop` they also cover the marker that closes the turn.
+    `learn_to_stop` they also cover the marker that closes the turn. `split` warns that the
+    conversation may have other parts, and is always true here.
     """
-    role = whole_text("role")
-    opener, closer = F.concat(F.lit(_ROLE), escape(role), F.lit(_TEXT)), F.lit(_END_ROLE)
-    for name, markers in MARKERS.items():
-        opener = F.when(role == name, markers[0]).otherwise(opener)
-        closer = F.when(role == name, markers[1]).otherwise(closer)
-    turns = messages.select(
-        "conv_id",
-        F.expr(f"seq div {events_per_part}").alias("part"),
-        "seq",
-        role.alias("role"),
-        opener.alias("opener"),
-        escape(whole_text()).alias("body"),
-        closer.alias("closer"),
-    )
-    text = F.concat("opener", "body", "closer")
-    so_far = Window.partitionBy("conv_id", "part").orderBy("seq", "role", "body")
-    reached = F.sum(F.length(text)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    placed = turns.withColumn("end", reached - F.length("closer"))
-    end = F.col("end") + (F.length("closer") if learn_to_stop else 0)
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), end.alias("end"))
-    learned = F.when(F.col("role") == "assistant", span)
-    in_order = F.sort_array(F.collect_list(F.struct("end", text.alias("text"))))
-    return placed.groupBy("conv_id", "part").agg(
-        F.array_join(in_order["text"], "").alias("text"),
-        F.sort_array(F.collect_list(learned)).alias("loss_spans"),
-    )
+    parts = _render(messages, F.expr(f"seq div {events_per_part}"), learn_to_stop)
+    return parts.withColumn("split", F.lit(True))
 
 
 def format_chats(
     events: DataFrame, events_per_part: int = EVENTS_PER_PART, learn_to_stop: bool = False
 ) -> DataFrame:
-    """Fold a log and render it. A conversation without a message that stands gives no row."""
-    return render(fold_events(events), events_per_part, learn_to_stop)
+    """Fold a log as `fold_events` does, and lay it out as `render` does.
+
+    Events are counted first. A conversation with at most `events_per_part` of them is shuffled only
+    once, and comes out whole as part 0 with `split` false. Longer ones are shared by many tasks.
+    A conversation without a message that stands gives no row, and other columns are ignored.
+    """
+    # As a struct, a null id joins too.
+    conversation = F.struct("conv_id").alias("conversation")
+    log = events.select("conv_id", "seq", "message_id", "event", "role", "text", conversation)
+    long = materialize(log.groupBy("conversation").count().where(F.col("count") > events_per_part))
+    sized = lookup_join(log, long, ["conversation"])
+    messages = _fold(sized.where("count IS NULL"), spread_by=["conv_id"])
+    whole = _render(messages, F.lit(0).cast("long"), learn_to_stop)
+    parts = render(fold_events(sized.where("count IS NOT NULL")), events_per_part, learn_to_stop)
+    return whole.withColumn("split", F.lit(False)).unionByName(parts)
 
 
 def escape(text: Column) -> Column:
@@ -148,7 +117,7 @@ def digest_chats(rendered: DataFrame) -> DataFrame:
 
     `turns_sha256` is over role, line feed, text, line feed of each turn, and `loss_sha256` over the
     unescaped text under the mask. A digest cannot be split, so a conversation's parts stream
-    through one task, which holds one batch of them at a time.
+    through one task, which holds one batch of them at a time. Only `split` rows are shuffled.
     """
 
     def digest_task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -156,13 +125,70 @@ def digest_chats(rendered: DataFrame) -> DataFrame:
         rows = ((key, *_digest(own)) for key, own in groupby(parts, itemgetter("conv_id")))
         return (list(zip(*some)) for some in batched(rows, 10_000))
 
-    parts = rendered.select("conv_id", "part", "text", "loss_spans")
+    parts = rendered.select("conv_id", "part", "text", "loss_spans", "split")
     schema = (
         f"conv_id {dict(parts.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
         "loss_chars long, loss_sha256 string, formatted_chars long"
     )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered, digest_task, schema)
+    ordered = parts.where("split").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    of_whole = map_batches(parts.where("NOT split"), digest_task, schema)
+    return of_whole.unionByName(map_batches(ordered, digest_task, schema))
+
+
+def _fold(events: DataFrame, spread_by: list[str]) -> DataFrame:
+    message = ["conv_id", "message_id"]
+    event = F.coalesce("event", F.lit("message"))
+    step = F.array_position(F.lit([*_RESETS, "delta"]), event).alias("step")
+    log = events.select(*message, "seq", step, whole_text().alias("text"), "role").where("step > 0")
+    order = F.struct("seq", "step", "text", "role")
+    is_reset = F.col("step") <= len(_RESETS)
+    whole = Window.partitionBy(*message)
+    first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))
+    # Every step from here on shares this one shuffle.
+    once = log.repartition(*spread_by).distinct()
+    marked = once.select(
+        *message,
+        order.alias("entry"),
+        F.max(F.when(is_reset, order)).over(whole).alias("reset"),
+        F.min(F.struct("seq")).over(whole)["seq"].alias("seq"),
+        first_role.over(whole)["role"].alias("role"),
+    )
+    stands = F.col("reset.step") != _RESETS.index("delete") + 1
+    current = marked.where(F.col("reset").isNull() | (stands & (F.col("entry") >= F.col("reset"))))
+    return current.groupBy(*message).agg(
+        F.min("seq").alias("seq"),
+        F.coalesce(F.min("role"), F.lit("")).alias("role"),
+        F.array_join(F.sort_array(F.collect_list("entry"))["text"], "").alias("text"),
+    )
+
+
+def _render(messages: DataFrame, part: Column, learn_to_stop: bool) -> DataFrame:
+    role = whole_text("role")
+    opener, closer = F.concat(F.lit(_ROLE), escape(role), F.lit(_TEXT)), F.lit(_END_ROLE)
+    for name, markers in MARKERS.items():
+        opener = F.when(role == name, markers[0]).otherwise(opener)
+        closer = F.when(role == name, markers[1]).otherwise(closer)
+    turns = messages.select(
+        "conv_id",
+        part.alias("part"),
+        "seq",
+        role.alias("role"),
+        opener.alias("opener"),
+        escape(whole_text()).alias("body"),
+        closer.alias("closer"),
+    )
+    text = F.concat("opener", "body", "closer")
+    so_far = Window.partitionBy("conv_id", "part").orderBy("seq", "role", "body")
+    reached = F.sum(F.length(text)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    placed = turns.withColumn("end", reached - F.length("closer"))
+    end = F.col("end") + (F.length("closer") if learn_to_stop else 0)
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), end.alias("end"))
+    learned = F.when(F.col("role") == "assistant", span)
+    in_order = F.sort_array(F.collect_list(F.struct("end", text.alias("text"))))
+    return placed.groupBy("conv_id", "part").agg(
+        F.array_join(in_order["text"], "").alias("text"),
+        F.sort_array(F.collect_list(learned)).alias("loss_spans"),
+    )
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

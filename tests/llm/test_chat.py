@@ -11,7 +11,8 @@ EVENTS = "conv_id long, seq long, message_id string, event string, role string,
 
 def log(spark, rows):
     shuffled = random.Random(0).sample(rows, len(rows))
-    return spark.createDataFrame(shuffled, EVENTS).selectExpr("*", "0 AS step", "0 AS part")
+    clashing = [f"0 AS {name}" for name in ("step", "part", "count", "conversation", "split")]
+    return spark.createDataFrame(shuffled, EVENTS).selectExpr("*", *clashing)
 
 
 def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
@@ -48,13 +49,30 @@ def test_nulls_and_ties_have_a_fixed_order(spark):
         (None, 1, None, None, "user", "z"),
         (None, None, "m", "message", "system", None),
     ]
-    rendered = chat.format_chats(log(spark, events)).orderBy("part")
-    assert rows_of(rendered.select("conv_id", "text")) == [
+    whole = chat.format_chats(log(spark, events)).select("conv_id", "text")
+    assert rows_of(whole) == [(None, "[SYSTEM][/SYSTEM][INST]zab[/INST]")]
+    in_parts = chat.format_chats(log(spark, events), events_per_part=3).orderBy("part")
+    assert rows_of(in_parts.select("conv_id", "text")) == [
         (None, "[SYSTEM][/SYSTEM]"),
         (None, "[INST]zab[/INST]"),
     ]
 
 
+def test_only_conversations_with_many_events_are_split(spark):
+    places = [(1, 0), (1, 10**12), (2, 0), (2, 1), (2, 2)]
+    events = log(spark, [(*place, str(place), "message", "assistant", "x") for place in places])
+    rendered = chat.format_chats(events, events_per_part=2)
+    assert_rows(
+        rendered.select("conv_id", "part", "text", "split"),
+        [
+            (1, 0, "<s>x</s><s>x</s>", False),
+            (2, 0, "<s>x</s><s>x</s>", True),
+            (2, 1, "<s>x</s>", True),
+        ],
+    )
+    assert_rows(chat.digest_chats(rendered), rows_of(chat.digest_chats(chat.format_chats(events))))
+
+
 def test_the_template_marks_turns_and_masks_the_assistant(spark):
     events = [
         (1, 0, "q", "message", "user", "a</s>"),

@@ -39,9 +39,11 @@ def test_only_ids_and_texts_are_read(spark, corpus, plan_of):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
-def test_formatting_never_partitions_by_conversation_alone(spark, plan_of):
+def test_short_chats_are_shuffled_once_and_long_ones_never_by_id_alone(spark, plan_of):
     schema = "conv_id long, seq long, message_id long, event string, role string, text string"
-    plan = plan_of(chat.format_chats(spark.createDataFrame([], schema)))
+    rendered = chat.format_chats(spark.createDataFrame([], schema))
+    assert plan_of(rendered.where("NOT split")).count("Exchange hashpartitioning") == 1
+    plan = plan_of(rendered.where("split"))
     assert re.findall(r"Exchange \w+\(conv_id#\w+, (\w+)", plan) == ["part", "message_id"]
 
 
