@@ -2,17 +2,17 @@
 
 A text is read as its lower-case words, each followed by one space. An n-gram of up to four
 characters is packed into 64 bits, with the last character in the lowest 16. Spark counts and
-smooths; the finished models are sorted arrays of n-gram hashes and their weights.
+smooths them into a table that holds every n-gram seen. Workers get sorted arrays of n-gram hashes
+and their weights; what is too large for that is looked up by joins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import bounds_of, equal_runs, map_batches, slices
@@ -24,7 +24,7 @@ ORDER = 4
 _BITS = 16
 _SPACES = 0x0020_0020_0020_0020
 _SURROGATES = 0xD800
-_STEPS_PER_BIT = 16
+_LEAST_LEFT_OVER = float(np.finfo(float).eps)
 
 
 def ngrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +70,10 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HashArray:
-    """A map from packed n-grams to weights: sorted hashes, searched by bisection."""
+    """A map from packed n-grams to weights: sorted hashes, searched by bisection.
+
+    The last axis of `weights` runs along the hashes, so an n-gram may have several.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -80,12 +83,14 @@ class HashArray:
         """Store distinct n-grams. Their hash is one-to-one, so none collide."""
         hashes = scramble(grams)
         order = np.argsort(hashes)
-        return cls(hashes[order], weights[order].astype(np.float32))
+        return cls(hashes[order], weights[..., order])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The weight of each hash, or `default`."""
+        if not len(self.hashes):
+            return np.full((*self.weights.shape[:-1], len(hashes)), default)
         places = np.searchsorted(self.hashes[:-1], hashes)
-        return np.where(self.hashes[places] == hashes, self.weights[places], default)
+        return np.where(self.hashes[places] == hashes, self.weights[..., places], default)
 
 
 @dataclass(frozen=True)
@@ -108,65 +113,97 @@ class LanguageModels:
                 result[row] = level[0].get(hashes, 0) + level[1].get(contexts, 1) * result[row]
         return result.take(encoded.indices.to_numpy(), axis=1)
 
-    def cross_entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character by language and text, and each text's number of characters."""
-        grams, bounds = ngrams_of(texts)
-        lengths = np.diff(bounds)
-        encoded = pa.array(grams).dictionary_encode()
-        places, filled = encoded.indices.to_numpy().astype(np.intp), lengths > 0
-        bits = np.zeros((len(self.languages), len(texts)))
-        for row, costs in enumerate(-np.log2(self.probabilities(encoded.dictionary.to_numpy()))):
-            bits[row, filled] = np.add.reduceat(costs.take(places), bounds[:-1][filled])
-        return bits / np.maximum(lengths, 1), lengths
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The same in bits."""
+        return -np.log2(self.probabilities(grams))
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> LanguageModels:
-    """Smooth the result of `count_ngrams` into models of at most `max_ngrams` entries in all.
+@dataclass(frozen=True)
+class ModelTable:
+    """Models of any `size`: a row per `lang`, `length` and `gram`, with `weight` and `seen`."""
 
-    All counts enter the estimates. If there are more entries than that, the probability of those
-    that are rarest in their language is handed to the shorter context, so that every character
-    still has one and they still add up to 1.
-    """
+    languages: list[str]
+    entries: DataFrame
+    size: int
+
+    def load(self) -> LanguageModels:
+        """The whole models as arrays. Check `size` first."""
+        entries = self.entries.select("lang", "length", "gram", "weight").toArrow()
+        entries = entries.sort_by([("lang", "ascending"), ("length", "ascending")])
+        languages = entries["lang"].combine_chunks().dictionary_encode()
+        lengths, weights = entries["length"].to_numpy(), entries["weight"].to_numpy()
+        grams = entries["gram"].to_numpy().view(np.uint64)
+        levels = {}
+        for run in equal_runs(languages.indices.to_numpy() * ORDER + lengths):
+            contexts, places = np.unique(grams[run] >> _BITS, return_inverse=True)
+            left_over = np.maximum(1 - np.bincount(places, weights[run]), _LEAST_LEFT_OVER)
+            level = HashArray.of(grams[run], weights[run]), HashArray.of(contexts, left_over)
+            levels[languages[run.start].as_py(), lengths.item(run.start)] = level
+        return LanguageModels(self.languages, levels)
+
+    def costs(self, grams: DataFrame) -> DataFrame:
+        """Per distinct `gram`, `bits`: what `LanguageModels.costs` gives, without loading anything.
+
+        Each length is joined on distinct n-grams, so a key has at most one row per character.
+        """
+        bits = F.transform("chances", lambda chance: -F.log2(chance)).alias("bits")
+        return self._probabilities(grams, ORDER).select("gram", bits)
+
+    def _probabilities(self, grams: DataFrame, length: int) -> DataFrame:
+        distinct = materialize(grams.select(_ending(length).alias("gram")).distinct())
+        if length == 1:
+            even = F.array_repeat(F.lit(2.0**-_BITS), len(self.languages))
+            known = distinct.withColumn("lower", even)
+        else:
+            shorter = self._probabilities(distinct, length - 1).toDF("ending", "lower")
+            known = distinct.withColumn("ending", _ending(length - 1)).join(shorter, "ending")
+
+        def by_language(value: str) -> Column:
+            return F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(value)
+
+        def interpolate(language: Column, lower: Column) -> Column:
+            own = F.coalesce(F.try_element_at("weight", language), F.lit(0))
+            return own + F.coalesce(F.try_element_at("left_over", language), F.lit(1)) * lower
+
+        level = self.entries.where(F.col("length") == length)
+        context = F.shiftrightunsigned("gram", _BITS).alias("context")
+        left_over = F.greatest(1 - F.sum("weight"), F.lit(_LEAST_LEFT_OVER)).alias("left_over")
+        contexts = level.groupBy("lang", context).agg(left_over)
+        joined = (
+            known.select("*", context)
+            .join(level.groupBy("gram").agg(by_language("weight")), "gram", "left")
+            .join(contexts.groupBy("context").agg(by_language("left_over")), "context", "left")
+        )
+        chances = F.zip_with(F.lit(self.languages), "lower", interpolate)
+        return joined.select("gram", chances.alias("chances"))
+
+
+def estimate_models(counts: DataFrame) -> ModelTable:
+    """Smooth the result of `count_ngrams`. No n-gram is left out, however rare."""
     longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     levels = [longest.withColumns({"seen": F.col("count"), "length": F.lit(ORDER)})]
     for length in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts once for each distinct character that precedes it.
-        ending = F.col("gram").bitwiseAND(_mask(length)).alias("gram")
         totals = F.count("*").alias("count"), F.sum("seen").alias("seen")
-        shorter = levels[-1].groupBy("lang", ending).agg(*totals)
+        shorter = levels[-1].groupBy("lang", _ending(length).alias("gram")).agg(*totals)
         levels.append(shorter.withColumn("length", F.lit(length)))
     entries = materialize(reduce(DataFrame.unionByName, levels))
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    discounts = entries.groupBy("lang", "length").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum("seen").alias("characters")
-    )
+    discounts = entries.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
     context = Window.partitionBy("lang", "length", F.shiftrightunsigned("gram", _BITS))
     smoothed = entries.join(materialize(discounts), ["lang", "length"]).select(
         "lang",
         "length",
         "gram",
         ((F.col("count") - F.col("discount")) / F.sum("count").over(context)).alias("weight"),
-        F.ceil(_STEPS_PER_BIT * F.log2(F.col("characters") / F.col("seen"))).alias("rarity"),
+        "seen",
     )
-    histogram = sorted(smoothed.groupBy("rarity").count().collect())
-    sizes = accumulate(count for _, count in histogram)
-    affordable = [rarity for (rarity, _), size in zip(histogram, sizes) if size <= max_ngrams]
-    kept = smoothed.where(F.col("rarity") <= max(affordable, default=-1))
-    return _as_arrays(kept.drop("rarity").toArrow())
-
-
-def _as_arrays(entries: pa.Table) -> LanguageModels:
-    entries = entries.sort_by([("lang", "ascending"), ("length", "ascending")])
-    languages = entries["lang"].combine_chunks().dictionary_encode()
-    lengths, weights = entries["length"].to_numpy(), entries["weight"].to_numpy()
-    grams = entries["gram"].to_numpy().view(np.uint64)
-    levels = {}
-    for run in equal_runs(languages.indices.to_numpy() * ORDER + lengths):
-        contexts, places = np.unique(grams[run] >> _BITS, return_inverse=True)
-        left_over = np.maximum(1 - np.bincount(places, weights[run]), np.finfo(float).eps)
-        level = HashArray.of(grams[run], weights[run]), HashArray.of(contexts, left_over)
-        levels[languages[run.start].as_py(), lengths.item(run.start)] = level
-    return LanguageModels(languages.dictionary.to_pylist(), levels)
+    sizes = dict(entries.groupBy("lang").count().collect())
+    return ModelTable(sorted(sizes), materialize(smoothed), sum(sizes.values()))
+
+
+def _ending(length: int) -> Column:
+    return F.col("gram") if length == ORDER else F.col("gram").bitwiseAND(_mask(length))
 
 
 def _mask(length: int) -> int:

@@ -1,78 +1,77 @@
 """Identifying a text's language as the one whose character model finds it least surprising."""
 
-import math
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.batches import with_computed
-from fleetgauge.llm.documents import whole_text
-from fleetgauge.llm.kneser_ney import LanguageModels, count_ngrams, estimate_models
+from fleetgauge.llm.documents import unused_name, whole_text
+from fleetgauge.llm.kneser_ney import ModelTable, count_ngrams, estimate_models
+from fleetgauge.llm.surprisal import MAX_BROADCAST_NGRAMS, with_surprisal
 from fleetgauge.session import materialize
 
 UNDETERMINED = "und"
 
 _FOLDS = 10
 _STEPS_PER_BIT = 100
-# Looking up distinct n-grams is most of the work, and larger slices repeat less of it.
-_SLICE_SIZE = 2**20
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The models, and per language the cross-entropy above which a text is rejected."""
 
-    models: LanguageModels
+    models: ModelTable
     limits: dict[str, float] = field(default_factory=dict)
 
-    def identify(self, texts: pa.Array) -> list:
-        """Per text: the language, the score, the cross-entropy and whether it is rejected."""
-        if not self.models.languages:
-            return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None, True)]
-        bits, lengths = self.models.cross_entropy(texts)
-        best, least, blank = bits.argmin(axis=0), bits.min(axis=0), lengths == 0
-        # Characters are far from independent, so evidence counts by the root of their number.
-        scores = 1 / np.exp2((least - bits) * np.sqrt(lengths)).sum(axis=0)
-        limits = np.array([self.limits.get(name, math.inf) for name in self.models.languages])
-        return [
-            np.where(blank, UNDETERMINED, np.array(self.models.languages, object)[best]),
-            np.where(blank, 0, scores),
-            pa.array(least, mask=blank),
-            blank | (least > limits[best]),
-        ]
-
 
 def fit_identifier(
-    docs: DataFrame, false_rejection: float = 0.005, max_ngrams: int = 1_000_000
+    docs: DataFrame, false_rejection: float = 0.005, max_broadcast: int = MAX_BROADCAST_NGRAMS
 ) -> LanguageIdentifier:
     """Learn from the whole text of every row that has a `lang`; repeated rows count each time.
 
     Limits are set on a tenth of the texts, scored by models of the other nine tenths, so that about
     `false_rejection` of a language's own texts are above its limit. A language with too few texts
-    to tell has no limit. `max_ngrams` bounds the size of what is broadcast.
+    to tell has no limit. The models keep every n-gram, so they grow with the corpus.
     """
     # Split by text, so that a copy of a calibration text is never in the models that score it.
     fold = (F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) > 0).cast("long").alias("fold")
-    known = docs.where("lang IS NOT NULL").select("lang", fold, whole_text().alias("text"))
+    known = docs.select("doc_id", "lang", fold, whole_text().alias("text")).dropna(subset="lang")
     counts = materialize(count_ngrams(known))
-    trial = LanguageIdentifier(estimate_models(counts.where("fold > 0"), max_ngrams))
-    limits = _limits(identify_language(known.where("fold = 0"), trial), false_rejection)
-    return LanguageIdentifier(estimate_models(counts, max_ngrams), limits)
+    trial = LanguageIdentifier(estimate_models(counts.where("fold > 0")))
+    scored = identify_language(known.where("fold = 0"), trial, max_broadcast)
+    return LanguageIdentifier(estimate_models(counts), _limits(scored, false_rejection))
 
 
-def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add `lang_pred`, `score`, `cross_entropy` and `rejected`, from the text alone. No shuffle.
+def identify_language(
+    docs: DataFrame, identifier: LanguageIdentifier, max_broadcast: int = MAX_BROADCAST_NGRAMS
+) -> DataFrame:
+    """Add `lang_pred`, `score`, `cross_entropy` and `rejected`, from the text alone.
 
     `lang_pred` has the lowest cross-entropy per character; a tie goes to the first name. `score`
     runs from 0 to 1 with its lead over the others. `rejected` says that even this language fits too
     badly. A text that is null or has no letter is `und`, scores 0 and is rejected, as is every text
-    if no language was learned.
+    if no language was learned. Models of over `max_broadcast` n-grams give the same result, but
+    need shuffles.
     """
-    schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_computed(docs, whole_text(), identifier.identify, schema, _SLICE_SIZE)
+    languages, name = identifier.models.languages, unused_name(docs, "surprisal")
+    bits, characters = F.col(name)["bits"], F.col(name)["characters"]
+    least = F.when(characters > 0, F.array_min(bits))
+    best = F.array_position(bits, least).cast("int")
+    limits = [identifier.limits.get(language, float("inf")) for language in languages]
+    # Characters are far from independent, so evidence counts by the root of their number.
+    odds = F.transform(bits, lambda own: F.pow(2, F.try_divide(least - own, F.sqrt(characters))))
+    lead = F.try_divide(F.lit(1), F.aggregate(odds, F.lit(0.0), lambda total, own: total + own))
+    guess = F.try_element_at(F.lit(languages).cast("array<string>"), best)
+    entropy = F.try_divide(least, characters)
+    too_high = entropy > F.try_element_at(F.lit(limits).cast("array<double>"), best)
+    verdict = {
+        "lang_pred": F.coalesce(guess, F.lit(UNDETERMINED)),
+        "score": F.coalesce(lead, F.lit(0)),
+        "cross_entropy": entropy,
+        "rejected": F.coalesce(too_high, F.lit(True)),
+    }
+    measured = with_surprisal(docs, identifier.models, name, max_broadcast)
+    return measured.withColumns(verdict).drop(name)
 
 
 def _limits(scored: DataFrame, false_rejection: float) -> dict[str, float]:

@@ -14,10 +14,11 @@ from tests.llm.samples import assert_extra_columns_survive, documents, odd_docum
 TRAINING = ["the cat sat on the mat", "that hat is the best hat", "on and on"]
 
 
-def models(spark, max_ngrams=10**6):
+@pytest.fixture(scope="module")
+def models(spark):
     rows = [("xx", 0, text) for text in TRAINING]
     counts = kneser_ney.count_ngrams(spark.createDataFrame(rows, ["lang", "fold", "text"]))
-    return kneser_ney.estimate_models(counts, max_ngrams)
+    return kneser_ney.estimate_models(counts)
 
 
 def grams_of(text):
@@ -37,18 +38,36 @@ def textbook_probability(gram):
     return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
-def test_cross_entropy_follows_the_textbook(spark):
+@pytest.mark.parametrize("max_broadcast", [10**6, 0])
+def test_cross_entropy_follows_the_textbook(spark, models, max_broadcast):
     batch = {"The CAT, 12 hats!": "the cat hats", "ü": "ü", "zebra on that": "zebra on that"}
     expected = [
         np.mean([-math.log2(textbook_probability(gram)) for gram in grams_of(text)])
         for text in batch.values()
     ]
-    assert models(spark).cross_entropy(pa.array(batch))[0][0] == pytest.approx(expected, rel=1e-5)
+    docs = documents(spark, enumerate(batch))
+    found = language.identify_language(docs, language.LanguageIdentifier(models), max_broadcast)
+    assert [row.cross_entropy for row in sorted(found.collect())] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_ngrams", [10**6, 25])
-def test_probabilities_add_up_to_one_also_in_a_pruned_model(spark, max_ngrams):
-    fitted = models(spark, max_ngrams)
+def test_models_too_large_to_broadcast_give_the_same_result(spark):
+    examples = [(1, prose(1, 300), "a"), (2, " ".join(TRAINING), "b"), (3, "日本語 naïve", "c")]
+    training = documents(spark, examples).selectExpr("*", "0 AS fold")
+    fitted = language.LanguageIdentifier(
+        kneser_ney.estimate_models(kneser_ney.count_ngrams(training))
+    )
+    assert fitted.models.size > 1000
+
+    def outcome(max_broadcast):
+        found = language.identify_language(odd_documents(spark), fitted, max_broadcast)
+        ordered = found.orderBy("doc_id", "text").drop("text")
+        return [ordered.columns, *map(list, ordered.collect())]
+
+    assert outcome(1000) == [pytest.approx(row, abs=1e-9) for row in outcome(10**6)]
+
+
+def test_probabilities_add_up_to_one(models):
+    fitted = models.load()
     for gram in kneser_ney.ngrams_of(pa.array(["the hat zzz"]))[0]:
         every_ending = (gram >> 16 << 16) + np.arange(2**16, dtype=np.uint64)
         assert fitted.probabilities(every_ending).sum() == pytest.approx(1, abs=1e-5)
@@ -68,7 +87,8 @@ def test_foreign_texts_are_rejected_and_few_native_ones(spark, corpus):
     identifier = language.fit_identifier(docs.where("doc_id % 5 > 0"), false_rejection=0.2)
     native = language.identify_language(docs.where("doc_id % 5 = 0"), identifier)
     assert 0 < native.selectExpr("avg(int(rejected))").first()[0] < 0.35
-    assert identifier.identify(pa.array([prose(1), "это совсем другой язык"]))[3].all()
+    foreign = documents(spark, enumerate([prose(1), "это совсем другой язык"]))
+    assert language.identify_language(foreign, identifier).where("rejected").count() == 2
 
 
 def test_odd_rows(spark):
@@ -79,9 +99,10 @@ def test_odd_rows(spark):
     assert_extra_columns_survive(found)
 
 
-def test_without_examples_or_letters_the_language_is_undetermined(spark):
+def test_without_examples_or_letters_the_language_is_undetermined(spark, models):
     blank = language.fit_identifier(documents(spark, []))
     found = language.identify_language(documents(spark, [(1, "words")]), blank)
     assert rows_of(found.select("lang_pred", "rejected")) == [("und", True)]
-    learned = language.LanguageIdentifier(models(spark))
-    assert list(learned.identify(pa.array(["12 ́ 😀", "𐐀"]))[0]) == ["und", "xx"]
+    docs = documents(spark, enumerate(["12 \u0301 😀", "𐐀"]))
+    found = language.identify_language(docs, language.LanguageIdentifier(models))
+    assert [row.lang_pred for row in sorted(found.collect())] == ["und", "xx"]
