@@ -11,12 +11,19 @@ from fleetgauge.llm.documents import KEY, id_of_key, key_columns, unused_name, w
 from fleetgauge.llm.suffix_array import earlier_repeats
 from fleetgauge.session import materialize
 
+# A shorter run may repeat by chance, so it counts only if it holds a line of boilerplate.
 MIN_RUN_CHARS = 30
 
+# Chance explains this many copies of any short line, plus this multiple of its expected number.
+_CHANCE_COPIES, _CHANCE_FACTOR = 3, 5
+# A word's share is taken of at least this many words, since among a handful each looks common.
+_LEAST_WORDS = 1000
+
 
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1) -> DataFrame:
     """The maximal runs of lines that have an earlier copy, of at least the given size.
 
+    `min_chars` does not apply to a run with a line that repeats far more often than by chance.
     Gives `doc_id`, `first_line` and `last_line` (from 0), and the run's `n_lines` and `n_chars`
     without blank lines and line feeds. Runs may overlap.
     """
@@ -31,7 +38,8 @@ def dedupe_lines(
 ) -> DataFrame:
     """Delete `repeated_runs` from `text`, with the blank lines in them, and count the lines gone.
 
-    So a long line goes wherever it is repeated, but a short one only as part of a longer repeat.
+    So a long line goes wherever it is repeated, and so does a short header, footer or licence line.
+    A short line that chance can explain goes only as part of a repeat that is deleted anyway.
     Every row stays: a full copy becomes empty, and a null text stays null. Rows with the same
     doc_id and text are one document, not copies of each other. Different texts under one id are
     ordered by their hash, and null ids come last.
@@ -55,7 +63,7 @@ def dedupe_lines(
 
 
 def _runs(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    stretches = _stretches(docs)
+    stretches = _stretches(docs, min_chars)
     place = [*KEY, "start"]
     # Equal stretches enter the suffix array once, numbered in the order of their first copies.
     distinct = stretches.groupBy("symbols").agg(F.min(F.struct(*place)).alias("place"))
@@ -75,37 +83,49 @@ def _runs(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 
     def describe(run: Column) -> Column:
         sizes = F.slice("sizes", run["offset"] + 1, run["n_lines"])
+        marks = F.slice("boilerplate", run["offset"] + 1, run["n_lines"])
         return F.struct(
             F.get("numbers", run["offset"]).alias("first_line"),
             F.get("numbers", run["offset"] + run["n_lines"] - 1).alias("last_line"),
             run["n_lines"].alias("n_lines"),
             F.aggregate(sizes, F.lit(0), lambda total, size: total + size).alias("n_chars"),
+            F.array_contains(marks, True).alias("has_boilerplate"),
         )
 
     described = stretches.join(first_copies, place, "left").select(
         *KEY, F.inline(F.transform(runs, describe))
     )
-    return described.where((F.col("n_chars") >= min_chars) & (F.col("n_lines") >= min_lines))
+    beyond_chance = (F.col("n_chars") >= min_chars) | F.col("has_boilerplate")
+    return described.where(beyond_chance & (F.col("n_lines") >= min_lines)).drop("has_boilerplate")
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
+def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     """Unbroken stretches of lines that each occur more than once: their ids, numbers and sizes.
 
-    No repeat can cross a line that is unique, and most lines are.
+    No repeat can cross a line that is unique, and most lines are. `boilerplate` marks the lines
+    under `min_chars` whose copies are too many for chance.
     """
     every_line = docs.select(*key_columns(), "text").select(
         *KEY, F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
     digests = every_line.where(F.col("line").rlike(r"\S")).select(
-        *KEY, "number", F.unhex(F.md5("line")).alias("digest"), F.length("line").alias("size")
+        *KEY,
+        "number",
+        F.unhex(F.md5("line")).alias("digest"),
+        F.length("line").alias("size"),
+        F.when(F.length("line") < min_chars, F.col("line")).alias("short"),
     )
     in_document = Window.partitionBy(*KEY).orderBy("number")
     once = digests.repartition(*KEY).distinct()
     lines = materialize(once.withColumn("position", F.row_number().over(in_document)))
-    repeated = lines.groupBy("digest").count().where("count > 1")
-    line_ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("id")))
+    counted = lines.groupBy("digest", "short").count()
+    counts = materialize(counted.where("count > 1 OR short IS NOT NULL"))
+    verdicts = _judge_short_lines(counts.where("short IS NOT NULL"))
+    repeated = counts.where("count > 1").select("digest").join(verdicts, "digest", "left")
+    line_ids = materialize(repeated.fillna(False).withColumn("id", F.monotonically_increasing_id()))
     stretch = F.col("position") - F.row_number().over(in_document)
-    members = F.sort_array(F.collect_list(F.struct("number", "id", "size"))).alias("lines")
+    member = F.struct("number", "id", "size", "boilerplate")
+    members = F.sort_array(F.collect_list(member)).alias("lines")
     grouped = lines.join(line_ids, "digest").withColumn("stretch", stretch).groupBy(*KEY, "stretch")
     return materialize(
         grouped.agg(members).selectExpr(
@@ -114,5 +134,31 @@ def _stretches(docs: DataFrame) -> DataFrame:
             "lines.id AS symbols",
             "lines.number AS numbers",
             "lines.size AS sizes",
+            "lines.boilerplate AS boilerplate",
         )
     )
+
+
+def _judge_short_lines(counts: DataFrame) -> DataFrame:
+    """Per `digest` of a short line with more than a few copies, whether it is `boilerplate`.
+
+    A line's expected number of copies is how often it would arise if the other short lines with as
+    many words drew theirs at random, each word by its share in the other distinct short lines. So
+    the bar for a line of common words rises with the corpus, and no line raises its own. Case and
+    punctuation are ignored here, and a line of nothing but punctuation is one word.
+    """
+    found = F.regexp_extract_all(F.lower("short"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.when(F.size(found) > 0, found).otherwise(F.array("short"))
+    lines = counts.withColumn("words", words).withColumn("n_words", F.size("words"))
+    uses = lines.withColumn("word", F.explode("words"))
+    vocabulary = materialize(uses.groupBy("word").agg(F.count("*").alias("uses")))
+    total = max(vocabulary.agg(F.sum("uses")).first()[0] or 0, _LEAST_WORDS)
+    peers = lines.groupBy("n_words").agg(F.sum("count").alias("peers"))
+
+    own_uses = F.size(F.filter("words", lambda word: word == F.col("word")))
+    chance = F.product((F.col("uses") - own_uses) / total).alias("chance")
+    frequent = uses.where(F.col("count") > _CHANCE_COPIES).join(vocabulary, "word")
+    chances = frequent.groupBy("digest", "count", "n_words").agg(chance)
+    expected = (F.col("peers") - F.col("count")) * F.col("chance")
+    verdict = (F.col("count") > _CHANCE_COPIES + _CHANCE_FACTOR * expected).alias("boilerplate")
+    return chances.join(F.broadcast(peers), "n_words").select("digest", verdict)

@@ -1,25 +1,39 @@
 """The suffix array and line deduplication against brute force."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 import pytest
+import regex
 
 from fleetgauge.llm import line_dedup, queries, suffix_array
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, assert_extra_columns_survive, documents, prose
 
 
+def boilerplate(texts, min_chars):
+    lines = (line for text in texts.values() for line in text.split("\n"))
+    copies = Counter(line for line in lines if line.strip(" \t\r\v\f") and len(line) < min_chars)
+    words = {line: regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()) or [line] for line in copies}
+    uses = Counter(word for own in words.values() for word in own)
+    for line, own in words.items():
+        peers = sum(copies[x] for x in copies if x != line and len(words[x]) == len(own))
+        chance = math.prod((uses[x] - own.count(x)) / max(uses.total(), 1000) for x in own)
+        if copies[line] > 3 + 5 * peers * chance:
+            yield line
+
+
 def deduped(texts, min_chars=line_dedup.MIN_RUN_CHARS):
-    seen = defaultdict(list)
+    seen, frequent = defaultdict(list), set(boilerplate(texts, min_chars))
     for doc_id, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.strip(" \t\r\v\f")]
         for start in range(len(numbers)):
             rest = [lines[number] for number in numbers[start:]]
             run = max((commonprefix([rest, other]) for other in seen[rest[0]]), key=len, default=[])
-            if run and len("".join(run)) >= min_chars:
+            if run and (len("".join(run)) >= min_chars or frequent.intersection(run)):
                 gone.update(range(numbers[start], numbers[start + len(run) - 1] + 1))
             seen[rest[0]].append(rest)
         yield doc_id, "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
@@ -62,6 +76,24 @@ def test_a_short_line_goes_only_as_part_of_a_longer_run(spark):
     assert line_dedup.repeated_runs(docs, min_lines=3).isEmpty()
 
 
+def test_short_boilerplate_between_unique_lines_keeps_only_its_first_copy(spark):
+    # The header, licence line and footer are made up for the test.
+    page = "Home\n{}\nAll rights reserved.\n{}\n* * *".format
+    bodies = [(prose(i, 10), prose(100 + i, 10)) for i in range(12)]
+    docs = documents(spark, [(i, page(*body)) for i, body in enumerate(bodies)])
+    later = [(i, "\n".join(body), 3) for i, body in enumerate(bodies) if i]
+    found = line_dedup.dedupe_lines(docs).select("doc_id", "text", "n_lines_removed")
+    assert_rows(found, [(0, page(*bodies[0]), 0), *later])
+
+
+def test_of_two_equally_frequent_short_lines_the_one_that_chance_explains_stays(spark):
+    # These replies and the footer are made up for the test.
+    endings = ["Subscribe"] * 8 + ["Yes."] * 8
+    endings += [f"{start}{prose(i, 1)}." for i in range(100) for start in ("", "Yes, ")]
+    docs = documents(spark, [(i, f"{prose(i, 10)}\n{end}") for i, end in enumerate(endings)])
+    assert_rows(line_dedup.repeated_runs(docs), [(i, 1, 1, 1, 9) for i in range(1, 8)])
+
+
 def test_odd_rows(spark):
     line = prose(99, 10)
     copies = [(20, LONG_TEXT), (21, "\n".join([line] * 3)), (None, prose(6))]
