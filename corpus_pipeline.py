@@ -37,13 +37,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's byte-level token ids, their number, and whether they decode to its text."""
+    """Each row's byte-level token ids, their number, and whether they decode to its text.
+
+    `n_chars_spanned` reaches from the start offset of the first token to the end of the last.
+    """
     codec = byte_bpe.ByteCodec.from_file(tokenizer_path(BYTE_VOCABULARY))
+    spanned = F.try_element_at("token_ends", F.lit(-1)) - F.get("token_starts", 0)
     return byte_bpe.round_trip_documents(docs, codec).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded_bytes") == whole_text().cast("binary")).alias("round_trip"),
+        F.coalesce(spanned, F.lit(0)).cast("long").alias("n_chars_spanned"),
     )
 
 

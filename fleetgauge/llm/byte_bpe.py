@@ -25,6 +25,8 @@ _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_TO_CHARACTER = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
 
+_TOKEN_COLUMNS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file, which has a line for each token: its bytes in Base64, then its rank."""
@@ -89,9 +91,9 @@ class ByteCodec:
         return [pc.binary_join(list_array(bounds, self._pieces_of(ids.flatten())), b"")]
 
     def round_trip(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text: the token ids, and the bytes that they decode to."""
-        ids = self._encoder.encode(texts)
-        return [ids, *self.decode(ids)]
+        """Per text: the ids, starts and ends of `encode`, and the bytes that they decode to."""
+        ids, starts, ends = self.encode(texts)
+        return [ids, starts, ends, *self.decode(ids)]
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """The text that each further id completes. Part of a character waits for its rest."""
@@ -109,8 +111,7 @@ def encode_documents(docs: DataFrame, codec: ByteCodec) -> DataFrame:
     Tokens that share the bytes of one character all span that character. No special tokens are
     added or recognized. A null or empty text has no tokens; every row is encoded on its own.
     """
-    schema = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return with_computed(docs, whole_text(), codec.encode, schema, ENCODING_SLICE_SIZE)
+    return with_computed(docs, whole_text(), codec.encode, _TOKEN_COLUMNS, ENCODING_SLICE_SIZE)
 
 
 def decode_documents(rows: DataFrame, codec: ByteCodec, column: str = "token_ids") -> DataFrame:
@@ -126,9 +127,10 @@ def decode_documents(rows: DataFrame, codec: ByteCodec, column: str = "token_ids
 
 
 def round_trip_documents(docs: DataFrame, codec: ByteCodec) -> DataFrame:
-    """Add `token_ids` and their `decoded_bytes` in one pass, to prove that encoding lost nothing.
+    """Add the ids and offsets of `encode_documents`, and their `decoded_bytes`, in one pass.
 
-    A null or empty text gives no ids and no bytes; every row is encoded on its own.
+    This proves that encoding lost nothing. A null or empty text gives no tokens and no bytes; every
+    row is encoded on its own.
     """
-    schema = "token_ids array<int>, decoded_bytes binary"
+    schema = f"{_TOKEN_COLUMNS}, decoded_bytes binary"
     return with_computed(docs, whole_text(), codec.round_trip, schema, ENCODING_SLICE_SIZE)

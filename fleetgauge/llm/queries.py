@@ -49,13 +49,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of byte-level tokens, and digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, and digests of their ids, bytes and offsets."""
     codec = byte_bpe.ByteCodec.from_file(tokenizer_path(BYTE_VOCABULARY))
     return byte_bpe.round_trip_documents(read_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.xxhash64("token_starts", "token_ends").alias("offsets_xxhash64"),
     )
 
 

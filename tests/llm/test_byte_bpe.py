@@ -5,6 +5,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fleetgauge.llm import byte_bpe, queries
@@ -17,6 +18,16 @@ TRICKY = st.lists(
 ).map("".join)
 
 
+def offsets(by_ranks, text):
+    owners = [place for place, character in enumerate(text) for _ in character.encode()]
+    starts, ends, done = [], [], 0
+    for token in by_ranks.decode_tokens_bytes(by_ranks.encode_ordinary(text)):
+        starts.append(owners[done])
+        done += len(token)
+        ends.append(owners[done - 1] + 1)
+    return starts, ends
+
+
 @pytest.fixture(scope="module")
 def codec():
     return byte_bpe.ByteCodec.from_file(tokenizer_path(queries.BYTE_VOCABULARY))
@@ -39,9 +50,11 @@ def encoder_and_library(request):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(TRICKY | st.text(), min_size=1, max_size=5))
 def test_ids_follow_the_ranks_and_decode_to_the_text(codec, by_ranks, batch):
-    ids, decoded = codec.round_trip(pa.array(batch))
+    ids, starts, ends, decoded = codec.round_trip(pa.array(batch))
     assert ids.to_pylist() == [by_ranks.encode_ordinary(text) for text in batch]
     assert decoded.to_pylist() == [text.encode() for text in batch]
+    found = list(zip(starts.to_pylist(), ends.to_pylist()))
+    assert found == [offsets(by_ranks, text) for text in batch]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -88,8 +101,11 @@ def test_odd_rows_survive_the_round_trip(spark, codec, by_ranks):
 
 def test_the_corpus_digests(spark, corpus, texts, by_ranks):
     encoded = {doc_id: by_ranks.encode_ordinary(text) for doc_id, text in texts.items()}
+    spans = [(doc_id, *offsets(by_ranks, text)) for doc_id, text in texts.items()]
+    table = spark.createDataFrame(spans, "doc_id long, starts array<int>, ends array<int>")
+    hashes = dict(rows_of(table.select("doc_id", F.xxhash64("starts", "ends"))))
     expected = [
-        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(texts[doc_id]))
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(texts[doc_id]), hashes[doc_id])
         for doc_id, ids in encoded.items()
     ]
     assert_rows(queries.token_round_trips(spark, corpus), expected)

@@ -41,6 +41,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_rows(result, rows_of(docs.selectExpr("doc_id", "true")))
 
 
+def test_the_offsets_of_the_last_stage_span_each_text(spark, tmp_path):
+    docs = documents(spark, [(1, None), (2, ""), (3, "naïve 🦜 日本語")])
+    encoded = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path))
+    assert_rows(encoded.select("doc_id", "n_chars_spanned"), [(1, 0), (2, 0), (3, 11)])
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     folder = write_dataset(spark, tmp_path, documents(spark, []), [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
