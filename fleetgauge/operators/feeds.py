@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import SECOND, slot_start
 from fleetgauge.functions.payloads import point_value
 from fleetgauge.operators.ranking import latest_per, number_rows
+from fleetgauge.operators.screening import SUSPECT, key_screen, screened
 from fleetgauge.operators.selection import timed
 from fleetgauge.schema import require_metrics_schema, require_schema
 from fleetgauge.session import materialize
@@ -23,7 +24,20 @@ def merge_feeds(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 def dedupe_metrics(metrics: DataFrame) -> DataFrame:
     """One whole row per `record_id`, and every row that has none."""
-    return one_per_record(metrics).unionByName(metrics.where("record_id IS NULL"))
+    single, suspects = split_repeats(metrics, repeat_screen(metrics))
+    return one_per_record(suspects).unionByName(single)
+
+
+def repeat_screen(rows: DataFrame) -> DataFrame:
+    """A screen for the record ids that occur more than once. Only their hashes are shuffled."""
+    return key_screen(rows.where("record_id IS NOT NULL"), ["record_id"], repeated=True)
+
+
+def split_repeats(rows: DataFrame, screen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """By a `repeat_screen`, the rows whose id is null or surely their own, and the others."""
+    marked = screened(rows, ["record_id"], screen)
+    suspect = F.col(SUSPECT) & F.isnotnull("record_id")
+    return marked.where(~suspect).drop(SUSPECT), marked.where(suspect).drop(SUSPECT)
 
 
 def one_per_record(metrics: DataFrame) -> DataFrame:

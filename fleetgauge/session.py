@@ -1,7 +1,11 @@
 """Session settings and the shared scratch space."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +28,16 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# A row of the metrics table takes about 10 bytes in a file, 100 in a shuffle and 1,000 in memory.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 4 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+
+_resizing = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_sizes: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
@@ -46,6 +60,35 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut the jobs that run inside the block into tasks that can sort whole rows in memory.
+
+    Spark sizes tasks by compressed bytes, and its usual 128 MB of telemetry unpack to over 10 GB.
+    Aggregates do better with large tasks, so the session gets its own sizes back when the last
+    block has ended, on whichever thread.
+    """
+    with _resizing:
+        if spark not in _open_blocks:
+            as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+            own = _own_sizes[spark] = {key: spark.conf.get(key, None) for key in SMALL_TASK_BYTES}
+            for key, limit in SMALL_TASK_BYTES.items():
+                spark.conf.set(key, min(limit, as_bytes(own[key])) if own[key] else limit)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _resizing:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for key, size in _own_sizes.pop(spark).items():
+                    if size is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, size)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, below `spark.checkpoint.dir`."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgauge.session import small_tasks
+
 _PARALLEL_MOVES = 16
 
 
@@ -104,7 +106,9 @@ def stage_files(
     marker = f"_staging/{token}/chosen"
     if not folder.exists(marker):
         attempt = f"_staging/{token}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{folder.location}/{attempt}")
+        writer = rows.write.partitionBy(*partition_by).option("compression", "zstd")
+        with small_tasks(rows.sparkSession):
+            writer.parquet(f"{folder.location}/{attempt}")
         folder.publish_text(marker, attempt)
     return f"{folder.location}/{folder.read_text(marker)}"
 
