@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.clock import MINUTE, slot_start
 from fleetgauge.operators.validation import validate_metrics
-from fleetgauge.session import scratch_folder
+from fleetgauge.session import scratch_folder, small_tasks
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.otlp import datapoints
@@ -96,13 +96,11 @@ def live_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table into a copy without resent records, and count it per minute and metric."""
     schema = Dataset(spark, data_dir).metrics_table().schema
     table = DedupedTable(spark, scratch_folder(spark, "deduped"), schema)
-    return (
-        _caught_up(table, spark, data_dir)
-        .groupBy(slot_start("time", MINUTE).alias("minute"), "name")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(record_id IS NULL) AS rows_without_id"),
-        )
+    with small_tasks(spark):
+        passed = _caught_up(table, spark, data_dir)
+    return passed.groupBy(slot_start("time", MINUTE).alias("minute"), "name").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(record_id IS NULL) AS rows_without_id"),
     )
 
 

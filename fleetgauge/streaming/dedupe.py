@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.clock import DAY, HOUR, MINUTE, duration_text, slot_number
+from fleetgauge.operators.feeds import repeat_screen, split_repeats
 from fleetgauge.operators.ranking import top_per_group
 from fleetgauge.operators.selection import in_slots, occupied_slots, timed
 from fleetgauge.sources.folders import Folder, append_files, read_files
 from fleetgauge.streaming.running import batch_token, start_batches
 
 _IDENTITY = ["record_id", "time", "name"]
+_OPEN_DAYS = 8
 
 
 def dedupe_within(stream: DataFrame, max_delay: timedelta) -> DataFrame:
@@ -47,15 +49,20 @@ class DedupedTable:
         return read_files(self._spark, self._rows, self._schema)
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        known, ids = self._stored_alongside(batch), batch.select("record_id")
+        screen = repeat_screen(ids if known is None else ids.union(known.select("record_id")))
+        single, suspects = split_repeats(batch, screen)
         # As a struct the identity joins with null names matching, and both steps share a shuffle.
         # The plain id in front of it makes sorting cheap.
         identity, keys = F.struct(*_IDENTITY).alias("identity"), ["record_id", "identity"]
-        identified = batch.where("record_id IS NOT NULL").select("*", identity)
-        new = top_per_group(identified, keys, [F.desc("date")], 1)
-        if (known := self._stored_alongside(batch)) is not None:
-            new = new.join(known.select("record_id", identity), keys, "anti")
-        passed = new.select(batch.columns).unionByName(batch.where("record_id IS NULL"))
+        new = top_per_group(suspects.select("*", identity), keys, [F.desc("date")], 1)
+        if known is not None:
+            _, resent = split_repeats(known, screen)
+            new = new.join(resent.select("record_id", identity), keys, "anti")
+        passed = new.select(batch.columns).unionByName(single)
         dated = passed.withColumn("day", slot_number("time", DAY))
+        # With a file open for each day, a task need not sort. The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_DAYS)
         append_files(dated, self._rows, ["day"], batch_token(batch, batch_id))
 
     def _stored_alongside(self, batch: DataFrame) -> DataFrame | None:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from fleetgauge import session
 from fleetgauge.operators import feeds, screening
 from fleetgauge.plans.listing import named_queries
-from tests.builders import frame, gauge, write_dataset
+from fleetgauge.schema import TEXT_METRICS
+from fleetgauge.sources import folders
+from fleetgauge.streaming import dedupe
+from tests.builders import frame, gauge, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
 
 ROWS, SHARE, SPLIT = 600, 100, "spark.sql.files.maxPartitionBytes"
@@ -77,3 +80,16 @@ def test_ids_with_equal_hashes_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr(screening.F, "xxhash64", lambda *_: F.lit(-(2**40) - 1))
     kept = feeds.dedupe_metrics(frame(spark, rows))
     assert_rows(kept.select("record_id"), [("a",), ("b",), (None,), (None,)])
+
+
+def test_a_stream_shuffles_only_resent_records(spark, tmp_path, monkeypatch):
+    rows = [gauge("xid", second, 0) for second in range(50)]
+    shuffled = inputs_of(monkeypatch, dedupe, "top_per_group")
+    table = dedupe.DedupedTable(spark, f"{tmp_path}/table", TEXT_METRICS)
+    for number, batch in enumerate([rows[:30] + rows[:1], rows[27:]]):
+        write_file(tmp_path / f"inbox/{number}.parquet", batch)
+        stream = folders.stream_files(spark, f"{tmp_path}/inbox", TEXT_METRICS)
+        table.start(stream, every=None).awaitTermination()
+    assert whole_rows(table.read()) == whole_rows(frame(spark, rows))
+    assert [part.count() for part in shuffled] == [2, 3]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
