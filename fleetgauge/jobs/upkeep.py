@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.feeds import one_per_record
 from fleetgauge.operators.validation import validate_metrics
 from fleetgauge.schema import METRIC_COLUMNS, require_schema
-from fleetgauge.session import materialize
+from fleetgauge.session import ROWS_PER_TASK, materialize
 from fleetgauge.sources.folders import append_files
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.versioned_table import VersionedTable
 
-ROWS_PER_FILE = 4_000_000
+# One task sorts each file, and would have to spill a larger one.
+ROWS_PER_FILE = ROWS_PER_TASK
 
 # Name and id come last only to split an instant at which the whole fleet was scraped.
 _CLUSTER_ORDER = ("time", "service_name", "name", "record_id")
@@ -113,6 +114,9 @@ def column_profile(metrics: DataFrame) -> DataFrame:
 
 
 def _in_ranges(metrics: DataFrame, ranges: int) -> DataFrame:
+    # Rows of one sender are nearly alike, so side by side they compress far better in the shuffle.
+    sent = metrics.withColumn("_sender", F.xxhash64(F.col("resource.attributes").cast("string")))
+    alike = sent.sortWithinPartitions("_sender", "name", "time").drop("_sender")
     # Even identical rows must be able to go to different files.
-    marked = metrics.withColumn("_origin", F.spark_partition_id())
+    marked = alike.withColumn("_origin", F.spark_partition_id())
     return marked.repartitionByRange(ranges, "date", *_CLUSTER_ORDER, "_origin").drop("_origin")

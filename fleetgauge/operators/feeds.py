@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, slot_start
@@ -11,7 +11,7 @@ from fleetgauge.operators.ranking import latest_per, number_rows
 from fleetgauge.operators.screening import SUSPECT, key_screen, screened
 from fleetgauge.operators.selection import timed
 from fleetgauge.schema import require_metrics_schema, require_schema
-from fleetgauge.session import materialize
+from fleetgauge.session import materialize, small_tasks
 
 
 def merge_feeds(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -40,6 +40,22 @@ def split_repeats(rows: DataFrame, screen: DataFrame) -> tuple[DataFrame, DataFr
     return marked.where(~suspect).drop(SUSPECT), marked.where(suspect).drop(SUSPECT)
 
 
+def mark_repeats(rows: DataFrame) -> DataFrame:
+    """Add `SUSPECT`, which is true at least for the rows that share their `record_id`."""
+    with small_tasks(rows.sparkSession):
+        screen = materialize(repeat_screen(rows))
+    return screened(rows, ["record_id"], screen)
+
+
+def distinct_records() -> Column:
+    """The exact number of record ids in a group of rows from `mark_repeats`.
+
+    An id that occurs only once is counted where it is, so only the others are shuffled.
+    """
+    single = F.count(F.when(~F.col(SUSPECT), F.col("record_id")))
+    return single + F.count_distinct(F.when(F.col(SUSPECT), F.col("record_id")))
+
+
 def one_per_record(metrics: DataFrame) -> DataFrame:
     """For each non-null `record_id` the row with the greatest time, then name, value and date."""
     identified = metrics.where("record_id IS NOT NULL")

@@ -79,10 +79,11 @@ def compact_metrics(
     take_effect = upkeep.prepare_compaction(table, first, last)
     table.append(replica)
     take_effect()
-    hours = table.read().groupBy("date", slot_start("time", HOUR).alias("hour"), "service_name")
+    rows = feeds.mark_repeats(table.read())
+    hours = rows.groupBy("date", slot_start("time", HOUR).alias("hour"), "service_name")
     return hours.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("record_id").alias("record_ids"),
+        feeds.distinct_records().alias("record_ids"),
         F.sum(finite("gauge.value")).alias("value_sum"),
     )
 

@@ -29,6 +29,7 @@ TUNING_SETTINGS = {
 }
 
 # A row of the metrics table takes about 10 bytes in a file, 100 in a shuffle and 1,000 in memory.
+ROWS_PER_TASK = 500_000
 SMALL_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 4 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,

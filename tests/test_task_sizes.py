@@ -1,14 +1,17 @@
 """What one task holds and what is shuffled, on made-up rows and with the limits scaled down."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge import session
+from fleetgauge import MetricsTable, session
+from fleetgauge.jobs import upkeep
 from fleetgauge.operators import feeds, screening
 from fleetgauge.plans.listing import named_queries
 from fleetgauge.schema import TEXT_METRICS
-from fleetgauge.sources import folders
+from fleetgauge.sources import dated_files, folders
 from fleetgauge.streaming import dedupe
 from tests.builders import frame, gauge, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
@@ -93,3 +96,20 @@ def test_a_stream_shuffles_only_resent_records(spark, tmp_path, monkeypatch):
     assert whole_rows(table.read()) == whole_rows(frame(spark, rows))
     assert [part.count() for part in shuffled] == [2, 3]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_compaction_shuffles_a_senders_rows_side_by_side(spark, tmp_path, monkeypatch, capsys):
+    row, table = gauge("xid", 0, 0), MetricsTable.create(spark, str(tmp_path), TEXT_METRICS)
+    table.append(frame(spark, [row, row]))
+    written = inputs_of(monkeypatch, dated_files, "stage_files")
+    upkeep.compact_metrics(table, row["date"], row["date"], rows_per_file=1)
+    written[0].explain()
+    assert re.search(r"(?s)rangepartitioning.*Sort \[_sender", capsys.readouterr().out)
+    assert upkeep.ROWS_PER_FILE <= session.ROWS_PER_TASK
+
+
+def test_records_are_counted_exactly_in_each_group(spark):
+    pairs = [(1, "a"), (1, "a"), (2, "a"), (1, "b"), (1, None), (3, None), (3, None)]
+    marked = feeds.mark_repeats(spark.createDataFrame(pairs, "part int, record_id string"))
+    assert_rows(marked.groupBy("part").agg(feeds.distinct_records()), [(1, 2), (2, 1), (3, 0)])
+    assert marked.where(screening.SUSPECT).count() == 3
