@@ -33,11 +33,11 @@ def load_valid(metrics: DataFrame, table: MetricsTable, rejects_location: str) -
 def cluster_metrics(metrics: DataFrame, target: MetricsTable, ranges: int | None = None) -> None:
     """Copy the rows to `target` in order of time and service, so that filtered reads skip files.
 
-    The order is cut into `ranges` of equal size, by default as many as the input has tasks, so that
-    files keep their size as the table grows.
+    The order is cut into `ranges` of equal size, by default so many that each can be sorted in
+    memory, and files keep their size as the table grows.
     """
     cores = metrics.sparkSession.sparkContext.defaultParallelism
-    ranged = _in_ranges(metrics, ranges or max(metrics.rdd.getNumPartitions(), cores))
+    ranged = _in_ranges(metrics, ranges or max(math.ceil(metrics.count() / ROWS_PER_TASK), cores))
     target.publish(target.stage(ranged, order=_CLUSTER_ORDER))
 
 

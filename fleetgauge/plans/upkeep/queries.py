@@ -55,13 +55,14 @@ def cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["date", "service_name"]
     measures = {"rows": row_count(), "first": lowest("time"), "last": highest("time")}
     hosts = fold_by_labels(copy.read(), ["host"], keys, measures)
-    records = copy.read().select(*keys, "record_id").distinct()
+    marked = feeds.mark_repeats(copy.read())
+    records = marked.groupBy(*keys).agg(feeds.distinct_records().alias("records"))
     return (
         hosts.unionByName(records, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count("record_id").alias("record_ids"),
+            F.sum("records").alias("record_ids"),
             F.count("host").alias("hosts"),
             F.min("first").alias("first_time"),
             F.max("last").alias("last_time"),

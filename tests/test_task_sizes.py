@@ -34,6 +34,7 @@ def crowded(tmp_path, monkeypatch) -> str:
     pq.write_table(pq.read_table(main), main, row_group_size=SHARE)
     stored_bytes = main.stat().st_size - pq.read_metadata(main).serialized_size
     monkeypatch.setitem(session.SMALL_TASK_BYTES, SPLIT, stored_bytes * SHARE // ROWS)
+    monkeypatch.setattr(upkeep, "ROWS_PER_TASK", SHARE)
     monkeypatch.setattr(session, "_shared_folder", lambda _: f"{tmp_path}/scratch")
     return folder
 
@@ -114,3 +115,9 @@ def test_records_are_counted_exactly_in_each_group(spark):
     marked = feeds.mark_repeats(spark.createDataFrame(pairs, "part int, record_id string"))
     assert_rows(marked.groupBy("part").agg(feeds.distinct_records()), [(1, 2), (2, 1), (3, 0)])
     assert marked.where(screening.SUSPECT).count() == 3
+
+
+def test_clustering_takes_more_ranges_for_more_rows(spark, tmp_path, crowded):
+    name = "cluster_metrics"
+    assert_matches_sql(named_queries()[name](spark, crowded), name, crowded)
+    assert len(list(tmp_path.glob("**/date=*/*.parquet"))) == ROWS // SHARE
