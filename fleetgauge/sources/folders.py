@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from fleetgauge.session import small_tasks
 
 _PARALLEL_MOVES = 16
+# The label sets of one file outgrow the usual 1 MB dictionary, and are then stored in every row.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 16 * 2**20}
 
 
 class Folder:
@@ -106,7 +108,7 @@ def stage_files(
     marker = f"_staging/{token}/chosen"
     if not folder.exists(marker):
         attempt = f"_staging/{token}/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*partition_by).option("compression", "zstd")
+        writer = rows.write.partitionBy(*partition_by).options(**_FILE_OPTIONS)
         with small_tasks(rows.sparkSession):
             writer.parquet(f"{folder.location}/{attempt}")
         folder.publish_text(marker, attempt)

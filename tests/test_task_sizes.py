@@ -21,6 +21,7 @@ ROWS, SHARE, SPLIT = 600, 100, "spark.sql.files.maxPartitionBytes"
 TABLE_WRITERS = [
     "dedupe_metrics",
     "provision_metrics_table",
+    "validate_metrics",
 ]
 
 
