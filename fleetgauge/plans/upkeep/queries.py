@@ -100,10 +100,10 @@ def expire_metrics(
     upkeep.expire_metrics(table, archive, cutoff)
     columns = ("date", "name", "record_id", "time")
     live = table.read().selectExpr("'live' AS store", *columns)
-    both = live.union(archive.read().selectExpr("'archive'", *columns))
+    both = feeds.mark_repeats(live.union(archive.read().selectExpr("'archive'", *columns)))
     return both.groupBy("store", "date", "name").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("record_id").alias("record_ids"),
+        feeds.distinct_records().alias("record_ids"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )

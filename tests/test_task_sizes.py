@@ -22,6 +22,7 @@ TABLE_WRITERS = [
     "dedupe_metrics",
     "provision_metrics_table",
     "validate_metrics",
+    "expire_metrics",
 ]
 
 
