@@ -1,13 +1,15 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes data."""
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.session import small_tasks
+from fleetgauge.session import ROWS_PER_TASK, small_tasks
 
 _PARALLEL_MOVES = 16
 # The label sets of one file outgrow the usual 1 MB dictionary, and are then stored in every row.
@@ -157,7 +159,7 @@ def stream_files(
     return reader.load(location).selectExpr(*schema.fieldNames())
 
 
-def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Deal rows out to all cores before costly parsing, if their files make too few tasks.
 
     Input of any real size is left as it is.
@@ -168,3 +170,17 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     if rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, *by)
+
+
+def in_portions(rows: DataFrame, order: Sequence[Column | str], points: Column) -> DataFrame:
+    """Like `spread`, for rows that will each become `points` rows of the metrics table.
+
+    If a task would make more of those than it can sort in memory, the rows are cut into ranges of
+    `order` while they are still compact.
+    """
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(points).alias("points"))
+    total, most = tasks.agg(F.sum("points"), F.max("points")).first()
+    if (most or 0) <= ROWS_PER_TASK:
+        return spread(rows, order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(math.ceil(total / ROWS_PER_TASK), cores), *order)

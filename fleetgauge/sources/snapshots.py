@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetgauge import vocabulary as names
 from fleetgauge.functions.payloads import is_finite
-from fleetgauge.sources.folders import spread
+from fleetgauge.sources.folders import in_portions
 
 # The snapshot column that gives each label.
 SNAPSHOT_LABELS = {
@@ -67,7 +68,9 @@ def snapshot_label_sets(snapshots: DataFrame) -> DataFrame:
             snapshot_time AS time, string(NULL) AS help, 'gauge' AS type
         )
     )"""
-    return spread(snapshots, ["snapshot_time", "gpu_uuid"]).selectExpr(
+    # A device's day stays together, so that a file stores its labels once.
+    order = [F.to_date("snapshot_time"), "hostname", "gpu_uuid", "snapshot_time"]
+    return in_portions(snapshots, order, F.lit(len(SNAPSHOT_GAUGES))).selectExpr(
         "'snapshots' AS job",
         "hostname AS instance",
         f"map_filter(map({labels}), (key, text) -> text IS NOT NULL) AS labels",

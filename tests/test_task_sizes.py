@@ -13,7 +13,7 @@ from fleetgauge.plans.listing import named_queries
 from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.sources import dated_files, folders
 from fleetgauge.streaming import dedupe
-from tests.builders import frame, gauge, write_dataset, write_file
+from tests.builders import at, frame, gauge, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
 
 ROWS, SHARE, SPLIT = 600, 100, "spark.sql.files.maxPartitionBytes"
@@ -23,6 +23,7 @@ TABLE_WRITERS = [
     "provision_metrics_table",
     "validate_metrics",
     "expire_metrics",
+    "ingest_snapshots",
 ]
 
 
@@ -31,12 +32,15 @@ def crowded(tmp_path, monkeypatch) -> str:
     """A dataset with six times the rows that a task may hold. Scratch files go beside it."""
     rows = [gauge("util_pct", -(n % 20), n, f"gpu{n // 20}") for n in range(ROWS)]
     tables = {"otel_metrics": rows[:-5] + rows[:5], "replica_metrics": rows[-10:]}
+    polls = [{"snapshot_time": at(0), "gpu_uuid": f"gpu{n}"} for n in range(ROWS // 2)]
+    tables["gpu_snapshots"] = [poll | {"temp_c": 50, "power_w": 90} for poll in polls]
     folder = write_dataset(tmp_path / "data", **tables)
     main = tmp_path / "data/otel_metrics.parquet"
     pq.write_table(pq.read_table(main), main, row_group_size=SHARE)
     stored_bytes = main.stat().st_size - pq.read_metadata(main).serialized_size
     monkeypatch.setitem(session.SMALL_TASK_BYTES, SPLIT, stored_bytes * SHARE // ROWS)
     monkeypatch.setattr(upkeep, "ROWS_PER_TASK", SHARE)
+    monkeypatch.setattr(folders, "ROWS_PER_TASK", SHARE)
     monkeypatch.setattr(session, "_shared_folder", lambda _: f"{tmp_path}/scratch")
     return folder
 
@@ -57,7 +61,7 @@ def inputs_of(monkeypatch, module, name: str) -> list:
 def test_no_task_sorts_much_more_than_its_share(spark, tmp_path, crowded, name):
     assert_matches_sql(named_queries()[name](spark, crowded), name, crowded)
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("**/date=*/*.parquet")]
-    assert sum(sizes) >= ROWS - 5 and max(sizes) <= 2 * SHARE
+    assert sum(sizes) >= ROWS - 5 and max(sizes) <= 2 * SHARE and len(sizes) > 3
 
 
 def test_the_session_gets_its_task_sizes_back_after_overlapping_blocks(spark):
