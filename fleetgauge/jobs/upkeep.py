@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.feeds import one_per_record
+from fleetgauge.operators.screening import narrowed
 from fleetgauge.operators.validation import validate_metrics
 from fleetgauge.schema import METRIC_COLUMNS, require_schema
-from fleetgauge.session import ROWS_PER_TASK, materialize
+from fleetgauge.session import ROWS_PER_TASK, materialize, small_tasks
 from fleetgauge.sources.folders import append_files
 from fleetgauge.sources.metrics_table import MetricsTable
 from fleetgauge.sources.versioned_table import VersionedTable
@@ -91,11 +92,11 @@ def merge_late_feed(table: MetricsTable, feed: DataFrame, unmatched: VersionedTa
     after a stop adds only the rest. Rows without an id cannot be matched and replace `unmatched`.
     """
     require_schema(feed, table.schema)
-    offered = feed.select("record_id").distinct()
-    # Narrowing to the offered ids lets a small feed be matched without shuffling the table.
-    stored = table.read().select("record_id").distinct().join(offered, "record_id", "semi")
+    # Narrowing to the offered ids lets a feed be matched without shuffling the table.
+    stored = narrowed(table.read().select("record_id"), ["record_id"], feed).distinct()
     # Stored first, because appending changes the table that these rows are derived from.
-    missing = materialize(one_per_record(feed).join(stored, "record_id", "anti"))
+    with small_tasks(feed.sparkSession):
+        missing = materialize(one_per_record(feed).join(stored, "record_id", "anti"))
     table.append(missing)
     unmatched.replace(feed.where("record_id IS NULL"))
     return missing

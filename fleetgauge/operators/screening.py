@@ -37,3 +37,8 @@ def screened(rows: DataFrame, keys: Sequence[str], screen: DataFrame) -> DataFra
     passes = F.expr(f"coalesce((_words[{_WORD}] & ({_BITS})) = ({_BITS}), false)")
     joined = hashed.join(F.broadcast(screen), "_block", "left")
     return joined.select(*rows.columns, passes.alias(SUSPECT))
+
+
+def narrowed(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The `rows` whose `keys` occur in `wanted`, and a few others, without shuffling any."""
+    return screened(rows, keys, key_screen(wanted, keys)).where(SUSPECT).drop(SUSPECT)

@@ -24,6 +24,7 @@ TABLE_WRITERS = [
     "validate_metrics",
     "expire_metrics",
     "ingest_snapshots",
+    "merge_late_feed",
 ]
 
 
