@@ -158,7 +158,8 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     main, replica = _both_feeds(spark, data_dir)
     table = _new_table(main)
     table.append(feeds.merge_feeds(main, replica))
-    rows = table.read().selectExpr("date", "name", "'merged' AS source", "record_id", "time")
+    merged = table.read().selectExpr("date", "name", "'merged' AS source", "record_id", "time")
+    rows = feeds.mark_repeats(merged)
     for source, feed in {"main": main, "replica": replica}.items():
         sent = feed.selectExpr("date", "name", f"'{source}' AS source")
         rows = rows.unionByName(sent, allowMissingColumns=True)
@@ -166,7 +167,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(source = 'main') AS main_rows"),
         F.expr("count_if(source = 'replica') AS replica_rows"),
         F.expr("count_if(source = 'merged') AS row_count"),
-        F.expr("count(DISTINCT record_id) AS record_ids"),
+        feeds.distinct_records().alias("record_ids"),
         F.expr("max(time) AS last_time"),
     )
 

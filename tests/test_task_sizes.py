@@ -25,6 +25,7 @@ TABLE_WRITERS = [
     "expire_metrics",
     "ingest_snapshots",
     "merge_late_feed",
+    "merge_feeds",
 ]
 
 
