@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, slot_number, slot_start
+from fleetgauge.functions.clock import HOUR, MINUTE, slot_number, slot_start
 from fleetgauge.functions.payloads import is_finite
 from fleetgauge.operators.ranking import latest_per
+from fleetgauge.operators.screening import narrowed
 from fleetgauge.operators.selection import gpu_metrics, in_slots, occupied_slots, timed
 from fleetgauge.operators.series import gauge_samples
-from fleetgauge.session import materialize
+from fleetgauge.session import materialize, small_tasks
 from fleetgauge.sources.versioned_table import VersionedTable
 
 _SERIES = ["gpu_uuid", "name"]
@@ -28,7 +29,8 @@ def upsert_latest_readings(state: VersionedTable, feed: DataFrame) -> None:
 
 def build_hourly_rollup(rollup: VersionedTable, metrics: DataFrame) -> None:
     """Write the count, minimum, maximum, mean and last reading per hour, GPU and metric."""
-    rollup.replace(_hourly(_readings(_gpu_samples(metrics))), _hour_number())
+    with small_tasks(metrics.sparkSession):
+        rollup.replace(_hourly(_readings(_gpu_samples(metrics))), _hour_number())
 
 
 def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: DataFrame) -> None:
@@ -38,15 +40,16 @@ def refresh_hourly_rollup(rollup: VersionedTable, metrics: DataFrame, late: Data
     rows that it touches are recomputed from the raw rows of their hours, and only those hours are
     read and rewritten.
     """
-    late_readings = _readings(_gpu_samples(late))
-    touched = materialize(late_readings.select(*_ROLLUP_KEY).distinct())
+    late_samples = _gpu_samples(late)
+    touched = materialize(late_samples.select(*_ROLLUP_KEY).distinct())
     hours = occupied_slots(touched, HOUR, "hour")
     if not hours:
         return
-    known = _readings(_gpu_samples(in_slots(metrics, hours, HOUR)))
-    readings = _readings(known.join(touched, _ROLLUP_KEY, "semi").unionByName(late_readings))
+    known = narrowed(_gpu_samples(in_slots(metrics, hours, HOUR)), _ROLLUP_KEY, touched)
+    renewed = _hourly(_readings(known.unionByName(late_samples))).join(touched, _ROLLUP_KEY, "semi")
     untouched = rollup.read(hours).join(touched, _ROLLUP_KEY, "anti")
-    rollup.replace_periods(untouched.unionByName(_hourly(readings)), _hour_number(), hours)
+    with small_tasks(metrics.sparkSession):
+        rollup.replace_periods(untouched.unionByName(renewed), _hour_number(), hours)
 
 
 def _gpu_samples(metrics: DataFrame) -> DataFrame:
@@ -56,8 +59,19 @@ def _gpu_samples(metrics: DataFrame) -> DataFrame:
     return samples.where("gpu_uuid IS NOT NULL").withColumn("hour", slot_start("time", HOUR))
 
 
+def _by_gpu_minute(samples: DataFrame) -> DataFrame:
+    """Partition by GPU and `minute`.
+
+    The metrics of a scrape stay side by side, where they compress well, and a busy GPU is still
+    shared by many tasks.
+    """
+    slotted = samples.withColumn("minute", slot_number("time", MINUTE))
+    return slotted.repartition("gpu_uuid", "minute")
+
+
 def _readings(samples: DataFrame) -> DataFrame:
-    return samples.groupBy(*_ROLLUP_KEY, "time").agg(F.max("value").alias("value"))
+    instants = _by_gpu_minute(samples).groupBy(*_ROLLUP_KEY, "minute", "time")
+    return instants.agg(F.max("value").alias("value"))
 
 
 def _hourly(readings: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import MetricsTable, session
-from fleetgauge.jobs import upkeep
+from fleetgauge.jobs import derived, upkeep
 from fleetgauge.operators import feeds, screening
 from fleetgauge.plans.listing import named_queries
 from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.sources import dated_files, folders
+from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.streaming import dedupe
 from tests.builders import at, frame, gauge, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
@@ -129,3 +130,14 @@ def test_clustering_takes_more_ranges_for_more_rows(spark, tmp_path, crowded):
     name = "cluster_metrics"
     assert_matches_sql(named_queries()[name](spark, crowded), name, crowded)
     assert len(list(tmp_path.glob("**/date=*/*.parquet"))) == ROWS // SHARE
+
+
+def test_a_refresh_shuffles_only_the_series_that_late_rows_touch(spark, tmp_path, monkeypatch):
+    main = frame(spark, [gauge("xid", second, 1, gpu) for gpu in "abc" for second in (0, 90)])
+    rollup = VersionedTable(spark, str(tmp_path))
+    derived.build_hourly_rollup(rollup, main)
+    shuffled = inputs_of(monkeypatch, derived, "_readings")
+    derived.refresh_hourly_rollup(rollup, main, frame(spark, [gauge("xid", 0, 5, "a")]))
+    totals = rollup.read().select("gpu_uuid", "readings", "avg_value")
+    assert_rows(totals, [("a", 2, 3.0), ("b", 2, 1.0), ("c", 2, 1.0)])
+    assert [part.count() for part in shuffled] == [3]
