@@ -65,14 +65,15 @@ def one_per_record(metrics: DataFrame) -> DataFrame:
 def with_copies(rows: DataFrame) -> DataFrame:
     """Add `copies`: how many rows share this row's `record_id`, which must not be null.
 
-    Rows meet their count by id and by the task that they came from, so even a record that was
-    resent endlessly is never gathered in one place.
+    Only rows that may have a copy are shuffled. They meet their count by id and by the task that
+    they came from, so even a record that was resent endlessly is never gathered in one place.
     """
-    stored = materialize(rows.withColumn("_origin", F.spark_partition_id()))
+    marked = mark_repeats(materialize(rows.withColumn("_origin", F.spark_partition_id())))
+    single, suspects = marked.where(~F.col(SUSPECT)), marked.where(SUSPECT)
+    keys = ["record_id", "_origin"]
     copies = F.sum("count").over(Window.partitionBy("record_id")).alias("copies")
-    counted = stored.groupBy("record_id", "_origin").count().select("record_id", "_origin", copies)
-    repeated = materialize(counted.where("copies > 1"))
-    joined = stored.join(repeated, ["record_id", "_origin"], "left")
+    repeated = materialize(suspects.groupBy(keys).count().select(*keys, copies).where("copies > 1"))
+    joined = suspects.join(repeated, keys, "left").unionByName(single, allowMissingColumns=True)
     return joined.selectExpr(*rows.columns, "coalesce(copies, 1) AS copies")
 
 

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,11 @@ _open_blocks: Counter[SparkSession] = Counter()
 _own_sizes: dict[SparkSession, dict[str, str | None]] = {}
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, tuning: Mapping[str, str] = TUNING_SETTINGS) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in TUNING_SETTINGS.items():
+    for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schema
-from fleetgauge.session import configure
+from fleetgauge.session import TUNING_SETTINGS, configure
 from fleetgauge.sources.folders import Folder, read_files, stream_files
 from fleetgauge.sources.metrics_table import MetricsTable
 
@@ -17,12 +17,15 @@ TABLES = {
     "gpu_snapshots": schema.GPU_SNAPSHOTS,
 }
 
+# Record ids are hexadecimal text, which zstd halves and the default codec cannot shrink.
+_TUNING = TUNING_SETTINGS | {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 class Dataset:
     """A folder with a file or subfolder `<table>.parquet` for each of `TABLES`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = configure(spark)
+        self.spark = configure(spark, _TUNING)
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:

@@ -141,3 +141,11 @@ def test_a_refresh_shuffles_only_the_series_that_late_rows_touch(spark, tmp_path
     totals = rollup.read().select("gpu_uuid", "readings", "avg_value")
     assert_rows(totals, [("a", 2, 3.0), ("b", 2, 1.0), ("c", 2, 1.0)])
     assert [part.count() for part in shuffled] == [3]
+
+
+def test_rows_without_a_copy_are_counted_without_a_shuffle(spark, capsys):
+    counted = feeds.with_copies(spark.createDataFrame(zip("aabc"), "record_id string"))
+    counted.explain()
+    last_branch = capsys.readouterr().out.partition("Union")[2].rpartition("\n   +- ")[2]
+    assert "FileScan" in last_branch and "hashpartitioning" not in last_branch
+    assert_rows(counted, [("a", 2), ("a", 2), ("b", 1), ("c", 1)])
