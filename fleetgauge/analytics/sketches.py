@@ -12,6 +12,8 @@ from fleetgauge.functions.clock import HOUR, slot_start
 from fleetgauge.functions.payloads import point_attributes
 from fleetgauge.operators.selection import recent, timed
 from fleetgauge.operators.series import gauge_samples, select_gauges
+from fleetgauge.schema import has_typed_attributes
+from fleetgauge.session import materialize, small_tasks
 from fleetgauge.vocabulary import LABELS
 
 # Sketch sizes, with the error that each allows.
@@ -65,19 +67,28 @@ def daily_temperature(summaries: DataFrame) -> DataFrame:
 def approx_active_series(metrics: DataFrame) -> DataFrame:
     """Per service and hour, its rows and estimates of its distinct series and GPUs.
 
-    Rows go straight into the sketches, so nothing else is shuffled.
+    Parsing attributes is nearly all of the work, so it is done per label set and not per row.
     """
-    attributes = map(canonical_json, ["resource.attributes", point_attributes()])
+    label_sets = _label_sets(timed(metrics)).withColumns(
+        {
+            "sender": canonical_json("sender"),
+            "labels": canonical_json("labels"),
+            "gpu_uuid": F.when(F.col("is_gauge"), attribute("labels", LABELS["gpu_uuid"])),
+        }
+    )
     members = {
-        "series": F.xxhash64(F.isnull("name"), "name", *attributes),
+        "series": F.xxhash64(F.isnull("metric.name"), "metric.name", "sender", "labels"),
         # The sketch skips empty text, so a uuid gets a leading character.
-        "gpus": F.concat(F.lit("="), attribute("gauge.attributes", LABELS["gpu_uuid"])),
+        "gpus": F.concat(F.lit("="), "gpu_uuid"),
     }
     estimates = [
         F.hll_sketch_estimate(F.hll_sketch_agg(name, _HLL_BITS)).alias(name) for name in members
     ]
-    hours = timed(metrics).withColumns(members | {"hour": slot_start("time", HOUR)})
-    return hours.groupBy("service_name", "hour").agg(F.count("*").alias("row_count"), *estimates)
+    series = label_sets.selectExpr("*", "posexplode(metrics) AS (index, metric)")
+    hours = series.withColumns(members).groupBy("service_name", "hour")
+    row_count = F.expr("sum(if(index = 0, row_count, 0)) AS row_count")
+    with small_tasks(metrics.sparkSession):
+        return materialize(hours.agg(row_count, *estimates))
 
 
 def approx_noisy_hosts(metrics: DataFrame, share: float = 0.01) -> DataFrame:
@@ -94,3 +105,25 @@ def approx_noisy_hosts(metrics: DataFrame, share: float = 0.01) -> DataFrame:
     )
     frequent = sketch.selectExpr("inline(frequent) AS (host, estimated_rows)", "total_rows")
     return frequent.where(F.col("estimated_rows") >= cutoff * F.col("total_rows"))
+
+
+def _label_sets(metrics: DataFrame) -> DataFrame:
+    """Per service, hour and unparsed attributes, the `metrics` that carry them and a `row_count`.
+
+    Rows are folded only with those of their own task, so no group grows with the table. Typed
+    attributes need no parsing, and their rows are not folded.
+    """
+    keys = {
+        "service_name": F.col("service_name"),
+        "hour": slot_start("time", HOUR),
+        "is_gauge": F.isnotnull("gauge"),
+        "sender": F.col("resource.attributes"),
+        "labels": point_attributes(),
+    }
+    rows = metrics.withColumns(keys).select(*keys, F.struct("name").alias("metric"))
+    if has_typed_attributes(metrics):
+        return rows.selectExpr(*keys, "array(metric) AS metrics", "1L AS row_count")
+    # The hash in front makes sorting cheap.
+    marks = {"_hash": F.xxhash64(*keys), "_origin": F.spark_partition_id()}
+    groups = rows.withColumns(marks).groupBy(*marks, *keys)
+    return groups.agg(F.collect_set("metric").alias("metrics"), F.count("*").alias("row_count"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import MetricsTable, session
+from fleetgauge.analytics import sketches
 from fleetgauge.jobs import derived, upkeep
 from fleetgauge.operators import feeds, screening
 from fleetgauge.plans.listing import named_queries
@@ -149,3 +150,13 @@ def test_rows_without_a_copy_are_counted_without_a_shuffle(spark, capsys):
     last_branch = capsys.readouterr().out.partition("Union")[2].rpartition("\n   +- ")[2]
     assert "FileScan" in last_branch and "hashpartitioning" not in last_branch
     assert_rows(counted, [("a", 2), ("a", 2), ("b", 1), ("c", 1)])
+
+
+def test_the_labels_of_a_series_are_not_parsed_for_every_row(spark, monkeypatch):
+    rows = [gauge(name, second, 0) for name in ("xid", "temp_c", None) for second in range(20)]
+    parsed, canonical_json = spark.sparkContext.accumulator(0), sketches.canonical_json
+    counted = F.udf(lambda text: parsed.add(1) or text)
+    monkeypatch.setattr(sketches, "canonical_json", lambda text: canonical_json(counted(text)))
+    hours = sketches.approx_active_series(frame(spark, rows).coalesce(1))
+    assert_rows(hours.select("row_count", "series", "gpus"), [(60, 3, 1)])
+    assert 0 < parsed.value < len(rows)
