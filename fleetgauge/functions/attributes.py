@@ -4,7 +4,7 @@ Anything that is not a JSON object counts as the empty set. Keys are case-sensit
 part of a key, not a path.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,12 @@ from fleetgauge.functions.columns import as_column, map_of
 # Spark's JSON reader is more forgiving than the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
+# A compact object of strings and small whole numbers, which is how exporters write their labels.
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\["\\/bfnrt][^"\\\x00-\x1f]*+)*+"'
+_MEMBER = rf'"[\w.]++":(?:{_STRING}|0|[1-9]\d{{0,8}}+)'
+_PLAIN_OBJECT = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\z"
+_MAX_PLAIN_BYTES = 2**15
+
 
 def whole_json(text: Column | str) -> Column:
     """The text, or null if anything follows its first JSON value, which Spark's readers ignore.
@@ -41,6 +47,17 @@ def attribute(attributes: Column | str, key: str) -> Column:
     return F.try_variant_get(as_variant(attributes), f'$["{key}"]', "string")
 
 
+def plainly_has(text: Column, keys: Collection[str]) -> Column:
+    """Whether JSON text can be seen, without parsing it, to have a value for each of `keys`.
+
+    False proves nothing: the text may only be spelt in another way.
+    """
+    found = F.octet_length(text) <= _MAX_PLAIN_BYTES
+    for key in keys:
+        found &= text.contains(f',"{key}":') | text.startswith(f'{{"{key}":')
+    return F.coalesce(found & text.rlike(_PLAIN_OBJECT), F.lit(False))
+
+
 def attribute_map(attributes: Column | str) -> Column:
     """The attribute set as a map from key to VARIANT value. Never null."""
     entries = as_variant(attributes).try_cast("map<string,variant>")

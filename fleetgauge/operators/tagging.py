@@ -14,6 +14,7 @@ from fleetgauge.functions.attributes import (
     attribute,
     attributes_digest,
     edited_json,
+    plainly_has,
     upsert_attributes,
 )
 from fleetgauge.functions.payloads import point_attributes
@@ -23,7 +24,8 @@ from fleetgauge.vocabulary import LABELS, LOCATION_KEYS, SERVICE_NAME_KEY
 
 def upsert_resource(metrics: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Set or overwrite `tags` in every row's resource attributes, and renew `service_name`."""
-    tagged = _upserted(metrics, F.col("resource.attributes"), tags)
+    stored = F.col("resource.attributes")
+    tagged = _encoded(metrics, upsert_attributes(stored, tags), stored)
     resource = F.struct(tagged.alias("attributes"), "resource.dropped_attributes_count")
     rewritten = metrics.withColumn("resource", resource)
     if SERVICE_NAME_KEY in tags:
@@ -43,15 +45,34 @@ def resolve_cloud_context(metrics: DataFrame) -> DataFrame:
     A label that is present always wins.
     """
     labels = F.col("gauge.attributes")
-    fills = {
-        LABELS[name]: F.when(
-            attribute(labels, LABELS[name]).isNull(), attribute("resource.attributes", key)
-        )
-        for name, key in LOCATION_KEYS.items()
+    sources = {LABELS[name]: key for name, key in LOCATION_KEYS.items()}
+    in_doubt = F.lit(True) if has_typed_attributes(metrics) else ~plainly_has(labels, sources)
+    fills = {label: F.col("_fills")[label] for label in sources}
+    has_fill = F.coalesce(*fills.values()).isNotNull()
+    # Each step is a column of its own, so that no text is parsed twice.
+    steps = {
+        "_in_doubt": F.isnotnull("gauge") & in_doubt,
+        "_labels": F.when(F.col("_in_doubt"), as_variant(labels)),
+        "_tags": F.when(F.col("_in_doubt"), as_variant("resource.attributes")),
+        "_fills": F.struct(
+            *(
+                F.when(attribute("_labels", label).isNull(), attribute("_tags", key)).alias(label)
+                for label, key in sources.items()
+            )
+        ),
+        "_filled": F.when(has_fill, upsert_attributes("_labels", fills)),
     }
-    filled = _upserted(metrics, labels, fills)
-    resolved = F.when(F.coalesce(*fills.values()).isNotNull(), filled).otherwise(labels)
-    return metrics.withColumn("gauge", F.col("gauge").withField("attributes", resolved))
+    rows = metrics
+    for name, step in steps.items():
+        rows = rows.withColumn(name, step)
+    resolved = F.when(has_fill, _encoded(metrics, F.col("_filled"), labels)).otherwise(labels)
+    # After `withField`, a later test for a null gauge would work through all of the steps again.
+    fields = (
+        (resolved if name == "attributes" else F.col("gauge")[name]).alias(name)
+        for name in metrics.schema["gauge"].dataType.fieldNames()
+    )
+    gauge = F.when(F.isnotnull("gauge"), F.struct(*fields))
+    return rows.withColumn("gauge", gauge).drop(*steps)
 
 
 def with_record_keys(metrics: DataFrame) -> DataFrame:
@@ -88,8 +109,7 @@ def with_typed_attributes(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _upserted(metrics: DataFrame, stored: Column, updates: Mapping[str, Column | str]) -> Column:
-    edited = upsert_attributes(stored, updates)
+def _encoded(metrics: DataFrame, edited: Column, stored: Column) -> Column:
     return edited if has_typed_attributes(metrics) else edited_json(edited, stored)
 
 

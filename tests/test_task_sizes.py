@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge import MetricsTable, session
 from fleetgauge.analytics import sketches
+from fleetgauge.functions.attributes import attribute, plainly_has
 from fleetgauge.jobs import derived, upkeep
-from fleetgauge.operators import feeds, screening
+from fleetgauge.operators import feeds, screening, tagging
 from fleetgauge.plans.listing import named_queries
 from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.sources import dated_files, folders
 from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.streaming import dedupe
-from tests.builders import at, frame, gauge, write_dataset, write_file
+from tests.builders import at, frame, gauge, point, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
 
 ROWS, SHARE, SPLIT = 600, 100, "spark.sql.files.maxPartitionBytes"
@@ -160,3 +161,34 @@ def test_the_labels_of_a_series_are_not_parsed_for_every_row(spark, monkeypatch)
     hours = sketches.approx_active_series(frame(spark, rows).coalesce(1))
     assert_rows(hours.select("row_count", "series", "gpus"), [(60, 3, 1)])
     assert 0 < parsed.value < len(rows)
+
+
+def test_only_labels_that_are_plainly_complete_go_unparsed(spark):
+    # Made-up labels, some of them broken on purpose: whether they are plain, and their cloud.
+    both = '"cloud_provider":"own","cloud_region":"r"'
+    cases = {
+        f"{{{both}}}": (True, "own"),
+        f'{{"gpu":3,"model":"a \\"b\\" {{c}}",{both}}}': (True, "own"),
+        f"{{ {both} }}": (False, "own"),
+        f'{{{both},"cloud_provider":null}}': (False, "tag"),
+        f'{{"inner":{{"a":"b",{both}}}}}': (False, "tag"),
+        f'{{{both},"a":"\t"}}': (False, "tag"),
+        f'{{{both},"a":01}}': (False, "tag"),
+        f"{{{both}}}x": (False, "tag"),
+        f"{{{both}": (False, "tag"),
+        None: (False, "tag"),
+    }
+    resource = {"attributes": '{"cloud.provider":"tag"}'}
+    rows = [point("gauge", text, 0, {"attributes": text}, resource=resource) for text in cases]
+    found = tagging.resolve_cloud_context(frame(spark, rows)).select(
+        "name",
+        plainly_has(F.col("name"), ["cloud_provider", "cloud_region"]),
+        attribute("gauge.attributes", "cloud_provider"),
+    )
+    assert_rows(found, [(text, *expected) for text, expected in cases.items()])
+
+
+def test_asking_for_resolved_gauges_does_not_resolve_them_twice(spark, crowded, capsys):
+    named_queries()["resolve_cloud_context"](spark, crowded).explain()
+    filters = re.findall(r"- Filter .*", capsys.readouterr().out)
+    assert filters and not any("parseJson" in line for line in filters)
