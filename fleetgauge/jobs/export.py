@@ -11,7 +11,7 @@ from fleetgauge.functions.columns import map_of
 from fleetgauge.operators.joins import lookup_join
 from fleetgauge.operators.selection import keep_metrics
 from fleetgauge.schema import INT, OTLP_REQUESTS, TIMESTAMP, extended
-from fleetgauge.session import materialize
+from fleetgauge.session import materialize, small_tasks
 from fleetgauge.sources.folders import read_files
 from fleetgauge.sources.scrapes import (
     KIND_BY_TYPE,
@@ -65,8 +65,9 @@ def otlp_batches(
 
 
 def write_requests(requests: DataFrame, location: str) -> None:
-    """Write requests to a new folder as JSON, one per line."""
-    requests.write.json(location)
+    """Write requests to a new folder as gzipped JSON, one per line."""
+    with small_tasks(requests.sparkSession):
+        requests.write.json(location, compression="gzip")
 
 
 def read_exported(spark: SparkSession, location: str | list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from fleetgauge.functions.payloads import number_field, point_attribute, point_v
 from fleetgauge.jobs import delivery, export, ingest
 from fleetgauge.operators.series import gauge_samples
 from fleetgauge.plans.instants import NOW
-from fleetgauge.session import materialize, scratch_folder
+from fleetgauge.session import materialize, scratch_folder, small_tasks
 from fleetgauge.sources import otlp
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.metrics_table import MetricsTable
@@ -206,7 +206,9 @@ def deliver_scrapes(
     inputs = map(Dataset(spark, data_dir).read, ("scrapes", "scrape_targets", "collectors"))
     folder, stores = scratch_folder(spark, "export"), _tables(spark, output)
     delivery.deliver_scrapes(*inputs, folder, *stores, max_points=max_points, max_wait=max_wait)
-    return delivery.delivery_account(export.read_exported(spark, folder), *stores)
+    account = delivery.delivery_account(export.read_exported(spark, folder), *stores)
+    with small_tasks(spark):
+        return materialize(account)
 
 
 def export_otlp_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +221,15 @@ def export_otlp_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = points.withColumns(
         {name: attribute("resource.attributes", key) for name, key in tags.items()}
     )
-    return tagged.groupBy("collector_id", "slot_start", "batch_no").agg(
+    described = tagged.groupBy("collector_id", "slot_start", "batch_no").agg(
         F.count("*").alias("points"),
         F.count_distinct("instance").alias("instances"),
         F.count_distinct("name").alias("metric_names"),
         F.sum(point_value()).alias("value_sum"),
         *(F.max(name).alias(name) for name in LOCATION_KEYS),
     )
+    with small_tasks(spark):
+        return materialize(described)
 
 
 def _tables(spark: SparkSession, folder: str | None = None) -> tuple[MetricsTable, Quarantine]:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from fleetgauge import MetricsTable, session
 from fleetgauge.analytics import sketches
 from fleetgauge.functions.attributes import attribute, plainly_has
-from fleetgauge.jobs import derived, upkeep
+from fleetgauge.jobs import derived, export, upkeep
 from fleetgauge.operators import feeds, screening, tagging
 from fleetgauge.plans.listing import named_queries
 from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.sources import dated_files, folders
 from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.streaming import dedupe
-from tests.builders import at, frame, gauge, point, write_dataset, write_file
+from tests.builders import at, frame, gauge, point, request, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
 
 ROWS, SHARE, SPLIT = 600, 100, "spark.sql.files.maxPartitionBytes"
@@ -192,3 +192,11 @@ def test_asking_for_resolved_gauges_does_not_resolve_them_twice(spark, crowded,
     named_queries()["resolve_cloud_context"](spark, crowded).explain()
     filters = re.findall(r"- Filter .*", capsys.readouterr().out)
     assert filters and not any("parseJson" in line for line in filters)
+
+
+def test_exported_requests_are_stored_compressed(spark, tmp_path):
+    text = '{"resourceMetrics":[' + ",".join(["{}"] * 10_000) + "]}"
+    requests = frame(spark, [request(1, text)], export.EXPORTED_REQUESTS)
+    export.write_requests(requests, f"{tmp_path}/wire")
+    assert sum(file.stat().st_size for file in tmp_path.glob("wire/part-*")) < len(text) / 10
+    assert whole_rows(export.read_exported(spark, f"{tmp_path}/wire")) == whole_rows(requests)
