@@ -15,7 +15,7 @@ from fleetgauge.functions.attributes import attributes_digest
 from fleetgauge.operators.joins import lookup_join
 from fleetgauge.operators.tagging import record_id
 from fleetgauge.schema import SCRAPES, TYPED_METRICS
-from fleetgauge.sources.folders import read_files, spread, stream_files
+from fleetgauge.sources.folders import in_portions, read_files, spread, stream_files
 from fleetgauge.vocabulary import INSTANCE_KEY, SERVICE_NAME_KEY
 
 # The payload struct that each Prometheus type lands in. Histograms and summaries are spread over
@@ -37,10 +37,11 @@ def parse_exposition(scrapes: DataFrame) -> DataFrame:
     return explode_samples(parse_label_sets(scrapes))
 
 
-def parse_label_sets(scrapes: DataFrame) -> DataFrame:
+def parse_label_sets(scrapes: DataFrame, *, portioned: bool = False) -> DataFrame:
     """One row per scrape and label set: the scrape's columns but the body, `labels` and `samples`.
 
-    `labels` is null if the set is malformed.
+    `labels` is null if the set is malformed. `portioned` is for batches whose samples will be
+    sorted: it counts the lines first, and gives no task more than it can hold.
     """
     carried = [column for column in scrapes.columns if column != "body"]
     by_label_set = f"""sort_array(transform(
@@ -75,9 +76,13 @@ def parse_label_sets(scrapes: DataFrame) -> DataFrame:
         {exposition.labels_sql("sorted[start].label_text")} AS labels,
         transform(transform({members}, i -> sorted[i]), l -> {sample}) AS samples
     ))"""
+    if portioned:
+        lines = F.expr(r"octet_length(body) - octet_length(replace(body, '\n')) + 1")
+        dealt = in_portions(scrapes, ["scrape_time", "scrape_id"], lines)
+    else:
+        dealt = spread(scrapes, carried)
     return (
-        spread(scrapes, carried)
-        .selectExpr(*carried, f"{exposition.lines_sql('body')} AS lines")
+        dealt.selectExpr(*carried, f"{exposition.lines_sql('body')} AS lines")
         .selectExpr(
             *carried, f"{by_label_set} AS sorted", f"{exposition.comments_sql('lines')} AS comments"
         )

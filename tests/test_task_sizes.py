@@ -16,7 +16,7 @@ from fleetgauge.schema import TEXT_METRICS
 from fleetgauge.sources import dated_files, folders
 from fleetgauge.sources.versioned_table import VersionedTable
 from fleetgauge.streaming import dedupe
-from tests.builders import at, frame, gauge, point, request, write_dataset, write_file
+from tests.builders import at, frame, gauge, point, request, scrape, write_dataset, write_file
 from tests.comparing import assert_matches_sql, assert_rows, whole_rows
 
 ROWS, SHARE, SPLIT = 600, 100, "spark.sql.files.maxPartitionBytes"
@@ -29,6 +29,7 @@ TABLE_WRITERS = [
     "ingest_snapshots",
     "merge_late_feed",
     "merge_feeds",
+    "ingest_scrapes",
 ]
 
 
@@ -39,6 +40,8 @@ def crowded(tmp_path, monkeypatch) -> str:
     tables = {"otel_metrics": rows[:-5] + rows[:5], "replica_metrics": rows[-10:]}
     polls = [{"snapshot_time": at(0), "gpu_uuid": f"gpu{n}"} for n in range(ROWS // 2)]
     tables["gpu_snapshots"] = [poll | {"temp_c": 50, "power_w": 90} for poll in polls]
+    body = "\n".join(f'DCGM_FI_DEV_GPU_UTIL{{uuid="gpu{n}"}} {n}' for n in range(10))
+    tables["scrapes"] = [scrape(n, body, -n) for n in range(ROWS // 10)]
     folder = write_dataset(tmp_path / "data", **tables)
     main = tmp_path / "data/otel_metrics.parquet"
     pq.write_table(pq.read_table(main), main, row_group_size=SHARE)
