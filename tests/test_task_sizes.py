@@ -30,6 +30,7 @@ TABLE_WRITERS = [
     "merge_late_feed",
     "merge_feeds",
     "ingest_scrapes",
+    "ingest_scrapes_stream",
 ]
 
 
