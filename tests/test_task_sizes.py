@@ -31,6 +31,7 @@ TABLE_WRITERS = [
     "merge_feeds",
     "ingest_scrapes",
     "ingest_scrapes_stream",
+    "raw_feeds_to_utilization",
 ]
 
 
