@@ -21,10 +21,12 @@ def upsert_latest_readings(state: VersionedTable, feed: DataFrame) -> None:
 
     An older row never replaces a newer one, so feeds may come in any order and more than once.
     """
-    rows = _gpu_samples(feed).select(*_SERIES, "time", "value", "host", "record_id")
+    samples = _by_gpu_minute(_gpu_samples(feed))
+    rows = samples.select(*_SERIES, "time", "value", "host", "record_id")
     if state.exists():
         rows = rows.unionByName(state.read())
-    state.replace(latest_per(rows, _SERIES, ties=["record_id", "value", "host"]))
+    with small_tasks(feed.sparkSession):
+        state.replace(latest_per(rows, _SERIES, ties=["record_id", "value", "host"]))
 
 
 def build_hourly_rollup(rollup: VersionedTable, metrics: DataFrame) -> None:

@@ -205,3 +205,14 @@ def test_exported_requests_are_stored_compressed(spark, tmp_path):
     export.write_requests(requests, f"{tmp_path}/wire")
     assert sum(file.stat().st_size for file in tmp_path.glob("wire/part-*")) < len(text) / 10
     assert whole_rows(export.read_exported(spark, f"{tmp_path}/wire")) == whole_rows(requests)
+
+
+def test_latest_readings_are_sorted_in_small_tasks(spark, tmp_path, monkeypatch, capsys):
+    state, splits = VersionedTable(spark, str(tmp_path)), []
+    monkeypatch.setattr(state, "replace", lambda _: splits.append(spark.conf.get(SPLIT)))
+    written = inputs_of(monkeypatch, state, "replace")
+    derived.upsert_latest_readings(state, frame(spark, [gauge("xid", 0, 1), gauge("xid", 1, 2)]))
+    written[0].explain()
+    shuffled_first = r"(?s)1, Partial.*hashpartitioning\(gpu_uuid#\d+, minute"
+    assert re.search(shuffled_first, capsys.readouterr().out)
+    assert splits == [str(session.SMALL_TASK_BYTES[SPLIT])]
