@@ -43,6 +43,8 @@ def with_computed(
     """
     prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(compute)
+    # What fitting or loading a model has freed would otherwise stay with this process.
+    pa.system_memory_pool().release_unused()
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 

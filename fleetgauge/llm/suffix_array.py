@@ -19,16 +19,18 @@ from fleetgauge.llm.batches import prepare_workers
 from fleetgauge.session import materialize
 
 _SUFFIX = ["sequence", "offset", "length", "rank"]
+# A pass takes about ten stages however few rows it has. This halves the passes of prefix doubling.
+_GROWTH = 4
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
     """All suffixes with their `length`, and a `slot` that ascends in their lexicographic order.
 
-    This is prefix doubling with discarding (Dementiev et al., 2008). A pass sorts the suffixes that
-    are still tied by their rank and that of the suffix `span` further on, which orders them by
-    twice as many symbols. `rank` is the list of the numbers that a suffix got in each pass. Lists
-    compare in order, so a suffix that is decided needs no new number, and a sequence leaves the
-    loop once all its suffixes are.
+    This is prefix quadrupling with discarding (Dementiev et al., 2008). A pass sorts the suffixes
+    that are still tied by their rank and those one, two and three times `span` further on, which
+    orders them by four times as many symbols. `rank` is the list of the numbers that a suffix got
+    in each pass. Lists compare in order, so a suffix that is decided needs no new number, and a
+    sequence leaves the loop once all its suffixes are.
     """
     symbols = sequences.select("*", F.size("symbols").alias("size")).select(
         "sequence", "size", F.posexplode("symbols").alias("offset", "symbol")
@@ -37,13 +39,15 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         "sequence", "offset", "size - offset AS length", "array(symbol) AS rank", "true AS tied"
     )
     own = Window.partitionBy("sequence")
+    along = own.orderBy("offset")
     finished, span = [], 1
     while True:
         is_open = F.col("tied") & (F.col("length") > span)
+        ahead = F.array(*(F.lead("rank", step * span).over(along) for step in range(1, _GROWTH)))
         paired = materialize(
             suffixes.select(
                 *_SUFFIX,
-                F.when(is_open, F.lead("rank", span).over(own.orderBy("offset"))).alias("ahead"),
+                F.when(is_open, F.array_compact(ahead)).alias("ahead"),
                 F.max(is_open).over(own).alias("busy"),
             )
         )
@@ -57,7 +61,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
             {"rank": F.array_append("rank", F.col("number")), "tied": F.col("count") > 1}
         )
         decided = paired.where("busy AND ahead IS NULL").selectExpr(*_SUFFIX, "false AS tied")
-        suffixes, span = refined.select(*_SUFFIX, "tied").unionByName(decided), 2 * span
+        suffixes, span = refined.select(*_SUFFIX, "tied").unionByName(decided), _GROWTH * span
     ordered = reduce(DataFrame.unionByName, finished).orderBy("rank", "sequence", "offset")
     return materialize(ordered.withColumn("slot", F.monotonically_increasing_id()))
 
@@ -84,7 +88,7 @@ def with_lcp(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
         & (F.lag(diagonal).over(along) == diagonal)
         & (F.lag("passes").over(along) > 0)
     )
-    reach = F.when(implied, 0).otherwise(F.expr("shiftleft(1, passes)"))
+    reach = F.when(implied, 0).otherwise(F.pow(F.lit(_GROWTH), "passes").cast("int"))
     marked = paired.withColumn("reach", reach)
 
     def ahead(offset: str) -> Column:

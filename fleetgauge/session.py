@@ -28,6 +28,10 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Every stage and every scan broadcasts some kilobytes, for which Spark allocates a whole block. The
+# usual 4 MB bypass the JVM's young generation, so many short stages swell its heap to the limit.
+_BROADCAST_BLOCK = "spark.broadcast.blockSize", "256k"
+
 # A row of the metrics table takes about 10 bytes in a file, 100 in a shuffle and 1,000 in memory.
 ROWS_PER_TASK = 500_000
 SMALL_TASK_BYTES = {
@@ -47,6 +51,7 @@ def configure(spark: SparkSession, tuning: Mapping[str, str] = TUNING_SETTINGS)
     for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    spark.sparkContext._conf.setIfMissing(*_BROADCAST_BLOCK)
     return spark
 
 

@@ -63,6 +63,15 @@ def test_repeats_are_exact_across_the_edges_of_blocks(sequences):
     assert_rows(suffix_array.earlier_repeats(table, block_size=16), expected)
 
 
+def test_a_long_repeat_is_found_exactly_in_few_steps(spark, monkeypatch):
+    stored, store = [], suffix_array.materialize
+    monkeypatch.setattr(suffix_array, "materialize", lambda rows: stored.append(1) or store(rows))
+    table = spark.createDataFrame([(0, [7] * 60)], "sequence long, symbols array<long>")
+    expected = [(0, 0, 0), *((0, offset, 60 - offset) for offset in range(1, 60))]
+    assert_rows(suffix_array.earlier_repeats(table), expected)
+    assert len(stored) <= 9
+
+
 def test_the_corpus(spark, corpus, texts):
     expected = list(deduped(texts))
     assert_rows(queries.texts_without_repeated_lines(spark, corpus), expected)

@@ -87,6 +87,11 @@ def test_the_session_gets_its_task_sizes_back_after_overlapping_blocks(spark):
     assert (own.conf.get(SPLIT, None), own.conf.get(advisory)) == (None, "1m")
 
 
+def test_a_broadcast_is_written_in_small_blocks(spark):
+    in_force = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    assert in_force.getSizeAsKb("spark.broadcast.blockSize", "4m") < 512
+
+
 def test_only_resent_records_are_shuffled_to_be_deduplicated(spark, monkeypatch):
     rows = [gauge("xid", second, 0) for second in range(50)]
     rows += [rows[0] | {"record_id": None}] * 2
