@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.functions.clock import HOUR, slot_number
 from fleetgauge.session import ROWS_PER_TASK, small_tasks
 
 _PARALLEL_MOVES = 16
@@ -178,9 +179,36 @@ def in_portions(rows: DataFrame, order: Sequence[Column | str], points: Column)
     If a task would make more of those than it can sort in memory, the rows are cut into ranges of
     `order` while they are still compact.
     """
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(points).alias("points"))
-    total, most = tasks.agg(F.sum("points"), F.max("points")).first()
-    if (most or 0) <= ROWS_PER_TASK:
+    total, most = _total_and_most_per_task(rows, points)
+    if most <= ROWS_PER_TASK:
         return spread(rows, order)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartitionByRange(max(math.ceil(total / ROWS_PER_TASK), cores), *order)
+
+
+def in_weighted_portions(rows: DataFrame, time: str, key: str, points: Column) -> DataFrame:
+    """Like `in_portions`, for rows of unequal `points`, which Spark's ranges would count alike.
+
+    The hours of `time` are laid end to end, each as long as its points, and cut into equal
+    portions. Within its hour a row is placed by a hash, so a burst of heavy rows is shared out.
+    """
+    _, most = _total_and_most_per_task(rows, points)
+    if most <= ROWS_PER_TASK:
+        return spread(rows, [time, key])
+    hour = F.coalesce(slot_number(time, HOUR), F.lit(0))
+    lengths = rows.groupBy(hour).agg(F.greatest(F.sum(points), F.lit(1)))
+    spans, total = [], 0
+    for number, length in sorted(lengths.collect()):
+        spans.append(f"{number}L, array({total}L, {length}L)")
+        total += length
+    span = F.expr(f"map({', '.join(spans)})")[hour]
+    place = span[0] + F.pmod(F.xxhash64(time, key), span[1])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    portions = max(math.ceil(total / ROWS_PER_TASK), cores)
+    return rows.repartitionById(portions, (place / total * portions).cast("int"))
+
+
+def _total_and_most_per_task(rows: DataFrame, points: Column) -> tuple[int, int]:
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(points).alias("points"))
+    total, most = tasks.agg(F.sum("points"), F.max("points")).first()
+    return total or 0, most or 0

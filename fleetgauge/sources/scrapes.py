@@ -15,7 +15,7 @@ from fleetgauge.functions.attributes import attributes_digest
 from fleetgauge.operators.joins import lookup_join
 from fleetgauge.operators.tagging import record_id
 from fleetgauge.schema import SCRAPES, TYPED_METRICS
-from fleetgauge.sources.folders import in_portions, read_files, spread, stream_files
+from fleetgauge.sources.folders import in_weighted_portions, read_files, spread, stream_files
 from fleetgauge.vocabulary import INSTANCE_KEY, SERVICE_NAME_KEY
 
 # The payload struct that each Prometheus type lands in. Histograms and summaries are spread over
@@ -78,7 +78,7 @@ def parse_label_sets(scrapes: DataFrame, *, portioned: bool = False) -> DataFram
     ))"""
     if portioned:
         lines = F.expr(r"octet_length(body) - octet_length(replace(body, '\n')) + 1")
-        dealt = in_portions(scrapes, ["scrape_time", "scrape_id"], lines)
+        dealt = in_weighted_portions(scrapes, "scrape_time", "scrape_id", lines)
     else:
         dealt = spread(scrapes, carried)
     return (

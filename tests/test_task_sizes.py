@@ -74,6 +74,21 @@ def test_no_task_sorts_much_more_than_its_share(spark, tmp_path, crowded, name):
     assert sum(sizes) >= ROWS - 5 and max(sizes) <= 2 * SHARE and len(sizes) > 3
 
 
+def landed_file_sizes(spark, tmp_path, name: str, scrapes: list[dict]) -> list[int]:
+    """The rows in each file that a query writes for these scrapes, once its result is checked."""
+    folder = write_dataset(tmp_path / "uneven", scrapes=scrapes)
+    assert_matches_sql(named_queries()[name](spark, folder), name, folder)
+    return [pq.read_metadata(file).num_rows for file in tmp_path.glob("**/date=*/*.parquet")]
+
+
+def test_a_burst_of_large_scrapes_is_shared_among_tasks(spark, tmp_path, crowded):
+    body = "\n".join(f'DCGM_FI_DEV_GPU_UTIL{{uuid="gpu{n}"}} {n}' for n in range(10))
+    failed = [scrape(100 + n, "", -3600 - n) for n in range(400)] + [scrape(999, None, -9000)]
+    scrapes = failed + [scrape(n, body, n) for n in range(80)]
+    sizes = landed_file_sizes(spark, tmp_path, "ingest_scrapes_stream", scrapes)
+    assert sum(sizes) == 800 and max(sizes) <= 2 * SHARE
+
+
 def test_the_session_gets_its_task_sizes_back_after_overlapping_blocks(spark):
     own = spark.newSession()
     advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
