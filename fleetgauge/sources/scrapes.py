@@ -23,6 +23,8 @@ from fleetgauge.vocabulary import INSTANCE_KEY, SERVICE_NAME_KEY
 KIND_BY_TYPE = {"gauge": "gauge", "untyped": "gauge", "counter": "sum"}
 
 _SAMPLE_FIELDS = ("name", "value", "time", "help", "type")
+# A sample keeps its labels in memory, so this much text weighs as much as one more row.
+_BYTES_PER_ROW = 500
 
 
 def read_scrapes(
@@ -41,7 +43,7 @@ def parse_label_sets(scrapes: DataFrame, *, portioned: bool = False) -> DataFram
     """One row per scrape and label set: the scrape's columns but the body, `labels` and `samples`.
 
     `labels` is null if the set is malformed. `portioned` is for batches whose samples will be
-    sorted: it counts the lines first, and gives no task more than it can hold.
+    sorted: it counts lines and bytes first, and gives no task more than it can hold.
     """
     carried = [column for column in scrapes.columns if column != "body"]
     by_label_set = f"""sort_array(transform(
@@ -78,7 +80,8 @@ def parse_label_sets(scrapes: DataFrame, *, portioned: bool = False) -> DataFram
     ))"""
     if portioned:
         lines = F.expr(r"octet_length(body) - octet_length(replace(body, '\n')) + 1")
-        dealt = in_weighted_portions(scrapes, "scrape_time", "scrape_id", lines)
+        weight = lines + F.expr(f"octet_length(body) div {_BYTES_PER_ROW}")
+        dealt = in_weighted_portions(scrapes, "scrape_time", "scrape_id", weight)
     else:
         dealt = spread(scrapes, carried)
     return (

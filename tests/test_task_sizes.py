@@ -89,6 +89,13 @@ def test_a_burst_of_large_scrapes_is_shared_among_tasks(spark, tmp_path, crowded
     assert sum(sizes) == 800 and max(sizes) <= 2 * SHARE
 
 
+def test_a_task_gets_fewer_samples_if_their_labels_are_long(spark, tmp_path, crowded):
+    body = f'DCGM_FI_DEV_GPU_UTIL{{launch_args="{"x" * 4500}"}} 1'
+    scrapes = [scrape(n, body, n) for n in range(90)]
+    sizes = landed_file_sizes(spark, tmp_path, "raw_feeds_to_utilization", scrapes)
+    assert sum(sizes) == 90 and max(sizes) <= 2 * SHARE // 10
+
+
 def test_the_session_gets_its_task_sizes_back_after_overlapping_blocks(spark):
     own = spark.newSession()
     advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
