@@ -81,12 +81,19 @@ def mistyped_text_sql(payload: str) -> str:
 
     A pattern finds suspects. It may have matched inside an unknown field, so a suspect is parsed
     again with its types kept, written out without unknown fields, and searched once more.
+
+    That pattern tries every name at every quote. So a quicker one goes first, which looks only at
+    colons, passes over those of plain attributes at once, and matches every suspect's colon.
     """
     texts, lists = (names.replace(" ", "|") for names in (_TEXT_FIELDS, _LIST_FIELDS))
     suspect = rf"""r'"(?:(?:{texts})"\s*:\s*[^"n\s]|(?:{lists}|_unparsed)"\s*:\s*[^\[n\s])'"""
+    list_ends = "".join(name[-1] for name in [*_LIST_FIELDS.split(), "_unparsed"])
+    unusual = f':(?!"(?<=[^{list_ends}]":"))(?<!"value":)'
+    doubtful = rf'{unusual}(?:(?<=\s:)|(?!")(?<="(?:{texts})":)|(?!\[)(?<=[{list_ends}]":))'
     schema = _with_types_kept(REQUEST).add("_unparsed", STRING).simpleString()
     known = f"from_json({payload}, '{schema}', map('columnNameOfCorruptRecord', '_unparsed'))"
-    return f"if({payload} RLIKE {suspect}, to_json({known}) RLIKE {suspect}, false)"
+    is_suspect = f"{payload} RLIKE r'{doubtful}' AND {payload} RLIKE {suspect}"
+    return f"if({is_suspect}, to_json({known}) RLIKE {suspect}, false)"
 
 
 def entries_sql(request: str) -> str:

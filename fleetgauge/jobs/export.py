@@ -112,9 +112,9 @@ def _with_batch_no(points: DataFrame, max_points: int) -> DataFrame:
 
 def _payloads(points: DataFrame) -> DataFrame:
     """One payload per batch, nested by resource, scope and metric. All levels share one shuffle."""
-    point = """format_string(
-        '{"timeUnixNano":"%d000","asDouble":%s,"attributes":%s}',
-        unix_micros(time), btrim(to_json(array(value)), '[]'), attributes
+    point = """concat(
+        '{"timeUnixNano":"', coalesce(string(unix_micros(time)), 'null'), '000","asDouble":',
+        btrim(to_json(array(value)), '[]'), ',"attributes":', coalesce(attributes, 'null'), '}'
     )"""
     metric = """concat(
         btrim(to_json(struct(name, help AS description)), '}'),

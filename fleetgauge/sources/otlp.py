@@ -17,6 +17,11 @@ from fleetgauge.schema import LONG, OTLP_REQUESTS, STRING, extended, record
 from fleetgauge.sources.folders import read_files, spread, stream_files
 
 _AS_SENT = "name", "description", "unit", "metric_type", "resource_schema_url", "metric_schema_url"
+# These lists are needed twice, as sets and for the record id, so a column keeps where they are.
+_IDENTIFYING = {
+    "entry.resource.attributes": "resource_indexes",
+    "entry.point.attributes": "point_indexes",
+}
 
 
 def read_requests(
@@ -43,18 +48,21 @@ def flatten_otlp(
     reason = F.coalesce(F.lit(refusal), F.expr("if(sound, NULL, 'malformed')"))
     parsed = _parsed(spread(requests, carried)).withColumn("reject_reason", reason)
     if attributes:
-        parsed = parsed.selectExpr("*", f"transform(lists, l -> {attributes_sql('l')}) AS sets")
-        parsed = parsed.selectExpr("*", "transform(sets, s -> to_json(s)) AS spellings")
+        sets = f"transform(lists, l -> {attributes_sql('l')}) AS sets"
+        indexes = (
+            f"transform(entries, entry -> {_index_sql(text)}) AS {column}"
+            for text, column in _IDENTIFYING.items()
+        )
+        parsed = parsed.selectExpr("*", sets, "int(array_position(texts, '[]')) - 1 AS empty_index")
+        parsed = parsed.selectExpr("*", "transform(sets, s -> to_json(s)) AS spellings", *indexes)
 
     def looked_up(text: str, among: str = "sets", kind: str = "variant") -> str:
-        not_past = f"get(texts, found + stride) <= coalesce({text}, '[]')"
-        index = f"aggregate(strides, 0, (found, stride) -> if({not_past}, found + stride, found))"
+        index = f"{_IDENTIFYING[text]}[n]" if text in _IDENTIFYING else _index_sql(text)
         return f"get({among}, {index})" if attributes else f"cast(NULL AS {kind})"
 
     # This is `attributes_digest`, from spellings that were each worked out once.
-    identifying = ("entry.resource.attributes", "entry.point.attributes")
-    digest = f"sha2({' || '.join(looked_up(t, 'spellings', 'string') for t in identifying)}, 256)"
-    entries = f"""transform(entries, entry -> struct(
+    digest = f"sha2({' || '.join(looked_up(t, 'spellings', 'string') for t in _IDENTIFYING)}, 256)"
+    entries = f"""transform(entries, (entry, n) -> struct(
         entry AS sent, {otlp_json.resolved_sql("entry", looked_up)} AS resolved, {digest} AS digest
     ))"""
     judged = parsed.selectExpr(
@@ -96,6 +104,13 @@ def _parsed(requests: DataFrame) -> DataFrame:
     )
 
 
+def _index_sql(text: str) -> str:
+    """Where an attribute list stands in the sorted `texts`. An absent list is the empty one."""
+    not_past = f"get(texts, found + stride) <= {text}"
+    bisected = f"aggregate(strides, 0, (found, stride) -> if({not_past}, found + stride, found))"
+    return f"if({text} IS NULL, empty_index, {bisected})"
+
+
 def _metrics_rows(judged: DataFrame) -> DataFrame:
     """Explode each request's `entries` into the columns of the metrics table."""
     carried = [column for column in judged.columns if column != "entries"]

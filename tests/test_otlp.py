@@ -22,6 +22,24 @@ def flattened(spark, *payloads: str | None):
     return flatten_otlp(frame(spark, requests, OTLP_REQUESTS))
 
 
+def test_each_attribute_list_of_a_point_is_searched_for_once(spark, capsys):
+    flattened(spark, payload(metric("gauge", {}))).explain()
+    owners = "resource", "scope", "metric", "point", "exemplar"
+    assert capsys.readouterr().out.count("aggregate(strides") == len(owners)
+
+
+def test_mistyped_fields_are_found_however_they_are_spaced(spark):
+    wrong = [{"unit": 1}, {"unit": []}, {"unit": {}}, {"metadata": "[]"}, {"metadata": True}]
+    wrong.append({"metadata": [{"key": "k", "value": {"stringValue": 1}}]})
+    right = [{"unit": 'a : "name":1'}, {"unit": None}, {"metadata": attribute_list({"k": "v"})}]
+    sent = [json.loads(payload(metric("gauge", {}) | fields)) for fields in wrong + right]
+    colons = ":", ": ", " :", "\n:\t"
+    texts = [json.dumps(each, separators=(",", colon)) for colon in colons for each in sent]
+    reasons = (["malformed"] * len(wrong) + [None] * len(right)) * len(colons)
+    found = flattened(spark, *texts).select("request_id", "reject_reason")
+    assert_rows(found, list(enumerate(reasons)))
+
+
 def test_all_five_kinds_land_with_their_defaults(spark, tmp_path):
     exemplar = {"asInt": 4, "traceId": "t", "filteredAttributes": attribute_list({"try": 2})}
     text = payload(
